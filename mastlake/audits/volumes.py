@@ -128,8 +128,8 @@ def classify_volume_text(staging: Staging) -> DataFrame:
     text = F.col("text")
     parts = []
     for feed, rows, fields, number, suffix in (
-        ("session", staging.session, session_fields, clean_dot_volume(text), r"\.00"),
-        ("slot", staging.slot, slot_fields, clean_comma_volume(text), ",00"),
+        ("session", staging.session, session_fields, clean_dot_volume("text"), r"\.00"),
+        ("slot", staging.slot, slot_fields, clean_comma_volume("text"), ",00"),
     ):
         kind = (
             F.when(text.isNull(), "null")
@@ -167,7 +167,7 @@ def volume_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_gaps(session: DataFrame) -> DataFrame:
     """Per rating group: carried against charged volume, over records whose four volumes are readable."""
     carried, charged = (
-        clean_dot_volume(F.col(f"datavolume{kind}uplink")) + clean_dot_volume(F.col(f"datavolume{kind}downlink"))
+        clean_dot_volume(f"datavolume{kind}uplink") + clean_dot_volume(f"datavolume{kind}downlink")
         for kind in ("gprs", "fbc")
     )
     excess = F.col("carried") - F.col("charged")

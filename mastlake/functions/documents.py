@@ -28,7 +28,7 @@ def with_json_fields(rows: DataFrame, text: Column, paths: Mapping[str, str]) ->
     rows = rows.withColumn("_listed", F.explode(F.array(listed))).withColumns(
         {
             "_object0": F.when(F.size("_listed") == 2, F.get("_listed", 0)),
-            "_has_inner_quote": text.rlike(_ESCAPED_QUOTE),
+            "_has_inner_quote": text.contains("\\") & text.rlike(_ESCAPED_QUOTE),
         }
     )
     objects = {(): "_object0"}

@@ -1,4 +1,8 @@
-"""Reading numbers from feed text, and arithmetic that tolerates nulls and zeros."""
+"""Reading numbers from feed text, and arithmetic that tolerates nulls.
+
+The volume rules are SQL text and take column names: they are applied to many columns at once, and
+one parsed expression is built far faster than hundreds of calls into the JVM.
+"""
 
 from functools import reduce
 from operator import add
@@ -8,46 +12,58 @@ from pyspark.sql import functions as F
 
 from mastlake.schemas import slot_columns
 
-_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?"
-_BARE_FRACTION = r"^[+-]?\.[0-9]+"
+_NUMBER = r"[+-]?[0-9]+(\.[0-9]*)?"
+_BARE_FRACTION = r"[+-]?\.[0-9]+"
 _PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
+# Nearly all records end within this many slots.
+_BUSY_SLOTS = 8
+
 
-def _whole_part(text: Column, number: str, bare_fraction: str) -> Column:
+def _whole_part(text: str, number: str = _NUMBER, bare_fraction: str = _BARE_FRACTION) -> str:
     # Matching first keeps bad text away from the cast, where each failure costs an exception.
-    whole = F.substring_index(text, ".", 1).try_cast("bigint")
-    return F.when(text.rlike(number), whole).when(text.rlike(bare_fraction), 0)
+    return rf"""CASE
+        WHEN {text} RLIKE r'^{number}\z' THEN try_cast(substring_index({text}, '.', 1) AS bigint)
+        WHEN {text} RLIKE r'^{bare_fraction}\z' THEN 0
+    END"""
+
+
+def _comma_volume(text: str) -> str:
+    return _whole_part(f"replace({text}, ',00')")
 
 
-def lenient_long(text: Column) -> Column:
+def lenient_long(column: str) -> Column:
     """The whole part of a signed decimal; null for other text, padding or more than 64 bits."""
-    return _whole_part(text, rf"{_NUMBER}\z", rf"{_BARE_FRACTION}\z")
+    return F.expr(_whole_part(column))
 
 
-def clean_dot_volume(text: Column) -> Column:
+def clean_dot_volume(column: str) -> Column:
     """A session volume such as `1234.00`: `lenient_long` of the text less one trailing `.00`."""
-    not_suffix_alone = r"^(?![+-]?\.00\z)"
-    return _whole_part(text, rf"{_NUMBER}(\.00)?\z", rf"{not_suffix_alone}{_BARE_FRACTION}(\.00)?\z")
+    suffix, not_suffix_alone = r"(\.00)?", r"(?![+-]?\.00\z)"
+    return F.expr(_whole_part(column, _NUMBER + suffix, not_suffix_alone + _BARE_FRACTION + suffix))
 
 
-def clean_comma_volume(text: Column) -> Column:
+def clean_comma_volume(column: str) -> Column:
     """A slot volume such as `1234,00`: `lenient_long` after deleting every `,00`.
 
     The suffix goes wherever it stands, so `1,000` reads as 10 and `12,50` is unreadable.
     """
-    return lenient_long(F.replace(text, F.lit(",00")))
+    return F.expr(_comma_volume(column))
 
 
 def sum_slots(field: str) -> Column:
     """Total of one volume field over all slots of a record; unreadable slots count 0.
 
-    Most slots are unused, so nulls are dropped before anything is parsed.
+    The first slots are added in generated code, and a loop takes the others when there are any.
+    Either way alone is about twice as slow: code for all 50 is too large to compile well, and
+    Spark interprets the loop.
     """
-    return F.aggregate(
-        F.array_compact(slot_values(field)),
-        F.lit(0).cast("bigint"),
-        lambda total, text: total + or_zero(clean_comma_volume(text)),
-    )
+    columns = slot_columns(field)
+    first = " + ".join(f"coalesce({_comma_volume(name)}, 0)" for name in columns[:_BUSY_SLOTS])
+    others = ", ".join(columns[_BUSY_SLOTS:])
+    add_next = f"(total, text) -> total + coalesce({_comma_volume('text')}, 0)"
+    loop = f"aggregate(array_compact(array({others})), 0L, {add_next})"
+    return F.expr(f"{first} + if(coalesce({others}) IS NULL, 0, {loop})")
 
 
 def slot_values(field: str) -> Column:

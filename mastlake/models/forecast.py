@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mastlake.dates import DEFAULT_CUTOFF, parse_date
 from mastlake.functions.numbers import or_zero
+from mastlake.models.linear import linear_predictor
 from mastlake.operators.calendar import fill_days
 from mastlake.plans.lookups import current_cells, with_cell
 from mastlake.plans.usage import usage_records
@@ -49,9 +50,9 @@ def _with_rhythm(volumes: DataFrame) -> DataFrame:
     deviation = F.col("log_volume") - F.median("log_volume").over(Window.partitionBy("wilaya"))
     weekdays = [(F.pmod(day, F.lit(7)) == weekday).cast("double") for weekday in range(7)]
     # Growth is followed up to the cutoff but not projected beyond it.
-    rows = volumes.withColumn("features", array_to_vector(F.array(*weekdays, F.least(day, F.lit(0)) / 7)))
+    rows = volumes.withColumn("features", F.array(*weekdays, F.least(day, F.lit(0)) / 7))
     examples = (
-        rows.withColumn("log_volume", log_volume)
+        rows.withColumns({"features": array_to_vector("features"), "log_volume": log_volume})
         .dropna(subset="log_volume")
         .withColumn("label", F.greatest(-limit, F.least(deviation, limit)))
         .withColumn("weight", F.sqrt(F.median("records").over(Window.partitionBy("wilaya"))))
@@ -59,7 +60,7 @@ def _with_rhythm(volumes: DataFrame) -> DataFrame:
     if examples.where(F.col("label") != 0).isEmpty():
         return volumes.withColumn("rhythm", F.lit(1.0))
     model = LinearRegression(weightCol="weight", regParam=0.01, solver="normal").fit(examples)
-    return model.transform(rows).withColumn("rhythm", F.exp("prediction"))
+    return rows.withColumn("rhythm", F.exp(linear_predictor("features", model.coefficients, model.intercept)))
 
 
 def forecast_volumes(records: DataFrame, cells: DataFrame, cutoff: date) -> DataFrame:

@@ -7,13 +7,14 @@ known at the cutoff. Nothing dated on or after the cutoff reaches a feature or a
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastlake.dates import DEFAULT_CUTOFF, parse_date
 from mastlake.functions.numbers import sum_where
 from mastlake.functions.text import device_model
+from mastlake.models.linear import linear_predictor
 from mastlake.operators.joins import broadcast_if_small, measured_lookup
 from mastlake.plans.lookups import current_cells, current_offers, with_5g_site_flag, with_cell
 from mastlake.plans.usage import is_session, usage_records
@@ -83,22 +84,25 @@ def weekly_snapshots(activity: DataFrame, cutoff: date) -> DataFrame:
     # The share of a model's users who are on 5G, smoothed so that a rare model is neither 0 nor 1.
     share = (F.count_if(F.col("sessions") > 0) + 0.2) / (F.count("*") + 2)
     readiness = snapshots.groupBy("weeks_ago", "model").agg(share.alias("handset_readiness"))
-    features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})"))
+    features = F.expr(f"array({', '.join(_FEATURES)})")
     return snapshots.join(measured_lookup(readiness), ["weeks_ago", "model"]).withColumn("features", features)
 
 
 def _score(snapshots: DataFrame, outcome: str) -> DataFrame:
     """Fit `outcome` on the earlier snapshots and give its chance for the latest one."""
-    history = snapshots.where(F.col("weeks_ago") > 0).select("features", F.col(outcome).cast("double").alias("label"))
+    history = snapshots.where(F.col("weeks_ago") > 0).select(
+        array_to_vector("features").alias("features"), F.col(outcome).cast("double").alias("label")
+    )
     latest = snapshots.where(F.col("weeks_ago") == 0)
     examples, positives = history.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, examples):
         # Without both outcomes there is only a base rate to learn.
         return latest.select("servedimsi", outcome, F.lit((positives + 1) / (examples + 2)).alias("score"))
     model = LogisticRegression(regParam=0.01).fit(history)
-    # Later digits depend on the order in which tasks finish.
-    score = F.round(vector_to_array("probability")[1], 6)
-    return model.transform(latest).select("servedimsi", outcome, score.alias("score"))
+    log_odds = linear_predictor("features", model.coefficients, model.intercept)
+    # Later digits depend on the order in which the training tasks finish.
+    score = F.round(1 / (1 + F.exp(-log_odds)), 6)
+    return latest.select("servedimsi", outcome, score.alias("score"))
 
 
 def score_adoption(snapshots: DataFrame) -> DataFrame:

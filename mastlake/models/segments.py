@@ -4,12 +4,13 @@ from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastlake.functions.text import phone_key
+from mastlake.models.linear import linear_predictor
 from mastlake.operators.ranking import number_rows
 from mastlake.plans.usage import is_session, usage_records
 from mastlake.sources.dataset import Dataset
@@ -112,22 +113,27 @@ def predict_segments(export: DataFrame, records: DataFrame, folds: int = 3, seed
     customers = materialize(labelled_customers(export)).join(materialize(phone_profiles(records)), "phone")
     # Dealing the labelled rows out in turn leaves every fold something to learn from.
     dealt = number_rows(customers, [], [F.isnull("label"), F.xxhash64(F.lit(seed), "id"), "id"])
-    customers = dealt.select("id", "label", array_to_vector("profile").alias("features"), (F.col("row_no") % folds).alias("fold"))
-    parts = [
-        _predict(customers.where(F.col("fold") == fold), customers.where(F.col("fold") != fold).dropna(subset="label"))
-        for fold in range(folds)
-    ]
+    in_fold = [F.col("row_no") % folds == fold for fold in range(folds)]
+    parts = (_predict(dealt.where(held_out), dealt.where(~held_out)) for held_out in in_fold)
     return reduce(DataFrame.union, parts)
 
 
-def _predict(customers: DataFrame, examples: DataFrame) -> DataFrame:
+def _predict(customers: DataFrame, others: DataFrame) -> DataFrame:
+    examples = others.select(array_to_vector("profile").alias("features"), "label").dropna(subset="label")
     indexer = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc").fit(examples)
-    if len(indexer.labels) < 2:
-        only_label = F.lit(next(iter(indexer.labels), None)).cast("string")
-        return customers.select("id", "label", only_label.alias("predicted"))
-    model = LogisticRegression(labelCol="class", regParam=0.01, tol=1e-3).fit(indexer.transform(examples))
-    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    return names.transform(model.transform(customers)).select("id", "label", "predicted")
+    labels = indexer.labels
+    if len(labels) < 2:
+        predicted = F.lit(labels[0] if labels else None).cast("string")
+    else:
+        regression = LogisticRegression(labelCol="class", family="multinomial", regParam=0.01, tol=1e-3)
+        model = regression.fit(indexer.transform(examples))
+        classes = zip(labels, model.coefficientMatrix.toArray(), model.interceptVector)
+        scores = (
+            F.struct(linear_predictor("profile", weights, intercept), F.lit(label).alias("label"))
+            for label, weights, intercept in classes
+        )
+        predicted = F.greatest(*scores)["label"]
+    return customers.select("id", "label", predicted.alias("predicted"))
 
 
 def party_segment_imputation(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -49,8 +49,8 @@ def measure_sessions(rows: DataFrame) -> DataFrame:
             "feed": F.lit("session"),
             "device": device_id(F.col("servedimeisv")),
             "usage_ts": exact_timestamp(F.col("timeoffirstusage")),
-            "uplink": clean_dot_volume(F.col("datavolumefbcuplink")),
-            "downlink": clean_dot_volume(F.col("datavolumefbcdownlink")),
+            "uplink": clean_dot_volume("datavolumefbcuplink"),
+            "downlink": clean_dot_volume("datavolumefbcdownlink"),
         }
     )
 
@@ -136,8 +136,8 @@ def explode_slots(slot: DataFrame) -> DataFrame:
             "start_ts",
             "end_ts",
             (F.col("end_ts") - F.col("start_ts")).cast("bigint").alias("seconds"),
-            or_zero(clean_comma_volume(F.col("datavolumeuplink"))).alias("uplink"),
-            or_zero(clean_comma_volume(F.col("datavolumedownlink"))).alias("downlink"),
+            or_zero(clean_comma_volume("datavolumeuplink")).alias("uplink"),
+            or_zero(clean_comma_volume("datavolumedownlink")).alias("downlink"),
         )
     )
 

@@ -4,12 +4,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastlake.schemas import MESSAGE_SCHEMA
 from mastlake.sources.files import literal_paths, stream_pattern
-from mastlake.sources.storage import OwnedFolder, StoragePath
+from mastlake.sources.storage import StoragePath, unique_name
 
 STARTING_POSITIONS = ("latest", "earliest")
 
@@ -41,13 +41,10 @@ class FolderTopic:
 
     def append(self, messages: DataFrame) -> None:
         """Add messages, whose offsets lie above `last_offset`. Readers see all of them or none."""
-        draft = OwnedFolder(self.path, "_segment")
-        written = Observation()
-        messages.observe(written, F.count("*").alias("messages")).write.parquet(str(draft))
-        if written.get["messages"]:
-            draft.move_to(self.path / draft.name.lstrip("_"))
-        else:
-            draft.remove()
+        segment = unique_name("segment")
+        hidden = self.path / f"_{segment}"
+        messages.write.parquet(str(hidden))
+        hidden.move_to(self.path / segment)
 
     def subscribe(self, checkpoint: str, starting: str = "latest") -> DataFrame:
         _check_position(starting)
