@@ -63,7 +63,8 @@ def profile_columns(staging: Staging) -> DataFrame:
     """
     columns = [(feed.table, name) for feed in FEEDS for name in feed.columns]
     cells = [
-        rows.selectExpr(f"posexplode(array({', '.join(feed.columns)})) AS (position, value)")
+        rows.selectExpr(f"array({', '.join(feed.columns)}) AS fields")
+        .select(F.posexplode_outer("fields").alias("position", "value"))
         .where("value IS NOT NULL OR position = 0")
         .select(F.col("position") + columns.index((feed.table, feed.columns[0])), "value", F.lit(1))
         for feed, rows in zip(FEEDS, staging)

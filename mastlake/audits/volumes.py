@@ -1,9 +1,10 @@
 """Where volume is dropped, multiplied, misread or left unbilled on its way into the KPI."""
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastlake.functions.numbers import (
@@ -15,6 +16,7 @@ from mastlake.functions.numbers import (
     sum_where,
 )
 from mastlake.operators.joins import broadcast_if_small
+from mastlake.plans.enrichment import group_usage, weigh_by_cells, weigh_by_offers
 from mastlake.plans.lookups import cell_lookup, offer_lookup, offers_by_feed
 from mastlake.plans.usage import (
     HEADER_WORDS,
@@ -27,6 +29,7 @@ from mastlake.plans.usage import (
 from mastlake.schemas import SESSION, SLOT, Feed
 from mastlake.sources.dataset import Dataset
 from mastlake.sources.staging import Staging
+from mastlake.sources.tables import Table
 from mastlake.sources.warehouse import Warehouse
 
 QUARANTINE = "usage_quarantine"
@@ -35,59 +38,72 @@ _QUARANTINE_SCHEMA = "feed string, outcome string, volume bigint, record string"
 _DIRECTIONS = ("uplink", "downlink")
 
 
-def judge_usage(staging: Staging) -> DataFrame:
-    """Every raw usage row with its `outcome` under the KPI's rules, its `volume`, the
-    `counted_volume` that repeated lookup ids make of it, and the whole `record` as JSON."""
-    sessions = _judge(measure_sessions(staging.session), SESSION, staging)
-    return sessions.union(_judge(measure_slots(staging.slot), SLOT, staging))
+def _flaw(feed: Feed) -> Column:
+    """Why a raw row of `feed` is no record at all; null if it is one."""
+    checked = HEADER_WORDS[feed.name]
+    is_header = reduce(or_, (F.col(name) == word for name, word in checked.items()))
+    return F.when(is_header, "header").when(reduce(or_, map(F.isnull, checked)), "missing_field")
 
 
-def _judge(rows: DataFrame, feed: Feed, staging: Staging) -> DataFrame:
-    admitting = F.count_if(F.col("feed") == feed.name).alias("offer_rows")
-    offers = offers_by_feed(staging.offers).groupBy("offering_id").agg(admitting)
-    cells = cell_lookup(staging.cells).groupBy("cell_id").agg(F.count("*").alias("cell_rows"))
-    checked = HEADER_WORDS[feed.name]
-    outcome = (
-        F.when(reduce(or_, (F.col(name) == word for name, word in checked.items())), "header")
-        .when(reduce(or_, map(F.isnull, checked)), "missing_field")
-        .when(F.isnull("offer_rows"), "no_offer")
-        .when(F.col("offer_rows") == 0, "line_type")
-        .otherwise("accepted")
-    )
-    volume = null_safe_total("uplink", "downlink")
-    return (
-        rows.join(broadcast_if_small(offers), "offering_id", "left")
-        .join(broadcast_if_small(cells), "cell_id", "left")
-        .select(
-            "feed",
-            outcome.alias("outcome"),
-            volume.alias("volume"),
-            (volume * F.col("offer_rows") * F.coalesce("cell_rows", F.lit(1))).alias("counted_volume"),
-            F.expr(f"to_json(struct({', '.join(feed.columns)}))").alias("record"),
-        )
-    )
+def _with_outcome(rows: DataFrame, offers: DataFrame, is_admitted: Column) -> DataFrame:
+    known = offer_lookup(offers).select("offering_id", F.lit(True).alias("is_known")).distinct()
+    by_offer = F.when(is_admitted, "accepted").when(F.col("is_known"), "line_type").otherwise("no_offer")
+    joined = rows.join(broadcast_if_small(known), "offering_id", "left")
+    return joined.withColumn("outcome", F.coalesce("flaw", by_offer))
 
 
-def run_volume_ledger(warehouse: Warehouse, staging: Staging) -> DataFrame:
-    """Replace `usage_quarantine` with the records that the KPI drops and return the ledger.
+def _raw_feeds(staging: Staging) -> list[tuple[Feed, DataFrame, Callable[[DataFrame], DataFrame]]]:
+    return [(SESSION, staging.session, measure_sessions), (SLOT, staging.slot, measure_slots)]
+
 
-    The dropped side of the ledger is counted from the stored table, so the two always agree.
+def dropped_usage(staging: Staging) -> DataFrame:
+    """The raw rows that the KPI drops: `feed`, `outcome`, `volume` and the whole `record` as JSON.
+
+    An anti join finds them first, so only those few wide rows are measured and serialised.
     """
-    judged, is_accepted = judge_usage(staging), F.col("outcome") == "accepted"
-    quarantine = warehouse.table(QUARANTINE, _QUARANTINE_SCHEMA)
-    quarantine.replace(judged.where(~is_accepted).drop("counted_volume").hint("rebalance"))
+    admitting = broadcast_if_small(offers_by_feed(staging.offers).selectExpr("feed", "offering_id AS offer"))
+    parts = []
+    for feed, rows, measure in _raw_feeds(staging):
+        admits = (F.col("feed") == feed.name) & (F.col("offer") == F.col("offering_id"))
+        dropped = measure(rows.join(admitting, admits & is_record(feed.name), "left_anti"))
+        record = F.expr(f"to_json(struct({', '.join(feed.columns)})) AS record")
+        parts.append(dropped.select("feed", "offering_id", _flaw(feed).alias("flaw"), *_DIRECTIONS, record))
+    judged = _with_outcome(reduce(DataFrame.union, parts), staging.offers, F.lit(False))
+    return judged.select("feed", "outcome", null_safe_total(*_DIRECTIONS).alias("volume"), "record")
+
+
+def usage_ledger(staging: Staging) -> DataFrame:
+    """Per feed and outcome: the raw rows, their `volume`, and the `counted_volume` that the KPI makes
+    of it, which repeated lookup ids multiply."""
+    parts = [
+        measure(rows).select("feed", "offering_id", "cell_id", _flaw(feed).alias("flaw"), *_DIRECTIONS)
+        for feed, rows, measure in _raw_feeds(staging)
+    ]
+    volume = null_safe_total(*_DIRECTIONS)
+    groups = group_usage(reduce(DataFrame.union, parts), "flaw")
+    groups = groups.withColumns({"records": F.col("rows"), "volume": volume})
+    weighed = weigh_by_offers(weigh_by_cells(groups, staging.cells), staging.offers)
     return (
-        judged.where(is_accepted)
-        .unionByName(quarantine.read().withColumn("counted_volume", F.lit(0)))
+        _with_outcome(weighed, staging.offers, F.col("rows") > 0)
         .groupBy("feed", "outcome")
         .agg(
-            F.count("*").alias("records"),
+            F.sum("records").alias("records"),
             F.sum("volume").alias("volume"),
-            F.sum("counted_volume").alias("counted_volume"),
+            sum_where(F.col("outcome") == "accepted", volume).alias("counted_volume"),
         )
     )
 
 
+def quarantine_table(warehouse: Warehouse) -> Table:
+    return warehouse.table(QUARANTINE, _QUARANTINE_SCHEMA)
+
+
+def run_volume_ledger(warehouse: Warehouse, staging: Staging) -> DataFrame:
+    """Replace `usage_quarantine` with the records that the KPI drops and return the ledger."""
+    quarantine_table(warehouse).replace(dropped_usage(staging).hint("rebalance"))
+    return usage_ledger(staging)
+
+
 def volume_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged record and its volume accounted for: accepted by the KPI, or dropped and why."""
     return run_volume_ledger(Warehouse.scratch(spark), Dataset(spark, data_dir).staging())
@@ -123,42 +139,41 @@ def lookup_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_volume_text(staging: Staging) -> DataFrame:
     """Count the volume fields of all rows by how they read, with the smallest example of each kind."""
-    session_fields = [F.array(f"datavolumefbc{direction}") for direction in _DIRECTIONS]
-    slot_fields = [slot_values(f"datavolume{direction}") for direction in _DIRECTIONS]
-    text = F.col("text")
-    parts = []
-    for feed, rows, fields, number, suffix in (
-        ("session", staging.session, session_fields, clean_dot_volume("text"), r"\.00"),
-        ("slot", staging.slot, slot_fields, clean_comma_volume("text"), ",00"),
-    ):
-        kind = (
-            F.when(text.isNull(), "null")
-            .when(text == "", "empty")
-            .when(F.col("number").isNull(), "unreadable")
-            .when(F.col("number") < 0, "negative")
-            .when(text.rlike(rf"^[0-9]+({suffix})?\z"), "clean")
-            .otherwise("irregular")
-        )
-        # A record's many null fields travel as one row that carries their number.
-        parts.append(
-            rows.select(*(F.array_compact(values).alias(name) for values, name in zip(fields, _DIRECTIONS)), F.size(fields[0]).alias("width"))
-            .unpivot("width", list(_DIRECTIONS), "direction", "texts")
-            .select(
-                "direction",
-                (F.col("width") - F.size("texts")).alias("nulls"),
-                F.explode(F.array_append("texts", F.lit(None))).alias("text"),
-            )
-            .withColumn("number", number)
-            .select(F.lit(feed).alias("feed"), "direction", kind.alias("kind"), "text", F.nvl2(text, F.lit(1), "nulls").alias("fields"))
-        )
+    session = staging.session.select(*(F.array(f"datavolumefbc{name}").alias(name) for name in _DIRECTIONS))
+    slot = staging.slot.select(*(slot_values(f"datavolume{name}").alias(name) for name in _DIRECTIONS))
     return (
-        reduce(DataFrame.union, parts)
-        .where(F.col("fields") > 0)
+        _classified_fields("session", session, clean_dot_volume("text"), r"\.00")
+        .union(_classified_fields("slot", slot, clean_comma_volume("text"), ",00"))
         .groupBy("feed", "direction", "kind")
         .agg(F.sum("fields").alias("fields"), F.min("text").alias("example"))
     )
 
 
+def _classified_fields(feed: str, volumes: DataFrame, number: Column, clean_suffix: str) -> DataFrame:
+    """One row per field in the arrays `uplink` and `downlink`, with its `kind`.
+
+    A record's many null fields travel as one row, whose `fields` says how many they are.
+    """
+    text = F.col("text")
+    kind = (
+        F.when(text.isNull(), "null")
+        .when(text == "", "empty")
+        .when(F.col("number").isNull(), "unreadable")
+        .when(F.col("number") < 0, "negative")
+        .when(text.rlike(rf"^[0-9]+({clean_suffix})?\z"), "clean")
+        .otherwise("irregular")
+    )
+    return (
+        volumes.unpivot([], list(_DIRECTIONS), "direction", "texts")
+        .withColumn("filled", F.array_compact("texts"))
+        .withColumn("nulls", F.size("texts") - F.size("filled"))
+        .select("direction", "nulls", F.explode(F.array_append("filled", F.lit(None))).alias("text"))
+        .withColumns({"number": number, "fields": F.nvl2(text, F.lit(1), "nulls")})
+        .where(F.col("fields") > 0)
+        .select(F.lit(feed).alias("feed"), "direction", kind.alias("kind"), "text", "fields")
+    )
+
+
 def volume_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume fields that the KPI's lenient number reading silently zeroes or alters."""
     return classify_volume_text(Dataset(spark, data_dir).staging())

@@ -10,15 +10,12 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mastlake.schemas import slot_columns
+from mastlake.schemas import BUSY_SLOTS, slot_columns
 
 _NUMBER = r"[+-]?[0-9]+(\.[0-9]*)?"
 _BARE_FRACTION = r"[+-]?\.[0-9]+"
 _PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
-# Nearly all records end within this many slots.
-_BUSY_SLOTS = 8
-
 
 def _whole_part(text: str, number: str = _NUMBER, bare_fraction: str = _BARE_FRACTION) -> str:
     # Matching first keeps bad text away from the cast, where each failure costs an exception.
@@ -56,13 +53,13 @@ def sum_slots(field: str) -> Column:
 
     The first slots are added in generated code, and a loop takes the others when there are any.
     Either way alone is about twice as slow: code for all 50 is too large to compile well, and
-    Spark interprets the loop.
+    Spark interprets the loop. Slots that are only padded with `0,00` never reach it.
     """
     columns = slot_columns(field)
-    first = " + ".join(f"coalesce({_comma_volume(name)}, 0)" for name in columns[:_BUSY_SLOTS])
-    others = ", ".join(columns[_BUSY_SLOTS:])
+    first = " + ".join(f"coalesce({_comma_volume(name)}, 0)" for name in columns[:BUSY_SLOTS])
+    others = ", ".join(columns[BUSY_SLOTS:])
     add_next = f"(total, text) -> total + coalesce({_comma_volume('text')}, 0)"
-    loop = f"aggregate(array_compact(array({others})), 0L, {add_next})"
+    loop = f"aggregate(array_remove(array({others}), '0,00'), 0L, {add_next})"
     return F.expr(f"{first} + if(coalesce({others}) IS NULL, 0, {loop})")
 
 

@@ -1,6 +1,6 @@
 """Upserts and insert-once appends on partitioned tables. Only touched partitions are read."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -19,8 +19,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def arranged_for(table: Table, rows: DataFrame) -> DataFrame:
-    """Shuffle `rows` so that a small partition becomes one file and a large one several."""
+def arranged_for(table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+    """Shuffle `rows` so that a small partition becomes one file and a large one several.
+
+    Rows that are known to belong to one partition are simply dealt out evenly.
+    """
+    if partitions is not None and len(partitions) == 1:
+        return rows.hint("rebalance")
     return rows.hint("rebalance", table.partition_by)
 
 
@@ -30,26 +35,28 @@ def upsert(
     key: Sequence[str],
     combine: Callable[[DataFrame], DataFrame] | None = None,
     batch: Batch | None = None,
+    partitions: Collection[str] | None = None,
 ) -> None:
     """Write `changes`, one row per `key`, into `table`. A key must determine its partition.
 
     A change replaces the stored row of its key whole, unless `combine` is given to reduce both to
     one row. Other keys keep their rows, other partitions their files. A replayed `batch` is skipped.
+    Naming the `partitions` of the changes, if they are known, saves a pass over them.
     """
     if table.has_applied(batch):
         return
-    if not table.partitions:
-        table.replace(arranged_for(table, changes), batch=batch)
+    if not any(partitions is None or stored in partitions for stored in table.partitions):
+        table.replace(arranged_for(table, changes, partitions), [], batch)
         return
     with cached(changes):
-        touched = table.partitions_of(changes)
+        touched = table.partitions_of(changes) if partitions is None else partitions
         stored = table.read(touched)
         keys = broadcast_if_small(changes.select(*key))
         merged = changes
         if combine:
             merged = combine(join_null_safe(stored, keys, key, "left_semi").unionByName(changes))
         rows = join_null_safe(stored, keys, key, "left_anti").unionByName(merged)
-        table.replace(arranged_for(table, rows), touched, batch)
+        table.replace(arranged_for(table, rows, touched), touched, batch)
 
 
 def unseen_rows(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -15,14 +15,12 @@ from mastlake.dates import DEFAULT_RUN_DATE, parse_date
 from mastlake.functions.numbers import null_safe_total, or_zero
 from mastlake.functions.text import record_key
 from mastlake.operators.merge import upsert
-from mastlake.operators.ranking import latest_per_key
 from mastlake.plans.enrichment import group_usage, promote_line_type, weigh_by_cells, weigh_by_offers
-from mastlake.plans.lookups import LOCATION, TARIFF
+from mastlake.plans.lookups import LOCATION
 from mastlake.plans.usage import is_session, valid_usage
-from mastlake.schemas import FEEDS
 from mastlake.sources.dataset import Dataset
-from mastlake.sources.landing import land_files, staging_folder
-from mastlake.sources.staging import Staging, bind_staging_table
+from mastlake.sources.landing import land_files, stage_landed_files
+from mastlake.sources.staging import Staging
 from mastlake.sources.tables import Table
 from mastlake.sources.warehouse import Warehouse
 
@@ -34,130 +32,135 @@ KPI_SCHEMA = (
 )
 UNKNOWN_TARIFF = "UNKNOWN"
 
+_SIDES = ("session", "slot")
+
 
 def location_counts(usage: DataFrame, staging: Staging, keys: Sequence[str]) -> DataFrame:
     """Enriched rows and their volumes per key, feed and location."""
-    groups = weigh_by_cells(group_usage(usage, *keys), staging.cells, *LOCATION)
-    return (
-        weigh_by_offers(groups, staging.offers)
-        .repartition(*keys)
-        .groupBy(*keys, "feed", *LOCATION)
-        .agg(*_totals())
-    )
+    groups = group_usage(usage, *keys).repartition(*keys)
+    weighed = weigh_by_offers(weigh_by_cells(groups, staging.cells, *LOCATION), staging.offers)
+    return weighed.groupBy(*keys, "feed", *LOCATION).agg(*_totals())
 
 
 def feed_totals(locations: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Roll `location_counts` up to one row per key and feed, with its dominant `location`."""
-    return locations.groupBy(*keys, "feed").agg(*_totals(), dominant_location().alias("location"))
+    totals = locations.groupBy(*keys, "feed").agg(*_totals(), dominant_location().alias("location"))
+    return split_volume_by_technology(totals)
 
 
 def _totals() -> list[Column]:
     sums = [F.sum(name).alias(name) for name in ("rows", "uplink", "downlink", "offer_5g_volume")]
-    return [*sums, F.min("tariff").alias("tariff")]
+    return [*sums, representative_offer().alias("tariff")]
+
+
+def representative_offer() -> Column:
+    """Aggregate: the smallest tariff, so that its three columns come from one offer in every run."""
+    return F.min("tariff")
+
+
+def has_location() -> Column:
+    """Whether a row of `location_counts` can place a subscriber: it needs a SIM, an offer and a region."""
+    return F.col("servedimsi").isNotNull() & (F.col("rows") > 0) & F.col("region").isNotNull()
 
 
 def dominant_location() -> Column:
-    """Aggregate: the location with most rows, not most volume; ties go to the smallest.
+    """Aggregate: the location with most rows, not most volume; ties go to the smallest."""
+    return F.min(F.when(has_location(), F.struct((-F.col("rows")).alias("rarity"), *LOCATION)))
 
-    A location needs a region, and usage without a SIM has none.
-    """
-    eligible = F.col("servedimsi").isNotNull() & F.col("region").isNotNull() & (F.col("rows") > 0)
-    return F.min(F.when(eligible, F.struct((-F.col("rows")).alias("rarity"), *LOCATION)))
+
+def split_volume_by_technology(totals: DataFrame) -> DataFrame:
+    """Add a feed's `vol_4g` and `vol_5g` before promotion: sessions are 5G, slots go by their offer."""
+    volume = null_safe_total("uplink", "downlink")
+    vol_5g = F.when(is_session(), volume).otherwise(or_zero("offer_5g_volume"))
+    return totals.withColumns({"vol_4g": volume - vol_5g, "vol_5g": vol_5g})
 
 
 def reconcile_feeds(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put a key's two `feed_totals` side by side, with slot volume split into 4G and 5G.
+    """Put a key's `feed_totals` side by side as the structs `session` and `slot`, null if absent.
 
-    Usage without a SIM cannot be matched across feeds, so it keeps a row per feed.
+    Usage without a SIM cannot be matched across feeds. Its two totals would share one record key,
+    so only the one with more 5G, then 4G, volume is kept.
     """
+    has_offer = (F.col("rows") > 0).alias("has_offer")
+    side = F.struct(has_offer, "vol_5g", "vol_4g", "tariff", "location", "rows", "uplink", "downlink")
 
-    def of(feed: str, name: str) -> Column:
-        return F.max(F.when(F.col("feed") == feed, F.col(name)))
-
-    on_5g = F.bool_or(is_session())
-    slot_volume = of("slot", "uplink") + of("slot", "downlink")
-    slot_5g = F.when(on_5g, slot_volume).otherwise(of("slot", "offer_5g_volume"))
-    unmatched_feed = F.when(F.col("servedimsi").isNull(), F.col("feed")).alias("unmatched_feed")
-    feeds = ("session", "slot")
-    return totals.groupBy(*keys, unmatched_feed).agg(
-        on_5g.alias("on_5g"),
-        (F.sum("rows") > 0).alias("has_offer"),
-        *(or_zero(of(feed, "rows")).alias(f"{feed}_rows") for feed in feeds),
-        *(of("session", name).alias(f"session_{name}") for name in ("uplink", "downlink")),
-        (slot_volume - slot_5g).alias("slot_4g"),
-        slot_5g.alias("slot_5g"),
-        *(of(feed, name).alias(f"{feed}_{name}") for feed in feeds for name in ("tariff", "location")),
-    )
+    def kept(feed: str) -> Column:
+        return F.when(F.col("servedimsi").isNotNull() | (F.col(feed) == F.greatest(*_SIDES)), F.col(feed))
+
+    sides = (F.max(F.when(F.col("feed") == feed, side)).alias(feed) for feed in _SIDES)
+    return totals.groupBy(*keys).agg(*sides).withColumns({feed: kept(feed) for feed in _SIDES})
 
 
 def subscriber_totals(usage: DataFrame, staging: Staging, keys: Sequence[str]) -> DataFrame:
-    """Both feeds' totals per key, `vol_4g` and `vol_5g` included, from measured `usage`.
+    """`reconcile_feeds` of measured `usage`, with each key's `vol_4g` and `vol_5g` after promotion.
 
     Keys whose usage all lacks an offer are there too, with `has_offer` false.
     """
-    both = reconcile_feeds(feed_totals(location_counts(usage, staging, keys), keys), keys)
-    vol_5g = null_safe_total("session_uplink", "session_downlink", "slot_5g")
-    return both.withColumns({"vol_4g": or_zero("slot_4g"), "vol_5g": vol_5g})
+    on_5g = F.col("session").isNotNull()
+    promoted = F.when(on_5g, F.col("slot.vol_4g"))
+    return reconcile_feeds(feed_totals(location_counts(usage, staging, keys), keys), keys).withColumns(
+        {
+            "on_5g": on_5g,
+            "has_offer": F.greatest("session.has_offer", "slot.has_offer"),
+            "vol_4g": or_zero("slot.vol_4g") - or_zero(promoted),
+            "vol_5g": null_safe_total("session.vol_5g", "slot.vol_5g", promoted),
+        }
+    )
 
 
-def kpi_rows(totals: DataFrame, keys: Sequence[str], day: Column) -> DataFrame:
-    """Turn `subscriber_totals` into KPI rows, one per `record_key`.
+def prefer_session(field: str, default: str | None = None) -> Column:
+    """A field of the reconciled feeds: the session side's, else the slot side's, else `default`."""
+    return F.coalesce(f"session.{field}", f"slot.{field}", F.lit(default))
 
-    Each tariff and location column on its own prefers the session feed. The two rows without a SIM
-    share the bare date as their key, so only the one with more volume is kept.
-    """
-    slot_line_type = promote_line_type(
-        F.col("slot_tariff.line_type"), F.col("on_5g") & (F.col("slot_rows") > 0)
-    )
-    columns = {"line_type": F.coalesce("session_tariff.line_type", slot_line_type)}
-    for name in ("main_tp", "tariff_profile"):
-        columns[name] = F.coalesce(f"session_tariff.{name}", f"slot_tariff.{name}", F.lit(UNKNOWN_TARIFF))
-    for name in LOCATION:
-        columns[name] = F.coalesce(f"session_location.{name}", f"slot_location.{name}")
-    rows = totals.where("has_offer").withColumns(columns)
-    return latest_per_key(rows, keys, ["vol_5g", "vol_4g", *TARIFF]).select(
+
+def kpi_rows(totals: DataFrame, day: Column) -> DataFrame:
+    """Turn `subscriber_totals` into KPI rows. Each column on its own prefers the session feed."""
+    slot_line_type = promote_line_type(F.col("slot.tariff.line_type"), F.expr("on_5g AND slot.has_offer"))
+    return totals.where("has_offer").select(
         day.alias("date"),
         "servedimsi",
-        "line_type",
+        F.coalesce("session.tariff.line_type", slot_line_type).alias("line_type"),
         "vol_4g",
         "vol_5g",
         record_key(day, "servedimsi").alias("record_key"),
-        "main_tp",
-        "tariff_profile",
-        *LOCATION,
+        prefer_session("tariff.main_tp", UNKNOWN_TARIFF).alias("main_tp"),
+        prefer_session("tariff.tariff_profile", UNKNOWN_TARIFF).alias("tariff_profile"),
+        *(prefer_session(f"location.{name}").alias(name) for name in LOCATION),
     )
 
 
 def daily_kpi(staging: Staging, run_date: date | str = DEFAULT_RUN_DATE) -> DataFrame:
     """The KPI of everything in `staging`, stamped with `run_date` whenever it was used."""
     day = F.lit(str(parse_date(run_date)))
-    keys = ["servedimsi"]
-    return kpi_rows(subscriber_totals(valid_usage(staging), staging, keys), keys, day)
+    return kpi_rows(subscriber_totals(valid_usage(staging), staging, ["servedimsi"]), day)
 
 
 def kpi_table(warehouse: Warehouse) -> Table:
     return warehouse.table(KPI_TABLE, KPI_SCHEMA, partition_by="date")
 
 
-def store_kpi(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Upsert KPI rows by `record_key` and return the stored table."""
-    table = kpi_table(warehouse)
-    upsert(table, rows, ["record_key"])
+def store_daily_kpi(warehouse: Warehouse, staging: Staging, run_date: date | str) -> DataFrame:
+    """Upsert the KPI of `staging` under `run_date` by `record_key` and return the stored table."""
+    rows, table = daily_kpi(staging, run_date), kpi_table(warehouse)
+    upsert(table, rows, ["record_key"], partitions=[str(run_date)])
     return table.read()
 
 
 def run_daily_kpi(warehouse: Warehouse, run_date: date | str) -> DataFrame:
     """The daily job: read the registered staging tables and store their KPI under `run_date`."""
-    return store_kpi(warehouse, daily_kpi(Staging.by_name(warehouse), run_date))
+    run_date = parse_date(run_date)
+    return store_daily_kpi(warehouse, Staging.by_name(warehouse), run_date)
 
 
 def run_batch_path(source: object, run_date: date | str, warehouse: Warehouse) -> DataFrame:
-    """Land the files of `source/<feed>/`, stage them and run the daily job. Safe to run again."""
-    run_date = parse_date(run_date)
-    land_files(source, warehouse)
-    for feed in FEEDS:
-        bind_staging_table(warehouse, feed, staging_folder(warehouse) / feed.name)
-    return run_daily_kpi(warehouse, run_date)
+    """Land the files of `source/<feed>/`, stage them and run the daily job. Safe to run again.
+
+    Each run date has a staging area of its own. In a shared one, yesterday's usage would count
+    again today, and every new export of a lookup would multiply it.
+    """
+    area = str(parse_date(run_date))
+    land_files(source, warehouse, area)
+    return store_daily_kpi(warehouse, stage_landed_files(warehouse, area), run_date)
 
 
 def warehouse_with_kpi(data: Dataset, run_date: date | str = DEFAULT_RUN_DATE) -> Warehouse:
@@ -173,26 +176,3 @@ def kpi_daily_subscriber(
 ) -> DataFrame:
     """Build, store and return each subscriber's volumes, tariff and location for one run date."""
     return kpi_table(warehouse_with_kpi(Dataset(spark, data_dir), run_date)).read()
-
-
-def compare_feeds(staging: Staging) -> DataFrame:
-    """What each feed contributes to a subscriber's KPI row."""
-    presence = F.when(F.col("slot_rows") == 0, "session").when(F.col("session_rows") == 0, "slot")
-    totals = subscriber_totals(valid_usage(staging), staging, ["servedimsi"])
-    return totals.where(F.col("has_offer") & F.col("servedimsi").isNotNull()).select(
-        "servedimsi",
-        presence.otherwise("both").alias("presence"),
-        "session_rows",
-        "slot_rows",
-        "session_uplink",
-        "session_downlink",
-        "slot_4g",
-        "slot_5g",
-        F.col("session_location.wilaya").alias("session_wilaya"),
-        F.col("slot_location.wilaya").alias("slot_wilaya"),
-    )
-
-
-def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each subscriber's totals and dominant province from both feeds, to explain a KPI row."""
-    return compare_feeds(Dataset(spark, data_dir).staging())

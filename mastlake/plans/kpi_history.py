@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from mastlake.dates import DEFAULT_CUTOFF, DEFAULT_RUN_DATE, parse_date
 from mastlake.functions.times import week_start
-from mastlake.operators.merge import arranged_for
-from mastlake.plans.kpi import daily_kpi, kpi_rows, kpi_table, store_kpi, subscriber_totals
+from mastlake.operators.merge import arranged_for, upsert
+from mastlake.plans.kpi import kpi_rows, kpi_table, store_daily_kpi, subscriber_totals
 from mastlake.plans.usage import valid_usage
 from mastlake.sources.dataset import Dataset
 from mastlake.sources.scratch import materialize
@@ -30,12 +30,14 @@ def kpi_by_day(staging: Staging, days: Collection[str] | None = None) -> DataFra
     usage = dated_usage(staging)
     if days is not None:
         usage = usage.where(F.col("date").isin(list(days)))
-    return kpi_rows(subscriber_totals(usage, staging, DAY_AND_SIM), DAY_AND_SIM, F.col("date"))
+    return kpi_rows(subscriber_totals(usage, staging, DAY_AND_SIM), F.col("date"))
 
 
 def backfill_kpi(warehouse: Warehouse, staging: Staging) -> DataFrame:
     """Store the KPI of every day of use in `staging` and return the stored table."""
-    return store_kpi(warehouse, kpi_by_day(staging))
+    table = kpi_table(warehouse)
+    upsert(table, kpi_by_day(staging), ["record_key"])
+    return table.read()
 
 
 def kpi_backfill_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +61,9 @@ def kpi_rerun_upsert(
     staging = Dataset(spark, data_dir).staging()
     early = staging.where_usage(arrived_before(cutoff))
     warehouse = Warehouse.scratch(spark)
-    store_kpi(warehouse, daily_kpi(early, parse_date(run_date) - timedelta(days=1)))
-    store_kpi(warehouse, daily_kpi(early, run_date))
-    return store_kpi(warehouse, daily_kpi(staging.where_usage(~arrived_before(cutoff)), run_date))
+    store_daily_kpi(warehouse, early, parse_date(run_date) - timedelta(days=1))
+    store_daily_kpi(warehouse, early, run_date)
+    return store_daily_kpi(warehouse, staging.where_usage(~arrived_before(cutoff)), run_date)
 
 
 def restate_kpi(warehouse: Warehouse, staging: Staging, arrived_since: date | str) -> DataFrame:

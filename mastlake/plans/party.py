@@ -11,13 +11,14 @@ from mastlake.operators.joins import broadcast_if_small
 from mastlake.operators.ranking import latest_per_key
 from mastlake.schemas import PARTY_COLUMN_BY_EXPORT_COLUMN, PARTY_COLUMNS, PARTY_VALUES, text_schema
 from mastlake.sources.dataset import Dataset
-from mastlake.sources.keyed import KeyedTable
+from mastlake.sources.keyed import KeyedTable, greatest_row
 from mastlake.sources.party_export import read_party_export
 from mastlake.sources.scratch import materialize
-from mastlake.sources.tables import Batch
+from mastlake.sources.tables import Batch, Table
 from mastlake.sources.warehouse import Warehouse
 
 PARTY_TABLE = "party"
+PARTY_HISTORY = "party_history"
 
 # Where a subscription message keeps each field.
 _MESSAGE_PATHS = {
@@ -41,11 +42,9 @@ def party_table(warehouse: Warehouse) -> KeyedTable:
 
     `last_offset` is that message's offset, null for a loaded row; `messages` counts the id's messages.
     """
-    # A struct is never null, so a loaded row takes part and loses to any message.
-    merge = {name: f"max_by({name}, struct(last_offset))" for name in PARTY_VALUES}
-    merge |= {"last_offset": "max(last_offset)", "messages": "sum(messages)"}
+    merge = {**greatest_row("last_offset", *PARTY_VALUES), "messages": "sum(messages)"}
     schema = f"{text_schema(PARTY_COLUMNS)}, last_offset bigint, messages bigint"
-    return KeyedTable(warehouse, PARTY_TABLE, schema, "id", merge)
+    return KeyedTable(warehouse, PARTY_TABLE, schema, ["id"], merge)
 
 
 def read_parties(warehouse: Warehouse) -> DataFrame:
@@ -58,15 +57,19 @@ def project_party(export: DataFrame) -> DataFrame:
     return export.select(*(F.col(old).alias(new) for old, new in PARTY_COLUMN_BY_EXPORT_COLUMN.items()))
 
 
-def load_parties(warehouse: Warehouse, export: DataFrame) -> None:
-    """Replace the whole party table, streamed changes included. Repeats and null ids stay."""
+def load_parties(warehouse: Warehouse, export: DataFrame, files: int | None = None) -> None:
+    """Replace the whole party table, streamed changes included. Repeats and null ids stay.
+
+    The rows are written as they are split, without a shuffle, unless a number of `files` is given.
+    """
     unstreamed = {"last_offset": F.lit(None).cast("bigint"), "messages": F.lit(0)}
-    party_table(warehouse).load(project_party(export).withColumns(unstreamed))
+    rows = project_party(export).withColumns(unstreamed)
+    party_table(warehouse).load(rows if files is None else rows.repartition(files))
 
 
-def run_party_load(export_path: object, warehouse: Warehouse) -> DataFrame:
+def run_party_load(export_path: object, warehouse: Warehouse, files: int | None = None) -> DataFrame:
     """The load job: replace the party table with an export file or folder and return it."""
-    load_parties(warehouse, read_party_export(warehouse.spark, export_path))
+    load_parties(warehouse, read_party_export(warehouse.spark, export_path), files)
     return read_parties(warehouse)
 
 
@@ -114,6 +117,7 @@ def party_versions(changes: DataFrame, offsets_per_slice: int = 1_000_000) -> Da
     """
     keys = ["id", "slice"]
     in_slice = Window.partitionBy(*keys).orderBy("msg_offset")
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # A slice's first message has step 0; whether it changes anything depends on the slice before.
     steps = materialize(
         changes.select(
@@ -127,12 +131,13 @@ def party_versions(changes: DataFrame, offsets_per_slice: int = 1_000_000) -> Da
         .where(~F.col("repeats"))
         .withColumn("step", F.row_number().over(in_slice) - 1)
         .withColumn("next_offset", F.lead("msg_offset").over(in_slice))
-        .withColumn("last_state", F.last("state").over(_whole(in_slice)))
-        .withColumn("changes", F.max("step").over(_whole(in_slice)))
+        .withColumn("last_state", F.last("state").over(whole_slice))
+        .withColumn("changes", F.max("step").over(whole_slice))
     )
 
     by_slice = Window.partitionBy("id").orderBy("slice")
-    later_slices = Window.partitionBy("id").orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy("id").orderBy(F.desc("slice"))
+    later_slices = backwards.rowsBetween(Window.unboundedPreceding, -1)
     first_opening = F.when(F.col("opens"), F.col("msg_offset")).otherwise(F.col("next_offset"))
     versions_so_far = F.sum(F.col("changes") + F.col("opens").cast("int")).over(by_slice)
     slices = (
@@ -159,13 +164,13 @@ def party_versions(changes: DataFrame, offsets_per_slice: int = 1_000_000) -> Da
     )
 
 
-def _whole(window):
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def history_table(warehouse: Warehouse) -> Table:
+    return warehouse.table(PARTY_HISTORY, _HISTORY_SCHEMA)
 
 
 def store_party_history(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     """Rebuild the `party_history` table from all of a topic's messages and return it."""
-    table = warehouse.table("party_history", _HISTORY_SCHEMA)
+    table = history_table(warehouse)
     table.replace(party_versions(accepted(decode_party_changes(messages))))
     return table.read()
 

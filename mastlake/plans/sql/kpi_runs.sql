@@ -1,6 +1,6 @@
 -- The KPI of each run that the definitions speak of: over all records or those delivered early or
 -- later, and for one run date or by day of use.
--- uses: measured_usage, offer_rows, cell_rows
+-- uses: measured_usage, offer_lookup, cell_lookup
 WITH run_usage AS (
     SELECT run, CASE WHEN run LIKE '%by day' THEN usage_ts::DATE::VARCHAR ELSE '2026-06-01' END AS date,
            feed, servedimsi, offering_id, cell_id, volume,
@@ -18,8 +18,8 @@ WITH run_usage AS (
 enriched AS (
     SELECT *, CASE WHEN feed = 'slot' AND on_5g THEN '5G' ELSE line_type END AS shown_type
     FROM run_usage
-    JOIN offer_rows USING (offering_id)
-    LEFT JOIN cell_rows USING (cell_id)
+    JOIN offer_lookup USING (offering_id)
+    LEFT JOIN cell_lookup USING (cell_id)
     WHERE feed = 'session' OR line_type IN ('3G', '4G', '5G')
 ),
 locations AS (

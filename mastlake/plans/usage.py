@@ -19,7 +19,7 @@ from mastlake.functions.numbers import (
 )
 from mastlake.functions.text import device_id, empty_to_null
 from mastlake.functions.times import exact_timestamp
-from mastlake.schemas import FIELDS_PER_SLOT, SESSION_CONTENT_COLUMNS, SLOT_COUNT
+from mastlake.schemas import BUSY_SLOTS, FIELDS_PER_SLOT, SESSION_CONTENT_COLUMNS, SLOT_COUNT
 from mastlake.sources.dataset import Dataset
 from mastlake.sources.staging import Staging
 
@@ -115,14 +115,17 @@ def session_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_slots(slot: DataFrame) -> DataFrame:
     """One row for each slot of a valid record that has a volume or a time."""
-    slots = ", ".join(
-        f"{number}, " + ", ".join(f"{field}{number}" for field in FIELDS_PER_SLOT)
-        for number in range(SLOT_COUNT)
-    )
+    fields = [", ".join(f"{field}{number}" for field in FIELDS_PER_SLOT) for number in range(SLOT_COUNT)]
+    slots = [f"array({names})" for names in fields]
+    ends_early = f"coalesce({', '.join(fields[BUSY_SLOTS:])}) IS NULL"
+    used = f"if({ends_early}, array({', '.join(slots[:BUSY_SLOTS])}), array({', '.join(slots)}))"
     ids = ("servedimsi", "chargingid", "cell_id")
+    # Packed into one column first, the record is narrow enough for the rest to be generated code.
     return (
         slot.where(is_record("slot"))
-        .selectExpr(*ids, f"stack({SLOT_COUNT}, {slots}) AS (slot_no, {', '.join(FIELDS_PER_SLOT)})")
+        .selectExpr(*ids, f"{used} AS slots")
+        .select(*ids, F.posexplode_outer("slots").alias("slot_no", "slot"))
+        .withColumns({field: F.get("slot", place) for place, field in enumerate(FIELDS_PER_SLOT)})
         .dropna(how="all", subset=FIELDS_PER_SLOT)
         .withColumns(
             {

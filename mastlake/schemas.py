@@ -4,6 +4,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 SLOT_COUNT = 50
+# Most records end within this many slots. Only speed depends on it, never a result.
+BUSY_SLOTS = 4
 NULL_TOKEN = "?"
 
 

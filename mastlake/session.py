@@ -4,10 +4,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# No result depends on these; a session built any other way works too.
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": False,
+    # One micro-batch can generate more classes than the default of 100, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": 2000,
+    # The jobs add no jars of their own, so their streams can share compiled classes.
+    "spark.sql.artifact.isolation.enabled": False,
+    # Recording the call site of every column operation takes longer than planning a small batch.
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+}
+
 
 def build_session(
     name: str = "mastlake", master: str | None = None, settings: Mapping[str, object] | None = None
 ) -> SparkSession:
-    """A session with `settings` on top of the cluster's own. No job depends on a special setting."""
-    builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
+    """A session with `DEFAULT_SETTINGS` and then `settings` on top of the cluster's own."""
+    builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

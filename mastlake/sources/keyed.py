@@ -5,7 +5,7 @@ Instead a batch is stored as one more partition, a view reconciles those few cha
 settled rows, and the changes are folded into the settled rows once there are enough of them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,29 +32,36 @@ _CURRENT_STATE = """
 """
 
 
+def greatest_row(*columns: str) -> dict[str, str]:
+    """Merge rules that take all of `columns` from one row: the greatest in that order, nulls lowest."""
+    return {column: f"max(struct({', '.join(columns)})).{column}" for column in columns}
+
+
 class KeyedTable:
-    """A table upserted by one key. SQL sees its merged state under `name`.
+    """A table upserted by `key`. SQL sees its merged state under `name`.
 
-    `merge` gives, for every column but the key, the SQL aggregate that combines the rows of one
-    key. It is applied to partial results too, so it must not depend on how rows are grouped.
+    `merge` gives, for every other column, the SQL aggregate that combines the rows of one key. It is
+    applied to partial results too, so it must not depend on how rows are grouped.
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, schema: str, key: str, merge: Mapping[str, str]
+        self, warehouse: Warehouse, name: str, schema: str, key: Sequence[str], merge: Mapping[str, str]
     ) -> None:
         self._warehouse = warehouse
         self._name = name
         self._key = key
-        self._merged = [f"{aggregate} AS {column}" for column, aggregate in merge.items()]
         self._layers = warehouse.table(f"{name}_layers", f"{schema}, layer int", "layer")
+        values = [column for column in self._layers.schema.names if column in merge]
+        self._merged = [f"{merge[column]} AS {column}" for column in values]
         query = _CURRENT_STATE.format(
             table=self._layers.name,
             settled=_SETTLED,
-            key=key,
-            columns=", ".join([key, *merge]),
+            key=", ".join(key),
+            columns=", ".join([*key, *values]),
             merged=", ".join(self._merged),
         )
-        warehouse.create_view(name, query)
+        if not warehouse.has(name):
+            warehouse.create_view(name, query)
 
     def read(self) -> DataFrame:
         """The merged state."""
@@ -70,7 +77,7 @@ class KeyedTable:
         """Merge `rows`, whose keys are not null, into the table; a replayed batch is skipped."""
         if self._layers.has_applied(batch):
             return
-        changes = rows.groupBy(self._key).agg(*map(F.expr, self._merged))
+        changes = rows.groupBy(*self._key).agg(*map(F.expr, self._merged))
         if self.is_empty():
             self.load(changes, batch)
             return

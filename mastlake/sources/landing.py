@@ -8,44 +8,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastlake.operators.joins import broadcast_if_small
+from mastlake.schemas import FEEDS
 from mastlake.sources.files import first_line, list_feed_files, open_file_system, scan_feed_folders
+from mastlake.sources.staging import Staging, bind_staging_table
 from mastlake.sources.storage import StoragePath, unique_name
 from mastlake.sources.tables import Table
 from mastlake.sources.warehouse import Warehouse
 
+# A staging area holds the files that are analysed together.
+DEFAULT_AREA = "main"
+LANDING_LOG = "landed_files"
+
 _COPY_BUFFER_BYTES = 8 << 20
 
 
-def staging_folder(warehouse: Warehouse) -> StoragePath:
+def staging_folder(warehouse: Warehouse, area: str = DEFAULT_AREA) -> StoragePath:
     """The folder that holds one staging folder per feed."""
-    return warehouse.root / "staging"
+    return warehouse.root / "staging" / area
 
 
 def landing_log(warehouse: Warehouse) -> Table:
     """One row per landed file, with the number of the run that landed it."""
-    return warehouse.table("landed_files", "feed string, file_name string, run_no int", "run_no")
+    return warehouse.table(LANDING_LOG, "feed string, file_name string, run_no int, area string", "area")
 
 
-def land_files(source: object, warehouse: Warehouse) -> int:
+def land_files(source: object, warehouse: Warehouse, area: str = DEFAULT_AREA) -> int:
     """Copy the new files of each `source/<feed>/` to staging and return the number of this run.
 
     Tasks copy the bytes under a hidden name and rename, so readers never see half a file. The log
     is written last: after a stop, the next run finds the finished copies and only records them.
     """
     spark, log = warehouse.spark, landing_log(warehouse)
-    run_no = log.version + 1
-    target = F.concat_ws("/", F.lit(str(staging_folder(warehouse))), "feed", "file_name")
+    run_no, earlier = log.version + 1, log.read([area])
+    target = F.concat_ws("/", F.lit(str(staging_folder(warehouse, area))), "feed", "file_name")
     landed = (
         list_feed_files(StoragePath(spark, source))
-        .join(broadcast_if_small(log.read()), ["feed", "file_name"], "left_anti")
+        .join(broadcast_if_small(earlier), ["feed", "file_name"], "left_anti")
         .withColumn("target", target)
         .repartition(spark.sparkContext.defaultParallelism, "path")
         .mapInPandas(_copy_files, "feed string, file_name string")
+        .withColumns({"run_no": F.lit(run_no), "area": F.lit(area)})
     )
-    log.replace(landed.withColumn("run_no", F.lit(run_no)).hint("rebalance"), [str(run_no)])
+    log.replace(earlier.unionByName(landed).hint("rebalance"), [area])
     return run_no
 
 
+def stage_landed_files(warehouse: Warehouse, area: str = DEFAULT_AREA) -> Staging:
+    """Bind the four staging tables to the files landed in `area` and return them, read by name."""
+    for feed in FEEDS:
+        bind_staging_table(warehouse, feed, staging_folder(warehouse, area) / feed.name)
+    return Staging.by_name(warehouse)
+
+
 def _copy_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for files in batches:
         for source, target in zip(files["path"], files["target"]):
@@ -69,16 +83,16 @@ def _copy_file(source_uri: str, target_uri: str) -> None:
     target_system.move(draft, target)
 
 
-def landed_file_report(warehouse: Warehouse) -> DataFrame:
+def landed_file_report(warehouse: Warehouse, area: str = DEFAULT_AREA) -> DataFrame:
     """Each file in staging with the run that landed it, its size in lines and characters, and its
     first line. All but the run number is read back from the copies."""
-    folder = staging_folder(warehouse).make_folder()
+    folder = staging_folder(warehouse, area).make_folder()
     sizes = (
         scan_feed_folders(folder)
         .groupBy("feed", "file_name")
         .agg(F.count("*").alias("line_count"), F.sum(F.length("line_text")).alias("char_count"))
     )
     path = F.concat_ws("/", F.lit(str(folder)), "feed", "file_name")
-    return sizes.join(landing_log(warehouse).read(), ["feed", "file_name"], "left").select(
+    return sizes.join(landing_log(warehouse).read([area]), ["feed", "file_name"], "left").select(
         "feed", "file_name", "run_no", "line_count", "char_count", first_line(path).alias("first_line")
     )

@@ -38,6 +38,10 @@ class Warehouse:
             self._tables[name] = Table(self.name_of(name), self.root / name, schema, partition_by)
         return self._tables[name]
 
+    def has(self, name: str) -> bool:
+        """Whether the catalog knows a table or view of this name."""
+        return self.spark.catalog.tableExists(self.name_of(name))
+
     def create_view(self, name: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(name)} AS {query}")
 

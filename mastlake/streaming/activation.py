@@ -20,11 +20,12 @@ from mastlake.operators.merge import cached, upsert
 from mastlake.plans.party import accepted, decode_party_changes
 from mastlake.plans.usage import valid_sessions
 from mastlake.sources.dataset import Dataset
-from mastlake.sources.tables import Batch
+from mastlake.sources.tables import Batch, Table
 from mastlake.sources.warehouse import Warehouse
 from mastlake.streaming.runner import DEFAULT_TRIGGER, DRAIN, for_each_batch
 
 ACTIVATIONS = "subscription_activations"
+PHONE_USE = "phone_use"
 
 _USE_SCHEMA = "phone string, second bigint, events bigint, day date"
 _ACTIVATION_SCHEMA = (
@@ -34,6 +35,14 @@ _ACTIVATION_SCHEMA = (
 _SUBSCRIPTION = ("msg_offset", "id", "msg_ts", "phone", "day")
 
 
+def phone_use_table(warehouse: Warehouse) -> Table:
+    return warehouse.table(PHONE_USE, _USE_SCHEMA, "day")
+
+
+def activations_table(warehouse: Warehouse) -> Table:
+    return warehouse.table(ACTIVATIONS, _ACTIVATION_SCHEMA, "day")
+
+
 def sync_activations(
     messages: DataFrame,
     session: DataFrame,
@@ -42,8 +51,7 @@ def sync_activations(
     trigger: str = DEFAULT_TRIGGER,
 ) -> StreamingQuery:
     """Keep `subscription_activations` current, whichever of the two streams is ahead."""
-    uses = warehouse.table("phone_use", _USE_SCHEMA, "day")
-    activations = warehouse.table(ACTIVATIONS, _ACTIVATION_SCHEMA, "day")
+    uses, activations = phone_use_table(warehouse), activations_table(warehouse)
 
     def apply(arrivals: DataFrame, batch: Batch) -> None:
         with cached(arrivals), cached(arrivals.select("phone", "day").distinct()) as touched:
@@ -64,7 +72,11 @@ def sync_activations(
 def _arrivals(messages: DataFrame, session: DataFrame) -> DataFrame:
     """Both streams as one, so that they share a checkpoint; uses have a null `msg_offset`."""
     subscriptions = accepted(decode_party_changes(messages)).select(
-        "msg_offset", "id", "msg_ts", phone_key("msisdn").alias("phone"), F.col("msg_ts").cast("date").alias("day")
+        "msg_offset",
+        "id",
+        "msg_ts",
+        phone_key("msisdn").alias("phone"),
+        F.col("msg_ts").cast("date").alias("day"),
     )
     uses = valid_sessions(session).select(
         phone_key("servedmsisdn").alias("phone"),

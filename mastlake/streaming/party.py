@@ -1,13 +1,13 @@
 """Keeping the party table current from the subscription topic."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mastlake.functions.times import day_label
-from mastlake.operators.merge import append_new, cached
+from mastlake.operators.merge import cached
 from mastlake.plans.party import (
     PARTY_TABLE,
     decode_party_changes,
@@ -19,6 +19,7 @@ from mastlake.plans.party import (
 )
 from mastlake.schemas import MESSAGE_SCHEMA, PARTY_COLUMNS, text_schema
 from mastlake.sources.dataset import Dataset
+from mastlake.sources.keyed import KeyedTable, greatest_row
 from mastlake.sources.publishing import SUBSCRIPTION_FEED, feed_topic, publish_event_files
 from mastlake.sources.scratch import scratch_folder
 from mastlake.sources.tables import Batch, Table
@@ -26,18 +27,22 @@ from mastlake.sources.topics import Topic
 from mastlake.sources.warehouse import Warehouse
 from mastlake.streaming.runner import DEFAULT_TRIGGER, DRAIN, for_each_batch, start
 
+PARTY_REJECTS = "party_rejects"
+PARTY_COUNTS = "party_counts"
+
+_CHANGES_SCHEMA = f"msg_offset bigint, msg_ts timestamp_ntz, {text_schema(PARTY_COLUMNS)}"
 _COUNTS_SCHEMA = "wilaya string, segmentation_category string, parties bigint, streamed bigint"
 
 
-def rejects_table(warehouse: Warehouse, name: str = "party_rejects") -> Table:
+def rejects_table(warehouse: Warehouse, name: str = PARTY_REJECTS) -> KeyedTable:
     """Messages that could not be applied, with their original bytes and the reason."""
-    return warehouse.table(name, f"{MESSAGE_SCHEMA}, reason string, msg_day string", "msg_day")
+    schema, merge = f"{MESSAGE_SCHEMA}, reason string", greatest_row("payload", "reason")
+    return KeyedTable(warehouse, name, schema, ["msg_offset", "msg_ts"], merge)
 
 
-def quarantine(rejects: Table, decoded: DataFrame) -> None:
+def quarantine(rejects: KeyedTable, decoded: DataFrame, batch: Batch) -> None:
     """Keep each decoded message that has a rejection `reason`, once."""
-    rejected = decoded.where(F.col("reason").isNotNull()).withColumn("msg_day", day_label(F.col("msg_ts")))
-    append_new(rejects, rejected.to(rejects.schema), ["msg_offset", "msg_ts"])
+    rejects.upsert(decoded.where(F.col("reason").isNotNull()), batch)
 
 
 def sync_parties(
@@ -58,7 +63,7 @@ def sync_parties(
     def apply(changes: DataFrame, batch: Batch) -> None:
         with cached(changes):
             upsert_parties(parties, changes, batch)
-            quarantine(rejects, changes)
+            quarantine(rejects, changes, batch)
         if after_batch:
             after_batch(batch)
 
@@ -99,10 +104,10 @@ def party_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def party_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined subscription messages: those without a usable customer id, and why."""
     warehouse = Warehouse.scratch(spark)
-    rejects, checkpoint = rejects_table(warehouse), warehouse.checkpoint("party_rejects")
+    rejects, checkpoint = rejects_table(warehouse), warehouse.checkpoint(PARTY_REJECTS)
     messages = Dataset(spark, data_dir).subscription_topic().subscribe(checkpoint, "earliest")
     changes = decode_party_changes(messages)
-    for_each_batch(changes, lambda rows, _: quarantine(rejects, rows), checkpoint, DRAIN)
+    for_each_batch(changes, partial(quarantine, rejects), checkpoint, DRAIN)
     payload_bytes = F.octet_length("payload").cast("bigint").alias("payload_bytes")
     return rejects.read().select("msg_offset", "msg_ts", "reason", payload_bytes)
 
@@ -122,11 +127,11 @@ def party_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     path = str(folder / "changes")
     topic = Dataset(spark, data_dir).subscription_topic()
     log_party_changes(topic, path, str(folder / "checkpoint"), DRAIN, "earliest")
-    return spark.read.schema(f"msg_offset bigint, msg_ts timestamp_ntz, {text_schema(PARTY_COLUMNS)}").parquet(path)
+    return spark.read.schema(_CHANGES_SCHEMA).parquet(path)
 
 
 def party_counts_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("party_counts", _COUNTS_SCHEMA)
+    return warehouse.table(PARTY_COUNTS, _COUNTS_SCHEMA)
 
 
 def recount_parties(warehouse: Warehouse) -> None:

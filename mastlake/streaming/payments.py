@@ -9,13 +9,14 @@ from mastlake.functions.text import empty_to_null, fingerprint
 from mastlake.functions.times import day_label, exact_timestamp
 from mastlake.operators.merge import arranged_for, cached, unseen_rows
 from mastlake.plans.party import accepted, rejection_reason
-from mastlake.sources.keyed import KeyedTable
+from mastlake.sources.keyed import KeyedTable, greatest_row
 from mastlake.sources.tables import Batch, Table
 from mastlake.sources.topics import Topic
 from mastlake.sources.warehouse import Warehouse
 from mastlake.streaming.party import quarantine, rejects_table
 from mastlake.streaming.runner import DEFAULT_TRIGGER, for_each_batch
 
+PAYMENT_LOG = "payments"
 PAYMENT_STATE = "payment_state"
 PAYMENT_REJECTS = "payment_rejects"
 
@@ -36,21 +37,22 @@ _STATE_SCHEMA = (
 )
 _STATE_MERGE = {
     **{name: f"sum({name})" for name in ("payments", "failed_payments", "settled_amount")},
-    **{
-        name: f"max_by({name}, struct(last_payment_ts, last_offset))"
-        for name in ("last_payment_ts", "last_amount", "last_status", "last_offset")
-    },
+    **greatest_row("last_payment_ts", "last_offset", "last_amount", "last_status"),
 }
 
 
 def payment_log(warehouse: Warehouse) -> Table:
     """Every distinct payment update, with the offset at which it first came."""
-    return warehouse.table("payments", _LOG_SCHEMA, "payment_day")
+    return warehouse.table(PAYMENT_LOG, _LOG_SCHEMA, "payment_day")
 
 
 def payment_state(warehouse: Warehouse) -> KeyedTable:
     """Per customer: payment counts, the settled amount and the latest payment by its own time."""
-    return KeyedTable(warehouse, PAYMENT_STATE, _STATE_SCHEMA, "id", _STATE_MERGE)
+    return KeyedTable(warehouse, PAYMENT_STATE, _STATE_SCHEMA, ["id"], _STATE_MERGE)
+
+
+def payment_rejects(warehouse: Warehouse) -> KeyedTable:
+    return rejects_table(warehouse, PAYMENT_REJECTS)
 
 
 def decode_payments(messages: DataFrame) -> DataFrame:
@@ -78,12 +80,11 @@ def sync_payments(
     Updates carry no id of their own, so two with the same customer, time, amount and status are
     taken for one that was sent twice.
     """
-    log, state = payment_log(warehouse), payment_state(warehouse)
-    rejects = rejects_table(warehouse, PAYMENT_REJECTS)
+    log, state, rejects = payment_log(warehouse), payment_state(warehouse), payment_rejects(warehouse)
 
     def apply(decoded: DataFrame, batch: Batch) -> None:
         with cached(decoded), cached(_distinct_payments(accepted(decoded))) as payments:
-            quarantine(rejects, decoded)
+            quarantine(rejects, decoded, batch)
             with cached(unseen_rows(log, payments, ["fingerprint"])) as new:
                 # The state goes first: once logged, a replay would no longer take these for new.
                 state.upsert(_as_state(new), batch)

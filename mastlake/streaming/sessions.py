@@ -41,6 +41,18 @@ _SPELLS_SCHEMA = (
 )
 
 
+def distinct_sessions_table(warehouse: Warehouse) -> Table:
+    return warehouse.table(DISTINCT_SESSIONS, _DISTINCT_SCHEMA, "usage_day")
+
+
+def register_table(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(warehouse, REGISTER_5G, _REGISTER_SCHEMA, ["servedimsi"], _REGISTER_MERGE)
+
+
+def spells_table(warehouse: Warehouse) -> Table:
+    return warehouse.table(ACTIVITY_SPELLS, _SPELLS_SCHEMA, "end_day")
+
+
 def sync_distinct_sessions(
     session: DataFrame, warehouse: Warehouse, checkpoint: str, trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
@@ -48,7 +60,7 @@ def sync_distinct_sessions(
 
     Copies share their day of use, so a batch is checked only against the fingerprints of its days.
     """
-    table = warehouse.table(DISTINCT_SESSIONS, _DISTINCT_SCHEMA, "usage_day")
+    table = distinct_sessions_table(warehouse)
 
     def apply(rows: DataFrame, _: Batch) -> None:
         records = distinct_session_records(rows).withColumns(
@@ -73,15 +85,13 @@ def sync_5g_register(
     session: DataFrame, warehouse: Warehouse, checkpoint: str, trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
     """Keep `subscribers_5g` current. A late record with an earlier time corrects the first use."""
-    register = KeyedTable(warehouse, REGISTER_5G, _REGISTER_SCHEMA, "servedimsi", _REGISTER_MERGE)
     uses = (
         typed_records(valid_sessions(session))
         .where(F.col("servedimsi").isNotNull())
-        .selectExpr(
-            "servedimsi", "usage_ts AS first_ts", "cell_id AS first_cell", "usage_ts AS last_ts", "1 AS records"
-        )
+        .selectExpr("servedimsi", "usage_ts AS first_ts", "cell_id AS first_cell", "usage_ts AS last_ts")
+        .withColumn("records", F.lit(1))
     )
-    return for_each_batch(uses, register.upsert, checkpoint, trigger)
+    return for_each_batch(uses, register_table(warehouse).upsert, checkpoint, trigger)
 
 
 def stream_first_5g_use(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +105,7 @@ def sync_activity_spells(
     session: DataFrame, warehouse: Warehouse, checkpoint: str, trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
     """Keep `activity_spells` current. A late record may extend a stored spell or join two."""
-    table = warehouse.table(ACTIVITY_SPELLS, _SPELLS_SCHEMA, "end_day")
+    table = spells_table(warehouse)
 
     def apply(spells: DataFrame, batch: Batch) -> None:
         if table.has_applied(batch):
@@ -109,7 +119,8 @@ def sync_activity_spells(
     one_record_spells = (
         typed_records(valid_sessions(session))
         .dropna(subset=["servedimsi", "usage_ts"])
-        .selectExpr("servedimsi", "usage_ts AS spell_start", "usage_ts AS spell_end", "1 AS records", "volume")
+        .selectExpr("servedimsi", "usage_ts AS spell_start", "usage_ts AS spell_end", "volume")
+        .withColumn("records", F.lit(1))
     )
     return for_each_batch(one_record_spells, apply, checkpoint, trigger)
 

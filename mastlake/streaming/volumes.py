@@ -27,18 +27,28 @@ _TRAFFIC_SCHEMA = (
 _WINDOW_KEY = ("window_start", "region")
 
 
-def sync_kpi_volumes(
-    staging: Staging, warehouse: Warehouse, checkpoint: str, trigger: str = DEFAULT_TRIGGER
-) -> StreamingQuery:
-    """Keep `kpi_volumes` equal to the daily KPI's volumes while `staging`'s two feeds stream in.
+def volumes_table(warehouse: Warehouse) -> Table:
+    """The table behind the view `kpi_volumes`.
 
     A session record with an unknown offer adds no volume but still promotes the day's slot
-    traffic, so the table remembers such subscribers and the view on top of it hides them.
+    traffic, so the table remembers such subscribers and the view hides them.
     """
     table = warehouse.table(f"{KPI_VOLUMES}_state", _VOLUMES_SCHEMA, "date")
     warehouse.create_view(
         KPI_VOLUMES, f"SELECT date, servedimsi, vol_4g, vol_5g FROM {table.name} WHERE has_offer"
     )
+    return table
+
+
+def traffic_table(warehouse: Warehouse) -> Table:
+    return warehouse.table(REGION_TRAFFIC, _TRAFFIC_SCHEMA, "day")
+
+
+def sync_kpi_volumes(
+    staging: Staging, warehouse: Warehouse, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+) -> StreamingQuery:
+    """Keep `kpi_volumes` equal to the daily KPI's volumes while `staging`'s two feeds stream in."""
+    table = volumes_table(warehouse)
 
     def apply(usage: DataFrame, batch: Batch) -> None:
         volumes = subscriber_totals(usage, staging, DAY_AND_SIM).to(table.schema)
@@ -79,11 +89,11 @@ def sync_region_traffic(
     `cells` has one row per cell. Records are reduced to quarter hours before they are copied into
     their four windows.
     """
-    table = warehouse.table(REGION_TRAFFIC, _TRAFFIC_SCHEMA, "day")
+    table = traffic_table(warehouse)
 
     def apply(records: DataFrame, batch: Batch) -> None:
-        located = with_cell(records, cells, "region")
-        quarters = _add_traffic(located.withColumn("window_start", F.window("usage_ts", "15 minutes").start))
+        quarter = F.window("usage_ts", "15 minutes")
+        quarters = _add_traffic(with_cell(records, cells, "region").withColumn("window_start", quarter.start))
         hour = F.window("window_start", "1 hour", "15 minutes")
         windows = _add_traffic(quarters.withColumn("window_start", hour.start))
         upsert(table, windows, _WINDOW_KEY, _add_traffic, batch)
