@@ -16,9 +16,9 @@ from mastlake.sources.scratch import materialize
 _NAME = ("first_name", "city", "last_name")
 
 
-def reload_changes(old_export: DataFrame, new_export: DataFrame) -> DataFrame:
-    """The customer ids whose set of distinct rows differs between two exports."""
-    old, new = (project_party(export) for export in (old_export, new_export))
+def reload_changes(parties: DataFrame, export: DataFrame) -> DataFrame:
+    """The customer ids whose set of distinct rows would differ if `export` replaced `parties`."""
+    old, new = parties.select(*PARTY_COLUMNS), project_party(export)
     change = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed")
     return (
         old.withColumn("is_new", F.lit(False))
@@ -71,7 +71,8 @@ def duplicate_candidates(parties: DataFrame, ids_per_block: int = 500) -> DataFr
     """
     names = (F.nullif(F.lower(F.trim(name)), F.lit("")).alias(name) for name in _NAME)
     people = materialize(parties.where(F.col("id") != "").select("id", *names).dropna().distinct())
-    common = people.groupBy(*_NAME).agg(F.ceil(F.count("*") / ids_per_block).alias("blocks")).where("blocks > 1")
+    blocks_needed = F.ceil(F.count("*") / ids_per_block).alias("blocks")
+    common = people.groupBy(*_NAME).agg(blocks_needed).where("blocks > 1")
     blocks = materialize(
         people.join(measured_lookup(common), list(_NAME), "left")
         .groupBy(*_NAME, F.pmod(F.xxhash64("id"), F.coalesce("blocks", F.lit(1))).alias("block"))
@@ -122,7 +123,9 @@ def link_identities(records: DataFrame) -> DataFrame:
         .where(F.col("node").startswith("s:"))
         .select(F.substr("node", F.lit(3)).alias("servedimsi"), "component")
     )
-    clusters = sims.groupBy("component").agg(F.min("servedimsi").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    clusters = sims.groupBy("component").agg(
+        F.min("servedimsi").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
     return sims.join(measured_lookup(clusters), "component").drop("component")
 
 

@@ -118,6 +118,7 @@ def arrival_lags(staging: Staging) -> DataFrame:
     """
     inserted = exact_timestamp(F.col("insertion_dt"))
     usage_day = F.col("usage_ts").cast("date")
+    lag = (inserted - F.col("usage_ts")).cast("bigint")
     day = Window.partitionBy("feed", "usage_day")
 
     def percentile(percent: int) -> Column:
@@ -125,10 +126,11 @@ def arrival_lags(staging: Staging) -> DataFrame:
 
     return (
         valid_usage(staging)
-        .groupBy("feed", usage_day.alias("usage_day"), (inserted - F.col("usage_ts")).cast("bigint").alias("lag"))
+        .groupBy("feed", usage_day.alias("usage_day"), lag.alias("lag"))
         .agg(F.count("*").alias("records"), F.count_if(inserted.cast("date") > usage_day).alias("late"))
         .dropna(subset="lag")
-        .withColumns({"up_to": F.sum("records").over(day.orderBy("lag")), "total": F.sum("records").over(day)})
+        .withColumn("up_to", F.sum("records").over(day.orderBy("lag")))
+        .withColumn("total", F.sum("records").over(day))
         .groupBy("feed", "usage_day")
         .agg(
             F.sum("records").alias("records"),
@@ -153,7 +155,8 @@ def sequence_gaps(session: DataFrame) -> DataFrame:
     connection = ["servedimsi", "chargingid"]
     text = F.col("recordsequencenumber")
     number = F.when(text.rlike(r"^[0-9]{1,9}\z"), text.cast("bigint"))
-    before_block = or_zero(F.lag(F.array_max("numbers")).over(Window.partitionBy(*connection).orderBy("block")))
+    by_block = Window.partitionBy(*connection).orderBy("block")
+    before_block = or_zero(F.lag(F.array_max("numbers")).over(by_block))
     holes = F.zip_with(
         F.array_prepend("numbers", F.col("before_block")),
         "numbers",

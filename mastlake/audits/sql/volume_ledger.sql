@@ -8,9 +8,11 @@ FROM (
     SELECT feed, volume,
            CASE WHEN is_header THEN 'header'
                 WHEN lacks_field THEN 'missing_field'
-                WHEN NOT coalesce(offering_id IN (SELECT offering_id FROM offer_lookup), false) THEN 'no_offer'
+                WHEN NOT coalesce(offering_id IN (SELECT offering_id FROM offer_lookup), false)
+                    THEN 'no_offer'
                 WHEN feed = 'slot' AND offering_id NOT IN (
-                    SELECT offering_id FROM offer_lookup WHERE line_type IN ('3G', '4G', '5G')) THEN 'line_type'
+                    SELECT offering_id FROM offer_lookup WHERE line_type IN ('3G', '4G', '5G'))
+                    THEN 'line_type'
                 ELSE 'accepted' END AS outcome
     FROM measured_usage
 )

@@ -11,7 +11,6 @@ from mastlake.functions.numbers import (
     clean_comma_volume,
     clean_dot_volume,
     null_safe_total,
-    or_zero,
     slot_values,
     sum_where,
 )

@@ -83,6 +83,9 @@ def forecast_volumes(records: DataFrame, cells: DataFrame, cutoff: date) -> Data
     )
 
 
-def wilaya_traffic_forecast(spark: SparkSession, data_dir: str, cutoff: date | str = DEFAULT_CUTOFF) -> DataFrame:
+def wilaya_traffic_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date | str = DEFAULT_CUTOFF
+) -> DataFrame:
     """Each province's forecast daily volume for the week from `cutoff`, for capacity planning."""
-    return forecast_volumes(usage_records(spark, data_dir), current_cells(spark, data_dir), parse_date(cutoff))
+    records, cells = usage_records(spark, data_dir), current_cells(spark, data_dir)
+    return forecast_volumes(records, cells, parse_date(cutoff))

@@ -48,7 +48,9 @@ def fraud_signals(records: DataFrame, cells: DataFrame) -> DataFrame:
         )
         .groupBy("servedimsi")
         .agg(
-            *((F.sum(name) / F.count("*")).alias(f"{name}_per_day") for name in ("records", "volume", "hours")),
+            (F.sum("records") / F.count("*")).alias("records_per_day"),
+            (F.sum("volume") / F.count("*")).alias("volume_per_day"),
+            (F.sum("hours") / F.count("*")).alias("hours_per_day"),
             F.sum("far_apart_hours").alias("far_apart_hours"),
         )
     )
@@ -75,7 +77,7 @@ def score_outliers(signals: DataFrame) -> DataFrame:
     for (name, log), percentiles in zip(logs.items(), normal):
         median, upper = percentiles or (0.0, 0.0)
         excess[name] = F.greatest((F.round(log, 2) - median) / max(upper - median, _MIN_SPREAD), F.lit(0.0))
-    strongest = F.greatest(*(F.struct(value.alias("excess"), F.lit(name).alias("signal")) for name, value in excess.items()))
+    strongest = F.greatest(*(F.struct(value, F.lit(name).alias("signal")) for name, value in excess.items()))
     return (
         signals.withColumn("score", F.sqrt(sum(F.pow(value, 2) for value in excess.values())))
         .withColumn("is_suspect", F.col("score") >= SUSPECT_SCORE)

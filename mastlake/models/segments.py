@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastlake.functions.text import phone_key
+from mastlake.functions.times import is_night, is_office_hours
 from mastlake.models.linear import linear_predictor
 from mastlake.operators.ranking import number_rows
 from mastlake.plans.usage import is_session, usage_records
@@ -22,10 +23,6 @@ _SUBSCRIBERS_PER_TASK = 250_000
 _NEGLIGIBLE_SPREAD = 1e-9
 
 
-def _at_night() -> Column:
-    return ~F.hour("usage_ts").between(6, 21)
-
-
 def _share(condition: Column) -> Column:
     return F.count_if(condition) / F.count("*")
 
@@ -39,7 +36,7 @@ def usage_habits(records: DataFrame) -> DataFrame:
         .agg(
             F.ln(F.sum("volume") / F.count("*")).alias("log_volume"),
             (F.sum("uplink") / F.sum("volume")).alias("uplink_share"),
-            _share(_at_night()).alias("night_share"),
+            _share(is_night("usage_ts")).alias("night_share"),
         )
     )
 
@@ -80,8 +77,8 @@ def phone_profiles(records: DataFrame) -> DataFrame:
         F.ln(F.count("*")),
         mean_bits("volume"),
         mean_bits("volume") - mean_bits("uplink"),
-        _share(_at_night()),
-        _share(F.hour("usage_ts").between(8, 17)),
+        _share(is_night("usage_ts")),
+        _share(is_office_hours("usage_ts")),
         _share(is_session()),
     )
     return records.groupBy(phone_key("servedmsisdn").alias("phone")).agg(profile.alias("profile"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mastlake.functions.numbers import lenient_float, plain_decimal
 from mastlake.functions.text import empty_to_null, strip_quotes
+from mastlake.functions.times import exact_date
 from mastlake.operators.joins import broadcast_if_small, measured_lookup
 from mastlake.operators.ranking import latest_per_key
 from mastlake.plans.usage import usage_records
@@ -113,6 +114,14 @@ def with_5g_site_flag(cells: DataFrame) -> DataFrame:
     return cells.withColumn("on_5g_site", F.col("site_id").isNotNull() & any_5g)
 
 
+def site_launch_days(cells: DataFrame) -> DataFrame:
+    """Each cell with its site and the `launch_day` of that site's first 5G cell, null if it has none."""
+    launch_day = F.min(F.when(is_5g_cell(), exact_date(F.col("start_date"))))
+    return cells.dropna(subset="site_id").select(
+        "cell_id", "site_id", launch_day.over(Window.partitionBy("site_id")).alias("launch_day")
+    )
+
+
 def with_cell(rows: DataFrame, cells: DataFrame, *columns: str) -> DataFrame:
     """Add `columns` from a list with one row per `cell_id`; they are null for unknown cells."""
     return rows.join(broadcast_if_small(cells.select("cell_id", *columns)), "cell_id", "left")

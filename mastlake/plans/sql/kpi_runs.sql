@@ -40,7 +40,8 @@ feeds AS (
                sum(CASE WHEN feed = 'slot' AND shown_type <> '5G' THEN volume ELSE 0 END) AS on_4g,
                sum(volume) - on_4g AS on_5g,
                first([shown_type, main_tp, tariff_profile]
-                     ORDER BY line_type NULLS FIRST, main_tp NULLS FIRST, tariff_profile NULLS FIRST) AS tariff
+                     ORDER BY line_type NULLS FIRST, main_tp NULLS FIRST,
+                              tariff_profile NULLS FIRST) AS tariff
         FROM enriched
         GROUP BY run, date, feed, servedimsi
     )

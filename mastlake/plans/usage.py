@@ -29,7 +29,12 @@ HEADER_WORDS = {
     "slot": {"offering_id": "OFFERING_ID", "file_arriving_date": "File_Arriving_Date"},
 }
 
-_SHARED_COLUMNS = ("servedimsi", "servedmsisdn", "offering_id", "cell_id", "chargingid", "insertion_dt")
+# The values of `causeforrecclosing` that end a connection; any other only cuts it into records.
+CLOSED_NORMALLY = "0"
+DROPPED = "4"
+
+_IDENTIFIERS = ("servedimsi", "servedmsisdn", "offering_id", "cell_id", "chargingid")
+_SHARED_COLUMNS = (*_IDENTIFIERS, "causeforrecclosing", "insertion_dt")
 _MEASURES = ("feed", "device", "usage_ts", "uplink", "downlink")
 
 
@@ -158,7 +163,11 @@ def distinct_session_records(session: DataFrame) -> DataFrame:
 def stitch_connections(session: DataFrame) -> DataFrame:
     """One row per data connection (servedimsi, chargingid), from its distinct partial records."""
     cause = F.col("causeforrecclosing")
-    outcome = F.when(F.bool_or(cause == "4"), "dropped").when(F.bool_or(cause == "0"), "closed")
+    outcome = (
+        F.when(F.bool_or(cause == DROPPED), "dropped")
+        .when(F.bool_or(cause == CLOSED_NORMALLY), "closed")
+        .otherwise("open")
+    )
     records = measure_sessions(distinct_session_records(session))
     return (
         typed_records(records, "changetime", "causeforrecclosing")
@@ -171,7 +180,7 @@ def stitch_connections(session: DataFrame) -> DataFrame:
             F.count_distinct("cell_id").alias("cells"),
             F.min("usage_ts").alias("started"),
             F.max(exact_timestamp(F.col("changetime"))).alias("ended"),
-            outcome.otherwise("open").alias("outcome"),
+            outcome.alias("outcome"),
         )
     )
 

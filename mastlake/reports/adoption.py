@@ -144,7 +144,8 @@ def offer_moves(records: DataFrame, offers: DataFrame) -> DataFrame:
     """Count the changes of a subscriber's most used offer from one active day to the next."""
 
     def line_types(side: str) -> DataFrame:
-        return broadcast_if_small(offers.select("ofr_id", "line_type").toDF(f"{side}_offer", f"{side}_line_type"))
+        named = offers.select("ofr_id", "line_type").toDF(f"{side}_offer", f"{side}_line_type")
+        return broadcast_if_small(named)
 
     known = broadcast_if_small(offers.select(F.col("ofr_id").alias("offering_id")))
     rated = records.dropna(subset=["servedimsi", "usage_day"]).join(known, "offering_id", "left_semi")

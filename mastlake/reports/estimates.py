@@ -7,8 +7,11 @@ from mastlake.functions.times import week_start
 from mastlake.operators.merge import arranged_for
 from mastlake.plans.lookups import current_cells, with_cell
 from mastlake.plans.usage import usage_records
+from mastlake.sources.tables import Table
 from mastlake.sources.warehouse import Warehouse
 
+DAILY_SUMMARIES = "daily_subscriber_summaries"
+
 # 2^14 registers: a standard error of 0.8% in at most 16 kB.
 _HLL_PRECISION = 14
 # Ranks are off by at most 1/5000 of a group's rows.
@@ -19,17 +22,22 @@ _TRACKED_VALUES = 3000
 _SUMMARY_SCHEMA = "wilaya string, usage_day date, records bigint, subscribers binary"
 
 
+def summaries_table(warehouse: Warehouse) -> Table:
+    return warehouse.table(DAILY_SUMMARIES, _SUMMARY_SCHEMA, "usage_day")
+
+
 def store_daily_summaries(warehouse: Warehouse, records: DataFrame, cells: DataFrame) -> DataFrame:
     """Store a HyperLogLog sketch of the subscribers of each province and day in `records`.
 
     Those days are replaced and earlier ones stay. Returns all stored summaries.
     """
-    table = warehouse.table("daily_subscriber_summaries", _SUMMARY_SCHEMA, "usage_day")
+    table = summaries_table(warehouse)
+    sketch = F.hll_sketch_agg("servedimsi", _HLL_PRECISION)
     summaries = (
         with_cell(records, cells, "wilaya")
         .dropna(subset=["servedimsi", "usage_day", "wilaya"])
         .groupBy("wilaya", "usage_day")
-        .agg(F.count("*").alias("records"), F.hll_sketch_agg("servedimsi", _HLL_PRECISION).alias("subscribers"))
+        .agg(F.count("*").alias("records"), sketch.alias("subscribers"))
     )
     table.replace(arranged_for(table, summaries), partitions=[])
     return table.read()

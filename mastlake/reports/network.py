@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mastlake.functions.times import DAY, HOUR, floor_to, from_seconds, to_seconds
+from mastlake.functions.times import DAY, HOUR, floor_to, from_seconds, is_night, is_office_hours, to_seconds
 from mastlake.operators.graphs import page_rank
 from mastlake.operators.intervals import concurrency_steps
-from mastlake.plans.usage import slot_intervals, usage_records
+from mastlake.plans.lookups import current_cells, with_cell
+from mastlake.plans.usage import is_session, slot_intervals, usage_records
 
 MAX_MOVE_SECONDS = HOUR
 
@@ -31,7 +32,8 @@ def hourly_load(intervals: DataFrame) -> DataFrame:
     hours = F.sequence(floor_to(F.col("start"), HOUR), F.greatest("start", F.col("end") - 1), F.lit(HOUR))
     in_hour = sent_until(f"hour + {HOUR}") - sent_until("hour")
     share = F.when(F.col("seconds") == 0, F.col("volume")).otherwise(in_hour)
-    busiest_first = Window.partitionBy("cell_id", floor_to(F.col("hour"), DAY)).orderBy(F.desc("volume"), "hour")
+    day = floor_to(F.col("hour"), DAY)
+    busiest_first = Window.partitionBy("cell_id", day).orderBy(F.desc("volume"), "hour")
     return (
         _timed(intervals, shortest=0)
         .withColumn("volume", F.col("uplink") + F.col("downlink"))
@@ -55,7 +57,8 @@ def cell_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_concurrency(intervals: DataFrame) -> DataFrame:
     """Per cell: the most subscribers active at once, when that first happened, and its busy time."""
-    steps = concurrency_steps(_timed(intervals, shortest=1).dropna(subset="servedimsi"), "cell_id", "servedimsi")
+    timed = _timed(intervals, shortest=1).dropna(subset="servedimsi")
+    steps = concurrency_steps(timed, "cell_id", "servedimsi")
     return steps.groupBy("cell_id").agg(
         F.max("active").alias("peak"),
         from_seconds(F.max_by("second", F.struct("active", -F.col("second")))).alias("peak_ts"),
@@ -103,3 +106,36 @@ def cell_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells by PageRank in the movement graph, to prioritise upgrades along travel routes."""
     moves = cell_transitions(spark, data_dir).select("from_cell", "to_cell", "subscribers")
     return page_rank(moves.toDF("source", "target", "weight")).withColumnRenamed("node", "cell_id")
+
+
+def commutes(records: DataFrame, cells: DataFrame) -> DataFrame:
+    """Count subscribers by the commune of most of their records at night and in office hours.
+
+    Ties go to the smallest name. A subscriber who was not located at both times has no commute.
+    """
+
+    def usual_place(period: str) -> Column:
+        seen = (F.col(period) > 0) & F.col("wilaya").isNotNull() & F.col("commune").isNotNull()
+        return F.min(F.when(seen, F.struct(-F.col(period), "wilaya", "commune"))).alias(period)
+
+    ends = {f"{end}_{name}": F.col(end)[name] for end in ("home", "work") for name in ("wilaya", "commune")}
+    return (
+        with_cell(records.dropna(subset="servedimsi"), cells, "wilaya", "commune")
+        .groupBy("servedimsi", "wilaya", "commune")
+        .agg(
+            F.count_if(is_night("usage_ts")).alias("home"),
+            F.count_if(is_office_hours("usage_ts")).alias("work"),
+            F.bool_or(is_session()).alias("on_5g"),
+        )
+        .groupBy("servedimsi")
+        .agg(usual_place("home"), usual_place("work"), F.bool_or("on_5g").alias("on_5g"))
+        .dropna(subset=["home", "work"])
+        .withColumns(ends)
+        .groupBy(*ends)
+        .agg(F.count("*").alias("subscribers"), F.count_if("on_5g").alias("subscribers_5g"))
+    )
+
+
+def commuter_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers by home and work commune, to see which places need 5G together."""
+    return commutes(usage_records(spark, data_dir), current_cells(spark, data_dir))

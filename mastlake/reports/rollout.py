@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mastlake.functions.numbers import sum_where
-from mastlake.functions.times import exact_date
 from mastlake.operators.joins import broadcast_if_small
 from mastlake.operators.ranking import top_per_key
 from mastlake.operators.spatial import with_cluster, with_nearest
-from mastlake.plans.lookups import current_cells, is_5g_cell, with_5g_site_flag, with_cell
+from mastlake.plans.lookups import current_cells, is_5g_cell, site_launch_days, with_5g_site_flag, with_cell
 from mastlake.plans.usage import is_session, usage_records
 from mastlake.sources.scratch import materialize
 
@@ -42,11 +41,9 @@ def wilaya_5g_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def launch_impact(records: DataFrame, cells: DataFrame) -> DataFrame:
     """Traffic in the week before and after each 5G launch that has a whole week of data both ways."""
-    launch_day = F.min(F.when(is_5g_cell(), exact_date(F.col("start_date"))))
     period = records.agg(F.struct(F.min("usage_day").alias("first"), F.max("usage_day").alias("last")))
     launched = materialize(
-        cells.dropna(subset="site_id")
-        .select("cell_id", "site_id", launch_day.over(Window.partitionBy("site_id")).alias("launch_day"))
+        site_launch_days(cells)
         .withColumn("period", period.scalar())
         .where(F.col("launch_day").between(F.col("period.first") + 7, F.col("period.last") - 7))
         .drop("period")
@@ -117,7 +114,9 @@ def islands(records: DataFrame, cells: DataFrame, reach_km: float = 3.0) -> Data
     """Each located 5G cell with its island: the cells joined to it by hops of at most `reach_km`."""
     located = cells.where(is_5g_cell()).select("cell_id", "longitude", "latitude").dropna()
     members = materialize(with_cluster(located, reach_km).select("cell_id", "cluster"))
-    sizes = members.groupBy("cluster").agg(F.min("cell_id").alias("island_id"), F.count("*").alias("island_cells"))
+    sizes = members.groupBy("cluster").agg(
+        F.min("cell_id").alias("island_id"), F.count("*").alias("island_cells")
+    )
     served = (
         records.join(broadcast_if_small(members), "cell_id")
         .groupBy("cluster")

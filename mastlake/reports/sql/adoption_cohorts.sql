@@ -8,5 +8,6 @@ WITH uses AS (
 SELECT cohort_week, weeks_since, cohort_size, count(DISTINCT servedimsi) AS retained,
        retained / cohort_size AS retention
 FROM uses
-JOIN (SELECT cohort_week, count(DISTINCT servedimsi) AS cohort_size FROM uses GROUP BY ALL) USING (cohort_week)
+JOIN (SELECT cohort_week, count(DISTINCT servedimsi) AS cohort_size FROM uses GROUP BY ALL)
+    USING (cohort_week)
 GROUP BY cohort_week, weeks_since, cohort_size

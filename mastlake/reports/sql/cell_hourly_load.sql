@@ -8,7 +8,8 @@ WITH hours AS (
 loads AS (
     SELECT cell_id, hour_start,
            sum(CASE WHEN seconds = 0 THEN total
-                    ELSE total * date_diff('second', start_ts, least(end_ts, hour_start + INTERVAL 1 HOUR)) // seconds
+                    ELSE total * date_diff('second', start_ts, least(end_ts, hour_start + INTERVAL 1 HOUR))
+                             // seconds
                          - total * date_diff('second', start_ts, greatest(start_ts, hour_start)) // seconds
                END)::BIGINT AS volume,
            count(*) AS intervals

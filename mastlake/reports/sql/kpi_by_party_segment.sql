@@ -9,7 +9,9 @@ WITH phones AS (
 customers AS (
     SELECT segmentation_category, right(regexp_replace(msisdn, '[^0-9]', '', 'g'), 9) AS phone
     FROM party_sync
-    QUALIFY row_number() OVER (PARTITION BY phone ORDER BY id NULLS LAST, segmentation_category NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY phone ORDER BY id NULLS LAST, segmentation_category NULLS LAST
+    ) = 1
 )
 SELECT customers.phone IS NOT NULL AS matched, segmentation_category, count(*) AS subscribers,
        count(*) FILTER (vol_5g > 0) AS subscribers_5g,

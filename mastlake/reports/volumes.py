@@ -69,7 +69,10 @@ def tariff_cube(staging: Staging) -> DataFrame:
         .withColumn("line_type", promote_line_type(F.col("line_type"), F.col("promoted")))
         .fillna(UNKNOWN_TARIFF, TARIFF)
         .groupBy("servedimsi", *TARIFF)
-        .agg(sum_where(~counts_as_5g, volume).alias("vol_4g"), sum_where(counts_as_5g, volume).alias("vol_5g"))
+        .agg(
+            sum_where(~counts_as_5g, volume).alias("vol_4g"),
+            sum_where(counts_as_5g, volume).alias("vol_5g"),
+        )
         .cube(*TARIFF)
         .agg(F.count_distinct("servedimsi").alias("subscribers"), *_volume_sums())
     )
@@ -89,7 +92,8 @@ def map_grid(kpi: DataFrame, zoom_levels: Sequence[int] = (1, 8, 64)) -> DataFra
     return (
         kpi.where(F.col("longitude").between(-180, 180) & F.col("latitude").between(-90, 90))
         .withColumn("squares_per_degree", F.explode(F.lit(list(zoom_levels))))
-        .groupBy("squares_per_degree", square("longitude").alias("grid_x"), square("latitude").alias("grid_y"))
+        .withColumns({"grid_x": square("longitude"), "grid_y": square("latitude")})
+        .groupBy("squares_per_degree", "grid_x", "grid_y")
         .agg(
             F.count("*").alias("subscribers"),
             F.count_if(F.col("vol_5g") > 0).alias("subscribers_5g"),
@@ -124,7 +128,8 @@ def top_subscribers_per_wilaya(spark: SparkSession, data_dir: str) -> DataFrame:
 def concentration_bands(kpi: DataFrame) -> DataFrame:
     """Cut the subscribers, heaviest first, into exact percent bands and total each."""
     volumes = _subscribers(kpi).select("servedimsi", "volume", "vol_5g")
-    so_far, total = (F.sum("volume").over(window) for window in (Window.orderBy("band"), Window.partitionBy()))
+    so_far = F.sum("volume").over(Window.orderBy("band"))
+    total = F.sum("volume").over(Window.partitionBy())
     return (
         number_rows(volumes, [], [F.desc("volume"), "servedimsi"])
         .groupBy(F.expr("int(1 + 100 * (row_no - 1) DIV group_rows)").alias("band"))

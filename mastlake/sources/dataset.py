@@ -14,7 +14,6 @@ from mastlake.schemas import (
     SLOT,
     text_schema,
 )
-from mastlake.sources.catalog import sql_text
 from mastlake.sources.files import stream_pattern
 from mastlake.sources.staging import Staging
 from mastlake.sources.storage import StoragePath
@@ -62,8 +61,14 @@ class Dataset:
     def register_staging(self, warehouse: Warehouse) -> None:
         """Bind the four staging table names of `warehouse` to this folder's data."""
         for feed in FEEDS:
-            location = StoragePath(self.spark, self.path(feed.table)).qualified()
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {warehouse.name_of(feed.table)} ({feed.schema}) "
-                f"USING parquet LOCATION {sql_text(location)}"
-            )
+            folder = StoragePath(self.spark, self.path(feed.table))
+            files = warehouse.bind_files(f"{feed.table}_parquet", feed.schema, "parquet", folder)
+            warehouse.create_view(feed.table, f"SELECT * FROM {files}")
+
+    def store_staging(self, staging: Staging) -> None:
+        """Write the four staging tables into this folder, which must not hold them yet.
+
+        Text is split anew by every query; from Parquet each reads only the columns it needs.
+        """
+        for feed, rows in zip(FEEDS, staging):
+            rows.write.parquet(self.path(feed.table))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastlake.operators.joins import broadcast_if_small
-from mastlake.schemas import FEEDS
+from mastlake.schemas import FEEDS, SESSION, SLOT
 from mastlake.sources.files import first_line, list_feed_files, open_file_system, scan_feed_folders
-from mastlake.sources.staging import Staging, bind_staging_table
+from mastlake.sources.staging import Staging, bind_staging_table, stream_feed
 from mastlake.sources.storage import StoragePath, unique_name
 from mastlake.sources.tables import Table
 from mastlake.sources.warehouse import Warehouse
@@ -60,6 +60,13 @@ def stage_landed_files(warehouse: Warehouse, area: str = DEFAULT_AREA) -> Stagin
     return Staging.by_name(warehouse)
 
 
+def stream_landed_files(warehouse: Warehouse, area: str = DEFAULT_AREA) -> Staging:
+    """The usage files of `area` as streams that see later landings, with the lookups landed so far."""
+    folder = staging_folder(warehouse, area)
+    session, slot = (stream_feed(feed, folder / feed.name) for feed in (SESSION, SLOT))
+    return stage_landed_files(warehouse, area)._replace(session=session, slot=slot)
+
+
 def _copy_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for files in batches:
         for source, target in zip(files["path"], files["target"]):

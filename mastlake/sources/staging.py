@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
 from mastlake.schemas import FEEDS, NULL_TOKEN, Feed
 from mastlake.sources.catalog import sql_text
-from mastlake.sources.files import SCANNED_FILE_NAME, first_line, list_files
+from mastlake.sources.files import SCANNED_FILE_NAME, first_line, list_files, literal_paths
 from mastlake.sources.storage import StoragePath
 from mastlake.sources.warehouse import Warehouse
 
+# Spark's CSV parser cannot tell an empty field from a null one, so it is only asked for the lines
+# that are not blank: none can hold this separator.
+_WHOLE_LINES = {"sep": "\n", "quote": ""}
+
 
 class Staging(NamedTuple):
     """The four raw inputs of the batch jobs, every column text."""
@@ -40,39 +45,42 @@ def bind_staging_table(warehouse: Warehouse, feed: Feed, folder: object) -> None
     and surplus fields are ignored. The files are only ever read.
     """
     folder = StoragePath(warehouse.spark, folder).qualified().make_folder()
-    columns = ", ".join(
-        f"nullif(get(fields, {position}), {sql_text(NULL_TOKEN)}) AS {name}"
-        for position, name in enumerate(feed.columns)
-    )
-    # Spark's CSV parser cannot tell an empty field from a null one, so whole lines are split here.
+    fields = f"SELECT {_split_line(feed)} FROM ({_data_lines(warehouse, feed, folder)})"
+    warehouse.create_view(feed.table, f"SELECT {', '.join(_named_fields(feed))} FROM ({fields})")
+
+
+def stream_feed(feed: Feed, folder: StoragePath) -> DataFrame:
+    """The files that are in `folder` or arrive there, as a stream of the staging table's rows.
+
+    Unlike the table, the stream takes a file's first line that is not blank for its header.
+    """
+    reader = folder.spark.readStream.schema("line string").options(**_WHOLE_LINES)
+    lines = reader.csv(*literal_paths([str(folder.make_folder())]), header=True)
+    return lines.selectExpr(_split_line(feed)).selectExpr(*_named_fields(feed))
+
+
+def _split_line(feed: Feed) -> str:
     # Exploding a one-element array stops filters from being pushed down with copies of the split.
-    fields = f"explode(array(split(line, {sql_text(re.escape(feed.separator))}))) AS fields"
-    lines = _data_lines(warehouse, feed, folder)
-    warehouse.create_view(feed.table, f"SELECT {columns} FROM (SELECT {fields} FROM ({lines}))")
+    return f"explode(array(split(line, {sql_text(re.escape(feed.separator))}))) AS fields"
+
+
+def _named_fields(feed: Feed) -> list[str]:
+    null = sql_text(NULL_TOKEN)
+    return [f"nullif(get(fields, {place}), {null}) AS {name}" for place, name in enumerate(feed.columns)]
 
 
 def _data_lines(warehouse: Warehouse, feed: Feed, folder: StoragePath) -> str:
     """SQL for the lines of `folder` that are neither blank nor the first of their file."""
-    after_header = _bind_lines(warehouse, f"{feed.table}_lines", folder, header=True)
+    bind = partial(warehouse.bind_files, schema="line string", using="csv", path=folder, **_WHOLE_LINES)
+    after_header = bind(f"{feed.table}_lines", header=True)
     # The reader takes the first line that is not blank for the header. A file that opens with a
     # blank line would lose a record that way, so such files are read as having no header.
     opening_blank = list_files(folder).where(first_line("path").rlike(r"^[\x00-\x20]*\z"))
     names = ", ".join(sql_text(name) for (name,) in opening_blank.select("file_name").collect())
     if not names:
         return f"SELECT line FROM {after_header}"
-    from_start = _bind_lines(warehouse, f"{feed.table}_all_lines", folder, header=False)
+    from_start = bind(f"{feed.table}_all_lines", header=False)
     return (
         f"SELECT line FROM {after_header} WHERE {SCANNED_FILE_NAME} NOT IN ({names}) UNION ALL "
         f"SELECT line FROM {from_start} WHERE {SCANNED_FILE_NAME} IN ({names})"
     )
-
-
-def _bind_lines(warehouse: Warehouse, table: str, folder: StoragePath, header: bool) -> str:
-    """Register a table of the non-blank lines; no line can hold the separator that it declares."""
-    name, location = warehouse.name_of(table), f"LOCATION {sql_text(folder)}"
-    if warehouse.spark.catalog.tableExists(name):
-        warehouse.spark.sql(f"ALTER TABLE {name} SET {location}")
-    else:
-        options = rf"OPTIONS (header {sql_text(header)}, sep '\n', quote '')"
-        warehouse.spark.sql(f"CREATE TABLE {name} (line string) USING csv {options} {location}")
-    return name

@@ -7,6 +7,7 @@ names the folder of each partition, so it happens whole or not at all. A table h
 
 from __future__ import annotations
 
+import re
 from collections import deque
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
@@ -25,6 +26,7 @@ from mastlake.sources.storage import OwnedFolder, StoragePath
 VERSIONS_KEPT = 20
 
 _POINTER_PROPERTY = "mastlake.pointer"
+_WRITE_FOLDER = re.compile(r"v(?P<version>\d+)_[0-9a-f]+")
 
 
 class Batch(NamedTuple):
@@ -42,6 +44,9 @@ class _Pointer:
     locations: dict[str, str]
     batches: dict[str, int] = field(default_factory=dict)
 
+    def folders(self) -> set[str]:
+        return {location.partition("/")[0] for location in self.locations.values()}
+
 
 class Table:
     """An external Parquet table, registered in the catalog from the moment it is opened.
@@ -74,6 +79,16 @@ class Table:
         """Bytes that a partition takes on storage."""
         return (self.root / self._pointer.locations[partition]).size()
 
+    def unused_folders(self) -> list[StoragePath]:
+        """Folders of earlier or broken-off writes that no partition points at any more.
+
+        Jobs never delete what another run wrote, so this is for whoever manages the storage.
+        """
+        in_use = self._pointer.folders()
+        written = filter(None, map(_WRITE_FOLDER.fullmatch, self.root.names(folders_only=True)))
+        finished = (name.group() for name in written if int(name["version"]) <= self.version)
+        return [self.root / name for name in finished if name not in in_use]
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong to."""
         values = rows.select(F.col(self.partition_by).cast("string")).distinct()
@@ -149,11 +164,7 @@ class Table:
 
     def _remove_superseded(self) -> None:
         self._recent_pointers.append(self._pointer)
-        in_use = {
-            location.partition("/")[0]
-            for pointer in self._recent_pointers
-            for location in pointer.locations.values()
-        }
+        in_use = set().union(*(pointer.folders() for pointer in self._recent_pointers))
         for folder in self._own_folders:
             if folder.name not in in_use:
                 folder.remove()

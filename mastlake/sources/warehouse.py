@@ -18,6 +18,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: object, database: str = DEFAULT_DATABASE) -> None:
         self.spark = spark
         self.root = StoragePath(spark, root).qualified()
+        self.topics = self.root / "topics"
         self.database = database
         self._tables: dict[str, Table] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION {sql_text(self.root)}")
@@ -42,6 +43,19 @@ class Warehouse:
         """Whether the catalog knows a table or view of this name."""
         return self.spark.catalog.tableExists(self.name_of(name))
 
+    def bind_files(self, name: str, schema: str, using: str, path: StoragePath, **options: object) -> str:
+        """Point the external table `name` at files that others write, and return its qualified name."""
+        if not path.exists():
+            raise FileNotFoundError(str(path))
+        table, location = self.name_of(name), f"LOCATION {sql_text(path.qualified())}"
+        if self.has(name):
+            self.spark.sql(f"ALTER TABLE {table} SET {location}")
+        else:
+            listed = ", ".join(f"{option} {sql_text(value)}" for option, value in options.items())
+            clause = f"OPTIONS ({listed})" if options else ""
+            self.spark.sql(f"CREATE TABLE {table} ({schema}) USING {using} {clause} {location}")
+        return table
+
     def create_view(self, name: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(name)} AS {query}")
 

@@ -83,9 +83,8 @@ def run_customer_path(
     """
     if party_table(warehouse).is_empty():
         run_party_load(export_path, warehouse)
-    topics = warehouse.root / "topics"
-    publish_event_files(warehouse.spark, events, topics)
-    topic = feed_topic(warehouse.spark, topics, SUBSCRIPTION_FEED)
+    publish_event_files(warehouse.spark, events, warehouse.topics)
+    topic = feed_topic(warehouse.spark, warehouse.topics, SUBSCRIPTION_FEED)
     return sync_parties(topic, warehouse, warehouse.checkpoint(PARTY_TABLE), trigger, "earliest")
 
 
