@@ -44,4 +44,6 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     with open_duckdb(data_dir) as connection:
         expected = connection.sql(sql)
         assert actual.columns == expected.columns
-        assert_rows(actual, expected.fetchall())
+        rows = expected.fetchall()
+    assert rows, "the data gives this query nothing to do"
+    assert_rows(actual, rows)
