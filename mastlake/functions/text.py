@@ -20,8 +20,10 @@ def record_key(*parts: Column | str) -> Column:
 
 def phone_key(text: Column | str) -> Column:
     """The last nine digits, which all ways of writing a number share; null with fewer digits."""
-    last_nine = F.right(F.regexp_replace(text, "[^0-9]", ""), F.lit(9))
-    return F.when(F.length(last_nine) == 9, last_nine)
+    # Most numbers end in nine plain digits and are spared the slower replacement.
+    as_written = F.substring(text, -9, 9)
+    digits_only = F.substring(F.regexp_replace(text, "[^0-9]", ""), -9, 9)
+    return F.when(as_written.rlike("^[0-9]{9}"), as_written).when(F.length(digits_only) == 9, digits_only)
 
 
 def device_id(handset: Column) -> Column:

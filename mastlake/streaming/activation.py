@@ -1,7 +1,7 @@
 """Matching the subscription stream with the 5G usage stream: which subscriptions get used?
 
 A stream-stream join would hold both sides in state for ever and pair a fleet's messages with its
-gateway's records. Here usage is stored as counts per phone and second, and each batch recounts
+gateway's records. Here each batch appends its usage as counts per phone and second, and recounts
 the subscriptions that it can affect.
 """
 
@@ -16,7 +16,7 @@ from mastlake.functions.text import phone_key
 from mastlake.functions.times import DAY, from_seconds, to_seconds
 from mastlake.operators.intervals import events_in_ranges
 from mastlake.operators.joins import broadcast_if_small
-from mastlake.operators.merge import cached, upsert
+from mastlake.operators.merge import arranged_for, cached, upsert
 from mastlake.plans.party import accepted, decode_party_changes
 from mastlake.plans.usage import valid_sessions
 from mastlake.sources.dataset import Dataset
@@ -27,7 +27,7 @@ from mastlake.streaming.runner import DEFAULT_TRIGGER, DRAIN, for_each_batch
 ACTIVATIONS = "subscription_activations"
 PHONE_USE = "phone_use"
 
-_USE_SCHEMA = "phone string, second bigint, events bigint, day date"
+_USE_SCHEMA = "phone string, second bigint, events bigint, batch string, day date"
 _ACTIVATION_SCHEMA = (
     "msg_offset bigint, id string, msg_ts timestamp_ntz, first_use timestamp_ntz, records bigint, "
     "phone string, day date"
@@ -53,12 +53,14 @@ def sync_activations(
     """Keep `subscription_activations` current, whichever of the two streams is ahead."""
     uses, activations = phone_use_table(warehouse), activations_table(warehouse)
 
-    def apply(arrivals: DataFrame, batch: Batch) -> None:
-        with cached(arrivals), cached(arrivals.select("phone", "day").distinct()) as touched:
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        if activations.has_applied(batch):
+            return
+        arrivals, is_use = rows.dropna(subset=["phone", "day"]), F.col("msg_offset").isNull()
+        with cached(rows), cached(arrivals.select("phone", "day").distinct()) as touched:
             days = uses.partitions_of(touched)
             phones = broadcast_if_small(touched.select("phone"))
-            is_use = F.col("msg_offset").isNull()
-            upsert(uses, _add_uses(arrivals.where(is_use)), ["phone", "second"], _add_uses, batch)
+            _append_uses(uses, arrivals.where(is_use), days, batch)
 
             # A use counts for messages of its own day and of the day before.
             waiting = activations.read(_shifted(days, -1, 0)).join(phones, "phone", "left_semi")
@@ -81,14 +83,18 @@ def _arrivals(messages: DataFrame, session: DataFrame) -> DataFrame:
     uses = valid_sessions(session).select(
         phone_key("servedmsisdn").alias("phone"),
         to_seconds(F.col("usage_ts")).alias("second"),
-        F.lit(1).alias("events"),
         F.col("usage_ts").cast("date").alias("day"),
     )
-    return subscriptions.unionByName(uses, allowMissingColumns=True).dropna(subset=["phone", "day"])
+    return subscriptions.unionByName(uses, allowMissingColumns=True)
 
 
-def _add_uses(uses: DataFrame) -> DataFrame:
-    return uses.groupBy("phone", "second", "day").agg(F.sum("events").alias("events"))
+def _append_uses(table: Table, uses: DataFrame, days: list[str], batch: Batch) -> None:
+    """Store a batch's counts under its label, less those that a broken-off attempt stored already."""
+    label = f"{batch.stream_id}/{batch.number}"
+    counts = uses.groupBy("phone", "second", "day").agg(F.count("*").alias("events"))
+    stored = table.read(days).where(F.col("batch") == label)
+    missing = counts.join(stored, ["phone", "second", "day"], "left_anti")
+    table.append(arranged_for(table, missing.withColumn("batch", F.lit(label))))
 
 
 def _shifted(days: Iterable[str], *shifts: int) -> set[str]:
