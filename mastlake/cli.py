@@ -3,8 +3,10 @@
 A job returns nothing, a stream to wait for, or rows to show or save. Its docstring is its help.
 """
 
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,9 @@ from mastlake.audits.volumes import run_volume_ledger
 from mastlake.dates import parse_date
 from mastlake.plans import kpi, kpi_history, party
 from mastlake.plans.lookups import latest_cell_versions
+from mastlake.plans.usage import typed_records, valid_usage
 from mastlake.registry import ANALYSES, REPORTS, register_stored_tables
+from mastlake.reports import estimates
 from mastlake.session import build_session
 from mastlake.sources import landing, publishing
 from mastlake.sources.dataset import Dataset
@@ -135,6 +139,13 @@ def sync_parties(spark: SparkSession, options: Namespace) -> StreamingQuery:
     return sync(topic, warehouse, checkpoint, options.trigger, options.starting)
 
 
+def party_history(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild every version of each customer from the published subscription messages."""
+    warehouse = _warehouse(spark, options)
+    topic = publishing.feed_topic(spark, warehouse.topics, publishing.SUBSCRIPTION_FEED)
+    party.store_party_history(warehouse, topic.messages())
+
+
 def sync_payments(spark: SparkSession, options: Namespace) -> StreamingQuery:
     """Keep each customer's payment state current from the payment topic."""
     warehouse = _warehouse(spark, options)
@@ -171,11 +182,20 @@ def sync_usage(spark: SparkSession, options: Namespace) -> StreamingQuery:
             return _SESSION_STREAMS[options.table](staging.session, *target)
 
 
+def summarise(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Store a sketch of each staged day's subscribers and estimate weeks from all stored sketches."""
+    warehouse = _warehouse(spark, options)
+    staging = _staging(warehouse, options)
+    records, cells = typed_records(valid_usage(staging)), latest_cell_versions(staging.cells)
+    return estimates.subscribers_by_period(estimates.store_daily_summaries(warehouse, records, cells))
+
+
 def report(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Answer one of the dashboard's datasets from the stored tables."""
+    """Answer a dashboard dataset from the stored tables, by default for the last KPI date."""
     warehouse = _warehouse(spark, options)
     register_stored_tables(warehouse)
-    return REPORTS[options.name](warehouse)
+    day = str(options.run_date) if options.run_date else kpi.latest_kpi_date(warehouse)
+    return REPORTS[options.name](warehouse, day)
 
 
 def sql(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -190,7 +210,10 @@ def analyse(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run one of the ready-made analyses on a Parquet dataset."""
     given = {name: getattr(options, name) for name in ("run_date", "cutoff", "seed", "home_network")}
     parameters = {name: value for name, value in given.items() if value is not None}
-    return ANALYSES[options.analysis](spark, options.dataset, **parameters)
+    analysis = ANALYSES[options.analysis]
+    if unknown := parameters.keys() - signature(analysis).parameters.keys():
+        raise SystemExit(f"{options.analysis} takes no {', '.join(sorted(unknown))}")
+    return analysis(spark, options.dataset, **parameters)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -252,10 +275,12 @@ _JOBS: dict[Callable, str] = {
     preview_reload: f"export {_TARGET} {_RESULT}",
     publish: f"events {_TARGET} --kafka",
     sync_parties: f"{_TARGET} {_STREAM} --counts",
+    party_history: _TARGET,
     sync_payments: f"{_TARGET} {_STREAM}",
     customers: f"export events {_TARGET} --trigger",
     sync_usage: f"table {_TARGET} {_STAGED} {_STREAM}",
-    report: f"name {_TARGET} {_RESULT}",
+    summarise: f"{_TARGET} {_STAGED} {_RESULT}",
+    report: f"name {_TARGET} --run-date {_RESULT}",
     sql: f"query {_TARGET} {_RESULT}",
     analyse: f"analysis dataset --run-date --cutoff --seed --home-network {_RESULT}",
 }
@@ -281,6 +306,8 @@ def build_parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("mastlake").setLevel(logging.INFO)
     spark = build_session(f"mastlake {options.command}", options.master, dict(options.conf or []))
     result = options.job(spark, options)
     if isinstance(result, StreamingQuery):

@@ -139,6 +139,14 @@ def kpi_table(warehouse: Warehouse) -> Table:
     return warehouse.table(KPI_TABLE, KPI_SCHEMA, partition_by="date")
 
 
+def latest_kpi_date(warehouse: Warehouse) -> str | None:
+    """The last date that the catalog lists for the KPI table, if there is one."""
+    if not warehouse.has(KPI_TABLE):
+        return None
+    listed = warehouse.sql(f"SHOW PARTITIONS {warehouse.name_of(KPI_TABLE)}").collect()
+    return max((partition.removeprefix("date=") for (partition,) in listed), default=None)
+
+
 def store_daily_kpi(warehouse: Warehouse, staging: Staging, run_date: date | str) -> DataFrame:
     """Upsert the KPI of `staging` under `run_date` by `record_key` and return the stored table."""
     rows, table = daily_kpi(staging, run_date), kpi_table(warehouse)

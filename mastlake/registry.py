@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mastlake.audits import customers, deliveries
 from mastlake.audits import volumes as volume_audits
@@ -104,11 +105,21 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     )
 }
 
-# The dashboard's datasets, answered from a warehouse's stored tables.
-REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
+
+def _of_stored_kpi(report: Callable[[DataFrame], DataFrame]) -> Callable[[Warehouse, str | None], DataFrame]:
+    return lambda warehouse, day: report(warehouse.read(kpi.KPI_TABLE).where(F.col("date") == day))
+
+
+# Each takes a warehouse and a KPI date, and is answered from the stored tables alone.
+REPORTS: dict[str, Callable[[Warehouse, str | None], DataFrame]] = {
     "regional_5g_volume": dashboard.volume_by_region,
     "top_wilayas_by_subscribers": dashboard.provinces_by_subscribers,
-    "top_wilayas_by_parties": dashboard.provinces_by_parties,
+    "top_wilayas_by_parties": lambda warehouse, _: dashboard.provinces_by_parties(warehouse),
+    "kpi_geo_rollup": _of_stored_kpi(volumes.geo_rollup),
+    "traffic_map_grid": _of_stored_kpi(volumes.map_grid),
+    "top_subscribers_per_wilaya": _of_stored_kpi(volumes.heaviest_subscribers),
+    "volume_concentration": _of_stored_kpi(volumes.concentration_bands),
+    "subscriber_panel": _of_stored_kpi(volumes.draw_panel),
 }
 
 TABLES: dict[str, Callable[[Warehouse], object]] = {

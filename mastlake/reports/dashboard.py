@@ -1,11 +1,13 @@
-"""The dashboard's datasets: Spark SQL on the registered KPI and party tables."""
+"""The dashboard's datasets: Spark SQL on the registered KPI and party tables.
+
+A dataset of the KPI covers the stored date `day`, and reads only its files, or else all dates.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mastlake.functions.text import phone_key
 from mastlake.operators.ranking import most_frequent
-from mastlake.plans.kpi import KPI_TABLE, warehouse_with_kpi
-from mastlake.plans.party import PARTY_TABLE
+from mastlake.plans.kpi import warehouse_with_kpi
 from mastlake.plans.usage import usage_records
 from mastlake.sources.dataset import Dataset
 from mastlake.sources.warehouse import Warehouse
@@ -14,17 +16,30 @@ from mastlake.streaming.party import load_and_sync
 _VOLUME_BY_REGION = """
     SELECT region, sum(vol_5g) AS vol_5g, try_divide(sum(vol_5g), sum(sum(vol_5g)) OVER ()) AS share
     FROM {db}.kpi_daily_subscriber
+    WHERE :day IS NULL OR date = :day
     GROUP BY region
 """
 
-_TOP_PROVINCES = """
-    SELECT row_number() OVER (ORDER BY members DESC, wilaya) AS position, wilaya, members
+_PROVINCES_BY_SUBSCRIBERS = """
+    SELECT row_number() OVER (ORDER BY subscribers DESC, wilaya) AS position, wilaya, subscribers
+    FROM (
+        SELECT wilaya, count(DISTINCT servedimsi) AS subscribers
+        FROM {db}.kpi_daily_subscriber
+        WHERE wilaya IS NOT NULL AND servedimsi IS NOT NULL AND (:day IS NULL OR date = :day)
+        GROUP BY wilaya
+        ORDER BY subscribers DESC, wilaya
+        LIMIT :count
+    )
+"""
+
+_PROVINCES_BY_PARTIES = """
+    SELECT row_number() OVER (ORDER BY parties DESC, wilaya) AS position, wilaya, parties
     FROM (
-        SELECT wilaya, count(DISTINCT IDENTIFIER(:member)) AS members
-        FROM IDENTIFIER(:table)
-        WHERE wilaya IS NOT NULL AND IDENTIFIER(:member) IS NOT NULL
+        SELECT wilaya, count(DISTINCT id) AS parties
+        FROM {db}.party
+        WHERE wilaya IS NOT NULL AND id IS NOT NULL
         GROUP BY wilaya
-        ORDER BY members DESC, wilaya
+        ORDER BY parties DESC, wilaya
         LIMIT :count
     )
 """
@@ -48,7 +63,7 @@ _VOLUME_BY_SEGMENT = """
                sum(vol_5g) AS vol_5g
         FROM {db}.kpi_daily_subscriber
         LEFT JOIN {db}.subscriber_phones USING (servedimsi)
-        WHERE servedimsi IS NOT NULL
+        WHERE servedimsi IS NOT NULL AND (:day IS NULL OR date = :day)
         GROUP BY phone
     )
     SELECT customers.phone IS NOT NULL AS matched,
@@ -63,9 +78,9 @@ _VOLUME_BY_SEGMENT = """
 """
 
 
-def volume_by_region(warehouse: Warehouse) -> DataFrame:
+def volume_by_region(warehouse: Warehouse, day: str | None = None) -> DataFrame:
     """Each region's 5G volume and share. The null region stays, so the rows add up to the table."""
-    return warehouse.sql(_VOLUME_BY_REGION)
+    return warehouse.sql(_VOLUME_BY_REGION, day=day)
 
 
 def regional_5g_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,17 +88,14 @@ def regional_5g_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume_by_region(warehouse_with_kpi(Dataset(spark, data_dir)))
 
 
-def top_provinces(warehouse: Warehouse, table: str, member: str, count: int = 15) -> DataFrame:
-    """The provinces of a registered table with most distinct values of `member`, ties by name."""
-    return warehouse.sql(_TOP_PROVINCES, table=warehouse.name_of(table), member=member, count=count)
-
-
-def provinces_by_subscribers(warehouse: Warehouse) -> DataFrame:
-    return top_provinces(warehouse, KPI_TABLE, "servedimsi").withColumnRenamed("members", "subscribers")
+def provinces_by_subscribers(warehouse: Warehouse, day: str | None = None, count: int = 15) -> DataFrame:
+    """The provinces with most distinct subscribers, ties by name."""
+    return warehouse.sql(_PROVINCES_BY_SUBSCRIBERS, day=day, count=count)
 
 
-def provinces_by_parties(warehouse: Warehouse) -> DataFrame:
-    return top_provinces(warehouse, PARTY_TABLE, "id").withColumnRenamed("members", "parties")
+def provinces_by_parties(warehouse: Warehouse, count: int = 15) -> DataFrame:
+    """The provinces with most distinct customers, ties by name."""
+    return warehouse.sql(_PROVINCES_BY_PARTIES, count=count)
 
 
 def top_wilayas_by_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +118,9 @@ def store_subscriber_phones(warehouse: Warehouse, records: DataFrame) -> None:
     table.replace(most_frequent(phones, ["servedimsi"], "phone"))
 
 
-def volume_by_segment(warehouse: Warehouse) -> DataFrame:
+def volume_by_segment(warehouse: Warehouse, day: str | None = None) -> DataFrame:
     """KPI totals by customer segment. Of customers who share a number, the smallest id counts."""
-    return warehouse.sql(_VOLUME_BY_SEGMENT)
+    return warehouse.sql(_VOLUME_BY_SEGMENT, day=day)
 
 
 def kpi_by_party_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,12 +20,8 @@ from mastlake.sources.dataset import Dataset
 DEFAULT_HOME_NETWORK = "00101"
 
 _STANDARD_ERRORS = 3
-
-
-def _least_likely_rate(hits: Column, trials: Column) -> Column:
-    """The lower end of Wilson's score interval, which stays sound for small counts."""
-    z = _STANDARD_ERRORS
-    return (2 * hits + z * z - z * F.sqrt(z * z + 4 * hits * (1 - hits / trials))) / (2 * (trials + z * z))
+# Fewer drops than this happen by chance on some of thousands of quiet cells.
+_MIN_DROPS = 5
 
 
 def drop_rates(usage: DataFrame, cells: DataFrame) -> DataFrame:
@@ -34,7 +30,8 @@ def drop_rates(usage: DataFrame, cells: DataFrame) -> DataFrame:
     A cell `is_degraded` if its rate lies above that of its technology by more than chance explains.
     """
     cause, technology = F.col("causeforrecclosing"), Window.partitionBy("technologie")
-    ended, dropped = F.col("ended"), F.col("dropped")
+    ended, dropped, usual = F.col("ended"), F.col("dropped"), F.col("usual_rate")
+    control_limit = usual + _STANDARD_ERRORS * F.sqrt(usual * (1 - usual) / ended)
     return (
         usage.where(cause.isin(CLOSED_NORMALLY, DROPPED))
         .groupBy("cell_id")
@@ -42,7 +39,7 @@ def drop_rates(usage: DataFrame, cells: DataFrame) -> DataFrame:
         .join(broadcast_if_small(cells.select("cell_id", "technologie", "wilaya")), "cell_id")
         .select("cell_id", "technologie", "wilaya", ended, dropped, (dropped / ended).alias("drop_rate"))
         .withColumn("usual_rate", F.sum(dropped).over(technology) / F.sum(ended).over(technology))
-        .withColumn("is_degraded", _least_likely_rate(dropped, ended) > F.col("usual_rate"))
+        .withColumn("is_degraded", (dropped >= _MIN_DROPS) & (F.col("drop_rate") > control_limit))
     )
 
 

@@ -10,7 +10,8 @@ WITH endings AS (
     JOIN current_cells USING (cell_id)
     WHERE causeforrecclosing IN ('0', '4')
 )
-SELECT *, drop_rate - usual_rate > 3 * sqrt(usual_rate * (1 - usual_rate) / ended) AS is_degraded
+SELECT *,
+       dropped >= 5 AND drop_rate - usual_rate > 3 * sqrt(usual_rate * (1 - usual_rate) / ended) AS is_degraded
 FROM (
     SELECT cell_id, technologie, wilaya, count(*) AS ended, count(*) FILTER (is_drop) AS dropped,
            avg(is_drop::INT) AS drop_rate,

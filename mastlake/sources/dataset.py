@@ -61,9 +61,8 @@ class Dataset:
     def register_staging(self, warehouse: Warehouse) -> None:
         """Bind the four staging table names of `warehouse` to this folder's data."""
         for feed in FEEDS:
-            folder = StoragePath(self.spark, self.path(feed.table))
-            files = warehouse.bind_files(f"{feed.table}_parquet", feed.schema, "parquet", folder)
-            warehouse.create_view(feed.table, f"SELECT * FROM {files}")
+            path = StoragePath(self.spark, self.path(feed.table))
+            warehouse.bind_files(feed.table, feed.schema, "parquet", path)
 
     def store_staging(self, staging: Staging) -> None:
         """Write the four staging tables into this folder, which must not hold them yet.

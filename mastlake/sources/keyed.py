@@ -52,12 +52,13 @@ class KeyedTable:
         self._key = key
         self._layers = warehouse.table(f"{name}_layers", f"{schema}, layer int", "layer")
         values = [column for column in self._layers.schema.names if column in merge]
+        self._columns = [*key, *values]
         self._merged = [f"{merge[column]} AS {column}" for column in values]
         query = _CURRENT_STATE.format(
             table=self._layers.name,
             settled=_SETTLED,
             key=", ".join(key),
-            columns=", ".join([*key, *values]),
+            columns=", ".join(self._columns),
             merged=", ".join(self._merged),
         )
         if not warehouse.has(name):
@@ -67,7 +68,7 @@ class KeyedTable:
         """The merged state."""
         if self._pending():
             return self._warehouse.read(self._name)
-        return self._layers.read().drop("layer")
+        return self._layers.read().select(self._columns)
 
     def load(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace the whole table. Repeated and null keys stay until a change replaces them."""

@@ -15,8 +15,8 @@ from mastlake.sources.storage import StoragePath
 from mastlake.sources.warehouse import Warehouse
 
 # Spark's CSV parser cannot tell an empty field from a null one, so it is only asked for the lines
-# that are not blank: none can hold this separator.
-_WHOLE_LINES = {"sep": "\n", "quote": ""}
+# that are not blank: none can hold this separator or this quote.
+_WHOLE_LINES = {"sep": "\n", "quote": "\r"}
 
 
 class Staging(NamedTuple):

@@ -7,6 +7,7 @@ names the folder of each partition, so it happens whole or not at all. A table h
 
 from __future__ import annotations
 
+import logging
 import re
 from collections import deque
 from collections.abc import Collection
@@ -28,6 +29,8 @@ VERSIONS_KEPT = 20
 _POINTER_PROPERTY = "mastlake.pointer"
 _WRITE_FOLDER = re.compile(r"v(?P<version>\d+)_[0-9a-f]+")
 
+_log = logging.getLogger(__name__)
+
 
 class Batch(NamedTuple):
     """Identity of a micro-batch. Both parts stay the same when it is replayed after a restart."""
@@ -161,6 +164,8 @@ class Table:
         self._pointer = new
         self._repoint_catalog(old.locations)
         self._remove_superseded()
+        changed = sorted({value for value, _ in new.locations.items() ^ old.locations.items()})
+        _log.info("%s is at version %d; changed partitions: %s", self.name, new.version, changed)
 
     def _remove_superseded(self) -> None:
         self._recent_pointers.append(self._pointer)

@@ -1,5 +1,7 @@
 """Running a stream in micro-batches."""
 
+import logging
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -11,6 +13,8 @@ from mastlake.sources.tables import Batch
 DEFAULT_TRIGGER = "30 seconds"
 DRAIN = "drain"
 
+_log = logging.getLogger(__name__)
+
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: str) -> StreamingQuery:
     """Start a stream that resumes from `checkpoint`. With DRAIN, return only when it has finished."""
@@ -30,6 +34,8 @@ def for_each_batch(
     def handle(rows: DataFrame, number: int) -> None:
         # Batch numbers start again with a new checkpoint; the query id tells the two apart.
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        started = time.monotonic()
         apply(rows, Batch(stream_id, number))
+        _log.info("batch %d of %s took %.1f s", number, checkpoint, time.monotonic() - started)
 
     return start(stream.writeStream.foreachBatch(handle), checkpoint, trigger)

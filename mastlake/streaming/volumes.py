@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mastlake.operators.merge import upsert
-from mastlake.plans.kpi import subscriber_totals
+from mastlake.plans.enrichment import group_usage, weigh_by_cells, weigh_by_offers
+from mastlake.plans.kpi import split_volume_by_technology
 from mastlake.plans.kpi_history import DAY_AND_SIM, dated_usage
 from mastlake.plans.lookups import current_cells, with_cell
-from mastlake.plans.usage import typed_records, valid_sessions
+from mastlake.plans.usage import is_session, typed_records, valid_sessions
 from mastlake.sources.dataset import Dataset
 from mastlake.sources.staging import Staging
 from mastlake.sources.tables import Batch, Table
@@ -51,8 +52,11 @@ def sync_kpi_volumes(
     table = volumes_table(warehouse)
 
     def apply(usage: DataFrame, batch: Batch) -> None:
-        volumes = subscriber_totals(usage, staging, DAY_AND_SIM).to(table.schema)
-        upsert(table, volumes, DAY_AND_SIM, _add_volumes, batch)
+        groups = weigh_by_cells(group_usage(usage, *DAY_AND_SIM), staging.cells)
+        volumes = split_volume_by_technology(weigh_by_offers(groups, staging.offers)).withColumns(
+            {"on_5g": is_session(), "has_offer": F.col("rows") > 0}
+        )
+        upsert(table, _add_volumes(volumes), DAY_AND_SIM, _add_volumes, batch)
 
     usage = dated_usage(staging).where(F.col("servedimsi").isNotNull())
     usage = usage.select(*DAY_AND_SIM, "feed", "offering_id", "cell_id", "uplink", "downlink")
@@ -60,6 +64,7 @@ def sync_kpi_volumes(
 
 
 def _add_volumes(rows: DataFrame) -> DataFrame:
+    """One row per day and SIM. Any row that is `on_5g` moves the 4G volume of all to 5G."""
     on_5g = F.bool_or("on_5g")
     promoted = F.when(on_5g, F.sum("vol_4g")).otherwise(0)
     return rows.groupBy(*DAY_AND_SIM).agg(

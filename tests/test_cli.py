@@ -47,6 +47,8 @@ def test_from_a_delivery_to_a_report(run, rows_of, source):
     run("daily-kpi", "--source", source, "--run-date", "2026-06-01")
     run("compact", "--max-files", 1, "--dates", "2026-06-01")
     assert_rows(rows_of("report", "regional_5g_volume"), [("North", 3, 1.0)])
+    assert_rows(rows_of("report", "regional_5g_volume", "--run-date", "2026-05-31"), [])
+    assert_rows(rows_of("report", "kpi_geo_rollup").select("subscribers", "vol_4g"), [(2, 30)] * 4)
 
 
 def test_landed_files_feed_the_history_and_a_stream_alike(run, rows_of, source):
@@ -62,11 +64,13 @@ def test_landed_files_feed_the_history_and_a_stream_alike(run, rows_of, source):
     assert_rows(rows_of("sql", both), [("a", 0, 3), ("b", 0, 33)])
 
 
-def test_a_snapshot_of_staging_can_be_analysed(run, source, tmp_path, capsys):
+def test_a_snapshot_of_staging_can_be_analysed(run, rows_of, source, tmp_path, capsys):
     run("land", source)
     run("snapshot", tmp_path / "dataset")
     main(["analyse", "distinct_5g_subscribers", str(tmp_path / "dataset")])
     assert "|a " in capsys.readouterr().out
+    periods = rows_of("summarise", "--data", tmp_path / "dataset").select("period", "subscribers")
+    assert_rows(periods, [("day", 2), ("week", 2), ("all", 2)])
 
 
 def test_from_an_export_and_events_to_sql(run, rows_of, tmp_path):
@@ -79,6 +83,8 @@ def test_from_an_export_and_events_to_sql(run, rows_of, tmp_path):
         run(job, "--trigger", "drain", "--starting", "earliest")
     query = "SELECT first_name, payments FROM party LEFT JOIN payment_state USING (id)"
     assert_rows(rows_of("sql", query), [("New", None), ("Bo", 1)])
+    run("party-history")
+    assert_rows(rows_of("sql", "SELECT id, version_no FROM party_history"), [("1", 1)])
     assert_rows(rows_of("preview-reload", export), [("1", "changed", 1, 1)])
 
 
