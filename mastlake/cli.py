@@ -308,7 +308,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("mastlake").setLevel(logging.INFO)
-    spark = build_session(f"mastlake {options.command}", options.master, dict(options.conf or []))
+    # An analysis registers only scratch tables, which must not end up in a shared metastore.
+    settings = {"spark.sql.catalogImplementation": "in-memory"} if options.job is analyse else {}
+    spark = build_session(f"mastlake {options.command}", options.master, settings | dict(options.conf or []))
     result = options.job(spark, options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -7,14 +7,14 @@ the same totals for usage that was aggregated first, without ever producing the
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mastlake.dates import DEFAULT_RUN_DATE, parse_date
 from mastlake.functions.numbers import null_safe_total, or_zero
 from mastlake.operators.joins import broadcast_if_small, measured_lookup
 from mastlake.plans.lookups import LOCATION, TARIFF, cell_lookup, offers_by_feed
-from mastlake.plans.usage import is_record, valid_sessions, valid_slots
+from mastlake.plans.usage import is_record, is_session, valid_sessions, valid_slots, valid_usage
 from mastlake.sources.dataset import Dataset
 from mastlake.sources.staging import Staging
 
@@ -110,6 +110,22 @@ def weigh_by_cells(groups: DataFrame, cells: DataFrame, *location: str) -> DataF
     )
 
 
+def usage_by_tariff(staging: Staging) -> DataFrame:
+    """The enriched usage as `rows`, `uplink` and `downlink` per SIM, feed, offer and promoted tariff."""
+    tariffs = offers_by_feed(staging.offers).groupBy("feed", "offering_id", *TARIFF).count()
+    on_5g = F.col("servedimsi").isNotNull() & F.bool_or(is_session()).over(Window.partitionBy("servedimsi"))
+    line_type = promote_line_type(F.col("line_type"), F.col("promoted"))
+    return (
+        weigh_by_cells(valid_usage(staging).withColumn("rows", F.lit(1)), staging.cells)
+        .groupBy("servedimsi", "feed", "offering_id")
+        .agg(*(F.sum(name).alias(name) for name in ("rows", "uplink", "downlink")))
+        .withColumn("promoted", on_5g & ~is_session())
+        .join(broadcast_if_small(tariffs), ["feed", "offering_id"])
+        .withColumns({"line_type": line_type, **_scaled_by(F.col("count"))})
+        .drop("promoted", "count")
+    )
+
+
 def _scaled_by(factor: Column) -> dict[str, Column]:
     volumes = {name: F.col(name) * factor for name in ("uplink", "downlink")}
     return {"rows": F.col("rows") * or_zero(factor), **volumes}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mastlake.functions.numbers import or_zero
 from mastlake.plans import enrichment, kpi, lookups
 from mastlake.plans.lookups import LOCATION
-from mastlake.plans.usage import valid_usage
+from mastlake.plans.usage import is_session, valid_usage
 from mastlake.sources.dataset import Dataset
 from mastlake.sources.staging import Staging
 
@@ -50,13 +50,10 @@ def feed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def slot_totals_by_line_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's slot volume per line type after promotion, which shows the 3G within `vol_4g`."""
     return (
-        enrichment.enrich_slot_usage(spark, data_dir)
+        enrichment.usage_by_tariff(Dataset(spark, data_dir).staging())
+        .where(~is_session())
         .groupBy("servedimsi", "line_type")
-        .agg(
-            F.count("*").alias("records"),
-            F.sum("uplink_vol").alias("uplink"),
-            F.sum("downlink_vol").alias("downlink"),
-        )
+        .agg(F.sum("rows").alias("records"), *(F.sum(name).alias(name) for name in ("uplink", "downlink")))
     )
 
 

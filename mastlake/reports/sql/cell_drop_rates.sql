@@ -11,7 +11,8 @@ WITH endings AS (
     WHERE causeforrecclosing IN ('0', '4')
 )
 SELECT *,
-       dropped >= 5 AND drop_rate - usual_rate > 3 * sqrt(usual_rate * (1 - usual_rate) / ended) AS is_degraded
+       dropped >= 5 AND drop_rate - usual_rate > 3 * sqrt(usual_rate * (1 - usual_rate) / ended)
+           AS is_degraded
 FROM (
     SELECT cell_id, technologie, wilaya, count(*) AS ended, count(*) FILTER (is_drop) AS dropped,
            avg(is_drop::INT) AS drop_rate,

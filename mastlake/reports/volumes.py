@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mastlake.functions.numbers import null_safe_total, sum_where
-from mastlake.operators.joins import broadcast_if_small
 from mastlake.operators.ranking import number_rows, top_per_key
-from mastlake.plans.enrichment import promote_line_type, weigh_by_cells
+from mastlake.plans.enrichment import usage_by_tariff
 from mastlake.plans.kpi import UNKNOWN_TARIFF, daily_kpi
-from mastlake.plans.lookups import PLACE, TARIFF, offers_by_feed
-from mastlake.plans.usage import is_session, valid_usage
+from mastlake.plans.lookups import PLACE, TARIFF
+from mastlake.plans.usage import is_session
 from mastlake.sources.dataset import Dataset
 from mastlake.sources.scratch import materialize
 from mastlake.sources.staging import Staging
@@ -55,18 +54,10 @@ def tariff_cube(staging: Staging) -> DataFrame:
 
     Unlike a KPI row, which shows one tariff, this counts each record under its own offer.
     """
-    offers = offers_by_feed(staging.offers).groupBy("feed", "offering_id", *TARIFF).count()
-    per_offer = (
-        weigh_by_cells(valid_usage(staging).withColumn("rows", F.lit(1)), staging.cells)
-        .groupBy("servedimsi", "feed", "offering_id")
-        .agg(F.sum(null_safe_total("uplink", "downlink")).alias("volume"))
-    )
-    on_5g = F.col("servedimsi").isNotNull() & F.bool_or(is_session()).over(Window.partitionBy("servedimsi"))
-    counts_as_5g, volume = is_session() | (F.col("line_type") == "5G"), F.col("volume") * F.col("count")
+    counts_as_5g = is_session() | (F.col("line_type") == "5G")
+    volume = null_safe_total("uplink", "downlink")
     return (
-        per_offer.withColumn("promoted", on_5g & ~is_session())
-        .join(broadcast_if_small(offers), ["feed", "offering_id"])
-        .withColumn("line_type", promote_line_type(F.col("line_type"), F.col("promoted")))
+        usage_by_tariff(staging)
         .fillna(UNKNOWN_TARIFF, TARIFF)
         .groupBy("servedimsi", *TARIFF)
         .agg(

@@ -14,7 +14,7 @@ from mastlake.schemas import (
     SLOT,
     text_schema,
 )
-from mastlake.sources.files import stream_pattern
+from mastlake.sources.files import file_stream, stream_pattern
 from mastlake.sources.staging import Staging
 from mastlake.sources.storage import StoragePath
 from mastlake.sources.topics import FolderTopic
@@ -45,7 +45,7 @@ class Dataset:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str) -> DataFrame:
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(stream_pattern(self.path(name)))
+        return file_stream(self.spark, SCHEMAS[name]).parquet(stream_pattern(self.path(name)))
 
     def subscription_topic(self) -> FolderTopic:
         return FolderTopic(self.spark, self.path("subscription_messages"))

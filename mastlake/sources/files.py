@@ -8,6 +8,7 @@ import pandas as pd
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from mastlake.operators.joins import broadcast_if_small
 from mastlake.sources.scratch import materialize
@@ -39,6 +40,11 @@ def literal_paths(paths: Iterable[str]) -> list[str]:
     return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
 
 
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of arriving files. Spark's default would skip one whose time stamp is a week old."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def stream_pattern(path: str) -> str:
     """A pattern that matches just `path`. A file stream takes a single file only in this form."""
     folder, _, name = literal_paths([path])[0].rpartition("/")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 
 from mastlake.schemas import FEEDS, NULL_TOKEN, Feed
 from mastlake.sources.catalog import sql_text
-from mastlake.sources.files import SCANNED_FILE_NAME, first_line, list_files, literal_paths
+from mastlake.sources.files import SCANNED_FILE_NAME, file_stream, first_line, list_files, literal_paths
 from mastlake.sources.storage import StoragePath
 from mastlake.sources.warehouse import Warehouse
 
@@ -54,7 +54,7 @@ def stream_feed(feed: Feed, folder: StoragePath) -> DataFrame:
 
     Unlike the table, the stream takes a file's first line that is not blank for its header.
     """
-    reader = folder.spark.readStream.schema("line string").options(**_WHOLE_LINES)
+    reader = file_stream(folder.spark, "line string").options(**_WHOLE_LINES)
     lines = reader.csv(*literal_paths([str(folder.make_folder())]), header=True)
     return lines.selectExpr(_split_line(feed)).selectExpr(*_named_fields(feed))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastlake.schemas import MESSAGE_SCHEMA
-from mastlake.sources.files import literal_paths, stream_pattern
+from mastlake.sources.files import file_stream, literal_paths, stream_pattern
 from mastlake.sources.storage import StoragePath, unique_name
 
 STARTING_POSITIONS = ("latest", "earliest")
@@ -55,7 +55,7 @@ class FolderTopic:
             start.create_json({"after_offset": self.last_offset() if starting == "latest" else None})
         after_offset = start.read_json()["after_offset"]
 
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
+        reader = file_stream(self.spark, MESSAGE_SCHEMA).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         stream = reader.parquet(stream_pattern(str(self.path)))

@@ -25,7 +25,7 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse with a database of its own that lasts until the application ends."""
+        """An empty warehouse with a database of its own, whose files last until the application ends."""
         folder = scratch_folder(spark)
         return cls(spark, folder, folder.name)
 

@@ -110,7 +110,10 @@ def count_first_day_use(subscriptions: DataFrame, uses: DataFrame) -> DataFrame:
     ranges = subscriptions.withColumns(
         {"first": second + (whole < F.col("msg_ts")).cast("int"), "last": second + DAY}
     )
-    return ranges.join(events_in_ranges(ranges, uses, "phone"), ["phone", "first", "last"]).select(
+    # Keyed unlike the aggregation, the join shuffles both sides, so a burst of equal messages is split.
+    key = F.struct("phone", "first", "last").alias("key")
+    counts = events_in_ranges(ranges, uses, "phone").select(key, "events", "first_event")
+    return ranges.select("*", key).join(counts, "key").select(
         *subscriptions.columns,
         from_seconds(F.col("first_event")).alias("first_use"),
         F.col("events").alias("records"),

@@ -21,8 +21,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": False,
         "spark.log.level": "OFF",
         "spark.driver.memory": "3g",
-        # Tiny jobs finish before the JVM's optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+        # The suite compiles thousands of small plans in one JVM.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("tests", "local[*]", settings)
     yield session

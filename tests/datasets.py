@@ -1,5 +1,7 @@
 """Harder variants of a given dataset."""
 
+import os
+import time
 from pathlib import Path
 
 import numpy as np
@@ -7,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from mastlake.functions.times import DAY
 from mastlake.sources.dataset import SCHEMAS
 
 _UNCONSTRAINED = ("session_usage", "slot_usage", "offers", "cell_sites", "party_extract")
@@ -47,4 +50,8 @@ def deliver_part(source: Path, target: Path, name: str, part: int, parts: int) -
     chosen = np.random.default_rng(2).integers(parts, size=len(table)) == part
     folder = target / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table.filter(chosen), folder / f"part{part}.parquet")
+    file = folder / f"part{part}.parquet"
+    pq.write_table(table.filter(chosen), file)
+    # Each part looks a month older than the one before, as a file that was held up would.
+    written = time.time() - part * 30 * DAY
+    os.utime(file, (written, written))
