@@ -94,6 +94,7 @@ def usage_ledger(staging: Staging) -> DataFrame:
 
 
 def quarantine_table(warehouse: Warehouse) -> Table:
+    """The raw records that the KPI dropped in the last ledger run."""
     return warehouse.table(QUARANTINE, _QUARANTINE_SCHEMA)
 
 

@@ -68,6 +68,11 @@ def land(spark: SparkSession, options: Namespace) -> None:
     landing.land_files(options.source, _warehouse(spark, options), options.area)
 
 
+def landed(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the files of a staging area with their size and the run that landed them."""
+    return landing.landed_file_report(_warehouse(spark, options), options.area)
+
+
 def snapshot(spark: SparkSession, options: Namespace) -> None:
     """Save a staging area as a Parquet dataset, which the analyses read."""
     staging = landing.stage_landed_files(_warehouse(spark, options), options.area)
@@ -96,10 +101,11 @@ def restate(spark: SparkSession, options: Namespace) -> DataFrame:
     return kpi_history.restate_kpi(warehouse, _staging(warehouse, options), options.arrived_since)
 
 
-def compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite KPI dates into few files, sorted by subscriber."""
-    dates = options.dates and [str(day) for day in options.dates]
-    kpi_history.compact_kpi(_warehouse(spark, options), options.max_files, dates)
+def compact(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rewrite KPI dates into few files, sorted by subscriber, and show their new layout."""
+    warehouse, dates = _warehouse(spark, options), options.dates and [str(day) for day in options.dates]
+    kpi_history.compact_kpi(warehouse, options.max_files, dates)
+    return kpi_history.kpi_file_layout(warehouse, dates)
 
 
 def ledger(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -216,6 +222,14 @@ def analyse(spark: SparkSession, options: Namespace) -> DataFrame:
     return analysis(spark, options.dataset, **parameters)
 
 
+def unused_folders(spark: SparkSession, options: Namespace) -> None:
+    """Print the data folders that no table needs any more. Nothing is deleted."""
+    warehouse = _warehouse(spark, options)
+    register_stored_tables(warehouse)
+    for folder in warehouse.unused_folders():
+        print(folder)
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -265,11 +279,12 @@ _RESULT = "--output --rows"
 _JOBS: dict[Callable, str] = {
     audit_files: f"source {_RESULT}",
     land: f"source {_TARGET} --area",
+    landed: f"{_TARGET} --area {_RESULT}",
     snapshot: f"dataset {_TARGET} --area",
     daily_kpi: _TARGET,
     backfill: f"{_TARGET} {_STAGED}",
     restate: f"{_TARGET} {_STAGED} --arrived-since {_RESULT}",
-    compact: f"{_TARGET} --max-files --dates",
+    compact: f"{_TARGET} --max-files --dates {_RESULT}",
     ledger: f"{_TARGET} {_STAGED} {_RESULT}",
     load_parties: f"export {_TARGET} --files",
     preview_reload: f"export {_TARGET} {_RESULT}",
@@ -283,10 +298,14 @@ _JOBS: dict[Callable, str] = {
     report: f"name {_TARGET} --run-date {_RESULT}",
     sql: f"query {_TARGET} {_RESULT}",
     analyse: f"analysis dataset --run-date --cutoff --seed --home-network {_RESULT}",
+    unused_folders: _TARGET,
 }
+# What these jobs register is for themselves and must not end up in a shared metastore.
+_WITH_OWN_CATALOG = (analyse, unused_folders)
 
 
 def build_parser() -> ArgumentParser:
+    """One command per job, with the arguments that `_JOBS` lists for it."""
     parser = ArgumentParser(prog="mastlake", description="Usage, customer and 5G roll-out jobs on Spark.")
     commands = parser.add_subparsers(dest="command", metavar="job", required=True)
     by_job = {}
@@ -305,11 +324,11 @@ def build_parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that `arguments`, by default those of the process, name."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("mastlake").setLevel(logging.INFO)
-    # An analysis registers only scratch tables, which must not end up in a shared metastore.
-    settings = {"spark.sql.catalogImplementation": "in-memory"} if options.job is analyse else {}
+    settings = {"spark.sql.catalogImplementation": "in-memory"} if options.job in _WITH_OWN_CATALOG else {}
     spark = build_session(f"mastlake {options.command}", options.master, settings | dict(options.conf or []))
     result = options.job(spark, options)
     if isinstance(result, StreamingQuery):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from mastlake.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.mastlake.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 << 20
+# Files count with their stored size, so this leaves room for them to grow many times when unpacked.
+DEFAULT_BROADCAST_LIMIT = 16 << 20
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -136,6 +136,7 @@ def daily_kpi(staging: Staging, run_date: date | str = DEFAULT_RUN_DATE) -> Data
 
 
 def kpi_table(warehouse: Warehouse) -> Table:
+    """The published KPI: one row per `record_key`, partitioned by date."""
     return warehouse.table(KPI_TABLE, KPI_SCHEMA, partition_by="date")
 
 

@@ -108,11 +108,13 @@ def compact_kpi(warehouse: Warehouse, max_files: int, dates: Collection[str] | N
     table.replace(rows, dates)
 
 
-def kpi_file_layout(warehouse: Warehouse) -> DataFrame:
-    """Per stored date: its totals, its number of files and whether each is sorted by subscriber."""
+def kpi_file_layout(warehouse: Warehouse, dates: Collection[str] | None = None) -> DataFrame:
+    """For all or the given dates: totals, number of files and whether each is sorted by subscriber."""
     rows = warehouse.spark.table(kpi_table(warehouse).name).select(
         *DAY_AND_SIM, "vol_4g", "vol_5g", "_metadata.file_name", "_metadata.row_index"
     )
+    if dates is not None:
+        rows = rows.where(F.col("date").isin(list(dates)))
     # Joining each row to the one before spreads a large file, which a window over it would not.
     previous = rows.selectExpr("date", "file_name", "row_index + 1 AS row_index", "servedimsi AS previous")
     in_order = F.coalesce(F.col("previous") <= F.col("servedimsi"), F.col("previous").isNull())

@@ -92,6 +92,7 @@ def rejection_reason() -> Column:
 
 
 def accepted(changes: DataFrame) -> DataFrame:
+    """The decoded messages that have no reason to be rejected."""
     return changes.where(F.col("reason").isNull())
 
 
@@ -165,6 +166,7 @@ def party_versions(changes: DataFrame, offsets_per_slice: int = 1_000_000) -> Da
 
 
 def history_table(warehouse: Warehouse) -> Table:
+    """Each customer's versions with the offsets between which they held."""
     return warehouse.table(PARTY_HISTORY, _HISTORY_SCHEMA)
 
 

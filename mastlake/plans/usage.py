@@ -39,6 +39,7 @@ _MEASURES = ("feed", "device", "usage_ts", "uplink", "downlink")
 
 
 def is_session() -> Column:
+    """Whether a measured record comes from the session feed, and so is 5G use."""
     return F.col("feed") == "session"
 
 
@@ -74,10 +75,12 @@ def measure_slots(rows: DataFrame) -> DataFrame:
 
 
 def valid_sessions(session: DataFrame) -> DataFrame:
+    """The measured records of the raw session feed."""
     return measure_sessions(session.where(is_record("session")))
 
 
 def valid_slots(slot: DataFrame) -> DataFrame:
+    """The measured records of the raw slot feed."""
     return measure_slots(slot.where(is_record("slot")))
 
 
@@ -113,11 +116,6 @@ def usage_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_records(valid_usage(Dataset(spark, data_dir).staging()))
 
 
-def session_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of `usage_records` that are 5G use."""
-    return typed_records(valid_sessions(Dataset(spark, data_dir).table("session_usage")))
-
-
 def explode_slots(slot: DataFrame) -> DataFrame:
     """One row for each slot of a valid record that has a volume or a time."""
     fields = [", ".join(f"{field}{number}" for field in FIELDS_PER_SLOT) for number in range(SLOT_COUNT)]

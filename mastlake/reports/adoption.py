@@ -1,7 +1,8 @@
 """How subscribers take up 5G. A session record is 5G use.
 
 Records are first reduced to one row per subscriber and day, week or handset model. The windows
-over a subscriber run on those rows, so a gateway SIM weighs no more than any other.
+over a subscriber run on those rows, so a gateway SIM weighs no more than any other. Windows over
+everything see only finished totals, one row per day.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window

@@ -23,6 +23,7 @@ _SUMMARY_SCHEMA = "wilaya string, usage_day date, records bigint, subscribers bi
 
 
 def summaries_table(warehouse: Warehouse) -> Table:
+    """Per province and day: the number of records and a sketch of their subscribers."""
     return warehouse.table(DAILY_SUMMARIES, _SUMMARY_SCHEMA, "usage_day")
 
 

@@ -35,6 +35,8 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Dataset:
+    """The raw tables of one folder, read as batches or streams with their declared schemas."""
+
     spark: SparkSession
     folder: str
 

@@ -4,7 +4,7 @@ import csv
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from mastlake.schemas import PARTY_COLUMN_BY_EXPORT_COLUMN, text_schema
 from mastlake.sources.files import first_line, list_files, literal_paths
@@ -34,9 +34,10 @@ def _read_files(spark: SparkSession, header: str, paths: list[str]) -> DataFrame
     names = [name.lower() for name in next(csv.reader([header], delimiter=_SEPARATOR))]
     if missing := [name for name in _COLUMNS if name not in names]:
         raise ValueError(f"the header of {paths[0]} lacks {', '.join(missing)}")
+    unique = (name if names.index(name) == place else f"{name} {place}" for place, name in enumerate(names))
     fields = spark.read.csv(
         literal_paths(paths),
-        schema=text_schema(f"field{position}" for position in range(len(names))),
+        schema=StructType([StructField(name, StringType()) for name in unique]),
         header=True,
         sep=_SEPARATOR,
         quote='"',
@@ -44,4 +45,4 @@ def _read_files(spark: SparkSession, header: str, paths: list[str]) -> DataFrame
         # A backslash escapes only a quote, never another backslash.
         charToEscapeQuoteEscaping="\0",
     )
-    return fields.select(*(F.col(f"field{names.index(name)}").alias(name) for name in _COLUMNS))
+    return fields.select(_COLUMNS)

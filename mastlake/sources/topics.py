@@ -17,6 +17,8 @@ _MESSAGE_COLUMNS = ("msg_offset", "msg_ts", "payload")
 
 
 class Topic(Protocol):
+    """What a streaming job needs of a topic."""
+
     def subscribe(self, checkpoint: str, starting: str = "latest") -> DataFrame:
         """The messages as a stream. `starting` counts only while `checkpoint` records no start."""
 

@@ -39,6 +39,10 @@ class Warehouse:
             self._tables[name] = Table(self.name_of(name), self.root / name, schema, partition_by)
         return self._tables[name]
 
+    def unused_folders(self) -> list[StoragePath]:
+        """`Table.unused_folders` of every table that was opened."""
+        return [folder for table in self._tables.values() for folder in table.unused_folders()]
+
     def has(self, name: str) -> bool:
         """Whether the catalog knows a table or view of this name."""
         return self.spark.catalog.tableExists(self.name_of(name))

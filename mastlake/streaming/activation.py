@@ -36,10 +36,12 @@ _SUBSCRIPTION = ("msg_offset", "id", "msg_ts", "phone", "day")
 
 
 def phone_use_table(warehouse: Warehouse) -> Table:
+    """Session records per phone and second, as each batch counted them."""
     return warehouse.table(PHONE_USE, _USE_SCHEMA, "day")
 
 
 def activations_table(warehouse: Warehouse) -> Table:
+    """Each subscription message with the use that followed it, partitioned by the message's day."""
     return warehouse.table(ACTIVATIONS, _ACTIVATION_SCHEMA, "day")
 
 

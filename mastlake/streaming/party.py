@@ -130,6 +130,7 @@ def party_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def party_counts_table(warehouse: Warehouse) -> Table:
+    """The party table's rows per province and segment."""
     return warehouse.table(PARTY_COUNTS, _COUNTS_SCHEMA)
 
 

@@ -52,6 +52,7 @@ def payment_state(warehouse: Warehouse) -> KeyedTable:
 
 
 def payment_rejects(warehouse: Warehouse) -> KeyedTable:
+    """Payment messages without a customer, a time, an amount or a status."""
     return rejects_table(warehouse, PAYMENT_REJECTS)
 
 

@@ -42,14 +42,17 @@ _SPELLS_SCHEMA = (
 
 
 def distinct_sessions_table(warehouse: Warehouse) -> Table:
+    """Each session record once, with its fingerprint, partitioned by day of use."""
     return warehouse.table(DISTINCT_SESSIONS, _DISTINCT_SCHEMA, "usage_day")
 
 
 def register_table(warehouse: Warehouse) -> KeyedTable:
+    """Each 5G subscriber's first and last use and number of records."""
     return KeyedTable(warehouse, REGISTER_5G, _REGISTER_SCHEMA, ["servedimsi"], _REGISTER_MERGE)
 
 
 def spells_table(warehouse: Warehouse) -> Table:
+    """Spells of activity, partitioned by the day on which they end."""
     return warehouse.table(ACTIVITY_SPELLS, _SPELLS_SCHEMA, "end_day")
 
 

@@ -42,6 +42,7 @@ def volumes_table(warehouse: Warehouse) -> Table:
 
 
 def traffic_table(warehouse: Warehouse) -> Table:
+    """5G traffic per window and region, partitioned by the day on which the window starts."""
     return warehouse.table(REGION_TRAFFIC, _TRAFFIC_SCHEMA, "day")
 
 

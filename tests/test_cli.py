@@ -43,9 +43,14 @@ def source(tmp_path):
     return write_delivery(tmp_path / "source", "first.txt", [session("a")], [slot("b")])
 
 
-def test_from_a_delivery_to_a_report(run, rows_of, source):
+def test_from_a_delivery_to_a_report(run, rows_of, source, capsys):
     run("daily-kpi", "--source", source, "--run-date", "2026-06-01")
-    run("compact", "--max-files", 1, "--dates", "2026-06-01")
+    assert rows_of("landed", "--area", "2026-06-01").count() == 4
+    layout = rows_of("compact", "--max-files", 1, "--dates", "2026-06-01")
+    assert_rows(layout, [("2026-06-01", 2, 30, 3, 1, True)])
+    run("unused-folders")
+    (superseded,) = capsys.readouterr().out.splitlines()
+    assert "/kpi_daily_subscriber/v1_" in superseded
     assert_rows(rows_of("report", "regional_5g_volume"), [("North", 3, 1.0)])
     assert_rows(rows_of("report", "regional_5g_volume", "--run-date", "2026-05-31"), [])
     assert_rows(rows_of("report", "kpi_geo_rollup").select("subscribers", "vol_4g"), [(2, 30)] * 4)

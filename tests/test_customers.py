@@ -14,10 +14,12 @@ from mastlake.plans.party import (
     party_table,
     party_versions,
     read_parties,
+    replay_parties,
     run_party_load,
 )
 from mastlake.sources.party_export import read_party_export
 from mastlake.sources.publishing import PAYMENT_FEED, SUBSCRIPTION_FEED, feed_topic
+from mastlake.sources.topics import FolderTopic
 from mastlake.streaming.party import (
     PARTY_COUNTS,
     PARTY_REJECTS,
@@ -91,6 +93,19 @@ def test_the_stream_resumes_from_any_stop_without_loss_or_repeat(
     assert_rows(warehouse.read(PARTY_REJECTS).drop("msg_ts"), rejects)
 
 
+def test_a_backlog_drained_file_by_file_equals_one_batch_plan(spark, warehouse, export, topic):
+    random = Random(5)
+    for part in range(3):
+        sent = [subscription(random.choice(["1", "2", "3", None]), f"name {part}.{n}") for n in range(4)]
+        topic.append(messages(spark, sent, first_offset=10 * part))
+    run_party_load(export, warehouse)
+    throttled = FolderTopic(spark, topic.path, files_per_batch=1)
+    query = sync_parties(throttled, warehouse, warehouse.checkpoint("job"), DRAIN, "earliest")
+    assert query.lastProgress.batchId == 2
+    expected = replay_parties(read_party_export(spark, export), topic.messages())
+    assert_rows(read_parties(warehouse), expected.collect())
+
+
 def test_a_new_stream_skips_old_messages_but_a_restart_skips_none(spark, warehouse, topic):
     topic.append(messages(spark, [subscription("old")]))
     sync_parties(topic, warehouse, warehouse.checkpoint("job"), DRAIN)

@@ -115,8 +115,8 @@ def test_delivered_files_are_audited_in_place(spark, tmp_path):
 def test_an_export_is_read_by_each_files_own_header(spark, tmp_path):
     quoted = '"007"|" Ann "|"O\\"Ne"|"Town|B"|""||?'
     write_lines(tmp_path / "a.csv", EXPORT_HEADER, quoted, "", "  ", "2|Bo", "#3|a|b|c|d|e|f|surplus")
-    backwards = "|".join(["street", *reversed(EXPORT_HEADER.split("|"))])
-    write_lines(tmp_path / "b [2].csv", "\ufeff" + backwards, "Main|GOLD|0004|North|Town|Four|Di|4")
+    backwards = "|".join(["no. `1`", "", "", *reversed(EXPORT_HEADER.split("|"))])
+    write_lines(tmp_path / "b [2].csv", "\ufeff" + backwards, "Main|x|y|GOLD|0004|North|Town|Four|Di|4")
     expected = [
         ("007", " Ann ", 'O"Ne', "Town|B", None, None, "?"),
         ("2", "Bo", None, None, None, None, None),
