@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mastlake.functions.evaluation import computed_once
+
 _MEMBERS = "map<string, string>"
 _ESCAPED_QUOTE = r'\\("|u0022)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -22,10 +24,10 @@ def with_json_fields(rows: DataFrame, text: Column, paths: Mapping[str, str]) ->
     anything that is not a whole object give null. Each object on the paths is parsed only once,
     into a map, because a struct would keep the last of repeated keys.
     """
+    given_columns = rows.columns
     # The parser stops after the first value; within an array it notices what follows the object.
-    # The explode keeps later filters from being pushed down with copies of the parse.
     listed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{_MEMBERS}>", _STRICT)
-    rows = rows.withColumn("_listed", F.explode(F.array(listed))).withColumns(
+    rows = rows.withColumn("_listed", listed).withColumns(
         {
             "_object0": F.when(F.size("_listed") == 2, F.get("_listed", 0)),
             "_has_inner_quote": text.contains("\\") & text.rlike(_ESCAPED_QUOTE),
@@ -44,4 +46,4 @@ def with_json_fields(rows: DataFrame, text: Column, paths: Mapping[str, str]) ->
         # escaped quotes, so only the rare texts that have any pay for checking the path itself.
         exists = F.get_json_object(text, "$" + "".join(f"['{key}']" for key in keys)).isNotNull()
         fields[name] = F.when(~F.col("_has_inner_quote") | exists, F.col(objects[keys[:-1]])[keys[-1]])
-    return rows.withColumns(fields).drop("_listed", "_has_inner_quote", *objects.values())
+    return rows.select(*given_columns, computed_once(*(value.alias(name) for name, value in fields.items())))

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mastlake.functions.evaluation import computed_once
 from mastlake.functions.text import phone_key
 from mastlake.functions.times import is_night, is_office_hours
 from mastlake.models.linear import linear_predictor
@@ -30,7 +31,8 @@ def _share(condition: Column) -> Column:
 def usage_habits(records: DataFrame) -> DataFrame:
     """Per subscriber: the log of the mean record volume, and the shares of upload and night use."""
     return (
-        records.dropna(subset=["servedimsi", "usage_ts"])
+        records.select(computed_once("servedimsi", "usage_ts", "uplink", "downlink", "volume"))
+        .dropna(subset=["servedimsi", "usage_ts"])
         .where("volume > 0 AND uplink >= 0 AND downlink >= 0")
         .groupBy("servedimsi")
         .agg(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mastlake.functions.evaluation import computed_once
 from mastlake.functions.times import DAY, HOUR, floor_to, from_seconds, is_night, is_office_hours, to_seconds
 from mastlake.operators.graphs import page_rank
 from mastlake.operators.intervals import concurrency_steps
@@ -12,10 +13,11 @@ from mastlake.plans.usage import is_session, slot_intervals, usage_records
 MAX_MOVE_SECONDS = HOUR
 
 
-def _timed(intervals: DataFrame, shortest: int) -> DataFrame:
-    """The intervals with a cell and a believable length, as `start` and `end` in seconds."""
+def _timed(intervals: DataFrame, *columns: str, shortest: int) -> DataFrame:
+    """`columns` of the intervals with a cell and a believable length, and `start` and `end` in seconds."""
     return (
-        intervals.where(F.col("cell_id").isNotNull() & F.col("seconds").between(shortest, DAY))
+        intervals.select("cell_id", *columns, computed_once("start_ts", "seconds"))
+        .where(F.col("cell_id").isNotNull() & F.col("seconds").between(shortest, DAY))
         .withColumn("start", to_seconds(F.col("start_ts")))
         .withColumn("end", F.col("start") + F.col("seconds"))
     )
@@ -35,7 +37,7 @@ def hourly_load(intervals: DataFrame) -> DataFrame:
     day = floor_to(F.col("hour"), DAY)
     busiest_first = Window.partitionBy("cell_id", day).orderBy(F.desc("volume"), "hour")
     return (
-        _timed(intervals, shortest=0)
+        _timed(intervals, "uplink", "downlink", shortest=0)
         .withColumn("volume", F.col("uplink") + F.col("downlink"))
         .withColumn("hour", F.explode(hours))
         .groupBy("cell_id", "hour")
@@ -57,7 +59,7 @@ def cell_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_concurrency(intervals: DataFrame) -> DataFrame:
     """Per cell: the most subscribers active at once, when that first happened, and its busy time."""
-    timed = _timed(intervals, shortest=1).dropna(subset="servedimsi")
+    timed = _timed(intervals, "servedimsi", shortest=1).dropna(subset="servedimsi")
     steps = concurrency_steps(timed, "cell_id", "servedimsi")
     return steps.groupBy("cell_id").agg(
         F.max("active").alias("peak"),

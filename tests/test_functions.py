@@ -1,5 +1,6 @@
 """Column expressions against plain Python statements of their rules. The broken texts are made up."""
 
+import json
 import re
 from datetime import date, datetime
 from itertools import product
@@ -131,6 +132,38 @@ def test_json_fields_survive_any_payload(spark):
     assert {row.payload: (row.is_object, row.field) for row in parsed.collect()} == expected
 
 
+def read_with_python(document: str, paths) -> tuple:
+    def first_of_each(members):
+        return dict(reversed(members))
+
+    try:
+        root = json.loads(document, object_pairs_hook=first_of_each, parse_int=str)
+    except ValueError:
+        root = None
+    values = []
+    for path in paths:
+        value = root
+        for key in path.split("."):
+            value = value.get(key) if isinstance(value, dict) else None
+        values.append(value)
+    return isinstance(root, dict), *values
+
+
+def test_json_fields_of_every_small_mutation_agree_with_python(spark):
+    whole = '{"t":"0","x":[1,{"y":"z"}],"a":{"b":"1","n":25,"c":{"d":"2","e":"3"}},"f":{"g":"4"},"h":"5"}'
+    insertions = ["", *'"{}[],: \t\\0', '"a":{"b":"9"},', '"\\u0061":null,']
+    insertions += ['"t":7,', '"c":"{}",', '"d":"8",']
+    mutants = {
+        whole[:place] + insertion + whole[place + cut :]
+        for place, insertion, cut in product(range(len(whole) + 1), insertions, (0, 1, len(whole)))
+    }
+    paths = {"top": "t", "middle": "a.b", "deep": "a.c.d", "other": "f.g"}
+    rows = frame(spark, "text string", [(mutant,) for mutant in mutants]).repartition(1)
+    parsed = with_json_fields(rows, F.col("text"), paths).select("text", "is_object", *paths).collect()
+    assert len(parsed) == len(mutants)
+    assert [row for row in parsed if row[1:] != read_with_python(row.text, paths.values())] == []
+
+
 def test_distances_on_the_sphere(spark):
     legs = [(3.0, 36.0, 3.0, 36.0), (179.5, 0.0, -179.5, 0.0), (0.0, 90.0, 0.0, -90.0)]
     rows = frame(spark, "a double, b double, c double, d double", legs)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mastlake.operators.joins import BROADCAST_LIMIT_SETTING
 from mastlake.plans.kpi import daily_kpi, kpi_table
+from mastlake.plans.party import accepted, decode_party_changes
 from mastlake.plans.usage import valid_sessions
 from mastlake.registry import ANALYSES
 from mastlake.schemas import SESSION
@@ -65,6 +66,11 @@ def test_a_staged_line_is_split_once(warehouse, tmp_path):
     assert plan_of(records).count("split(") == 1
 
 
+def test_a_filter_does_not_parse_a_message_again(spark, rough_dir):
+    changes = decode_party_changes(Dataset(spark, rough_dir).table("subscription_messages"))
+    assert plan_of(accepted(changes)).count("from_json") == plan_of(changes).count("from_json") == 4
+
+
 def test_reading_some_dates_prunes_the_others(warehouse):
     assert re.search(r"PartitionFilters: \[.*2026-06-01", plan_of(kpi_table(warehouse).read(["2026-06-01"])))
 
