@@ -3,6 +3,7 @@
 `records` are usage records and `cells` the current cell list, one row per cell.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +15,10 @@ from mastlake.plans.lookups import current_cells, is_5g_cell, site_launch_days,
 from mastlake.plans.usage import is_session, usage_records
 from mastlake.sources.scratch import materialize
 
+_PLAN_SCHEMA = pa.schema(
+    {"pick_no": "int32", "site_id": "string", "gained": "int64", "covered_total": "int64"}
+)
+
 
 def province_coverage(records: DataFrame, cells: DataFrame) -> DataFrame:
     """Per province: its sites and subscribers, and how many of each a 5G site accounts for."""
@@ -160,10 +165,9 @@ def plan_upgrades(records: DataFrame, cells: DataFrame, picks: int = 10) -> Data
         if best is None:
             break
         covered += best.gained
-        plan.append((pick_no, best.site_id, best.gained, covered))
+        plan.append({"pick_no": pick_no, **best.asDict(), "covered_total": covered})
         reach = reach.where(~F.array_contains("sites", best.site_id))
-    schema = "pick_no int, site_id string, gained bigint, covered_total bigint"
-    return records.sparkSession.createDataFrame(plan, schema)
+    return records.sparkSession.createDataFrame(pa.Table.from_pylist(plan, _PLAN_SCHEMA))
 
 
 def site_upgrade_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def staged(warehouse, feed, folder):
     return warehouse.read(feed.table)
 
 
-@pytest.mark.parametrize("feed, width", zip(FEEDS, (29, 218, 24, 18)))
+@pytest.mark.parametrize("feed, width", list(zip(FEEDS, (29, 218, 24, 18))))
 def test_a_feed_survives_the_round_trip_through_text(warehouse, tmp_path, feed, width):
     values = [None, "", "??", " ?", '"quoted"', '"open', "back\\slash", " 007 ", "#é𝔘", "\0x"]
     rows = [[values[(row + column) % len(values)] for column in range(width)] for row in range(10)]

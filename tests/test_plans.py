@@ -6,15 +6,19 @@ from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mastlake.operators.joins import BROADCAST_LIMIT_SETTING
+from mastlake.plans.enrichment import enrich_slots
 from mastlake.plans.kpi import daily_kpi, kpi_table
 from mastlake.plans.party import accepted, decode_party_changes
 from mastlake.plans.usage import valid_sessions
 from mastlake.registry import ANALYSES
-from mastlake.schemas import SESSION
+from mastlake.schemas import OFFERS, SESSION, SLOT
 from mastlake.sources.dataset import Dataset
 from mastlake.sources.staging import bind_staging_table
+from mastlake.streaming.activation import count_first_day_use
+from tests.builders import NOON, frame, offer
 
 
 @pytest.fixture
@@ -83,3 +87,45 @@ def test_windows_run_on_aggregated_rows_and_nothing_is_cross_joined(spark, rough
     plan = plan_of(ANALYSES[name](spark, rough_dir))
     assert "HashAggregate" in plan.rpartition("Window ")[2]
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan)
+
+
+@pytest.fixture
+def one_third_alike(spark, configure):
+    """Rows of which a third share their `key`, in a session that treats them as too large to broadcast."""
+    configure(
+        {
+            BROADCAST_LIMIT_SETTING: "-1",
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        }
+    )
+    return spark.range(90_000, numPartitions=6).selectExpr("id", "string(if(id % 3 = 0, 0, id)) AS key")
+
+
+def split_join_keys(rows) -> list[str]:
+    """Run `rows` and name the first key of each join whose hot partitions were split."""
+    rows.toArrow()
+    return re.findall(r"Join\(skew=true\) \[.*?(\w+)#", plan_of(rows))
+
+
+def test_a_gateway_sim_is_split_when_the_5g_subscribers_are_shuffled(staging, one_third_alike):
+    def feed_of(feed, **filled):
+        columns = {name: F.lit(value) for name, value in filled.items()}
+        records = one_third_alike.selectExpr("key AS servedimsi", "md5(string(id)) AS cell_id")
+        return records.withColumns(columns).to(StructType.fromDDL(feed.schema))
+
+    usage = staging._replace(
+        session=feed_of(SESSION, timeoffirstusage=""),
+        slot=feed_of(SLOT, offering_id="1", file_arriving_date=""),
+        offers=frame(staging.offers.sparkSession, OFFERS.schema, [offer("1")]),
+        cells=staging.cells.limit(0),
+    )
+    assert "servedimsi" in split_join_keys(enrich_slots(usage, "2026-06-01"))
+
+
+def test_a_burst_of_equal_subscriptions_is_split(spark, one_third_alike):
+    sent = f"TIMESTAMP_NTZ '{NOON}' + make_dt_interval(0, 0, 0, int(key)) AS msg_ts"
+    subscriptions = one_third_alike.selectExpr("md5(string(id)) AS id", "key AS phone", sent)
+    no_uses = frame(spark, "phone string, second bigint, events bigint", [])
+    assert "key" in split_join_keys(count_first_day_use(subscriptions, no_uses))
