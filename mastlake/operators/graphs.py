@@ -60,11 +60,11 @@ def _local_stars(pass_no: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.D
         ranks = pd.util.hash_array(nodes, hash_key=f"{pass_no:016d}").view(np.int64)
         by_rank = np.argsort(ranks)
         sources, targets = np.split(np.argsort(by_rank)[codes], 2)
-        roots = by_rank[_smallest_connected(sources, targets, len(nodes))]
+        roots = by_rank[smallest_connected(sources, targets, len(nodes))]
         yield pd.DataFrame({"node": nodes[by_rank], "root": nodes[roots], "rank": ranks[roots]})
 
 
-def _smallest_connected(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+def smallest_connected(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
     """Vectorised union-find: for each of `size` numbers, the smallest one connected to it."""
     parent = np.arange(size)
     while not np.array_equal(left := parent[sources], right := parent[targets]):

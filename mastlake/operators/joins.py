@@ -1,5 +1,6 @@
 """Joining large tables to lookups that are usually, but not provably, small."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,14 +13,18 @@ BROADCAST_LIMIT_SETTING = "spark.mastlake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 << 20
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark `rows` for broadcast only if their size, as the optimizer knows it, is within the limit.
+def planned_size(rows: DataFrame) -> int:
+    """Bytes of `rows` as the optimizer knows them, which for files is their stored size."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
-    Beyond it the join shuffles, and adaptive execution splits the partitions of hot keys.
+
+def broadcast_if_small(rows: DataFrame, at_most: float = math.inf) -> DataFrame:
+    """Mark `rows` for broadcast only if their size is within the session's limit and `at_most` bytes.
+
+    Beyond that the join shuffles, and adaptive execution splits the partitions of hot keys.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(rows) if size <= limit else rows
+    return F.broadcast(rows) if planned_size(rows) <= min(limit, at_most) else rows
 
 
 def measured_lookup(rows: DataFrame) -> DataFrame:
