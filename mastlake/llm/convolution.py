@@ -1,49 +1,53 @@
 """A small convolutional text classifier in NumPy (after Kim, EMNLP 2014).
 
-A word is known by two hashes, of itself and of its stem. Each picks a row of an embedding table.
+A word is known by hashes of itself and of its first letters, which its inflections share. Each hash picks
+a row of an embedding table.
 Filters of several widths slide over the embedded words, the strongest response of each is kept, and a
 logistic layer weighs these. The first number of an embedding starts as the log odds that counting gives
 its word, which lets the network learn from a few dozen examples.
 """
 
-import re
-from operator import itemgetter
+import unicodedata
 from typing import NamedTuple
 
 import numpy as np
-from xxhash import xxh32_intdigest
 
-from mastlake.llm.arrays import logistic
+from mastlake.llm.arrays import logistic, scramble, starts_of
 
 TABLE_ROWS = 1 << 18
 DIMENSIONS = 4
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
-STEM_LENGTH = 5
+STEM_LENGTHS = (4, 6)
 STEPS = 8000
 
-_WORD = re.compile(r"\w+")
-_HASHES_PER_WORD = 2
+# Letters, digits and marks make words; the rare code points beyond this table all count as such.
+_IS_IN_WORD = np.array([unicodedata.category(chr(code))[0] in "LNM" for code in range(0xFFFF)] + [True])
+_HASHES_PER_WORD = 1 + len(STEM_LENGTHS)
 _REACH = max(FILTER_WIDTHS)
 _WORDS_AT_ONCE = 1 << 15
 # The table's extra last row stays zero. It serves unknown words and pads the end of a text.
 _BLANK = -1
 
-_FEWEST_TEXTS = 2
-_PRIOR_TEXTS = 2.0
+_FEWEST_USES = 2
+_PRIOR_USES = 3.0
 _LEARNING_RATE = 0.05
 _EMBEDDING_RATE = 0.002
 _DECAY = 1e-3
 
 
 def word_hashes(text: bytes) -> np.ndarray:
-    """For each word of a UTF-8 text, in lower case, the hashes of the word and of its stem."""
-    words = _WORD.findall(text.decode(errors="replace").lower())
-    hashes = np.empty((len(words), _HASHES_PER_WORD), np.uint32)
-    hashes[:, 0] = np.fromiter(map(xxh32_intdigest, map(str.encode, words)), np.uint32)
-    stems = map(itemgetter(slice(STEM_LENGTH)), words)
-    hashes[:, 1] = ~np.fromiter(map(xxh32_intdigest, map(str.encode, stems)), np.uint32)
-    return hashes
+    """For each word of a UTF-8 text, in lower case, the hashes of the word and of its stems."""
+    codes = np.frombuffer(f" {text.decode(errors='replace').lower()} ".encode("utf-32-le"), "<u4")
+    in_word = _IS_IN_WORD.take(codes, mode="clip")
+    lengths = np.diff(np.flatnonzero(in_word[1:] != in_word[:-1]))[::2]
+    starts = starts_of(lengths)
+    # A hash is a sum over letters, each mixed with its place in the word, so stems come from the same sums.
+    letters = codes[in_word].astype(np.int64)
+    letters |= np.arange(len(letters)) - starts.repeat(lengths) << 32
+    sums = np.concatenate([np.zeros(1, np.uint64), scramble(letters.view(np.uint64)).cumsum()])
+    ends = starts[:, None] + np.minimum(lengths[:, None], (len(codes), *STEM_LENGTHS))
+    return (sums[ends] - sums[starts, None] + np.arange(_HASHES_PER_WORD, dtype=np.uint64)).astype(np.uint32)
 
 
 class Network(NamedTuple):
@@ -76,22 +80,24 @@ class Network(NamedTuple):
 def train(texts: list[np.ndarray], labels: np.ndarray, steps: int = STEPS, seed: int = 0) -> Network:
     """Fit a network to the `word_hashes` of texts with labels 0 and 1, by stochastic gradient descent."""
     random = np.random.default_rng(seed)
+    owners, counts, prior = _claim_rows(texts, labels)
     share = (labels.sum() + 0.5) / (len(labels) + 2)
-    owners, counts = _claim_rows(texts, labels, share)
-    network, shape = _initial_network(owners, _log_odds(counts, share), share, random)
+    network, shape = _initial_network(owners, _log_odds(counts, prior), share, random)
     if len(set(labels)) < 2:
         return network
 
-    # A text must not profit from its own share in the counts, or every rare word would look decisive.
-    own_share = [
-        np.append(_log_odds(counts, share) - _log_odds(np.maximum(counts - own, 0), share), np.float32(0))
-        for own in np.eye(2, dtype=np.float32)
-    ]
-    rows = [network.rows_of(hashes) for hashes in texts]
     for step, example in enumerate(np.resize(random.permutation(len(texts)), steps)):
-        windows, label = _windows(rows[example], _BLANK), labels[example]
+        hashes, label = texts[example], labels[example]
+        rows = network.rows_of(hashes)
+        # A text must not profit from its own part in the counts, or every rare word would look decisive.
+        with_own = counts[rows.ravel()]
+        without_own = with_own.copy()
+        without_own[:, label] -= _occurrences(np.sort(_uses(hashes)), hashes.ravel())
+        own_part = _log_odds(with_own, prior) - _log_odds(without_own.clip(0), prior)
+
+        windows = _windows(rows, _BLANK)
         inputs = network.embed(windows)
-        inputs[:, ::DIMENSIONS] -= own_share[label][windows]
+        inputs[:, ::DIMENSIONS] -= _windows(own_part.reshape(rows.shape), 0)
         descend(network, shape, windows, inputs, label, 1 - step / steps)
     return network
 
@@ -119,34 +125,44 @@ def descend(
 
 def _windows(rows: np.ndarray, padding: int) -> np.ndarray:
     """For each word, its table rows and those of the next words. A text without words has one blank window."""
-    padded = np.full((max(len(rows), 1) + _REACH - 1) * _HASHES_PER_WORD, padding)
+    padded = np.full((max(len(rows), 1) + _REACH - 1) * _HASHES_PER_WORD, padding, rows.dtype)
     padded[: rows.size] = rows.ravel()
     shape = (max(len(rows), 1), _REACH * _HASHES_PER_WORD)
     return np.ndarray(shape, padded.dtype, padded, strides=(_HASHES_PER_WORD * padded.itemsize, padded.itemsize))
 
 
-def _log_odds(counts: np.ndarray, share: float) -> np.ndarray:
-    """What a word's numbers of negative and positive texts add to the log odds, drawn towards nothing."""
-    expected = _PRIOR_TEXTS / min(share, 1 - share) * np.array([1 - share, share])
-    negative, positive = np.log1p(counts / expected).T
-    return (positive - negative).astype(np.float32)
+def _uses(hashes: np.ndarray) -> np.ndarray:
+    """The hashes of a text's distinct words: a word counts once per text, a stem once per inflection."""
+    return hashes[np.unique(hashes[:, 0], return_index=True)[1]].ravel()
 
 
-def _claim_rows(texts: list[np.ndarray], labels: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """Give each table row to its most telling hash; returns the owners and their text counts by label."""
-    nothing = np.empty(0, np.uint32)
-    by_label = [
-        np.sort(np.concatenate([nothing, *(np.unique(texts[place]) for place in np.flatnonzero(labels == label))]))
-        for label in (0, 1)
-    ]
+def _occurrences(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return ordered.searchsorted(values, "right") - ordered.searchsorted(values)
+
+
+def _log_odds(counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """What a hash's uses in negative and positive texts add to the log odds, after `prior` neutral uses."""
+    negative, positive = np.log(1 + counts / prior).T
+    return positive - negative
+
+
+def _claim_rows(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Give each table row to its most telling hash; returns the owners, their uses by label, and the prior."""
+    by_label = [[np.empty(0, np.uint32)], [np.empty(0, np.uint32)]]
+    for hashes, label in zip(texts, labels):
+        by_label[label].append(_uses(hashes))
+    by_label = [np.sort(np.concatenate(uses)) for uses in by_label]
+    totals = np.array([len(uses) + 1 for uses in by_label], np.float32)
+    prior = _PRIOR_USES * totals / totals.min()
+
     hashes, seen = np.unique(np.concatenate(by_label), return_counts=True)
-    hashes = hashes[seen >= _FEWEST_TEXTS]
-    counts = np.stack([part.searchsorted(hashes, "right") - part.searchsorted(hashes) for part in by_label], 1)
-    telling_first = np.argsort(-np.abs(_log_odds(counts, share)), kind="stable")
+    hashes = hashes[seen >= _FEWEST_USES]
+    counts = np.stack([_occurrences(uses, hashes) for uses in by_label], axis=1)
+    telling_first = np.argsort(-np.abs(_log_odds(counts, prior)), kind="stable")
     rows, first = np.unique(hashes[telling_first] % TABLE_ROWS, return_index=True)
-    owners, row_counts = np.zeros(TABLE_ROWS, np.uint32), np.zeros((TABLE_ROWS, 2), np.float32)
+    owners, row_counts = np.zeros(TABLE_ROWS, np.uint32), np.zeros((TABLE_ROWS + 1, 2), np.float32)
     owners[rows], row_counts[rows] = hashes[telling_first[first]], counts[telling_first[first]]
-    return owners, row_counts
+    return owners, row_counts, prior
 
 
 def _initial_network(
@@ -155,7 +171,7 @@ def _initial_network(
     """A network that answers `share` to every text, and the mask that gives each filter its width."""
     embeddings = np.zeros((TABLE_ROWS + 1, DIMENSIONS))
     embeddings[:-1] = random.normal(0, 0.02, (TABLE_ROWS, DIMENSIONS)) * (owners > 0)[:, None]
-    embeddings[:-1, 0] = log_odds
+    embeddings[:, 0] = log_odds
     widths = np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)[:, None]
     shape = np.arange(_REACH).repeat(_HASHES_PER_WORD * DIMENSIONS) < widths
     filters = random.normal(0, 0.1, shape.shape)
