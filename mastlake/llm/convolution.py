@@ -8,6 +8,7 @@ its word, which lets the network learn from a few dozen examples.
 """
 
 import unicodedata
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -31,8 +32,11 @@ _BLANK = -1
 
 _FEWEST_USES = 2
 _PRIOR_USES = 3.0
+_FREQUENT_USES = 100
+_SPREAD = 0.15
+_MOST_EPOCHS = 15
 _LEARNING_RATE = 0.05
-_EMBEDDING_RATE = 0.002
+_EMBEDDING_RATE = 0.02
 _DECAY = 1e-3
 
 
@@ -63,10 +67,13 @@ class Network(NamedTuple):
     def score(self, hashes: np.ndarray) -> float:
         """The probability of the positive class for a text's `word_hashes`."""
         windows = _windows(self.rows_of(hashes), _BLANK)
-        pooled = np.zeros_like(self.weights)
-        for start in range(0, len(windows), _WORDS_AT_ONCE):
-            responses = self.filters @ self.embed(windows[start : start + _WORDS_AT_ONCE]).T
-            pooled = np.maximum(pooled, responses.max(axis=1) + self.filter_biases)
+        starts = range(0, len(windows), _WORDS_AT_ONCE)
+        return self.answer(self.embed(windows[start : start + _WORDS_AT_ONCE]) for start in starts)
+
+    def answer(self, parts: Iterable[np.ndarray]) -> float:
+        """The probability for a text's embedded windows, given in any number of parts."""
+        strongest = np.max([(self.filters @ inputs.T).max(axis=1) for inputs in parts], axis=0)
+        pooled = np.maximum(strongest + self.filter_biases, 0)
         return float(logistic(np.float64(pooled @ self.weights + self.bias)))
 
     def rows_of(self, hashes: np.ndarray) -> np.ndarray:
@@ -77,32 +84,42 @@ class Network(NamedTuple):
         return self.embeddings.take(windows, axis=0).reshape(len(windows), -1)
 
 
-def train(texts: list[np.ndarray], labels: np.ndarray, steps: int = STEPS, seed: int = 0) -> Network:
-    """Fit a network to the `word_hashes` of texts with labels 0 and 1, by stochastic gradient descent."""
+def train(
+    texts: list[np.ndarray], labels: np.ndarray, true_share: float, steps: int = STEPS, seed: int = 0
+) -> tuple[Network, list[float]]:
+    """Fit a network to the `word_hashes` of texts with labels 0 and 1, by stochastic gradient descent.
+
+    `true_share` is that of label 1 where the texts were drawn from. Also returns each text's score
+    without its own part in the counts, which is close to what it would get if it were new.
+    """
     random = np.random.default_rng(seed)
     owners, counts, prior = _claim_rows(texts, labels)
     share = (labels.sum() + 0.5) / (len(labels) + 2)
-    network, shape = _initial_network(owners, _log_odds(counts, prior), share, random)
+    network, shape = _initial_network(owners, counts, prior, share, random)
     if len(set(labels)) < 2:
-        return network
+        return network, [share] * len(texts)
 
-    for step, example in enumerate(np.resize(random.permutation(len(texts)), steps)):
-        hashes, label = texts[example], labels[example]
+    def as_if_new(example: int) -> tuple[np.ndarray, np.ndarray]:
+        """A text's windows and inputs. With its own counts, every rare word of it would look decisive."""
+        hashes = texts[example]
         rows = network.rows_of(hashes)
-        # A text must not profit from its own part in the counts, or every rare word would look decisive.
         with_own = counts[rows.ravel()]
         without_own = with_own.copy()
-        without_own[:, label] -= _occurrences(np.sort(_uses(hashes)), hashes.ravel())
+        without_own[:, labels[example]] -= _occurrences(np.sort(_uses(hashes)), hashes.ravel())
         own_part = _log_odds(with_own, prior) - _log_odds(without_own.clip(0), prior)
-
         windows = _windows(rows, _BLANK)
         inputs = network.embed(windows)
         inputs[:, ::DIMENSIONS] -= _windows(own_part.reshape(rows.shape), 0)
-        descend(network, shape, windows, inputs, label, 1 - step / steps)
-    return network
+        return windows, inputs
 
+    order = np.resize(random.permutation(len(texts)), min(steps, _MOST_EPOCHS * len(texts)))
+    for step, example in enumerate(order):
+        _descend(network, shape, *as_if_new(example), labels[example], 1 - step / len(order))
+    network.bias[...] += _logit(true_share) - _logit(labels.mean())
+    return network, [network.answer([as_if_new(example)[1]]) for example in range(len(texts))]
 
-def descend(
+
+def _descend(
     network: Network, shape: np.ndarray, windows: np.ndarray, inputs: np.ndarray, label: int, pace: float
 ) -> None:
     """One step against the gradient of a text's log loss. It reaches each filter's strongest window only."""
@@ -165,17 +182,22 @@ def _claim_rows(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray
     return owners, row_counts, prior
 
 
+def _logit(share: float) -> float:
+    return np.log(share / (1 - share))
+
+
 def _initial_network(
-    owners: np.ndarray, log_odds: np.ndarray, share: float, random: np.random.Generator
+    owners: np.ndarray, counts: np.ndarray, prior: np.ndarray, share: float, random: np.random.Generator
 ) -> tuple[Network, np.ndarray]:
     """A network that answers `share` to every text, and the mask that gives each filter its width."""
-    embeddings = np.zeros((TABLE_ROWS + 1, DIMENSIONS))
-    embeddings[:-1] = random.normal(0, 0.02, (TABLE_ROWS, DIMENSIONS)) * (owners > 0)[:, None]
-    embeddings[:, 0] = log_odds
+    # Frequent words start distinct enough for filters to learn phrases. Rare ones would only be memorised.
+    uses = counts.sum(axis=1, keepdims=True)
+    embeddings = random.normal(0, _SPREAD, (len(counts), DIMENSIONS)) * uses / (uses + _FREQUENT_USES)
+    embeddings[:, 0] = _log_odds(counts, prior)
     widths = np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)[:, None]
     shape = np.arange(_REACH).repeat(_HASHES_PER_WORD * DIMENSIONS) < widths
     filters = random.normal(0, 0.1, shape.shape)
     filters[:, ::DIMENSIONS] = random.uniform(0, 1, filters[:, ::DIMENSIONS].shape) / widths
     zeros = np.zeros(len(filters))
-    parameters = embeddings, filters * shape, zeros, zeros, np.log(share / (1 - share))
+    parameters = embeddings, filters * shape, zeros, zeros, _logit(share)
     return Network(owners, *(np.array(values, np.float32) for values in parameters)), shape

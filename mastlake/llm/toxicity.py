@@ -4,9 +4,8 @@ The network is fitted on a bounded sample of the labelled documents. All documen
 one pass, and the thresholds are calibrated on all that have a label.
 """
 
-import math
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,9 +39,10 @@ def classify_toxicity(
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("int").alias("toxic"))
     )
-    network = fit_network(documents, labels, sample_documents, sample_bytes)
+    network, sample = fit_network(documents, labels, sample_documents, sample_bytes)
     scores = materialize(score_texts(identified(documents, "lang"), network))
-    thresholds = calibrate(scores.select("doc_id", "lang", "score").join(labels, "doc_id"))
+    labelled = scores.join(labels, "doc_id").join(F.broadcast(sample), "text_hash", "left")
+    thresholds = calibrate(labelled.withColumn("score", F.coalesce("score_if_new", "score")))
     threshold = F.coalesce("threshold", F.lit(0.5))
     return join_null_safe(scores, measured_lookup(thresholds), ["lang"], "left").select(
         *IDENTITY, "lang", "score", threshold.alias("threshold"), (F.col("score") >= threshold).alias("rejected")
@@ -54,32 +54,34 @@ def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return keep_documents(documents, classify_toxicity(documents, labels).withColumn("kept", ~F.col("rejected")))
 
 
-def fit_network(documents: DataFrame, labels: DataFrame, sample_documents: int, sample_bytes: int) -> Network:
-    """Train on whole texts drawn by a hash of their id; each class may fill half of either bound.
+def fit_network(
+    documents: DataFrame, labels: DataFrame, sample_documents: int, sample_bytes: int
+) -> tuple[Network, DataFrame]:
+    """Train on a sample of `labels`, one row per id; also returns the sample's text_hash and score_if_new."""
+    sample = _draw_sample(documents, labels, sample_documents // 2, sample_bytes // 2)
+    texts = [word_hashes(text.as_py()) for text in sample["text"]]
+    network, scores = train(texts, sample["toxic"].to_numpy(), labels.agg(F.avg("toxic")).first()[0])
+    scored = pa.table({"text_hash": sample["text_hash"], "score_if_new": pa.array(scores, pa.float64())})
+    return network, documents.sparkSession.createDataFrame(scored)
 
-    `labels` has one row per id. The network's bias is corrected for the classes' shares in all of them.
-    """
-    drawn = labels.withColumn("draw", F.xxhash64("doc_id"))
-    clean, toxic = (drawn.where(F.col("toxic") == label).orderBy("draw").limit(sample_documents // 2) for label in (0, 1))
-    candidates = (
-        documents.select("doc_id", or_empty().cast("binary").alias("text"))
+
+def _draw_sample(documents: DataFrame, labels: DataFrame, most_texts: int, most_bytes: int) -> pa.Table:
+    """Whole, distinct texts chosen by hash, within the given bounds for each of the two classes."""
+    clean, toxic = (
+        labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(most_texts) for label in (0, 1)
+    )
+    candidates = materialize(
+        identified(documents)
         .join(F.broadcast(clean.union(toxic)), "doc_id")
-        .where(F.length("text") <= sample_bytes // 2)
-        .withColumns({"bytes": F.length("text"), "draw": F.xxhash64("text")})
+        .select("toxic", "text_hash", or_empty().cast("binary").alias("text"))
+        .where(F.length("text") <= most_bytes)
+        .distinct()
     )
-    distinct = materialize(candidates.groupBy("toxic", "draw", "bytes").agg(F.min("text").alias("text")))
-    so_far = Window.partitionBy("toxic").orderBy("draw")
-    fits = (F.sum("bytes").over(so_far) <= sample_bytes // 2) & (F.count("*").over(so_far) <= sample_documents // 2)
-    chosen = distinct.select("toxic", "draw", fits.alias("fits")).where("fits")
-    sample = distinct.join(F.broadcast(chosen), ["toxic", "draw"], "left_semi").toArrow()
-    sample = sample.sort_by([("draw", "ascending"), ("toxic", "ascending")])
-
-    sampled = sample["toxic"].to_numpy()
-    network = train([word_hashes(text.as_py()) for text in sample["text"]], sampled)
-    if 0 < sampled.sum() < len(sampled):
-        share = labels.agg(F.avg("toxic")).first()[0]
-        network.bias[...] += _logit(share) - _logit(sampled.mean())
-    return network
+    so_far = Window.partitionBy("toxic").orderBy("text_hash")
+    fits = (F.sum(F.length("text")).over(so_far) <= most_bytes) & (F.count("*").over(so_far) <= most_texts)
+    chosen = candidates.select("toxic", "text_hash", fits.alias("fits")).where("fits")
+    sample = candidates.join(F.broadcast(chosen), ["toxic", "text_hash"], "left_semi").toArrow()
+    return sample.sort_by([("text_hash", "ascending"), ("toxic", "ascending")])
 
 
 def score_texts(rows: DataFrame, network: Network) -> DataFrame:
@@ -109,7 +111,3 @@ def calibrate(labelled: DataFrame) -> DataFrame:
         .groupBy("lang")
         .agg(F.min_by(threshold, F.struct(cost, "step")).alias("threshold"))
     )
-
-
-def _logit(share: float) -> float:
-    return math.log(share / (1 - share))
