@@ -9,11 +9,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastlake.operators.joins import broadcast_if_small
+from mastlake.operators.joins import broadcast_if_small, planned_size
 from mastlake.sources.scratch import materialize
 
 # With Spark's default Arrow batch a task holds at most a million edges at a time.
 _BATCHES_PER_CHUNK = 100
+_EDGE_BYTES_PER_TASK = 4 << 20
 _STEPS_PER_CHECKPOINT = 5
 
 
@@ -25,11 +26,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chosen by a hash that changes with the pass, so even a long chain shrinks by a constant factor
     each time. A node with very many edges is never gathered in one task.
     """
-    edges = edges.select("source", "target").distinct()
+    edges = materialize(edges.select("source", "target").distinct())
     merges = []
     for pass_no in count():
+        # The more edges a task sees at once, the more it collapses.
+        packed = edges.coalesce(planned_size(edges) // _EDGE_BYTES_PER_TASK + 1)
         stars = materialize(
-            edges.mapInPandas(partial(_local_stars, pass_no), "node string, root string, rank long")
+            packed.mapInPandas(partial(_local_stars, pass_no), "node string, root string, rank long")
         )
         merge = materialize(stars.groupBy("node").agg(F.min_by("root", "rank").alias("component")))
         merges.append(merge)
