@@ -103,7 +103,9 @@ def code_lengths(texts: list[bytes], table: np.ndarray, mixer: Mixer) -> np.ndar
     gains = np.ones((len(texts), len(ORDERS)), np.float32)
     nats = np.zeros(len(texts))
     for start in range(0, max(map(len, texts), default=-1) + len(END), _SEGMENT_BYTES):
-        grams, lengths = byte_windows([text[start : start + _HISTORY + _SEGMENT_BYTES] for text in framed], _HISTORY + 1)
+        grams, lengths = byte_windows(
+            [text[start : start + _HISTORY + _SEGMENT_BYTES] for text in framed], _HISTORY + 1
+        )
         coded = pa.array(grams).dictionary_encode()
         distinct = coded.dictionary.to_numpy()
         segment = _Segment(coded.indices.to_numpy(), _weighted_log_odds(distinct, table, mixer), _last_bytes(distinct))

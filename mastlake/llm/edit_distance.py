@@ -2,6 +2,11 @@
 
 import math
 
+import numpy as np
+
+# Beyond this length the whole table costs so much that looking for few edits first pays.
+_LONG = 2000
+
 
 def are_similar(left: str, right: str, min_similarity: float) -> bool:
     """Whether one minus the edit distance over the longer length reaches `min_similarity`."""
@@ -9,8 +14,11 @@ def are_similar(left: str, right: str, min_similarity: float) -> bool:
     allowed = math.floor(round((1 - min_similarity) * longer, 6))
     if abs(len(left) - len(right)) > allowed:
         return False
-    few = min(allowed, math.isqrt(longer))
-    return _within_few_edits(left, right, few) or (few < allowed and edit_distance(left, right) <= allowed)
+    left, right = _without_common_ends(left, right)
+    rest = max(len(left), len(right))
+    if rest <= allowed or (rest > _LONG and _within_few_edits(left, right, min(allowed, math.isqrt(rest)))):
+        return True
+    return edit_distance(left, right) <= allowed
 
 
 def edit_distance(left: str, right: str) -> int:
@@ -31,6 +39,16 @@ def edit_distance(left: str, right: str) -> int:
     return len(right) + rises.bit_count() - falls.bit_count()
 
 
+def _without_common_ends(left: str, right: str) -> tuple[str, str]:
+    for _ in ("beginning", "end"):
+        one, other = (
+            np.frombuffer(text[: min(len(left), len(right))].encode("utf-32-le"), "<u4") for text in (left, right)
+        )
+        common = int(np.append(one != other, True).argmax())
+        left, right = left[common:][::-1], right[common:][::-1]
+    return left, right
+
+
 def _within_few_edits(left: str, right: str, allowed: int) -> bool:
     """Follow the diagonals that `allowed` edits can reach, which is quick at any length."""
     reached = {0: -1}

@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest
 
 from mastlake.llm.arrays import bit_distance, byte_windows, scramble, unnest
 from mastlake.llm.edit_distance import are_similar
-from mastlake.llm.pigeonhole import into_buckets
+from mastlake.llm.pigeonhole import crowded_buckets, into_buckets, into_slices
 from mastlake.llm.selection import IDENTITY, identified, join_documents
 from mastlake.llm.texts import map_texts, or_empty
 from mastlake.operators.graphs import connected_components
@@ -31,6 +31,7 @@ SLICE_SIZE = 1024
 
 _FORM = ["fingerprint", "digest"]
 _GRAM_BYTES = 4
+_FIRST_SLICES = 4
 # A line counts as one more item of its slice for every so many bytes.
 _BYTES_PER_ITEM = 4096
 _ALL_DIGITS_ZERO = bytes.maketrans(b"123456789", b"000000000")
@@ -60,7 +61,7 @@ def dedup_lines(
         lines.groupBy(_FORM).agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
     )
     suspects = _with_texts(_having_neighbours(forms, radius, slice_size), documents)
-    components = connected_components(_verified_links(suspects, radius, min_similarity, slice_size))
+    components = _connect(suspects, radius, min_similarity, slice_size)
     removals = materialize(
         lines.join(measured_lookup(_first_of_group(forms, components)), _FORM)
         .where(place != F.col("first"))
@@ -111,26 +112,31 @@ def _line_prints(texts: list[bytes]) -> list[pa.ListArray]:
     return [pa.ListArray.from_arrays(offsets, column) for column in columns]
 
 
-def _tiles(bucketed: DataFrame, member: Column) -> DataFrame:
-    """Bounded lists of `members` in which every two items of a bucket meet: one for each two slices."""
-    other = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+def _pair_slices(sliced: DataFrame, first: Column) -> DataFrame:
+    """Give each row a `tile` for every slice that its own is to meet; the `first` slices meet all others."""
+    own, slices = F.col("slice"), F.col("slices")
+    others = F.sequence(F.lit(0), F.when(own < first, slices).otherwise(first) - 1)
     return (
-        bucketed.select("bucket", "slice", "slices", member.alias("member"), other.alias("other"))
-        .where((F.col("slice") != F.col("other")) | (F.col("slices") == 1))
-        .select(F.xxhash64("bucket", F.least("slice", "other"), F.greatest("slice", "other")), "member")
-        .toDF("tile", "member")
-        .repartition("tile")
-        .groupBy("tile")
-        .agg(F.collect_list("member").alias("members"))
-        .where(F.size("members") > 1)
-        .select("members")
+        sliced.withColumn("other", F.explode(others))
+        .where((own != F.col("other")) | (slices == 1))
+        .withColumn("tile", F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")))
     )
 
 
+def _members(tiled: DataFrame, member: Column | str) -> DataFrame:
+    """The `members` of each tile that has several. A tile holds at most two slices."""
+    lists = tiled.repartition("tile").groupBy("tile").agg(F.collect_list(member).alias("members"))
+    return lists.select("members").where(F.size("members") > 1)
+
+
 def _having_neighbours(forms: DataFrame, radius: int, slice_size: int) -> DataFrame:
-    tiles = _tiles(into_buckets(forms.select(_FORM), radius, slice_size), F.col("fingerprint"))
-    near = tiles.mapInArrow(partial(_near_fingerprints, radius), "fingerprint long").distinct()
-    return forms.join(measured_lookup(near), "fingerprint", "left_semi")
+    distinct = materialize(forms.groupBy("fingerprint").count())
+    bucketed = into_buckets(distinct, radius)
+    sliced = into_slices(bucketed, crowded_buckets(bucketed, slice_size), "fingerprint")
+    tiles = _members(_pair_slices(sliced, F.col("slices")), "fingerprint")
+    near = tiles.mapInArrow(partial(_near_fingerprints, radius), "fingerprint long")
+    shared = distinct.where(F.col("count") > 1).select("fingerprint")
+    return forms.join(measured_lookup(near.union(shared).distinct()), "fingerprint", "left_semi")
 
 
 def _near_fingerprints(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,17 +172,61 @@ def _with_texts(forms: DataFrame, documents: DataFrame) -> DataFrame:
     return materialize(split.select(F.inline(filled)).select(*_FORM, F.col("line").cast("binary")))
 
 
-def _verified_links(suspects: DataFrame, radius: int, min_similarity: float, slice_size: int) -> DataFrame:
-    bucketed = into_buckets(suspects, radius, slice_size, 1 + F.length("line") / _BYTES_PER_ITEM)
+def _connect(suspects: DataFrame, radius: int, min_similarity: float, slice_size: int) -> DataFrame:
+    """The (node, component) of all linked forms.
+
+    Pairing all slices of a crowded bucket would be quadratic in the variants of one line. So each slice
+    first meets only a few, which connects most variants. Those then need not meet each other any more.
+    """
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tiles = (tile.as_py() for tile in batch["members"])
             if links := [link for tile in tiles for link in _spanning_links(tile, radius, min_similarity)]:
                 yield pa.record_batch(list(map(pa.array, zip(*links))), names=["source", "target"])
 
-    tiles = _tiles(bucketed, F.struct(_form_name().alias("name"), "fingerprint", "line"))
-    return tiles.mapInArrow(link, "source string, target string")
+    def links_in(tiled: DataFrame) -> DataFrame:
+        return _members(
+            tiled, F.struct("node", "fingerprint", "line")
+        ).mapInArrow(verify, "source string, target string")
+
+    weight = 1 + F.length("line") / _BYTES_PER_ITEM
+    bucketed = into_buckets(suspects, radius).withColumns({"node": _form_name(), "weight": weight})
+    crowded = crowded_buckets(bucketed, slice_size, F.col("weight"))
+    sliced = into_slices(bucketed, crowded, "node")
+    components = connected_components(links_in(_pair_slices(sliced, F.lit(_FIRST_SLICES))))
+    has_unmet_slices = F.col("slices") > _FIRST_SLICES + 1
+    if crowded.where(has_unmet_slices).isEmpty():
+        return components
+    further = links_in(_pair_outsiders(sliced.where(has_unmet_slices), components, slice_size))
+    return connected_components(further.union(components))
+
+
+def _pair_outsiders(sliced: DataFrame, components: DataFrame, slice_size: int) -> DataFrame:
+    """Tiles in which each form outside its bucket's largest group meets every slice of the bucket."""
+    labelled = materialize(
+        sliced.join(
+            broadcast_if_small(components), "node", "left"
+        ).withColumn("component", F.coalesce("component", "node"))
+    )
+    sizes = labelled.groupBy("bucket", "component").count()
+    largest = sizes.groupBy("bucket").agg(F.max_by("component", "count").alias("component"))
+    outside = labelled.join(measured_lookup(largest), ["bucket", "component"], "left_anti")
+    parties = into_slices(
+        outside.drop("slice").withColumnRenamed("slices", "hosts"),
+        crowded_buckets(outside, slice_size, F.col("weight")),
+        "node",
+    )
+    counts = parties.select("bucket", F.col("slices").alias("parties")).distinct()
+
+    def tiled(rows: DataFrame, own: str, other: str, others: str) -> DataFrame:
+        numbered = rows.withColumnRenamed("slice", own).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.col(others) - 1))
+        )
+        return numbered.select(F.xxhash64("bucket", "host", "party").alias("tile"), "node", "fingerprint", "line")
+
+    hosts = labelled.join(measured_lookup(counts), "bucket")
+    return tiled(hosts, "host", "party", "parties").union(tiled(parties, "party", "host", "hosts"))
 
 
 def _spanning_links(forms: list[dict], radius: int, min_similarity: float) -> Iterator[tuple[str, str]]:
@@ -189,7 +239,7 @@ def _spanning_links(forms: list[dict], radius: int, min_similarity: float) -> It
         while len(candidates):
             old, candidates = candidates[0], candidates[1:]
             if are_similar(texts[old], texts[new], min_similarity):
-                yield forms[old]["name"], forms[new]["name"]
+                yield forms[old]["node"], forms[new]["node"]
                 group[group == group[old]] = new
                 candidates = candidates[group[candidates] != new]
 

@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from mastlake.llm.arrays import unnest
 from mastlake.llm.bk_trees import Forest, grow_trees
-from mastlake.llm.pigeonhole import into_buckets
+from mastlake.llm.pigeonhole import crowded_buckets, into_buckets, into_slices
 from mastlake.llm.selection import IDENTITY, identified, keep_documents
 from mastlake.llm.texts import map_texts
 from mastlake.operators.graphs import connected_components, smallest_connected
@@ -93,8 +93,9 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, tree_size: int = TRE
     A crowded bucket has several trees. Each slice asks its own tree and those before it, so every
     two fingerprints of the bucket meet, and no task needs more than one slice and one tree at once.
     """
+    bucketed = into_buckets(fingerprints, radius)
     shards = (
-        into_buckets(fingerprints, radius, tree_size)
+        into_slices(bucketed, crowded_buckets(bucketed, tree_size), "fingerprint")
         .repartition("bucket", "slice")
         .groupBy("bucket", "slice", "slices")
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("nodes"))

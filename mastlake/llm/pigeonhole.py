@@ -10,7 +10,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastlake.operators.joins import measured_lookup
+from mastlake.operators.joins import broadcast_if_small
+from mastlake.sources.scratch import materialize
 
 BITS = 64
 
@@ -31,24 +32,25 @@ def key_masks(radius: int, fingerprints: int) -> list[int]:
     return [int.from_bytes(mask.to_bytes(8), signed=True) for mask in masks]
 
 
-def into_buckets(items: DataFrame, radius: int, slice_size: int, weight: Column | None = None) -> DataFrame:
-    """Repeat each of the stored, distinct `items` for every `bucket` of its `fingerprint`.
-
-    A crowded bucket is cut by hash into `slices` of about `slice_size` items, each counted with its
-    `weight`; `slice` tells an item's own, from 0.
-    """
+def into_buckets(items: DataFrame, radius: int) -> DataFrame:
+    """Repeat each of the stored `items` for every `bucket` of its `fingerprint`."""
     keys = [
         F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")))
         for mask in key_masks(radius, items.count())
     ]
-    bucketed = items.withColumn("bucket", F.explode(F.array(*keys)))
-    crowded = (
-        bucketed.groupBy("bucket")
-        .agg(F.ceil(F.sum(F.lit(1) if weight is None else weight) / slice_size).cast("int").alias("slices"))
-        .where(F.col("slices") > 1)
-    )
+    return items.withColumn("bucket", F.explode(F.array(*keys)))
+
+
+def crowded_buckets(bucketed: DataFrame, slice_size: int, weight: Column | int = 1) -> DataFrame:
+    """The stored (bucket, slices) of buckets that need several slices of `slice_size` items, by `weight`."""
+    slices = F.ceil(F.sum(F.lit(weight)) / slice_size).cast("int").alias("slices")
+    return materialize(bucketed.groupBy("bucket").agg(slices).where(F.col("slices") > 1))
+
+
+def into_slices(bucketed: DataFrame, crowded: DataFrame, item: str) -> DataFrame:
+    """Add the number of `slices` of each row's bucket and, by a hash of its `item`, its own `slice` from 0."""
     return (
-        bucketed.join(measured_lookup(crowded), "bucket", "left")
+        bucketed.join(broadcast_if_small(crowded), "bucket", "left")
         .withColumn("slices", F.coalesce("slices", F.lit(1)))
-        .withColumn("slice", F.pmod(F.xxhash64(*items.columns), F.col("slices")).cast("int"))
+        .withColumn("slice", F.pmod(F.xxhash64("bucket", item), F.col("slices")).cast("int"))
     )

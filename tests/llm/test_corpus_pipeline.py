@@ -17,7 +17,9 @@ def planted():
     random = Random(0)
     clean = [prose(random, random.randint(20, 200)) for _ in range(150)] + [prose(random, 3000)]
     toxic = [f"{prose(random, 40)} zorblax {prose(random, 40)}" for _ in range(40)]
-    kinds = {"clean": clean, "toxic": toxic, "exact": [clean[0], clean[1].replace(" ", "\n ")], "near": [clean[-1] + " x"]}
+    kinds = {
+        "clean": clean, "toxic": toxic, "exact": [clean[0], clean[1].replace(" ", "\n ")], "near": [clean[-1] + " x"]
+    }
     return {
         kind: [(1000 * group + number, text, "en", f"source {number % 3}") for number, text in enumerate(texts)]
         for group, (kind, texts) in enumerate(kinds.items(), 1)
@@ -60,7 +62,9 @@ def test_every_copy_that_the_mix_takes_is_packed(stages):
 
 def test_sequences_follow_the_order_of_the_stored_files(spark):
     # Each text fills over half a sequence. Later files are larger, and Spark reads large files first.
-    rows = spark.range(40, numPartitions=4).selectExpr("id AS doc_id", "array_join(sequence(1, 500 + 5 * id), ' x ') AS text")
+    rows = spark.range(40, numPartitions=4).selectExpr(
+        "id AS doc_id", "array_join(sequence(1, 500 + 5 * id), ' x ') AS text"
+    )
     first_pieces = corpus_pipeline.pack(spark, materialize(rows), "").where("piece = 0").toPandas()
     assert (np.diff(first_pieces.sort_values("doc_id").sequence_id) > 0).all()
 

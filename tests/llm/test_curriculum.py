@@ -51,7 +51,9 @@ def test_the_corpus_is_mixed_to_its_targets(spark, corpus_dir, corpus):
 
 def test_excess_is_reshared_until_no_source_is_over_its_cap(spark, without_broadcasts):
     sizes = {"B": 10, "a": 400, "b": 150, "c": 0, "é": 330, None: 200}
-    rows = [(10 * number + part, source, size) for number, (source, size) in enumerate(sizes.items()) for part in range(5)]
+    rows = [
+        (10 * number + part, source, size) for number, (source, size) in enumerate(sizes.items()) for part in range(5)
+    ]
     sized = frame(spark, SIZED, rows)
     assert_follows_targets(mix_sources(sized, rotate_schedules(sized)), rows)
 

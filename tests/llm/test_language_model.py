@@ -25,7 +25,11 @@ def plain_unigram_scores(training: list[tuple], rows: list[tuple]) -> list[tuple
     counts = Counter(token for row in training for token in tokens(row[1]))
     whole = counts.total() + 0.5 * (len(counts) + 1)
     seen = [(row[0], [counts[token] for token in tokens(row[1])]) for row in rows]
-    return [(doc_id, len(own), sum(map(bool, own)), sum(log10((count + 0.5) / whole) for count in own)) for doc_id, own in seen]
+    return [
+        (
+            doc_id, len(own), sum(map(bool, own)), sum(log10((count + 0.5) / whole) for count in own)
+        ) for doc_id, own in seen
+    ]
 
 
 def plain_table(texts: list[bytes]) -> np.ndarray:
@@ -58,7 +62,8 @@ def test_training_the_mixer_and_learning_within_a_text_both_save_bits(model, tex
     table, mixer = model
     adaptive = code_lengths(texts[:50], table, mixer).sum()
     monkeypatch.setattr(context_mixing, "_TEXT_RATE", 0)
-    assert adaptive < code_lengths(texts[:50], table, mixer).sum() < code_lengths(texts[:50], table, untrained_mixer()).sum()
+    static, untrained = (code_lengths(texts[:50], table, one).sum() for one in (mixer, untrained_mixer()))
+    assert adaptive < static < untrained
     assert adaptive < 3 * sum(map(len, texts[:50]))
 
 

@@ -15,7 +15,8 @@ from tests.llm.corpora import documents, lower_ascii
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 NOTICE = Automaton(
-    'Made <<beginOptional>>with <<beginOptional>>great<<endOptional>> care<<endOptional>> by <<var;name="who";words="1-3">> for you'
+    'Made <<beginOptional>>with <<beginOptional>>great<<endOptional>> care<<endOptional>> '
+    'by <<var;name="who";words="1-3">> for you'
 )
 
 # Pairs of markup and the regular expression that means the same on words of one letter.

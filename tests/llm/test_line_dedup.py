@@ -1,9 +1,11 @@
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from mastlake.llm import line_dedup
 from mastlake.llm.arrays import scramble
 from mastlake.llm.edit_distance import are_similar, edit_distance
 from mastlake.llm.line_dedup import dedup_lines, line_simhashes, normal_lines
@@ -54,6 +56,8 @@ def test_edit_similarity_equals_the_plain_table(left, right, percent):
     assert edit_distance(left, right) == distance
     expected = 100 * distance <= (100 - percent) * max(len(left), len(right))
     assert are_similar(left, right, percent / 100) == expected
+    with patch("mastlake.llm.edit_distance._LONG", 0):
+        assert are_similar(left, right, percent / 100) == expected
 
 
 def test_line_fingerprints_do_not_depend_on_their_neighbours():
@@ -64,7 +68,9 @@ def test_line_fingerprints_do_not_depend_on_their_neighbours():
 
 def test_boilerplate_stays_once_whatever_its_case_digits_and_spacing(spark):
     texts = ["Posted on 2026-05-01\nfirst\n\n---\n12\nfirst", "second\nPOSTED  on 2031/12/24!\n\n---\n12", "First."]
-    expected = [(0, texts[0].removesuffix("\nfirst"), 6, 1, [5]), (1, "second\n\n---\n12", 5, 1, [1]), (2, "", 1, 1, [0])]
+    expected = [
+        (0, texts[0].removesuffix("\nfirst"), 6, 1, [5]), (1, "second\n\n---\n12", 5, 1, [1]), (2, "", 1, 1, [0])
+    ]
     assert_rows(dedup_lines(documents(spark, texts)), expected)
 
 
@@ -82,10 +88,19 @@ def test_sliced_buckets_give_the_groups_of_brute_force(spark, without_broadcasts
     texts = ["\n".join(corrupted() for _ in range(5)) for _ in range(50)]
     expected = plain_dedup(texts, radius=7, percent=98)
     assert plain_dedup(texts, radius=7, percent=100) != expected != plain_dedup(texts, radius=7, percent=0)
-    found = dedup_lines(documents(spark, texts), radius=7, min_similarity=0.98, slice_size=12)
+    found = dedup_lines(documents(spark, texts), radius=7, min_similarity=0.98, slice_size=6)
     assert_rows(found.select("doc_id", "text"), expected)
 
 
+def test_variants_of_one_line_are_joined_without_pairing_all_their_slices(spark, monkeypatch):
+    random, tile_rows, members = Random(5), [], line_dedup._members
+    monkeypatch.setattr(line_dedup, "_members", lambda rows, of: tile_rows.append(rows.count()) or members(rows, of))
+    line = prose(random, 400)
+    texts = [f"{line} {prose(random, 1)}" for _ in range(600)]
+    assert dedup_lines(documents(spark, texts), slice_size=8).where("text != ''").count() == 1
+    assert sum(tile_rows[1:]) < 40 * len(texts)
+
+
 def test_no_line_of_the_corpus_is_left_twice_and_few_others_go(spark, corpus_dir, corpus):
     def forms(texts) -> list[bytes]:
         return [form for text in texts for form in normal_lines(text.encode()) if form.strip(b"0 ")]

@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 from mastlake.llm import bk_trees
 from mastlake.llm.bk_trees import Forest, grow_trees
 from mastlake.llm.near_dedup import drop_near_copies, link_fingerprints, near_copies, simhash
-from mastlake.llm.pigeonhole import into_buckets, key_masks
+from mastlake.llm.pigeonhole import crowded_buckets, into_buckets, into_slices, key_masks
 from mastlake.llm.queries import near_duplicates
 from tests.builders import frame
 from tests.compare import assert_rows
@@ -67,7 +67,9 @@ def test_a_search_leaves_most_of_a_tree_unvisited(monkeypatch):
 def test_a_crowded_bucket_is_sliced_and_loses_no_link(spark, without_broadcasts):
     values = clustered(Random(2), clusters=2, size=300)
     fingerprints = frame(spark, "fingerprint long", [(value,) for value in values])
-    slices = into_buckets(fingerprints, radius=4, slice_size=16).groupBy("bucket", "slice", "slices").count()
+    bucketed = into_buckets(fingerprints, radius=4)
+    sliced = into_slices(bucketed, crowded_buckets(bucketed, slice_size=16), "fingerprint")
+    slices = sliced.groupBy("bucket", "slice", "slices").count()
     assert not slices.where("slices > 5").isEmpty() and slices.where("count > 32").isEmpty()
     links = {frozenset(map(int, link)) for link in link_fingerprints(fingerprints, 4, tree_size=16).collect()}
     assert groups_of(values, lambda *pair: frozenset(pair) in links) == groups_of(values, are_near)

@@ -19,7 +19,9 @@ def mixed(value: int) -> int:
 
 
 def plain_signature(text: str, length: int, tuple_size: int, entries: int) -> list[int]:
-    kmers = [int(kmer_hashes(text[start : start + length], length)[0]) for start in range(max(len(text) - length, 0) + 1)]
+    kmers = [
+        int(kmer_hashes(text[start : start + length], length)[0]) for start in range(max(len(text) - length, 0) + 1)
+    ]
     seen, numbered, result = Counter(), [], []
     for kmer in kmers:
         numbered.append(mixed(kmer + seen[kmer]) >> 32)

@@ -77,7 +77,9 @@ def test_each_item_goes_where_the_sum_of_squares_is_smallest(lengths):
 
     gaps = {}
     for length, chosen, offset in zip(lengths, *sum_of_squares(lengths, 9)):
-        options = {bin_no: (squares(gaps | {bin_no: gap - length}), gap) for bin_no, gap in gaps.items() if gap >= length}
+        options = {
+            bin_no: (squares(gaps | {bin_no: gap - length}), gap) for bin_no, gap in gaps.items() if gap >= length
+        }
         assert options[chosen] == min(options.values()) if options else chosen not in gaps
         assert offset == 9 - gaps.get(chosen, 9)
         gaps[chosen] = 9 - offset - length

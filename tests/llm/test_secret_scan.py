@@ -57,7 +57,9 @@ def test_a_password_is_cut_into_what_it_was_made_of(password, kinds):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["pass", "Word", "qwer", "1999", "01", "aa", "a", "X", "$", "é"]), min_size=1, max_size=7))
+@given(
+    st.lists(st.sampled_from(["pass", "Word", "qwer", "1999", "01", "aa", "a", "X", "$", "é"]), min_size=1, max_size=7)
+)
 def test_no_cut_is_cheaper_than_the_one_found(fragments):
     password = "".join(fragments)
     patterns = GUESSER.patterns(password)
@@ -96,7 +98,9 @@ def test_values_in_a_credential_context_are_priced(text, expected):
 
 
 def test_shapes_are_found_as_plain_patterns_find_them(spark, tmp_path):
-    fragments = [*"\"' :=\n\U0001d518é", "toKen", "toKen", "API_KEY", "passwd=", " = ", "AKIA", "Z" * 8, "0a" * 6, "abc"]
+    fragments = [
+        *"\"' :=\n\U0001d518é", "toKen", "toKen", "API_KEY", "passwd=", " = ", "AKIA", "Z" * 8, "0a" * 6, "abc"
+    ]
     random = Random(1)
     texts = ["".join(random.choices(fragments, k=40)) for _ in range(1500)]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
@@ -112,7 +116,9 @@ def test_the_corpus_matches_plain_patterns_and_clean_documents_get_no_span(spark
 def test_a_very_long_value_at_the_end_of_a_very_long_text_is_priced_whole():
     value = Random(2).randbytes(20_000).hex()
     findings = scan_text("é " * 500_000 + "token=" + value, GUESSER)
-    assert [finding[:3] for finding in findings] == [(kind, 1_000_006, 1_040_006) for kind in ("assign", "hex", "strong")]
+    assert [finding[:3] for finding in findings] == [
+        (kind, 1_000_006, 1_040_006) for kind in ("assign", "hex", "strong")
+    ]
 
 
 def test_odd_rows_and_no_rows_have_no_findings(odd_documents, odd, no_documents):

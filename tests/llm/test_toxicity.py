@@ -53,7 +53,8 @@ def test_held_out_documents_of_the_corpus_are_told_apart(spark, data_root):
     assert scores.where("held_out").join(training_labels(spark, folder), "doc_id").isEmpty()
     assert scores.where("score NOT BETWEEN 0 AND 1 OR predicted != int(score >= 0.5)").isEmpty()
     held_out = scores.where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
-    clean, toxic = held_out.groupBy("toxic").agg(F.avg("predicted"), F.avg(F.col("rejected").cast("int"))).sort("toxic").collect()
+    rates = F.avg("predicted"), F.avg(F.col("rejected").cast("int"))
+    clean, toxic = held_out.groupBy("toxic").agg(*rates).sort("toxic").collect()
     assert max(clean[1:]) < 0.02 and min(toxic[1:]) > 0.85
 
 
