@@ -2,14 +2,14 @@
 
 A province's few weeks of history are too noisy to show a weekly rhythm, so one regression learns
 the rhythm and the growth from all provinces together. Each province then gets its own level as a
-median, which a day of outage or crowds does not move.
+median, which a day of outage or crowds does not move. All history counts, recent days the most.
 """
 
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mastlake.dates import DEFAULT_CUTOFF, parse_date
@@ -20,8 +20,9 @@ from mastlake.plans.lookups import current_cells, with_cell
 from mastlake.plans.usage import usage_records
 from mastlake.sources.scratch import materialize
 
-HISTORY_DAYS = 28
-LEVEL_DAYS = 14
+# After so many days, a day counts half as much for the rhythm and for a province's level.
+RHYTHM_HALF_LIFE = 56
+LEVEL_HALF_LIFE = 10
 # A day teaches no more than that it was this many times above or below its province's median.
 _OUTLIER_FACTOR = 3
 
@@ -38,8 +39,14 @@ def daily_volumes(records: DataFrame, cells: DataFrame, cutoff: date) -> DataFra
         .where(F.col("first_day") < 0)
         .drop("first_day")
     )
-    days = records.sparkSession.range(-HISTORY_DAYS, 7, numPartitions=1).selectExpr("int(id) AS day")
-    return materialize(fill_days(materialize(totals), "wilaya", days))
+    totals = materialize(totals)
+    days = totals.agg(F.least(F.min("day"), F.lit(-7)).alias("first")).selectExpr("explode(sequence(first, 6)) AS day")
+    return materialize(fill_days(totals, "wilaya", days))
+
+
+def _recency(half_life: int) -> Column:
+    """1 from the cutoff on, and half as much for every `half_life` days before it."""
+    return F.pow(2.0, F.least("day", F.lit(0)) / half_life)
 
 
 def _with_rhythm(volumes: DataFrame) -> DataFrame:
@@ -48,16 +55,17 @@ def _with_rhythm(volumes: DataFrame) -> DataFrame:
     log_volume = F.when((day < 0) & (F.col("volume") > 0), F.ln("volume"))
     limit = F.ln(F.lit(_OUTLIER_FACTOR))
     deviation = F.col("log_volume") - F.median("log_volume").over(Window.partitionBy("wilaya"))
+    usual_records = F.median("records").over(Window.partitionBy("wilaya"))
     weekdays = [(F.pmod(day, F.lit(7)) == weekday).cast("double") for weekday in range(7)]
     # Growth is followed up to the cutoff but not projected beyond it.
-    rows = volumes.withColumn("features", F.array(*weekdays, F.least(day, F.lit(0)) / 7))
+    rows = volumes.withColumn("features", F.array(*weekdays, _recency(RHYTHM_HALF_LIFE)))
     examples = (
         rows.withColumns({"features": array_to_vector("features"), "log_volume": log_volume})
         .dropna(subset="log_volume")
         .withColumn("label", F.greatest(-limit, F.least(deviation, limit)))
-        .withColumn("weight", F.sqrt(F.median("records").over(Window.partitionBy("wilaya"))))
+        .withColumn("weight", F.sqrt(usual_records) * _recency(RHYTHM_HALF_LIFE))
     )
-    if examples.where(F.col("label") != 0).isEmpty():
+    if examples.where(F.col("label") * F.col("weight") != 0).isEmpty():
         return volumes.withColumn("rhythm", F.lit(1.0))
     model = LinearRegression(weightCol="weight", regParam=0.01, solver="normal").fit(examples)
     return rows.withColumn("rhythm", F.exp(linear_predictor("features", model.coefficients, model.intercept)))
@@ -67,11 +75,15 @@ def forecast_volumes(records: DataFrame, cells: DataFrame, cutoff: date) -> Data
     """The `forecast` for the seven days from `cutoff`, beside `actual` and last week's `naive`."""
     day, province = F.col("day"), Window.partitionBy("wilaya")
     started = F.max(F.col("records") > 0).over(province.orderBy("day"))
-    recent = F.col("started") & day.between(-LEVEL_DAYS, -1)
-    level = F.median(F.when(recent, F.col("volume") / F.col("rhythm"))).over(province)
+    weight = F.when(started & (day < 0), _recency(LEVEL_HALF_LIFE))
+    by_level = province.orderBy("level", "day")
+    whole = by_level.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_upper_half = F.col("weight").isNotNull() & (2 * F.sum("weight").over(by_level) >= F.sum("weight").over(whole))
+    level = F.min(F.when(F.col("in_upper_half"), F.col("level"))).over(province)
     return (
         _with_rhythm(daily_volumes(records, cells, cutoff))
-        .withColumn("started", started)
+        .withColumns({"weight": weight, "level": F.try_divide("volume", "rhythm")})
+        .withColumn("in_upper_half", in_upper_half)
         .select(
             "wilaya",
             F.date_add(F.lit(cutoff), day).alias("usage_day"),

@@ -2,13 +2,14 @@
 
 Both models learn from earlier snapshots of the same features, whose following week is already
 known at the cutoff. Nothing dated on or after the cutoff reaches a feature or a training label.
+They learn from every such week, unless `training_weeks` keeps them to so many of the latest.
 """
 
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mastlake.dates import DEFAULT_CUTOFF, parse_date
@@ -20,8 +21,6 @@ from mastlake.plans.lookups import current_cells, current_offers, with_5g_site_f
 from mastlake.plans.usage import is_session, usage_records
 from mastlake.sources.scratch import materialize
 
-TRAINING_WEEKS = 4
-
 # Rates and recent counts only: totals would grow from the training snapshots to the scored one.
 _FEATURES = (
     "ln(1 + records_3d)",
@@ -58,28 +57,55 @@ def daily_activity(records: DataFrame, offers: DataFrame, cells: DataFrame) -> D
     )
 
 
-def weekly_snapshots(activity: DataFrame, cutoff: date) -> DataFrame:
+def weekly_snapshots(activity: DataFrame, cutoff: date, training_weeks: int | None = None) -> DataFrame:
     """Each subscriber's `features` as of the cutoff and of the weeks before (`weeks_ago`), with
-    what happened in the seven days from then on: `adopted` and `silent`."""
-    age = F.datediff(F.lit(cutoff), "usage_day") - 7 * F.col("weeks_ago")
-    past, next_week = age > 0, age.between(-6, 0)
+    what happened in the seven days from then on: `adopted` and `silent`.
+
+    The running totals of an active week serve every snapshot until the next, so work grows only in
+    proportion to the history.
+    """
+    age = F.datediff(F.lit(cutoff), "usage_day")
     totals = ("records", "sessions", "volume_bits", "on_5g_sites", "on_5g_offers", "prepaid")
-    snapshots = materialize(
-        activity.withColumn("weeks_ago", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_WEEKS))))
-        .where(past | next_week)
-        .groupBy("weeks_ago", "servedimsi")
+    weeks = (
+        activity.where(age > -7)
+        .groupBy("servedimsi", F.ceil(age / 7).cast("int").alias("week"))
         .agg(
-            *(sum_where(past, name).alias(name) for name in totals),
-            sum_where(age.between(1, 3), "records").alias("records_3d"),
-            sum_where(age.between(1, 7), "records").alias("records_7d"),
-            F.count_if(past).alias("days"),
-            F.count_if(age.between(1, 7)).alias("days_7d"),
-            F.min(F.when(past, age)).alias("idle_days"),
-            F.coalesce(F.min_by("model", F.when(past & F.isnotnull("model"), age)), F.lit(-1)).alias("model"),
-            F.bool_or(next_week & (F.col("sessions") > 0)).alias("adopted"),
-            (~F.bool_or(next_week)).alias("silent"),
+            *(F.sum(name).alias(name) for name in totals),
+            F.count("*").alias("days"),
+            sum_where(((age - 1) % 7) < 3, "records").alias("records_3d"),
+            F.min(age).alias("age"),
+            F.min_by("model", F.when(F.isnotnull("model"), age)).alias("model"),
+        )
+    )
+    so_far = Window.partitionBy("servedimsi").orderBy(F.desc("week"))
+    running = weeks.select(
+        "servedimsi",
+        F.struct("week", "age", "records", "records_3d", "days").alias("last"),
+        F.lead(F.struct("week", "sessions")).over(so_far).alias("next"),
+        *(F.sum(name).over(so_far).alias(name) for name in (*totals, "days")),
+        F.coalesce(F.last("model", ignorenulls=True).over(so_far), F.lit(-1)).alias("model"),
+    )
+    weeks_ago = F.col("weeks_ago")
+    returns = weeks_ago.eqNullSafe(F.col("next.week"))
+
+    def of_last_week(name: str) -> Column:
+        return F.when(weeks_ago + 1 == F.col("last.week"), F.col(f"last.{name}")).otherwise(0)
+
+    snapshots = materialize(
+        running.where("last.week > 0")
+        .withColumn("weeks_ago", F.explode(F.expr("sequence(coalesce(next.week, 0), last.week - 1)")))
+        .where(F.lit(True) if training_weeks is None else weeks_ago <= training_weeks)
+        .withColumns(
+            {
+                "records_3d": of_last_week("records_3d"),
+                "records_7d": of_last_week("records"),
+                "days_7d": of_last_week("days"),
+                "idle_days": F.col("last.age") - 7 * weeks_ago,
+                "adopted": returns & (F.col("next.sessions") > 0),
+                "silent": ~returns,
+            }
         )
-        .where(F.col("days") > 0)
+        .drop("last", "next")
     )
     # The share of a model's users who are on 5G, smoothed so that a rare model is neither 0 nor 1.
     share = (F.count_if(F.col("sessions") > 0) + 0.2) / (F.count("*") + 2)
@@ -115,16 +141,20 @@ def score_churn(snapshots: DataFrame) -> DataFrame:
     return _score(snapshots.where(F.col("days_7d") > 0), "silent")
 
 
-def _snapshots(spark: SparkSession, data_dir: str, cutoff: date | str) -> DataFrame:
+def _snapshots(spark: SparkSession, data_dir: str, cutoff: date | str, training_weeks: int | None) -> DataFrame:
     inputs = (query(spark, data_dir) for query in (usage_records, current_offers, current_cells))
-    return weekly_snapshots(daily_activity(*inputs), parse_date(cutoff))
+    return weekly_snapshots(daily_activity(*inputs), parse_date(cutoff), training_weeks)
 
 
-def adoption_propensity(spark: SparkSession, data_dir: str, cutoff: date | str = DEFAULT_CUTOFF) -> DataFrame:
+def adoption_propensity(
+    spark: SparkSession, data_dir: str, cutoff: date | str = DEFAULT_CUTOFF, training_weeks: int | None = None
+) -> DataFrame:
     """Which subscribers without 5G will start using it in the week from `cutoff`, for campaigns."""
-    return score_adoption(_snapshots(spark, data_dir, cutoff))
+    return score_adoption(_snapshots(spark, data_dir, cutoff, training_weeks))
 
 
-def churn_risk(spark: SparkSession, data_dir: str, cutoff: date | str = DEFAULT_CUTOFF) -> DataFrame:
+def churn_risk(
+    spark: SparkSession, data_dir: str, cutoff: date | str = DEFAULT_CUTOFF, training_weeks: int | None = None
+) -> DataFrame:
     """Which active subscribers will fall silent in the week from `cutoff`."""
-    return score_churn(_snapshots(spark, data_dir, cutoff))
+    return score_churn(_snapshots(spark, data_dir, cutoff, training_weeks))

@@ -104,17 +104,18 @@ def labelled_customers(export: DataFrame) -> DataFrame:
 
 
 def predict_segments(export: DataFrame, records: DataFrame, folds: int = 3, seed: int = 0) -> DataFrame:
-    """Predict every customer's segment from usage, each fold by a model trained on the others.
+    """Predict the segment of unlabelled customers from usage, by a model trained on all labels.
 
-    So labelled customers get an honest prediction too, which shows how far the rest can be trusted.
+    Labelled customers are dealt into folds, each predicted by a model trained on the others. That honest
+    prediction shows how far the rest can be trusted.
     """
     # Both sides are stored first so that the join can split a number that many customers share.
     customers = materialize(labelled_customers(export)).join(materialize(phone_profiles(records)), "phone")
     # Dealing the labelled rows out in turn leaves every fold something to learn from.
-    dealt = number_rows(customers, [], [F.isnull("label"), F.xxhash64(F.lit(seed), "id"), "id"])
+    dealt = number_rows(customers.dropna(subset="label"), [], [F.xxhash64(F.lit(seed), "id"), "id"])
     in_fold = [F.col("row_no") % folds == fold for fold in range(folds)]
     parts = (_predict(dealt.where(held_out), dealt.where(~held_out)) for held_out in in_fold)
-    return reduce(DataFrame.union, parts)
+    return reduce(DataFrame.union, parts, _predict(customers.where(F.isnull("label")), dealt))
 
 
 def _predict(customers: DataFrame, others: DataFrame) -> DataFrame:

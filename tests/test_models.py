@@ -1,6 +1,7 @@
 """The models: accuracy on what they have not seen, and no influence of it on what they learn."""
 
 from collections import Counter
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -62,6 +63,31 @@ def test_the_forecast_beats_last_weeks_figures_without_seeing_the_future(spark,
     assert_rows(blind.drop("actual"), informed.drop("actual").collect())
 
 
+def days_before_cutoff(spark, volumes_by_age: dict):
+    """One subscriber's records, a day each, with the offers and cells that they name."""
+    times = {age: f"{DEFAULT_CUTOFF - timedelta(days=age)} 12:00:00" for age in volumes_by_age}
+    inputs = staging(spark, [session("a", up=str(volumes_by_age[age]), time=time) for age, time in times.items()])
+    return typed_records(valid_sessions(inputs.session)), inputs.offers, latest_cell_versions(inputs.cells)
+
+
+def test_the_first_of_twelve_weeks_still_moves_the_forecast(spark):
+    def total_forecast(first_monday: int) -> float:
+        records, _, cells = days_before_cutoff(spark, {age: 100 + age % 7 for age in range(1, 84)} | {84: first_monday})
+        return sum(row.forecast for row in forecast.forecast_volumes(records, cells, DEFAULT_CUTOFF).collect())
+
+    assert total_forecast(250) != pytest.approx(total_forecast(100), rel=1e-4)
+
+
+def test_every_week_is_trained_on_unless_a_bound_is_given(spark):
+    activity = outlook.daily_activity(*days_before_cutoff(spark, dict.fromkeys([84, 79, 78, 15, 12, -6, -7], 1)))
+    columns = ["weeks_ago", "records", "records_3d", "records_7d", "idle_days", "adopted", "silent"]
+    quiet = [(week, 3, 0, 0, 78 - 7 * week, False, True) for week in range(4, 11)]
+    latest = [(0, 5, 0, 0, 12, True, False), (1, 5, 0, 1, 5, False, True), (2, 4, 1, 1, 1, True, False)]
+    expected = [*latest, (3, 3, 0, 0, 57, True, False), *quiet, (11, 3, 2, 3, 1, False, True)]
+    assert_rows(outlook.weekly_snapshots(activity, DEFAULT_CUTOFF).select(columns), expected)
+    assert_rows(outlook.weekly_snapshots(activity, DEFAULT_CUTOFF, training_weeks=2).select(columns), latest)
+
+
 def test_usage_segments_are_tight_and_repeatable(records):
     habits = segments.usage_habits(records)
     clustered = segments.cluster_habits(habits)
@@ -86,7 +112,7 @@ def test_imputed_segments_beat_the_commonest_label(data, records):
 
 
 def test_a_customers_own_label_is_never_trained_on(spark):
-    phones = {"labelled": "0700000001", "unlabelled": "0700000002"}
+    phones = {"labelled": "0700000009", **{f"unlabelled {number}": f"070000000{number}" for number in range(6)}}
     customers = [
         {"id": name, "contact_phone": phone, "segmentation_category": "GOLD" if name == "labelled" else "?"}
         for name, phone in phones.items()
@@ -94,7 +120,7 @@ def test_a_customers_own_label_is_never_trained_on(spark):
     usage = staging(spark, [session(name, servedmsisdn=phone) for name, phone in phones.items()])
     export = frame(spark, SCHEMAS["party_extract"], customers)
     predictions = segments.predict_segments(export, typed_records(valid_sessions(usage.session)))
-    assert_rows(predictions, [("labelled", "GOLD", None), ("unlabelled", None, "GOLD")])
+    assert_rows(predictions, [("labelled", "GOLD", None), *((name, None, "GOLD") for name in list(phones)[1:])])
 
 
 def test_planted_fraud_is_flagged_for_its_reason_and_nobody_else(spark):
