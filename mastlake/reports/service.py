@@ -24,6 +24,23 @@ _STANDARD_ERRORS = 3
 _MIN_DROPS = 5
 
 
+def connection_endings(usage: DataFrame) -> DataFrame:
+    """One row (cell_id, causeforrecclosing) for each connection that ended, however often that was sent.
+
+    Of several closing records the latest counts, then a drop. Records that lack a SIM or a charging id
+    can only be told apart by their time and cell.
+    """
+    closing = typed_records(usage, "causeforrecclosing").where(
+        F.col("causeforrecclosing").isin(CLOSED_NORMALLY, DROPPED)
+    )
+    is_anonymous = F.isnull("servedimsi") | F.isnull("chargingid")
+    return (
+        closing.groupBy("feed", "servedimsi", "chargingid", F.when(is_anonymous, F.struct("usage_ts", "cell_id")))
+        .agg(F.max(F.struct("usage_ts", "causeforrecclosing", "cell_id")).alias("ending"))
+        .select("ending.cell_id", "ending.causeforrecclosing")
+    )
+
+
 def drop_rates(usage: DataFrame, cells: DataFrame) -> DataFrame:
     """Per known cell: the connections that ended on it and the share of them that were dropped.
 
@@ -33,7 +50,7 @@ def drop_rates(usage: DataFrame, cells: DataFrame) -> DataFrame:
     ended, dropped, usual = F.col("ended"), F.col("dropped"), F.col("usual_rate")
     control_limit = usual + _STANDARD_ERRORS * F.sqrt(usual * (1 - usual) / ended)
     return (
-        usage.where(cause.isin(CLOSED_NORMALLY, DROPPED))
+        connection_endings(usage)
         .groupBy("cell_id")
         .agg(F.count("*").alias("ended"), F.count_if(cause == DROPPED).alias("dropped"))
         .join(broadcast_if_small(cells.select("cell_id", "technologie", "wilaya")), "cell_id")
