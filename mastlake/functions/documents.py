@@ -25,11 +25,14 @@ def with_json_fields(rows: DataFrame, text: Column, paths: Mapping[str, str]) ->
     into a map, because a struct would keep the last of repeated keys.
     """
     given_columns = rows.columns
-    # The parser stops after the first value; within an array it notices what follows the object.
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{_MEMBERS}>", _STRICT)
-    rows = rows.withColumn("_listed", listed).withColumns(
+    # The parser stops after the first value; within an array it notices what follows the object. The
+    # array ends in the text's own hash, which a text that closes the array itself cannot supply.
+    mark = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"end":"'), mark, F.lit('"}]'))
+    is_whole = (F.size("_listed") == 2) & (F.get("_listed", 1)["end"] == mark)
+    rows = rows.withColumn("_listed", F.from_json(wrapped, f"array<{_MEMBERS}>", _STRICT)).withColumns(
         {
-            "_object0": F.when(F.size("_listed") == 2, F.get("_listed", 0)),
+            "_object0": F.when(is_whole, F.get("_listed", 0)),
             "_has_inner_quote": text.contains("\\") & text.rlike(_ESCAPED_QUOTE),
         }
     )
