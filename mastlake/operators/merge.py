@@ -1,13 +1,20 @@
-"""Upserts and insert-once appends on partitioned tables. Only touched partitions are read."""
+"""Upserts and appends on partitioned tables. Only touched partitions are read."""
 
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mastlake.operators.joins import broadcast_if_small, join_null_safe
 from mastlake.sources.tables import Batch, Table
 
+# A partition is compacted once appends have left it with this many files more than its size calls for.
+SPARE_FILES = 120
+_BYTES_PER_FILE = 8 << 20
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -43,7 +50,7 @@ def upsert(
     one row. Other keys keep their rows, other partitions their files. A replayed `batch` is skipped.
     Naming the `partitions` of the changes, if they are known, saves a pass over them.
     """
-    if table.has_applied(batch):
+    if table.is_replay(batch):
         return
     if not any(partitions is None or stored in partitions for stored in table.partitions):
         table.replace(arranged_for(table, changes, partitions), [], batch)
@@ -59,23 +66,53 @@ def upsert(
         table.replace(arranged_for(table, rows, touched), touched, batch)
 
 
+def append_rows(
+    table: Table,
+    rows: DataFrame,
+    sort_by: str,
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    batch: Batch | None = None,
+) -> None:
+    """Add `rows` to `table` in files sorted by one column, so that a write is only as large as its batch.
+
+    Now and then a partition is compacted, which also has `combine` add up its rows. A replayed `batch`
+    is skipped.
+    """
+
+    def in_order(unordered: DataFrame) -> DataFrame:
+        return arranged_for(table, unordered.to(table.schema)).sortWithinPartitions(table.partition_by, sort_by)
+
+    if table.is_replay(batch):
+        return
+    grown = table.append(in_order(rows), batch)
+    if due := [name for name in grown if table.file_count(name) > SPARE_FILES + table.size(name) / _BYTES_PER_FILE]:
+        table.replace(in_order(combine(table.read(due))), due)
+
+
 def unseen_rows(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Those of `rows` whose key `table` does not hold. `rows` are read repeatedly: cache them.
 
-    The stored keys are first narrowed to those of `rows`, so that a small batch does not shuffle
-    a large partition.
+    Of each partition only the range that `rows` span in the key's first column is read. The stored keys
+    are then narrowed to those of `rows`, so that a small batch does not shuffle a large partition.
     """
     if not table.partitions:
         return rows
-    stored = table.read(table.partitions_of(rows)).select(*key)
+    # The bounds travel as text, so that no time passes through a zone.
+    leading, kind = F.col(key[0]), table.schema[key[0]].dataType
+    bounds = F.min(leading).cast("string"), F.max(leading).cast("string")
+    spans = rows.groupBy(F.col(table.partition_by).cast("string")).agg(*bounds).collect()
+    ranges = (leading.between(F.lit(least).cast(kind), F.lit(greatest).cast(kind)) for _, least, greatest in spans)
+    in_reach = reduce(or_, ranges, F.lit(False))
+    stored = table.read([partition for partition, *_ in spans]).where(in_reach).select(*key)
     seen = stored.join(broadcast_if_small(rows.select(*key)), list(key), "left_semi")
     return rows.join(seen, list(key), "left_anti")
 
 
 def append_new(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Append the rows, one per non-null `key`, that are not stored yet. Safe to repeat."""
+    table.resume_writing()
     if not table.partitions:
-        table.append(arranged_for(table, rows))
+        append_rows(table, rows, key[0])
         return
     with cached(rows):
-        table.append(arranged_for(table, unseen_rows(table, rows, key)))
+        append_rows(table, unseen_rows(table, rows, key), key[0])

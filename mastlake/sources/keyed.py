@@ -5,11 +5,14 @@ Instead a batch is stored as one more partition, a view reconciles those few cha
 settled rows, and the changes are folded into the settled rows once there are enough of them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mastlake.operators.joins import broadcast_if_small
+from mastlake.operators.merge import cached
 from mastlake.sources.tables import Batch
 from mastlake.sources.warehouse import Warehouse
 
@@ -47,9 +50,7 @@ class KeyedTable:
     def __init__(
         self, warehouse: Warehouse, name: str, schema: str, key: Sequence[str], merge: Mapping[str, str]
     ) -> None:
-        self._warehouse = warehouse
-        self._name = name
-        self._key = key
+        self._key = list(key)
         self._layers = warehouse.table(f"{name}_layers", f"{schema}, layer int", "layer")
         values = [column for column in self._layers.schema.names if column in merge]
         self._columns = [*key, *values]
@@ -61,14 +62,39 @@ class KeyedTable:
             columns=", ".join(self._columns),
             merged=", ".join(self._merged),
         )
-        if not warehouse.has(name):
-            warehouse.create_view(name, query)
+        warehouse.create_view(name, query)
+
+    @property
+    def version(self) -> int:
+        """The number of completed writes."""
+        return self._layers.version
 
     def read(self) -> DataFrame:
-        """The merged state."""
-        if self._pending():
-            return self._warehouse.read(self._name)
-        return self._layers.read().select(self._columns)
+        """The merged state, straight from this version's folders."""
+        layers = self._layers.read()
+        return self._merged_state(layers) if self._pending() else layers.select(self._columns)
+
+    @contextmanager
+    def rows_of(self, keys: DataFrame) -> Iterator[DataFrame]:
+        """For the length of a block, the merged state of only the cached `keys`. No other row is shuffled."""
+        wanted = broadcast_if_small(keys.select(self._key))
+        with cached(self._layers.read().join(wanted, self._key, "left_semi")) as layers:
+            yield self._merged_state(layers)
+
+    def _merged_state(self, layers: DataFrame) -> DataFrame:
+        """What the view says, as a plan over the given rows."""
+        is_settled = F.col("layer") == _SETTLED
+        settled, changes = (layers.where(part).select(self._columns) for part in (is_settled, ~is_settled))
+        changed = self.merged(settled.join(changes, self._key, "left_semi").union(changes))
+        return settled.join(changes, self._key, "left_anti").union(changed)
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """`rows` combined to one per key."""
+        return rows.groupBy(self._key).agg(*map(F.expr, self._merged))
+
+    def is_replay(self, batch: Batch | None) -> bool:
+        """Resume writing, and tell whether this micro-batch has been stored already."""
+        return self._layers.is_replay(batch)
 
     def load(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace the whole table. Repeated and null keys stay until a change replaces them."""
@@ -76,15 +102,20 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Merge `rows`, whose keys are not null, into the table; a replayed batch is skipped."""
-        if self._layers.has_applied(batch):
+        if self.is_replay(batch):
             return
-        changes = rows.groupBy(*self._key).agg(*map(F.expr, self._merged))
+        changes = self.merged(rows)
         if self.is_empty():
             self.load(changes, batch)
             return
         layer = max(self._pending(), default=_SETTLED) + 1
         self._layers.replace(changes.withColumn("layer", F.lit(layer)), [str(layer)], batch)
         if self._is_due_to_fold():
+            self.fold()
+
+    def fold(self) -> None:
+        """Rewrite the table so that its files hold the merged state and nothing else."""
+        if self._pending():
             self.load(self.read())
 
     def is_empty(self) -> bool:

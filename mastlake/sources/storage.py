@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from collections.abc import Iterable
 from functools import cached_property
 from typing import Any
 
@@ -14,6 +16,11 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
+def literal_paths(paths: Iterable[str]) -> list[str]:
+    """Escape the characters that Spark's readers would take for a pattern."""
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
+
+
 class StoragePath:
     """A file or folder on HDFS, an object store or a local disk. Only metadata passes through."""
 
@@ -56,6 +63,10 @@ class StoragePath:
         """Bytes in and below this path."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        """Files in and below this path."""
+        return self._fs.getContentSummary(self._path).getFileCount()
+
     def move_to(self, target: StoragePath) -> None:
         """Rename to `target`, which must not exist."""
         if target.exists():

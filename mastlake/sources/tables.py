@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import logging
 import re
-from collections import deque
-from collections.abc import Collection
+import time
+from collections.abc import Collection, Iterator
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -20,11 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mastlake.sources.catalog import sql_text
-from mastlake.sources.storage import OwnedFolder, StoragePath
+from mastlake.sources.storage import OwnedFolder, StoragePath, literal_paths
 
-# A stream removes the folders that it wrote itself once this many later writes have done without
-# them, which leaves running queries time to finish.
-VERSIONS_KEPT = 20
+DEFAULT_RETENTION = timedelta(days=1)
 
 _POINTER_PROPERTY = "mastlake.pointer"
 _WRITE_FOLDER = re.compile(r"v(?P<version>\d+)_[0-9a-f]+")
@@ -41,33 +40,51 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class _Pointer:
-    """The folder of each partition, relative to the table, and each stream's last batch."""
+    """The folder of each partition, relative to the table, and each stream's last batch.
+
+    `incoming` names, by partition, folders whose files belong there and may not all have been moved yet.
+    """
 
     version: int
     locations: dict[str, str]
     batches: dict[str, int] = field(default_factory=dict)
+    incoming: dict[str, str] = field(default_factory=dict)
+    written_at: float = 0.0
 
     def folders(self) -> set[str]:
-        return {location.partition("/")[0] for location in self.locations.values()}
+        return {location.partition("/")[0] for location in (*self.locations.values(), *self.incoming.values())}
 
 
 class Table:
-    """An external Parquet table, registered in the catalog from the moment it is opened.
+    """An external Parquet table as of the moment it was opened, and of its own writes since.
+
+    Opening registers a table that the catalog lacks and never alters one that it has, so it cannot
+    disturb a running writer. Superseded files stay for `retention`, which must outlast any query.
 
     A folder that already holds plain Parquet data is taken over as it is. Partition values are
     passed as text and must not be null; a table without `partition_by` has the one value `""`.
     """
 
-    def __init__(self, name: str, root: StoragePath, schema: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        name: str,
+        root: StoragePath,
+        schema: str,
+        partition_by: str | None = None,
+        retention: timedelta = DEFAULT_RETENTION,
+    ) -> None:
         self.spark = root.spark
         self.name = name
         self.root = root.make_folder()
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
+        self.retention = retention
         self._pointer = self._read_pointer()
-        self._own_folders: list[OwnedFolder] = []
-        self._recent_pointers: deque[_Pointer] = deque(maxlen=VERSIONS_KEPT)
-        self._register(schema)
+        self._is_writer = False
+        # The folders written through this object, and since when each has been out of use.
+        self._own_folders: dict[OwnedFolder, float | None] = {}
+        if not self.spark.catalog.tableExists(name):
+            self._register(schema)
 
     @property
     def version(self) -> int:
@@ -80,14 +97,21 @@ class Table:
 
     def size(self, partition: str) -> int:
         """Bytes that a partition takes on storage."""
-        return (self.root / self._pointer.locations[partition]).size()
+        return self._folder(partition).size()
+
+    def file_count(self, partition: str) -> int:
+        return self._folder(partition).file_count()
 
     def unused_folders(self) -> list[StoragePath]:
-        """Folders of earlier or broken-off writes that no partition points at any more.
+        """Folders of earlier or broken-off writes that no partition has pointed at for the retention time.
 
         Jobs never delete what another run wrote, so this is for whoever manages the storage.
         """
-        in_use = self._pointer.folders()
+        in_use: set[str] = set()
+        for pointer in self._pointers_newest_first():
+            in_use |= pointer.folders()
+            if self._has_expired(pointer.written_at):
+                break
         written = filter(None, map(_WRITE_FOLDER.fullmatch, self.root.names(folders_only=True)))
         finished = (name.group() for name in written if int(name["version"]) <= self.version)
         return [self.root / name for name in finished if name not in in_use]
@@ -97,16 +121,37 @@ class Table:
         values = rows.select(F.col(self.partition_by).cast("string")).distinct()
         return sorted(value for (value,) in values.collect())
 
-    def has_applied(self, batch: Batch | None) -> bool:
-        """Whether a write was already recorded for this micro-batch."""
+    def resume_writing(self) -> None:
+        """Become the table's writer, and finish a write that an earlier one had only recorded."""
+        if self._is_writer:
+            return
+        if self._pointer_file(self.version + 1).exists():
+            raise RuntimeError(f"another job wrote to {self.name} after it was opened")
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        if properties.get(_POINTER_PROPERTY) != str(self._pointer_file(self.version)):
+            listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect() if self.partition_by else []
+            self._repoint_catalog({unquote(spec.partition("=")[2]): "" for (spec,) in listed})
+        self._move_incoming()
+        self._is_writer = True
+
+    def is_replay(self, batch: Batch | None) -> bool:
+        """Resume writing, and tell whether this micro-batch has been stored already."""
+        self.resume_writing()
         return batch is not None and self._pointer.batches.get(batch.stream_id, -1) >= batch.number
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The stored rows in declared column order, of all partitions or only those given."""
-        rows = self.spark.table(self.name)
-        if partitions is not None:
-            rows = rows.where(F.col(self.partition_by).cast("string").isin(list(partitions)))
-        return rows.to(self.schema)
+        """The rows of all partitions or only those given, straight from this version's folders."""
+        wanted = self.partitions if partitions is None else sorted(self._pointer.locations.keys() & set(partitions))
+        folders = literal_paths(str(self._folder(value)) for value in wanted)
+        reader = self.spark.read.schema(self.schema)
+        if self.partition_by and folders:
+            # The partitions lie below the folders of different writes.
+            reader = reader.options(basePath=str(self.root), ignoreInvalidPartitionPaths=True)
+        return reader.parquet(*folders).select(self.schema.names)
+
+    def read_registered(self) -> DataFrame:
+        """The rows as SQL sees them, in declared column order."""
+        return self.spark.sql(f"SELECT {', '.join(self.schema.names)} FROM {self.name}")
 
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, batch: Batch | None = None
@@ -120,22 +165,27 @@ class Table:
         untouched = () if partitions is None else old.keys() - set(partitions)
         self._commit({value: old[value] for value in untouched} | written, batch)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows` as further files. A stop midway may add only some, but never half a file."""
-        written = self._write(rows)
-        old = self._pointer.locations
-        for value in written.keys() & old.keys():
-            source, target = self.root / written[value], self.root / old[value]
-            for name in source.names():
-                (source / name).move_to(target / name)
-        self._commit(written | old, None)
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> list[str]:
+        """Add `rows` as further files and return the partitions that had files before and now have more.
+
+        The write is recorded before its files are moved in, so after a stop it is finished, not repeated.
+        """
+        written, old = self._write(rows), self._pointer.locations
+        incoming = {value: written[value] for value in written.keys() & old.keys()}
+        self._commit(written | old, batch, incoming)
+        return sorted(incoming)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
+        self.resume_writing()
         folder = OwnedFolder(self.root, f"v{self._pointer.version + 1}")
-        self._own_folders.append(folder)
+        self._own_folders[folder] = None
         rows.to(self.schema).write.parquet(str(folder), partitionBy=self.partition_by)
         return self._locations_in(folder.name)
 
+    def _folder(self, partition: str) -> StoragePath:
+        location = self._pointer.locations[partition]
+        return self.root if location == "." else self.root / location
+
     def _locations_in(self, folder: str) -> dict[str, str]:
         if not self.partition_by:
             return {"": folder}
@@ -147,48 +197,55 @@ class Table:
         # A thousand files to a folder keep finding the newest cheap after years of micro-batches.
         return self.root / "_pointers" / f"{version // 1000:09d}" / f"{version:012d}.json"
 
-    def _read_pointer(self) -> _Pointer:
+    def _pointers_newest_first(self) -> Iterator[_Pointer]:
         pointers = self.root / "_pointers"
         for group in reversed(pointers.names()):
-            if names := (pointers / group).names():
-                return _Pointer(**(pointers / group / names[-1]).read_json())
-        return _Pointer(0, self._locations_in("."))
+            for name in reversed((pointers / group).names()):
+                yield _Pointer(**(pointers / group / name).read_json())
 
-    def _commit(self, locations: dict[str, str], batch: Batch | None) -> None:
+    def _read_pointer(self) -> _Pointer:
+        return next(self._pointers_newest_first(), None) or _Pointer(0, self._locations_in("."))
+
+    def _commit(
+        self, locations: dict[str, str], batch: Batch | None, incoming: dict[str, str] | None = None
+    ) -> None:
         old = self._pointer
-        new = _Pointer(old.version + 1, locations, old.batches | (dict([batch]) if batch else {}))
+        batches = old.batches | (dict([batch]) if batch else {})
+        new = _Pointer(old.version + 1, locations, batches, incoming or {}, time.time())
         try:
             self._pointer_file(new.version).create_json(asdict(new))
         except FileExistsError:
             raise RuntimeError(f"another job wrote to {self.name} after it was opened") from None
         self._pointer = new
+        self._move_incoming()
         self._repoint_catalog(old.locations)
-        self._remove_superseded()
-        changed = sorted({value for value, _ in new.locations.items() ^ old.locations.items()})
+        self._remove_expired()
+        changed = sorted({value for value, _ in new.locations.items() ^ old.locations.items()} | set(new.incoming))
         _log.info("%s is at version %d; changed partitions: %s", self.name, new.version, changed)
 
-    def _remove_superseded(self) -> None:
-        self._recent_pointers.append(self._pointer)
-        in_use = set().union(*(pointer.folders() for pointer in self._recent_pointers))
-        for folder in self._own_folders:
-            if folder.name not in in_use:
+    def _move_incoming(self) -> None:
+        for value, location in self._pointer.incoming.items():
+            source, target = self.root / location, self._folder(value)
+            for name in source.names():
+                (source / name).move_to(target / name)
+        if self._pointer.incoming:
+            self.spark.catalog.refreshTable(self.name)
+
+    def _has_expired(self, since: float) -> bool:
+        return time.time() - since >= self.retention.total_seconds()
+
+    def _remove_expired(self) -> None:
+        in_use = self._pointer.folders()
+        for folder in [folder for folder in self._own_folders if folder.name not in in_use]:
+            self._own_folders[folder] = self._own_folders[folder] or self._pointer.written_at
+            if self._has_expired(self._own_folders[folder]):
                 folder.remove()
-        self._own_folders = [folder for folder in self._own_folders if folder.name in in_use]
+                del self._own_folders[folder]
 
     def _register(self, schema: str) -> None:
-        """Create the catalog entry, or catch it up if a job stopped just after a write."""
-        sql = self.spark.sql
-        if not self.spark.catalog.tableExists(self.name):
-            layout = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
-            location = sql_text(self.root)
-            sql(f"CREATE TABLE {self.name} ({schema}) USING parquet {layout} LOCATION {location}")
-            self._repoint_catalog({})
-            return
-        properties = dict(sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        version = self._pointer.version
-        if not version or properties.get(_POINTER_PROPERTY) != str(self._pointer_file(version)):
-            listed = sql(f"SHOW PARTITIONS {self.name}").collect() if self.partition_by else []
-            self._repoint_catalog({unquote(spec.partition("=")[2]): "" for (spec,) in listed})
+        layout = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
+        self.spark.sql(f"CREATE TABLE {self.name} ({schema}) USING parquet {layout} LOCATION {sql_text(self.root)}")
+        self._repoint_catalog({})
 
     def _repoint_catalog(self, old: dict[str, str]) -> None:
         new = self._pointer.locations
@@ -212,6 +269,5 @@ class Table:
                 alter("ADD IF NOT EXISTS " + " ".join(f"{partition(v)} {location(v)}" for v in added))
             if dropped := sorted(old.keys() - new.keys()):
                 alter("DROP IF EXISTS " + ", ".join(map(partition, dropped)))
-        if version := self._pointer.version:
-            pointer = sql_text(self._pointer_file(version))
-            alter(f"SET TBLPROPERTIES ({sql_text(_POINTER_PROPERTY)} = {pointer})")
+        pointer = sql_text(self._pointer_file(self.version))
+        alter(f"SET TBLPROPERTIES ({sql_text(_POINTER_PROPERTY)} = {pointer})")

@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mastlake.sources.catalog import sql_name, sql_text
 from mastlake.sources.scratch import scratch_folder
 from mastlake.sources.storage import StoragePath
-from mastlake.sources.tables import Table
+from mastlake.sources.tables import DEFAULT_RETENTION, Table
 
 DEFAULT_DATABASE = "mastlake"
 
 
 class Warehouse:
-    """The target of every job: tables live in `root/<name>` and are known as `database.<name>`."""
-
-    def __init__(self, spark: SparkSession, root: object, database: str = DEFAULT_DATABASE) -> None:
+    """The target of every job: tables live in `root/<name>` and are known as `database.<name>`.
+
+    Files that a write supersedes stay for `retention`, so that queries which began before can finish.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: object,
+        database: str = DEFAULT_DATABASE,
+        retention: timedelta = DEFAULT_RETENTION,
+    ) -> None:
         self.spark = spark
+        self.retention = retention
         self.root = StoragePath(spark, root).qualified()
         self.topics = self.root / "topics"
         self.database = database
@@ -36,7 +48,8 @@ class Warehouse:
     def table(self, name: str, schema: str, partition_by: str | None = None) -> Table:
         """Open a stored table, which is created empty the first time."""
         if name not in self._tables:
-            self._tables[name] = Table(self.name_of(name), self.root / name, schema, partition_by)
+            folder = self.root / name
+            self._tables[name] = Table(self.name_of(name), folder, schema, partition_by, self.retention)
         return self._tables[name]
 
     def unused_folders(self) -> list[StoragePath]:
@@ -61,7 +74,9 @@ class Warehouse:
         return table
 
     def create_view(self, name: str, query: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(name)} AS {query}")
+        """Create a view, unless it exists."""
+        if not self.has(name):
+            self.spark.sql(f"CREATE VIEW {self.name_of(name)} AS {query}")
 
     def read(self, name: str) -> DataFrame:
         """A registered table or view, by name."""

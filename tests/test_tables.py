@@ -1,11 +1,14 @@
 """Stored tables: whole writes, upserts, replays, restarts, and what may be removed."""
 
 from pathlib import Path
+from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from mastlake.operators.merge import append_new, upsert
+from mastlake.operators import merge
+from mastlake.operators.merge import append_new, append_rows, upsert
 from mastlake.sources import keyed, tables
 from mastlake.sources.keyed import KeyedTable, greatest_row
 from mastlake.sources.scratch import materialize
@@ -107,14 +110,37 @@ def test_a_second_writer_is_refused(warehouse, rows):
     assert_rows(through_sql(warehouse), [("1", "a", 1)])
 
 
-def test_a_run_removes_only_its_own_superseded_folders(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(tables, "VERSIONS_KEPT", 2)
-    totals(warehouse).replace(rows(("1", "a", 1)))
+def test_a_run_removes_only_its_own_folders_and_only_after_the_retention_time(warehouse, rows, monkeypatch):
+    def write_at(hour: int, table) -> None:
+        monkeypatch.setattr(tables, "time", SimpleNamespace(time=lambda: 3600.0 * hour))
+        table.replace(rows(("1", "a", hour)))
+
+    write_at(1, totals(warehouse))
     table = totals(reopened(warehouse))
-    for total in (2, 3, 4):
-        table.replace(rows(("1", "a", total)))
-    assert [name[:2] for name in table.root.names()] == ["v1", "v3", "v4"]
-    assert [Path(str(folder)).name[:2] for folder in table.unused_folders()] == ["v1", "v3"]
+    for hour in (2, 3, 4):
+        write_at(hour, table)
+    assert len(table.root.names()) == 4 and table.unused_folders() == []
+    write_at(27, table)
+    assert [name[:2] for name in table.root.names()] == ["v1", "v3", "v4", "v5"]
+    assert [Path(str(folder)).name[:2] for folder in table.unused_folders()] == ["v1"]
+
+
+@pytest.mark.parametrize("recorded", [True, False])
+def test_an_appended_batch_counts_once_wherever_the_job_stopped(warehouse, rows, recorded):
+    append_rows(totals(warehouse), rows(("1", "a", 1)), "key")
+    more = rows(("1", "a", 10), ("2", "b", 20))
+    with stopped_at_write(1, recorded):
+        append_rows(totals(warehouse), more, "key", batch=Batch("stream", 1))
+    append_rows(totals(reopened(warehouse)), more, "key", batch=Batch("stream", 1))
+    assert_rows(through_sql(warehouse), [("1", "a", 1), ("1", "a", 10), ("2", "b", 20)])
+
+
+def test_a_partition_of_many_small_files_is_compacted(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(merge, "SPARE_FILES", 2)
+    for day in "2111":
+        append_rows(totals(warehouse), rows((day, "a", 1)), "key", add_up)
+    assert_rows(through_sql(warehouse), [("1", "a", 3), ("2", "a", 1)])
+    assert totals(warehouse).file_count("1") == 1
 
 
 def latest_days(warehouse):
@@ -137,6 +163,24 @@ def test_a_keyed_table_reads_the_same_folded_or_not(warehouse, rows, monkeypatch
     assert layers == (1 if fold_at_batches == 2 else 3)
 
 
+def test_opening_a_table_while_it_is_written_loses_no_batch(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(keyed, "FOLD_AT_SHARE", 100)
+    writer, read_pointer = latest_days(warehouse), tables.Table._read_pointer
+    writer.load(rows(("1", "a", 1)))
+
+    def read_and_be_overtaken(table):
+        pointer = read_pointer(table)
+        writer.upsert(rows(("1", "b", 1)))
+        return pointer
+
+    with patch.object(tables.Table, "_read_pointer", read_and_be_overtaken):
+        latest_days(reopened(warehouse))
+    assert through_sql(warehouse, "latest").count() == 2
+    writer.upsert(rows(("1", "c", 1)))
+    writer.fold()
+    assert_rows(through_sql(warehouse, "latest_layers"), [("1", key, 1) for key in "abc"])
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark, rows):
     files = materialize(rows(("1", "a", 1))).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
