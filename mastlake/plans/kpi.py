@@ -19,7 +19,7 @@ from mastlake.plans.enrichment import group_usage, promote_line_type, weigh_by_c
 from mastlake.plans.lookups import LOCATION
 from mastlake.plans.usage import is_session, valid_usage
 from mastlake.sources.dataset import Dataset
-from mastlake.sources.landing import land_files, stage_landed_files
+from mastlake.sources.landing import land_delivery
 from mastlake.sources.staging import Staging
 from mastlake.sources.tables import Table
 from mastlake.sources.warehouse import Warehouse
@@ -152,7 +152,7 @@ def store_daily_kpi(warehouse: Warehouse, staging: Staging, run_date: date | str
     """Upsert the KPI of `staging` under `run_date` by `record_key` and return the stored table."""
     rows, table = daily_kpi(staging, run_date), kpi_table(warehouse)
     upsert(table, rows, ["record_key"], partitions=[str(run_date)])
-    return table.read()
+    return table.read_registered()
 
 
 def run_daily_kpi(warehouse: Warehouse, run_date: date | str) -> DataFrame:
@@ -164,12 +164,11 @@ def run_daily_kpi(warehouse: Warehouse, run_date: date | str) -> DataFrame:
 def run_batch_path(source: object, run_date: date | str, warehouse: Warehouse) -> DataFrame:
     """Land the files of `source/<feed>/`, stage them and run the daily job. Safe to run again.
 
-    Each run date has a staging area of its own. In a shared one, yesterday's usage would count
-    again today, and every new export of a lookup would multiply it.
+    A usage file counts for the one date whose run first finds it, and an export of a lookup replaces
+    those of earlier dates; see `land_delivery`.
     """
-    area = str(parse_date(run_date))
-    land_files(source, warehouse, area)
-    return store_daily_kpi(warehouse, stage_landed_files(warehouse, area), run_date)
+    run_date = parse_date(run_date)
+    return store_daily_kpi(warehouse, land_delivery(source, run_date, warehouse), run_date)
 
 
 def warehouse_with_kpi(data: Dataset, run_date: date | str = DEFAULT_RUN_DATE) -> Warehouse:
@@ -184,4 +183,4 @@ def kpi_daily_subscriber(
     spark: SparkSession, data_dir: str, run_date: date | str = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Build, store and return each subscriber's volumes, tariff and location for one run date."""
-    return kpi_table(warehouse_with_kpi(Dataset(spark, data_dir), run_date)).read()
+    return kpi_table(warehouse_with_kpi(Dataset(spark, data_dir), run_date)).read_registered()

@@ -11,6 +11,7 @@ from mastlake.functions.times import week_start
 from mastlake.operators.merge import arranged_for, upsert
 from mastlake.plans.kpi import kpi_rows, kpi_table, store_daily_kpi, subscriber_totals
 from mastlake.plans.usage import valid_usage
+from mastlake.schemas import SESSION, SLOT, USAGE_TIME
 from mastlake.sources.dataset import Dataset
 from mastlake.sources.scratch import materialize
 from mastlake.sources.staging import Staging
@@ -27,17 +28,24 @@ def dated_usage(staging: Staging) -> DataFrame:
 
 def kpi_by_day(staging: Staging, days: Collection[str] | None = None) -> DataFrame:
     """The KPI of every day of use, or only of `days`, each from that day's records. One pass."""
-    usage = dated_usage(staging)
     if days is not None:
-        usage = usage.where(F.col("date").isin(list(days)))
-    return kpi_rows(subscriber_totals(usage, staging, DAY_AND_SIM), F.col("date"))
+        session, slot = (_starts_with_day(USAGE_TIME[feed.name], days) for feed in (SESSION, SLOT))
+        staging = staging._replace(session=staging.session.where(session), slot=staging.slot.where(slot))
+    return kpi_rows(subscriber_totals(dated_usage(staging), staging, DAY_AND_SIM), F.col("date"))
+
+
+def _starts_with_day(time: str, days: Collection[str]) -> Column:
+    """A test on the raw text, with a range that lets a Parquet scan skip the other days."""
+    if not days:
+        return F.lit(False)
+    return F.col(time).between(min(days), f"{max(days)}~") & F.substring(time, 1, 10).isin(list(days))
 
 
 def backfill_kpi(warehouse: Warehouse, staging: Staging) -> DataFrame:
     """Store the KPI of every day of use in `staging` and return the stored table."""
     table = kpi_table(warehouse)
     upsert(table, kpi_by_day(staging), ["record_key"])
-    return table.read()
+    return table.read_registered()
 
 
 def kpi_backfill_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +55,8 @@ def kpi_backfill_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrived_before(cutoff: date | str) -> Column:
     """Whether a raw record's file arrived before `cutoff`; false if it has no arrival date."""
-    return F.coalesce(F.col("file_arriving_date") < str(parse_date(cutoff)), F.lit(False))
+    arrival = F.col("file_arriving_date")
+    return arrival.isNotNull() & (arrival < str(parse_date(cutoff)))
 
 
 def kpi_rerun_upsert(

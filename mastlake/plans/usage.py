@@ -19,7 +19,7 @@ from mastlake.functions.numbers import (
 )
 from mastlake.functions.text import device_id, empty_to_null
 from mastlake.functions.times import exact_timestamp
-from mastlake.schemas import BUSY_SLOTS, FIELDS_PER_SLOT, SESSION_CONTENT_COLUMNS, SLOT_COUNT
+from mastlake.schemas import BUSY_SLOTS, FIELDS_PER_SLOT, SESSION_CONTENT_COLUMNS, SLOT_COUNT, USAGE_TIME
 from mastlake.sources.dataset import Dataset
 from mastlake.sources.staging import Staging
 
@@ -54,7 +54,7 @@ def measure_sessions(rows: DataFrame) -> DataFrame:
         {
             "feed": F.lit("session"),
             "device": device_id(F.col("servedimeisv")),
-            "usage_ts": exact_timestamp(F.col("timeoffirstusage")),
+            "usage_ts": exact_timestamp(F.col(USAGE_TIME["session"])),
             "uplink": clean_dot_volume("datavolumefbcuplink"),
             "downlink": clean_dot_volume("datavolumefbcdownlink"),
         }
@@ -67,7 +67,7 @@ def measure_slots(rows: DataFrame) -> DataFrame:
         {
             "feed": F.lit("slot"),
             "device": device_id(F.col("servedimei")),
-            "usage_ts": exact_timestamp(F.col("ranstarttime0")),
+            "usage_ts": exact_timestamp(F.col(USAGE_TIME["slot"])),
             "uplink": sum_slots("datavolumeuplink"),
             "downlink": sum_slots("datavolumedownlink"),
         }

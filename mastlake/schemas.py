@@ -74,6 +74,9 @@ OFFERS = Feed("offers", "offers", "|", tuple(_OFFER_FIELDS))
 CELLS = Feed("cell_sites", "cell_sites", "|", tuple(_CELL_FIELDS))
 FEEDS = (SESSION, SLOT, OFFERS, CELLS)
 
+# The column of each usage feed that tells when a record's use began.
+USAGE_TIME = {SESSION.name: "timeoffirstusage", SLOT.name: "ranstarttime0"}
+
 # A record that is sent again differs from its first copy only in these columns.
 DELIVERY_COLUMNS = ("file_id", "file_arriving_date", "insertion_dt")
 SESSION_CONTENT_COLUMNS = tuple(name for name in SESSION.columns if name not in DELIVERY_COLUMNS)

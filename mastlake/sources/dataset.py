@@ -12,6 +12,7 @@ from mastlake.schemas import (
     PARTY_COLUMN_BY_EXPORT_COLUMN,
     SESSION,
     SLOT,
+    USAGE_TIME,
     text_schema,
 )
 from mastlake.sources.files import file_stream, stream_pattern
@@ -26,6 +27,7 @@ SCHEMAS = {
     **{feed.table: feed.schema for feed in FEEDS},
     "party_extract": text_schema(PARTY_COLUMN_BY_EXPORT_COLUMN),
     "subscription_messages": MESSAGE_SCHEMA,
+    "payment_messages": MESSAGE_SCHEMA,
     "usage_file_lines": f"feed string, {_LINES}",
     "lookup_file_lines": f"feed string, {_LINES}",
     "event_file_lines": f"feed string, {_LINES}",
@@ -52,6 +54,9 @@ class Dataset:
     def subscription_topic(self) -> FolderTopic:
         return FolderTopic(self.spark, self.path("subscription_messages"))
 
+    def payment_topic(self) -> FolderTopic:
+        return FolderTopic(self.spark, self.path("payment_messages"))
+
     def staging(self) -> Staging:
         return Staging(*(self.table(feed.table) for feed in FEEDS))
 
@@ -69,7 +74,11 @@ class Dataset:
     def store_staging(self, staging: Staging) -> None:
         """Write the four staging tables into this folder, which must not hold them yet.
 
-        Text is split anew by every query; from Parquet each reads only the columns it needs.
+        Text is split anew by every query; from Parquet each reads only the columns it needs. Usage is
+        stored day by day in order of time, so that a query of some days skips the others.
         """
         for feed, rows in zip(FEEDS, staging):
+            if time := USAGE_TIME.get(feed.name):
+                by_day = rows.withColumn("day", F.substring(time, 1, 10)).hint("rebalance", "day")
+                rows = by_day.drop("day").sortWithinPartitions(time)
             rows.write.parquet(self.path(feed.table))

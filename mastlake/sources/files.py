@@ -1,48 +1,139 @@
-"""Delivered text files as DataFrames: their listing, their first lines, their numbered lines."""
+"""Delivered text files: listing and copying them, and the one way in which their lines are read.
 
-import io
+A line ends at a line feed, with or without a carriage return before it. Every other character is data.
+"""
+
+import logging
 import re
-from collections.abc import Iterable
+import shutil
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
-import pandas as pd
-from pyarrow.fs import FileSystem
+import numpy as np
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from mastlake.operators.joins import broadcast_if_small
-from mastlake.sources.scratch import materialize
-from mastlake.sources.storage import StoragePath
+from mastlake.sources.scratch import materialize, scratch_folder
+from mastlake.sources.storage import StoragePath, literal_paths, unique_name
+
+BATCH_BYTES_SETTING = "spark.mastlake.maxBytesPerBatch"
+LINE_OPTIONS = {"lineSep": "\n"}
 
 # Spark reports the file being scanned as a URI, in which `+` stands for itself.
-_SCANNED_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-SCANNED_FILE_NAME = f"substring_index({_SCANNED_PATH}, '/', -1)"
+_SCANNED_PATH = "url_decode(replace(file_path, '+', '%2B'))"
+_COPY_BUFFER_BYTES = 8 << 20
 
+_log = logging.getLogger(__name__)
 
-def list_files(folder: StoragePath) -> DataFrame:
-    """One row (path, file_name) per visible, non-empty file in `folder`. No content is read."""
-    listing = folder.spark.read.format("binaryFile").load(literal_paths([str(folder)]))
-    return listing.select("path", F.substring_index("path", "/", -1).alias("file_name"))
 
+class File(NamedTuple):
+    """A delivered file. Its `feed` is the name of its folder."""
+
+    path: str
+    feed: str
+    file_name: str
+
+
+def list_files(place: StoragePath) -> list[File]:
+    """The files with any content in a folder, or the one file given. Nothing is read.
+
+    A name that starts with a dot or ends in `._COPYING_` marks an upload that is still going on.
+    """
+    uri = str(place.qualified())
+    file_system, path = open_file_system(uri)
+    if (entry := file_system.get_file_info(path)).is_file:
+        uri, entries = uri.rpartition("/")[0], [entry]
+    else:
+        entries = file_system.get_file_info(FileSelector(path))
+    names = {entry.base_name for entry in entries if entry.is_file and entry.size}
+    if unfinished := {name for name in names if name.startswith(".") or name.endswith("._COPYING_")}:
+        _log.info("%s: %d unfinished or hidden files are left for later", uri, len(unfinished))
+    return [File(f"{uri}/{name}", uri.rpartition("/")[2], name) for name in sorted(names - unfinished)]
+
+
+def list_feed_files(folder: StoragePath) -> list[File]:
+    """`list_files` of every `folder/<feed>/`. Files at other depths are ignored."""
+    if not folder.exists():
+        raise FileNotFoundError(str(folder))
+    return [file for feed in folder.names(folders_only=True) for file in list_files(folder / feed)]
 
-def list_feed_files(folder: StoragePath) -> DataFrame:
-    """`list_files` of every `folder/<feed>/`, with the `feed`. Files at other depths are ignored."""
-    root = str(folder.qualified())
-    listing = folder.spark.read.format("binaryFile").load(literal_paths([root]), recursiveFileLookup=True)
-    parts = F.split(F.substr("path", F.lit(len(root) + 2)), "/")
-    return listing.where(F.size(parts) == 2).select(
-        "path", F.get(parts, 0).alias("feed"), F.get(parts, 1).alias("file_name")
-    )
 
+def as_rows(spark: SparkSession, files: list[File]) -> DataFrame:
+    schema = pa.schema(dict.fromkeys(File._fields, pa.string()))
+    return spark.createDataFrame(pa.Table.from_pylist([file._asdict() for file in files], schema))
 
-def literal_paths(paths: Iterable[str]) -> list[str]:
-    """Escape the characters that Spark's readers would take for a pattern."""
-    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
 
+def visible_name(name: str) -> str:
+    """Spark skips a file whose name starts with `_`, so a copy has that character escaped."""
+    return re.sub("^[_%]", lambda first: f"%{ord(first[0]):X}", name)
 
-def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
-    """A reader of arriving files. Spark's default would skip one whose time stamp is a week old."""
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+def _original_name(visible: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(visible, "^%5F", "_"), "^%25", "%")
+
+
+def copy_files(files: DataFrame, folder: Column) -> None:
+    """Have tasks copy each row's file to `folder/<feed>/` under its visible name, unless it is there.
+
+    The bytes are written under a hidden name and then renamed, so readers never see half a file.
+    """
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                _copy_file(file["path"], f"{file['folder']}/{file['feed']}/{visible_name(file['file_name'])}")
+            yield batch
+
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    copies = files.select(*File._fields, folder.alias("folder")).repartition(tasks, "path")
+    copies.mapInArrow(copy, copies.schema).write.format("noop").mode("append").save()
+
+
+def _copy_file(source_uri: str, target_uri: str) -> None:
+    source_system, source = open_file_system(source_uri)
+    target_system, target = open_file_system(target_uri)
+    if target_system.get_file_info(target).is_file:
+        return
+    folder = target.rpartition("/")[0]
+    draft = f"{folder}/{unique_name('.landing')}"
+    target_system.create_dir(folder)
+    with (
+        source_system.open_input_stream(source, compression=None) as reader,
+        target_system.open_output_stream(draft, compression=None) as writer,
+    ):
+        shutil.copyfileobj(reader, writer, _COPY_BUFFER_BYTES)
+    target_system.move(draft, target)
+
+
+def readable_paths(spark: SparkSession, files: Iterable[File]) -> list[str]:
+    """Paths by which Spark reads these files: their own, or that of a scratch copy if it would skip them."""
+    paths, hidden = [], []
+    for file in files:
+        if visible_name(file.file_name) == file.file_name:
+            paths.append(file.path)
+        else:
+            hidden.append(file)
+    if hidden:
+        folder = scratch_folder(spark)
+        copy_files(as_rows(spark, hidden), F.lit(str(folder)))
+        paths += [f"{folder}/{file.feed}/{visible_name(file.file_name)}" for file in hidden]
+    return paths
+
+
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files. Spark's default would skip one whose time stamp is a week old.
+
+    A backlog is worked off in batches of `files_per_batch`, or else of the bytes that the session sets.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, None)
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
 def stream_pattern(path: str) -> str:
@@ -59,50 +150,62 @@ def open_file_system(uri: str) -> tuple[FileSystem, str]:
     return file_system, base.rstrip("/") + path
 
 
-def _read_first_line(uri: str) -> str:
-    file_system, path = open_file_system(uri)
-    with io.TextIOWrapper(file_system.open_input_stream(path), "utf-8-sig", "replace") as text:
-        return text.readline().rstrip("\n")
+def scan_text(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The given files or folders, ready for `text_lines`."""
+    return spark.read.text(literal_paths(paths), recursiveFileLookup=True, **LINE_OPTIONS)
 
 
-def first_line(path: Column | str) -> Column:
-    """The first line of the file at `path`. Tasks read only the start of each file."""
+def text_lines(scan: DataFrame) -> DataFrame:
+    """A batch or stream that reads text with `LINE_OPTIONS`, as (file_path, split, is_first, line_text).
 
-    @F.pandas_udf("string")
-    def read_first_lines(paths: pd.Series) -> pd.Series:
-        return paths.map(_read_first_line)
+    No built-in function tells a file's first line from the others. So each task passes one number per
+    line through Arrow, which changes where a file begins; the lines themselves stay in the JVM.
+    """
 
-    return read_first_lines(path)
+    @F.arrow_udf("boolean")
+    def changes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = None
+        for batch in batches:
+            numbers = batch.to_numpy()
+            yield pa.array(np.concatenate([numbers[:1] != last, numbers[1:] != numbers[:-1]]))
+            last = numbers[-1] if len(numbers) else last
+
+    value, split = F.col("value"), F.col("_metadata.file_block_start")
+    opens_split = changes.asNondeterministic()(F.xxhash64("_metadata.file_path", split))
+    return scan.select(
+        "_metadata.file_path",
+        split.alias("split"),
+        (opens_split & (split == 0)).alias("is_first"),
+        F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line_text"),
+    )
 
 
-def scan_feed_folders(folder: StoragePath) -> DataFrame:
-    """Every line of `folder/<feed>/` as (feed, file_name, place, line_text), without a shuffle.
+def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """Every line of the given files or folders as (feed, file_name, place, is_first, line_text).
 
-    `place` sorts the lines of a file in their order.
+    `place`, a struct of `split` and `row_id`, sorts the lines of a file in their order.
     """
-    lines = folder.spark.read.text(literal_paths([str(folder)]), recursiveFileLookup=True)
-    return lines.select(
+    return text_lines(scan_text(spark, paths)).select(
         F.expr(f"split_part({_SCANNED_PATH}, '/', -2)").alias("feed"),
-        F.expr(SCANNED_FILE_NAME).alias("file_name"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.col("value").alias("line_text"),
+        _original_name(F.expr(f"substring_index({_SCANNED_PATH}, '/', -1)")).alias("file_name"),
+        F.struct("split", F.monotonically_increasing_id().alias("row_id")).alias("place"),
+        "is_first",
+        "line_text",
     )
 
 
+def scan_feed_folders(folder: StoragePath) -> DataFrame:
+    """`read_lines` of the files delivered to `folder/<feed>/`."""
+    return read_lines(folder.spark, readable_paths(folder.spark, list_feed_files(folder)))
+
+
 def read_numbered_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """Every line of the given files or folders as (file_name, line_no, position, line_text).
 
     `line_no` counts within a file and `position` through all files by name, both from 1. Splits
     of a large file are read in parallel and only their line counts are shuffled.
     """
-    lines = materialize(
-        spark.read.text(literal_paths(paths)).select(
-            F.expr(SCANNED_FILE_NAME).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line_text"),
-        )
-    )
+    lines = materialize(read_lines(spark, paths).select("file_name", "place.*", "line_text"))
     splits = lines.groupBy("file_name", "split").agg(
         F.count("*").alias("lines"), F.max("row_id").alias("last_row_id")
     )

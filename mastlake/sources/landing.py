@@ -1,17 +1,16 @@
 """Copying delivered files into staging, each file once, across stops and restarts."""
 
-import shutil
-from collections.abc import Iterator
+import re
+from collections.abc import Collection, Mapping
+from datetime import date
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastlake.operators.joins import broadcast_if_small
-from mastlake.schemas import FEEDS, SESSION, SLOT
-from mastlake.sources.files import first_line, list_feed_files, open_file_system, scan_feed_folders
+from mastlake.schemas import CELLS, FEEDS, OFFERS, SESSION, SLOT
+from mastlake.sources.files import as_rows, copy_files, list_feed_files, read_lines
 from mastlake.sources.staging import Staging, bind_staging_table, stream_feed
-from mastlake.sources.storage import StoragePath, unique_name
+from mastlake.sources.storage import StoragePath
 from mastlake.sources.tables import Table
 from mastlake.sources.warehouse import Warehouse
 
@@ -19,45 +18,89 @@ from mastlake.sources.warehouse import Warehouse
 DEFAULT_AREA = "main"
 LANDING_LOG = "landed_files"
 
-_COPY_BUFFER_BYTES = 8 << 20
+_LOG_SCHEMA = "feed string, file_name string, path string, run_no int, area string"
+_DATED_AREA = re.compile(r"\d{4}-\d{2}-\d{2}")
 
 
 def staging_folder(warehouse: Warehouse, area: str = DEFAULT_AREA) -> StoragePath:
     """The folder that holds one staging folder per feed."""
-    return warehouse.root / "staging" / area
+    return _areas_folder(warehouse) / area
+
+
+def _areas_folder(warehouse: Warehouse) -> StoragePath:
+    return warehouse.root / "staging"
 
 
 def landing_log(warehouse: Warehouse) -> Table:
-    """One row per landed file, with the number of the run that landed it."""
-    return warehouse.table(LANDING_LOG, "feed string, file_name string, run_no int, area string", "area")
+    """One row per landed file: where it came from, and which run landed it in which area."""
+    return warehouse.table(LANDING_LOG, _LOG_SCHEMA, "area")
 
 
-def land_files(source: object, warehouse: Warehouse, area: str = DEFAULT_AREA) -> int:
+def land_files(
+    source: object, warehouse: Warehouse, area: str = DEFAULT_AREA, other_areas: Collection[str] = ()
+) -> int:
     """Copy the new files of each `source/<feed>/` to staging and return the number of this run.
 
-    Tasks copy the bytes under a hidden name and rename, so readers never see half a file. The log
-    is written last: after a stop, the next run finds the finished copies and only records them.
+    A file is new unless `area` has one of its name or one of `other_areas` has this very file. A run
+    logs its files before it copies them, so that after a stop no other area can claim them, and begins
+    by completing the run before.
     """
     spark, log = warehouse.spark, landing_log(warehouse)
-    run_no, earlier = log.version + 1, log.read([area])
-    target = F.concat_ws("/", F.lit(str(staging_folder(warehouse, area))), "feed", "file_name")
-    landed = (
-        list_feed_files(StoragePath(spark, source))
-        .join(broadcast_if_small(earlier), ["feed", "file_name"], "left_anti")
-        .withColumn("target", target)
-        .repartition(spark.sparkContext.defaultParallelism, "path")
-        .mapInPandas(_copy_files, "feed string, file_name string")
-        .withColumns({"run_no": F.lit(run_no), "area": F.lit(area)})
+
+    def copy_last_run() -> None:
+        folder = F.concat_ws("/", F.lit(str(_areas_folder(warehouse))), "area")
+        copy_files(log.read().where(F.col("run_no") == log.version), folder)
+
+    if log.version:
+        copy_last_run()
+    earlier = log.read([area])
+    new = (
+        as_rows(spark, list_feed_files(StoragePath(spark, source)))
+        .join(earlier, ["feed", "file_name"], "left_anti")
+        .join(log.read(other_areas), "path", "left_anti")
+        .withColumns({"run_no": F.lit(log.version + 1), "area": F.lit(area)})
     )
-    log.replace(earlier.unionByName(landed).hint("rebalance"), [area])
-    return run_no
+    log.replace(earlier.unionByName(new).hint("rebalance"), [area])
+    copy_last_run()
+    return log.version
+
 
+def stage_landed_files(
+    warehouse: Warehouse, area: str = DEFAULT_AREA, area_by_feed: Mapping[str, str] | None = None
+) -> Staging:
+    """Bind the four staging tables to the files landed in `area`, or in a feed's own, and return them."""
+    folders = (staging_folder(warehouse, (area_by_feed or {}).get(feed.name, area)) / feed.name for feed in FEEDS)
+    return Staging(*(bind_staging_table(warehouse, feed, folder) for feed, folder in zip(FEEDS, folders)))
+
+
+def land_delivery(source: object, run_date: date, warehouse: Warehouse) -> Staging:
+    """Land the files that no other run date has, and stage them with the newest export of each lookup.
+
+    `source` may be one standing folder or a new one each day. Once a later date has taken files from it,
+    a rerun of this one takes no more, as what has come since belongs to the days that follow.
+    """
+    area = str(run_date)
+    dated = list(filter(_DATED_AREA.fullmatch, _areas_folder(warehouse).names()))
+    staging_folder(warehouse, area).make_folder()
+    later = [other for other in dated if other > area]
+    from_source = F.col("path").startswith(f"{StoragePath(warehouse.spark, source).qualified()}/")
+    if not later or landing_log(warehouse).read(later).where(from_source).isEmpty():
+        land_files(source, warehouse, area, dated)
+    return stage_landed_files(warehouse, area, _lookup_areas(warehouse, area, dated))
 
-def stage_landed_files(warehouse: Warehouse, area: str = DEFAULT_AREA) -> Staging:
-    """Bind the four staging tables to the files landed in `area` and return them, read by name."""
-    for feed in FEEDS:
-        bind_staging_table(warehouse, feed, staging_folder(warehouse, area) / feed.name)
-    return Staging.by_name(warehouse)
+
+def _lookup_areas(warehouse: Warehouse, area: str, dated: list[str]) -> dict[str, str]:
+    """For each lookup that a date did not bring, the last date before it that did, as first recorded."""
+
+    def brought(day: str, feed: str) -> bool:
+        return bool((staging_folder(warehouse, day) / feed).names())
+
+    record = staging_folder(warehouse, area) / "_lookups.json"
+    if not record.exists():
+        earlier = [day for day in reversed(dated) if day < area]
+        feeds = OFFERS.name, CELLS.name
+        record.create_json({feed: next((day for day in earlier if brought(day, feed)), area) for feed in feeds})
+    return {feed: day for feed, day in record.read_json().items() if not brought(area, feed)}
 
 
 def stream_landed_files(warehouse: Warehouse, area: str = DEFAULT_AREA) -> Staging:
@@ -67,39 +110,17 @@ def stream_landed_files(warehouse: Warehouse, area: str = DEFAULT_AREA) -> Stagi
     return stage_landed_files(warehouse, area)._replace(session=session, slot=slot)
 
 
-def _copy_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for files in batches:
-        for source, target in zip(files["path"], files["target"]):
-            _copy_file(source, target)
-        yield files[["feed", "file_name"]]
-
-
-def _copy_file(source_uri: str, target_uri: str) -> None:
-    source_system, source = open_file_system(source_uri)
-    target_system, target = open_file_system(target_uri)
-    if target_system.get_file_info(target).is_file:
-        return
-    folder = target.rpartition("/")[0]
-    draft = f"{folder}/{unique_name('.landing')}"
-    target_system.create_dir(folder)
-    with (
-        source_system.open_input_stream(source, compression=None) as reader,
-        target_system.open_output_stream(draft, compression=None) as writer,
-    ):
-        shutil.copyfileobj(reader, writer, _COPY_BUFFER_BYTES)
-    target_system.move(draft, target)
-
-
 def landed_file_report(warehouse: Warehouse, area: str = DEFAULT_AREA) -> DataFrame:
     """Each file in staging with the run that landed it, its size in lines and characters, and its
     first line. All but the run number is read back from the copies."""
-    folder = staging_folder(warehouse, area).make_folder()
     sizes = (
-        scan_feed_folders(folder)
+        read_lines(warehouse.spark, [str(staging_folder(warehouse, area).make_folder())])
+        .groupBy("feed", "file_name", F.when(F.col("is_first"), F.col("line_text")).alias("first_line"))
+        .agg(F.count("*").alias("lines"), F.sum(F.length("line_text")).alias("chars"))
         .groupBy("feed", "file_name")
-        .agg(F.count("*").alias("line_count"), F.sum(F.length("line_text")).alias("char_count"))
+        .agg(F.sum("lines"), F.sum("chars"), F.max("first_line"))
+        .toDF("feed", "file_name", "line_count", "char_count", "first_line")
     )
-    path = F.concat_ws("/", F.lit(str(folder)), "feed", "file_name")
     return sizes.join(landing_log(warehouse).read([area]), ["feed", "file_name"], "left").select(
-        "feed", "file_name", "run_no", "line_count", "char_count", first_line(path).alias("first_line")
+        "feed", "file_name", "run_no", "line_count", "char_count", "first_line"
     )

@@ -1,14 +1,16 @@
 """The customer export: quoted, pipe-delimited text whose columns are found by header name."""
 
 import csv
+import io
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from mastlake.schemas import PARTY_COLUMN_BY_EXPORT_COLUMN, text_schema
-from mastlake.sources.files import first_line, list_files, literal_paths
-from mastlake.sources.storage import StoragePath
+from mastlake.sources.files import list_files, open_file_system, readable_paths
+from mastlake.sources.storage import StoragePath, literal_paths
 
 _SEPARATOR = "|"
 _COLUMNS = list(PARTY_COLUMN_BY_EXPORT_COLUMN)
@@ -20,16 +22,23 @@ def read_party_export(spark: SparkSession, path: object) -> DataFrame:
     Blank lines are skipped, empty and missing fields are null and `?` is ordinary text. Spark would
     apply the first file's header to all files by position, so files are read header by header.
     """
-    headers = list_files(StoragePath(spark, path)).select("path", first_line("path").alias("header"))
+    paths = readable_paths(spark, list_files(StoragePath(spark, path)))
     paths_by_header: dict[str, list[str]] = {}
-    for file in headers.collect():
-        paths_by_header.setdefault(file.header, []).append(file.path)
+    with ThreadPoolExecutor() as pool:
+        for file, header in zip(paths, pool.map(_read_header, paths)):
+            paths_by_header.setdefault(header, []).append(file)
     parts = [_read_files(spark, header, paths) for header, paths in paths_by_header.items()]
     if not parts:
         return spark.createDataFrame([], text_schema(_COLUMNS))
     return reduce(DataFrame.unionByName, parts)
 
 
+def _read_header(uri: str) -> str:
+    file_system, path = open_file_system(uri)
+    with io.TextIOWrapper(file_system.open_input_stream(path), "utf-8-sig", "replace") as text:
+        return text.readline().rstrip("\n")
+
+
 def _read_files(spark: SparkSession, header: str, paths: list[str]) -> DataFrame:
     names = [name.lower() for name in next(csv.reader([header], delimiter=_SEPARATOR))]
     if missing := [name for name in _COLUMNS if name not in names]:

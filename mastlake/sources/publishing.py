@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastlake.functions.documents import decode_message
-from mastlake.sources.files import list_files, read_numbered_lines
+from mastlake.sources.files import list_files, read_numbered_lines, readable_paths
 from mastlake.sources.storage import StoragePath
 from mastlake.sources.topics import FolderTopic
 
@@ -42,15 +42,13 @@ def publish_event_files(spark: SparkSession, source: object, topics: object) ->
 def publish_lines(folder: StoragePath, topic: FolderTopic) -> None:
     """Append each non-empty line, as it is, of the files that the topic does not hold yet.
 
-    Offsets rise with file name and line. The messages themselves remember their file, so there is
-    no separate record that a stop could leave out of step.
+    Offsets rise with file name and line. The files are recorded in the same step as their messages, so
+    a stop cannot leave the two apart, and no earlier message is read.
     """
-    published = topic.messages().select("file_name").distinct()
-    new_files = list_files(folder).join(published, "file_name", "left_anti")
-    paths = [file.path for file in new_files.collect()]
-    if paths:
-        lines = read_numbered_lines(folder.spark, paths)
-        topic.append(_as_messages(lines, topic.last_offset() or 0))
+    published, last_offset = topic.contents()
+    if new_files := [file for file in list_files(folder) if file.file_name not in published]:
+        lines = read_numbered_lines(folder.spark, readable_paths(folder.spark, new_files))
+        topic.append(_as_messages(lines, last_offset or 0), [file.file_name for file in new_files])
 
 
 def _as_messages(lines: DataFrame, last_offset: int) -> DataFrame:

@@ -3,21 +3,17 @@
 from __future__ import annotations
 
 import re
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from mastlake.schemas import FEEDS, NULL_TOKEN, Feed
 from mastlake.sources.catalog import sql_text
-from mastlake.sources.files import SCANNED_FILE_NAME, file_stream, first_line, list_files, literal_paths
-from mastlake.sources.storage import StoragePath
+from mastlake.sources.files import LINE_OPTIONS, file_stream, list_files, readable_paths, scan_text, text_lines
+from mastlake.sources.storage import StoragePath, literal_paths
 from mastlake.sources.warehouse import Warehouse
 
-# Spark's CSV parser cannot tell an empty field from a null one, so it is only asked for the lines
-# that are not blank: none can hold this separator or this quote.
-_WHOLE_LINES = {"sep": "\n", "quote": "\r"}
-
 
 class Staging(NamedTuple):
     """The four raw inputs of the batch jobs, every column text."""
@@ -29,7 +25,7 @@ class Staging(NamedTuple):
 
     @classmethod
     def by_name(cls, warehouse: Warehouse) -> Staging:
-        """The staging tables that are registered in `warehouse`."""
+        """The staging tables that a dataset has registered in `warehouse`."""
         return cls(*(warehouse.read(feed.table) for feed in FEEDS))
 
     def where_usage(self, condition: Column) -> Staging:
@@ -37,50 +33,37 @@ class Staging(NamedTuple):
         return self._replace(session=self.session.where(condition), slot=self.slot.where(condition))
 
 
-def bind_staging_table(warehouse: Warehouse, feed: Feed, folder: object) -> None:
-    """Register the text files in `folder` under the feed's table name. Bind again after a delivery.
+def bind_staging_table(warehouse: Warehouse, feed: Feed, folder: object) -> DataFrame:
+    """Register the text files in `folder` and return their `staged_rows`. Bind again after a delivery.
 
-    Each file's first line and all blank lines are skipped. Every separator cuts, quotes are
-    ordinary characters, `?` is null and an empty field is empty text. A short line ends in nulls
-    and surplus fields are ignored. The files are only ever read.
+    The catalog holds the raw lines as `<table>_lines`; this session's SQL sees the fields as `<table>`.
+    The files are only ever read.
     """
-    folder = StoragePath(warehouse.spark, folder).qualified().make_folder()
-    fields = f"SELECT {_split_line(feed)} FROM ({_data_lines(warehouse, feed, folder)})"
-    warehouse.create_view(feed.table, f"SELECT {', '.join(_named_fields(feed))} FROM ({fields})")
+    spark = warehouse.spark
+    folder = StoragePath(spark, folder).qualified().make_folder()
+    lines = warehouse.bind_files(f"{feed.table}_lines", "value string", "text", folder, **LINE_OPTIONS)
+    rows = staged_rows(feed, spark.table(lines))
+    if overlooked := [file for file in list_files(folder) if file.file_name.startswith("_")]:
+        rows = rows.union(staged_rows(feed, scan_text(spark, readable_paths(spark, overlooked))))
+    rows.createOrReplaceTempView(feed.table)
+    return spark.table(feed.table)
 
 
 def stream_feed(feed: Feed, folder: StoragePath) -> DataFrame:
-    """The files that are in `folder` or arrive there, as a stream of the staging table's rows.
+    """The files that are landed in `folder`, now or later, as a stream of `staged_rows`."""
+    reader = file_stream(folder.spark, "value string").options(**LINE_OPTIONS)
+    return staged_rows(feed, reader.text(*literal_paths([str(folder.make_folder())])))
 
-    Unlike the table, the stream takes a file's first line that is not blank for its header.
-    """
-    reader = file_stream(folder.spark, "line string").options(**_WHOLE_LINES)
-    lines = reader.csv(*literal_paths([str(folder.make_folder())]), header=True)
-    return lines.selectExpr(_split_line(feed)).selectExpr(*_named_fields(feed))
 
+def staged_rows(feed: Feed, scan: DataFrame) -> DataFrame:
+    """The fields of each line, but for each file's first and those of only spaces and tabs.
 
-def _split_line(feed: Feed) -> str:
+    Every separator cuts, quotes are ordinary characters, `?` is null and an empty field is empty text.
+    A short line ends in nulls and surplus fields are ignored.
+    """
+    records = text_lines(scan).where(~F.col("is_first") & F.col("line_text").rlike(r"[^ \t]"))
     # Exploding a one-element array stops filters from being pushed down with copies of the split.
-    return f"explode(array(split(line, {sql_text(re.escape(feed.separator))}))) AS fields"
-
-
-def _named_fields(feed: Feed) -> list[str]:
+    fields = f"explode(array(split(line_text, {sql_text(re.escape(feed.separator))}))) AS fields"
     null = sql_text(NULL_TOKEN)
-    return [f"nullif(get(fields, {place}), {null}) AS {name}" for place, name in enumerate(feed.columns)]
-
-
-def _data_lines(warehouse: Warehouse, feed: Feed, folder: StoragePath) -> str:
-    """SQL for the lines of `folder` that are neither blank nor the first of their file."""
-    bind = partial(warehouse.bind_files, schema="line string", using="csv", path=folder, **_WHOLE_LINES)
-    after_header = bind(f"{feed.table}_lines", header=True)
-    # The reader takes the first line that is not blank for the header. A file that opens with a
-    # blank line would lose a record that way, so such files are read as having no header.
-    opening_blank = list_files(folder).where(first_line("path").rlike(r"^[\x00-\x20]*\z"))
-    names = ", ".join(sql_text(name) for (name,) in opening_blank.select("file_name").collect())
-    if not names:
-        return f"SELECT line FROM {after_header}"
-    from_start = bind(f"{feed.table}_all_lines", header=False)
-    return (
-        f"SELECT line FROM {after_header} WHERE {SCANNED_FILE_NAME} NOT IN ({names}) UNION ALL "
-        f"SELECT line FROM {from_start} WHERE {SCANNED_FILE_NAME} IN ({names})"
-    )
+    named = (f"nullif(get(fields, {place}), {null}) AS {name}" for place, name in enumerate(feed.columns))
+    return records.selectExpr(fields).selectExpr(*named)

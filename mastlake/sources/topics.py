@@ -1,6 +1,9 @@
-"""Message topics, in Kafka or in a folder. Both are read as (msg_offset, msg_ts, payload)."""
+"""Message topics, in Kafka or in a folder. Both are read as (msg_offset, msg_ts, payload, msg_partition).
 
-from collections.abc import Mapping
+Offsets order messages only within a partition. A topic that is one sequence has a null partition.
+"""
+
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -8,12 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastlake.schemas import MESSAGE_SCHEMA
-from mastlake.sources.files import file_stream, literal_paths, stream_pattern
-from mastlake.sources.storage import StoragePath, unique_name
+from mastlake.sources.files import file_stream, stream_pattern
+from mastlake.sources.storage import StoragePath, literal_paths, unique_name
 
 STARTING_POSITIONS = ("latest", "earliest")
 
-_MESSAGE_COLUMNS = ("msg_offset", "msg_ts", "payload")
+_MESSAGE_COLUMNS = ("msg_offset", "msg_ts", "payload", "msg_partition")
+_PARTITIONED_SCHEMA = f"{MESSAGE_SCHEMA}, msg_partition int"
+_SUMMARY = "_summary.json"
 
 
 class Topic(Protocol):
@@ -26,7 +31,7 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic kept as Parquet files. Messages that came from a file also name it and their line."""
 
-    _SCHEMA = f"{MESSAGE_SCHEMA}, file_name string, line_no bigint"
+    _SCHEMA = f"{_PARTITIONED_SCHEMA}, file_name string, line_no bigint"
 
     def __init__(self, spark: SparkSession, path: object, files_per_batch: int | None = None) -> None:
         self.spark = spark
@@ -35,42 +40,57 @@ class FolderTopic:
 
     def messages(self) -> DataFrame:
         """Everything that the topic holds now."""
-        reader = self.spark.read.schema(self._SCHEMA).option("recursiveFileLookup", True)
-        return reader.parquet(*literal_paths([str(self.path)]))
-
-    def last_offset(self) -> int | None:
-        return self.messages().agg(F.max("msg_offset")).first()[0] if self.path.names() else None
-
-    def append(self, messages: DataFrame) -> None:
-        """Add messages, whose offsets lie above `last_offset`. Readers see all of them or none."""
+        return self._read([self.path])
+
+    def contents(self) -> tuple[set[str], int | None]:
+        """The names of the files that were published here, and the last offset.
+
+        Each appended segment carries a summary, so only what other writers put here has to be scanned.
+        """
+        file_names, offsets, unsummarised = set(), [], []
+        for name in self.path.names():
+            if (summary_file := self.path / name / _SUMMARY).exists():
+                summary = summary_file.read_json()
+                file_names.update(summary["file_names"])
+                offsets.append(summary["last_offset"])
+            else:
+                unsummarised.append(self.path / name if (self.path / name).exists() else self.path)
+        offsets += [self._last_offset_in(unsummarised)] if unsummarised else []
+        return file_names, max((offset for offset in offsets if offset is not None), default=None)
+
+    def append(self, messages: DataFrame, file_names: Collection[str] = ()) -> None:
+        """Add the messages of these files, with offsets above the last. Readers see all of them or none."""
         segment = unique_name("segment")
         hidden = self.path / f"_{segment}"
         messages.write.parquet(str(hidden))
+        summary = {"file_names": sorted(file_names), "last_offset": self._last_offset_in([hidden])}
+        (hidden / _SUMMARY).create_json(summary)
         hidden.move_to(self.path / segment)
 
+    def _read(self, paths: list[StoragePath]) -> DataFrame:
+        reader = self.spark.read.schema(self._SCHEMA).option("recursiveFileLookup", True)
+        return reader.parquet(*literal_paths(map(str, paths)))
+
+    def _last_offset_in(self, paths: list[StoragePath]) -> int | None:
+        return self._read(paths).agg(F.max("msg_offset")).first()[0]
+
     def subscribe(self, checkpoint: str, starting: str = "latest") -> DataFrame:
         _check_position(starting)
         # A file stream can only start at the beginning, so the start is recorded here and applied
         # as a filter, which Parquet statistics answer without reading the older files.
         start = StoragePath(self.spark, checkpoint) / "start.json"
         if not start.exists():
-            start.create_json({"after_offset": self.last_offset() if starting == "latest" else None})
+            start.create_json({"after_offset": self.contents()[1] if starting == "latest" else None})
         after_offset = start.read_json()["after_offset"]
 
-        reader = file_stream(self.spark, MESSAGE_SCHEMA).option("recursiveFileLookup", True)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        stream = reader.parquet(stream_pattern(str(self.path)))
+        reader = file_stream(self.spark, _PARTITIONED_SCHEMA, self.files_per_batch)
+        stream = reader.option("recursiveFileLookup", True).parquet(stream_pattern(str(self.path)))
         return stream if after_offset is None else stream.where(F.col("msg_offset") > after_offset)
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic; needs Spark's Kafka connector on the class path.
-
-    Offsets order messages only within a partition, so a topic with several partitions must be
-    keyed by customer.
-    """
+    """A Kafka topic; needs Spark's Kafka connector on the class path, which also gets the `options`."""
 
     spark: SparkSession
     servers: str
@@ -97,7 +117,7 @@ class KafkaTopic:
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages."""
     message_time = F.col("timestamp").cast("timestamp_ntz")
-    return records.select("offset", message_time, "value").toDF(*_MESSAGE_COLUMNS)
+    return records.select("offset", message_time, "value", "partition").toDF(*_MESSAGE_COLUMNS)
 
 
 def to_kafka_records(messages: DataFrame, key: Column) -> DataFrame:

@@ -22,11 +22,15 @@ NOON = "2026-05-10 12:00:00"
 EXPORT_HEADER = "Id|first_name|last_name|city|province|contact_phone|segmentation_category"
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | dict]) -> DataFrame:
+def arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
     """Rows given as tuples, or as dicts that leave out their nulls."""
     struct = StructType.fromDDL(schema)
     named = [row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(named, to_arrow_schema(struct))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
 def session(sim, offer="1", cell="c1", up="1.00", down="2.00", time=NOON, **others) -> dict:
@@ -85,8 +89,8 @@ def subscription(customer_id, first="Ann", city="Town", postal="16000", msisdn="
     )
 
 
-def payment(customer_id, time, amount, status="settled") -> str:
-    details = {"amount": amount, "status": status}
+def payment(customer_id, time, amount, status="settled", payment_id=None) -> str:
+    details = {"id": payment_id, "amount": amount, "status": status}
     return json.dumps({"created-at": time, "customer": {"id": customer_id}, "payment": details})
 
 

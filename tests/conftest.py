@@ -21,8 +21,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": False,
         "spark.log.level": "OFF",
         "spark.driver.memory": "3g",
-        # The suite compiles thousands of small plans in one JVM.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # The suite compiles thousands of small plans in one JVM, and runs none long enough to optimise it.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1",
     }
     session = build_session("tests", "local[*]", settings)
     yield session
@@ -54,6 +54,8 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

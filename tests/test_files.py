@@ -7,15 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from mastlake.audits.deliveries import audit_lines
-from mastlake.schemas import CELLS, FEEDS, OFFERS
-from mastlake.sources.files import read_numbered_lines, scan_feed_folders
-from mastlake.sources.landing import land_files, landed_file_report
+from mastlake.schemas import CELLS, FEEDS, OFFERS, SESSION
+from mastlake.sources.files import BATCH_BYTES_SETTING, read_numbered_lines, scan_feed_folders
+from mastlake.sources.landing import land_files, landed_file_report, stage_landed_files, stream_landed_files
 from mastlake.sources.party_export import read_party_export
 from mastlake.sources.publishing import feed_topic, publish_event_files, published_lines
 from mastlake.sources.staging import bind_staging_table
 from mastlake.sources.storage import StoragePath
 from mastlake.sources.topics import KafkaTopic, from_kafka_records, to_kafka_records
 from mastlake.streaming.relay import relay_to_kafka
+from mastlake.streaming.runner import DRAIN, for_each_batch
 from tests.builders import (
     EXPORT_HEADER,
     frame,
@@ -31,7 +32,7 @@ from tests.compare import assert_rows
 
 def staged(warehouse, feed, folder):
     bind_staging_table(warehouse, feed, folder)
-    return warehouse.read(feed.table)
+    return warehouse.sql(f"SELECT * FROM {feed.table}")
 
 
 @pytest.mark.parametrize("feed, width", list(zip(FEEDS, (29, 218, 24, 18))))
@@ -103,6 +104,39 @@ def test_landing_completes_after_a_stop_before_its_log(warehouse, tmp_path):
     assert_rows(landed_file_report(reopened(warehouse)), [("offers", "a.csv", 1, 2, 7, "HEADER")])
 
 
+@pytest.fixture
+def awkward_source(tmp_path):
+    write_lines(tmp_path / "source/session/_b.csv", "HEAD\rER", "\x0c", "in\rside|1", " \t")
+    write_lines(tmp_path / "source/session/%5Fb.csv", "", "after blank|2")
+    return tmp_path / "source"
+
+
+def test_table_stream_and_report_agree_on_awkward_lines_and_names(warehouse, awkward_source, configure):
+    expected = [("\x0c", None), ("in\rside", "1"), ("after blank", "2")]
+    assert_rows(staged(warehouse, SESSION, awkward_source / "session").select(*SESSION.columns[:2]), expected)
+    land_files(awkward_source, warehouse)
+    assert_rows(stage_landed_files(warehouse).session.select(*SESSION.columns[:2]), expected)
+    sizes = [("session", "_b.csv", 1, 4, 19, "HEAD\rER"), ("session", "%5Fb.csv", 1, 2, 13, "")]
+    assert_rows(landed_file_report(warehouse), sizes)
+
+    configure({BATCH_BYTES_SETTING: "1"})
+    batches, stream = [], stream_landed_files(warehouse).session.select(*SESSION.columns[:2])
+    for_each_batch(stream, lambda rows, _: batches.append(rows.collect()), warehouse.checkpoint("lines"), DRAIN)
+    assert sorted(batches) == [expected[:2], expected[2:]]
+
+
+def test_awkward_lines_are_published_whole_and_no_old_message_is_read(spark, awkward_source, tmp_path):
+    topics = publish_event_files(spark, awkward_source, tmp_path / "topics")
+    found = published_lines(spark, topics).orderBy("msg_offset").select("file_name", "line_no", "message")
+    lines = enumerate(["HEAD\rER", "\x0c", "in\rside|1", " \t"], 1)
+    assert found.collect() == [("%5Fb.csv", 2, "after blank|2"), *(("_b.csv", *line) for line in lines)]
+    for file in (tmp_path / "topics").rglob("*.parquet"):
+        file.write_bytes(b"no longer readable")
+    write_lines(awkward_source / "session/c.csv", "new")
+    publish_event_files(spark, awkward_source, tmp_path / "topics")
+    assert topics["session"].contents() == ({"%5Fb.csv", "_b.csv", "c.csv"}, 7)
+
+
 def test_delivered_files_are_audited_in_place(spark, tmp_path):
     good = "|".join("x" * len(OFFERS.columns))
     write_lines(tmp_path / "offers" / "a.csv", '"OFR_ID"|x', good, good, " \t", "OFR_ID", "x|y", good + "|")
@@ -166,7 +200,7 @@ def test_kafka_records_become_messages(spark):
     records = frame(spark, "key binary, value binary, partition int, offset bigint", [(b"k", b"{}", 3, 9)])
     sent = F.to_timestamp(F.lit("2026-05-10 12:00:00"))
     found = from_kafka_records(records.withColumn("timestamp", sent))
-    assert_rows(found.select("msg_offset", "msg_ts", "payload"), [(9, datetime(2026, 5, 10, 12), b"{}")])
+    assert_rows(found, [(9, datetime(2026, 5, 10, 12), b"{}", 3)])
 
 
 class RecordingKafka:

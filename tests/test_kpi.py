@@ -17,7 +17,18 @@ from mastlake.plans.kpi_history import (
     restate_kpi,
 )
 from mastlake.reports.dashboard import provinces_by_subscribers, volume_by_region
-from tests.builders import cell, offer, reopened, session, slot, staging, stopped_at_write, write_delivery
+from mastlake.schemas import CELLS, SESSION
+from tests.builders import (
+    cell,
+    offer,
+    reopened,
+    session,
+    slot,
+    staging,
+    stopped_at_write,
+    write_delivery,
+    write_feed_file,
+)
 from tests.compare import assert_rows
 
 DAY = "2026-06-01"
@@ -104,6 +115,20 @@ def test_one_days_delivery_does_not_count_on_the_next(warehouse, tmp_path):
     assert_rows(volumes(kpi), [("2026-05-31", "a", 0, 3), (DAY, "b", 0, 3)])
 
 
+def test_a_standing_folder_gives_each_day_its_own_usage_and_the_newest_lookups(warehouse, tmp_path):
+    source = write_delivery(tmp_path / "source", "1.txt", [session("a")])
+    with stopped_at_write(1, recorded=True):
+        run_batch_path(source, "2026-06-01", warehouse)
+    write_feed_file(source, SESSION, "2.txt", [session("b")])
+    run_batch_path(source, "2026-06-02", reopened(warehouse))
+    write_delivery(source, "3.txt", [session("c")], cells=[cell("c2")])
+    write_feed_file(source, CELLS, "3 continued.txt", [cell(region="Moved")])
+    for day in ("2026-06-01", "2026-06-03", "2026-06-02"):
+        kpi = run_batch_path(source, day, reopened(warehouse))
+    expected = [("2026-06-01_a", 3, "North"), ("2026-06-02_b", 3, "North"), ("2026-06-03_c", 3, "Moved")]
+    assert_rows(kpi.select("record_key", "vol_5g", "region"), expected)
+
+
 def test_an_invalid_run_date_is_refused_before_anything_is_landed(warehouse, tmp_path):
     with pytest.raises(ValueError, match="2026-06-31"):
         run_batch_path(write_delivery(tmp_path / "source", "part.txt"), "2026-06-31", warehouse)

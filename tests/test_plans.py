@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mastlake.operators.joins import BROADCAST_LIMIT_SETTING
+from mastlake.operators.merge import unseen_rows
 from mastlake.plans.enrichment import enrich_slots
 from mastlake.plans.kpi import daily_kpi, kpi_table
+from mastlake.plans.kpi_history import arrived_before, kpi_by_day
 from mastlake.plans.party import accepted, decode_party_changes
 from mastlake.plans.usage import valid_sessions
 from mastlake.registry import ANALYSES
-from mastlake.schemas import OFFERS, SESSION, SLOT
+from mastlake.schemas import OFFERS, SESSION, SLOT, USAGE_TIME
 from mastlake.sources.dataset import Dataset
 from mastlake.sources.staging import bind_staging_table
 from mastlake.streaming.activation import count_first_day_use
@@ -65,8 +67,8 @@ def test_an_analysis_without_volumes_reads_no_slot_volume(spark, rough_dir):
 
 
 def test_a_staged_line_is_split_once(warehouse, tmp_path):
-    bind_staging_table(warehouse, SESSION, tmp_path / "session")
-    records = valid_sessions(warehouse.read(SESSION.table)).where(F.col("cell_id") == "c1")
+    staged = bind_staging_table(warehouse, SESSION, tmp_path / "session")
+    records = valid_sessions(staged).where(F.col("cell_id") == "c1")
     assert plan_of(records).count("split(") == 1
 
 
@@ -75,8 +77,24 @@ def test_a_filter_does_not_parse_a_message_again(spark, rough_dir):
     assert plan_of(accepted(changes)).count("from_json") == plan_of(changes).count("from_json") == 4
 
 
-def test_reading_some_dates_prunes_the_others(warehouse):
-    assert re.search(r"PartitionFilters: \[.*2026-06-01", plan_of(kpi_table(warehouse).read(["2026-06-01"])))
+def test_reading_some_dates_prunes_the_others(spark, warehouse):
+    table = kpi_table(warehouse)
+    table.replace(frame(spark, "date string, servedimsi string", [("2026-06-01", "a"), ("2026-06-02", "a")]))
+    assert [file.split("/")[-2] for file in table.read(["2026-06-01"]).inputFiles()] == ["date=2026-06-01"]
+    assert re.search(r"PartitionFilters: \[.*2026-06-01", plan_of(table.read_registered().where("date = '2026-06-01'")))
+
+
+def test_restating_a_day_pushes_its_range_into_both_scans(staging):
+    plan = plan_of(kpi_by_day(staging.where_usage(~arrived_before("2026-05-25")), ["2026-05-20"]))
+    assert all(f"GreaterThanOrEqual({time},2026-05-20)" in plan for time in USAGE_TIME.values())
+    assert plan.count("GreaterThanOrEqual(file_arriving_date,2026-05-25)") == 2
+
+
+def test_a_batch_is_checked_only_against_the_keys_that_it_spans(spark, warehouse):
+    table = warehouse.table("seen", "key string, day string", "day")
+    table.replace(frame(spark, "key string, day string", [("a", "1")]))
+    plan = plan_of(unseen_rows(table, frame(spark, "key string, day string", [("k", "1"), ("m", "1")]), ["key"]))
+    assert "GreaterThanOrEqual(key,k), LessThanOrEqual(key,m)" in plan
 
 
 @pytest.mark.parametrize(
