@@ -41,11 +41,6 @@ def week_start(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
-def day_label(timestamp: Column) -> Column:
-    """The day as partition text; rows without a time share the partition `undated`."""
-    return F.coalesce(timestamp.cast("date").cast("string"), F.lit("undated"))
-
-
 def is_night(timestamp: Column | str) -> Column:
     """From 22:00 up to, not including, 06:00."""
     return ~F.hour(timestamp).between(6, 21)

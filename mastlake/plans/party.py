@@ -14,11 +14,12 @@ from mastlake.sources.dataset import Dataset
 from mastlake.sources.keyed import KeyedTable, greatest_row
 from mastlake.sources.party_export import read_party_export
 from mastlake.sources.scratch import materialize
-from mastlake.sources.tables import Batch, Table
+from mastlake.sources.tables import Table
 from mastlake.sources.warehouse import Warehouse
 
 PARTY_TABLE = "party"
 PARTY_HISTORY = "party_history"
+PARTY_PUBLICATION = "party_published"
 
 # Where a subscription message keeps each field.
 _MESSAGE_PATHS = {
@@ -38,12 +39,14 @@ _HISTORY_SCHEMA = (
 
 
 def party_table(warehouse: Warehouse) -> KeyedTable:
-    """The current customers. The message with the highest offset replaces an id's rows whole.
+    """The current customers. The winning message replaces an id's rows whole; see `party_updates`.
 
-    `last_offset` is that message's offset, null for a loaded row; `messages` counts the id's messages.
+    `last_offset` and `last_partition` are that message's, null for a loaded row, and `last_write` tells
+    which write of the table brought it from a partitioned topic. `messages` counts the id's messages.
     """
-    merge = {**greatest_row("last_offset", *PARTY_VALUES), "messages": "sum(messages)"}
-    schema = f"{text_schema(PARTY_COLUMNS)}, last_offset bigint, messages bigint"
+    winner = greatest_row("last_write", "last_offset", "last_partition", *PARTY_VALUES)
+    merge = {**winner, "messages": "sum(messages)"}
+    schema = f"{text_schema(PARTY_COLUMNS)}, last_offset bigint, messages bigint, last_partition int, last_write bigint"
     return KeyedTable(warehouse, PARTY_TABLE, schema, ["id"], merge)
 
 
@@ -52,6 +55,21 @@ def read_parties(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(PARTY_TABLE).select(*PARTY_COLUMNS)
 
 
+def publication_table(warehouse: Warehouse) -> Table:
+    """The party table as last published: plain Parquet files that any engine can read as they are."""
+    return warehouse.table(PARTY_PUBLICATION, text_schema(PARTY_COLUMNS))
+
+
+def publish_parties(warehouse: Warehouse) -> DataFrame:
+    """Publish the party table's present state and return the rows of the new files.
+
+    The stream may keep running. The publication before stays for the warehouse's retention time.
+    """
+    publication = publication_table(warehouse)
+    publication.replace(party_table(warehouse).read())
+    return publication.read()
+
+
 def project_party(export: DataFrame) -> DataFrame:
     """Rows of the customer export under the party table's column names."""
     return export.select(*(F.col(old).alias(new) for old, new in PARTY_COLUMN_BY_EXPORT_COLUMN.items()))
@@ -62,8 +80,7 @@ def load_parties(warehouse: Warehouse, export: DataFrame, files: int | None = No
 
     The rows are written as they are split, without a shuffle, unless a number of `files` is given.
     """
-    unstreamed = {"last_offset": F.lit(None).cast("bigint"), "messages": F.lit(0)}
-    rows = project_party(export).withColumns(unstreamed)
+    rows = project_party(export).withColumn("messages", F.lit(0))
     party_table(warehouse).load(rows if files is None else rows.repartition(files))
 
 
@@ -96,10 +113,29 @@ def accepted(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("reason").isNull())
 
 
-def upsert_parties(table: KeyedTable, changes: DataFrame, batch: Batch | None = None) -> None:
-    """Apply the accepted ones of some decoded messages to the party table."""
-    rows = accepted(changes).withColumns({"last_offset": F.col("msg_offset"), "messages": F.lit(1)})
-    table.upsert(rows, batch)
+def party_updates(changes: DataFrame, write_no: int) -> DataFrame:
+    """One row of the party table for each customer with an accepted one among some decoded messages.
+
+    Within a partition the highest offset wins, and between partitions the latest time. Offsets of
+    different partitions cannot be compared, so there a later write always replaces an earlier one.
+    """
+    latest_in_partition = F.max(F.struct("msg_offset", "msg_ts", *PARTY_VALUES)).alias("latest")
+    winner = F.max(F.struct("latest.msg_ts", "msg_partition", "latest")).alias("winner")
+    return (
+        accepted(changes)
+        .groupBy("id", "msg_partition")
+        .agg(latest_in_partition, F.count("*").alias("messages"))
+        .groupBy("id")
+        .agg(winner, F.sum("messages").alias("messages"))
+        .select(
+            "id",
+            *(f"winner.latest.{name}" for name in PARTY_VALUES),
+            F.col("winner.latest.msg_offset").alias("last_offset"),
+            "messages",
+            F.col("winner.msg_partition").alias("last_partition"),
+            F.when(F.col("winner.msg_partition").isNotNull(), write_no).cast("bigint").alias("last_write"),
+        )
+    )
 
 
 def replay_parties(export: DataFrame, messages: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Matching the subscription stream with the 5G usage stream: which subscriptions get used?
 
 A stream-stream join would hold both sides in state for ever and pair a fleet's messages with its
-gateway's records. Here each batch appends its usage as counts per phone and second, and recounts
-the subscriptions that it can affect.
+gateway's records. Here each batch appends its usage as counts per phone and second, and the matches
+that it adds; a view adds up the matches of each subscription.
 """
 
 from collections.abc import Iterable
@@ -16,7 +16,7 @@ from mastlake.functions.text import phone_key
 from mastlake.functions.times import DAY, from_seconds, to_seconds
 from mastlake.operators.intervals import events_in_ranges
 from mastlake.operators.joins import broadcast_if_small
-from mastlake.operators.merge import arranged_for, cached, upsert
+from mastlake.operators.merge import append_rows, cached
 from mastlake.plans.party import accepted, decode_party_changes
 from mastlake.plans.usage import valid_sessions
 from mastlake.sources.dataset import Dataset
@@ -27,12 +27,13 @@ from mastlake.streaming.runner import DEFAULT_TRIGGER, DRAIN, for_each_batch
 ACTIVATIONS = "subscription_activations"
 PHONE_USE = "phone_use"
 
-_USE_SCHEMA = "phone string, second bigint, events bigint, batch string, day date"
-_ACTIVATION_SCHEMA = (
-    "msg_offset bigint, id string, msg_ts timestamp_ntz, first_use timestamp_ntz, records bigint, "
-    "phone string, day date"
+_USE_SCHEMA = "phone string, second bigint, events bigint, day date"
+_MATCHES_SCHEMA = (
+    "msg_partition int, msg_offset bigint, id string, msg_ts timestamp_ntz, phone string, "
+    "first_use timestamp_ntz, records bigint, is_first boolean, day date"
 )
-_SUBSCRIPTION = ("msg_offset", "id", "msg_ts", "phone", "day")
+_SUBSCRIPTION = ("msg_partition", "msg_offset", "id", "msg_ts", "phone", "day")
+_MATCH_SUMS = ("min(first_use) AS first_use", "sum(records) AS records")
 
 
 def phone_use_table(warehouse: Warehouse) -> Table:
@@ -41,8 +42,14 @@ def phone_use_table(warehouse: Warehouse) -> Table:
 
 
 def activations_table(warehouse: Warehouse) -> Table:
-    """Each subscription message with the use that followed it, partitioned by the message's day."""
-    return warehouse.table(ACTIVATIONS, _ACTIVATION_SCHEMA, "day")
+    """The table behind the view `subscription_activations`, partitioned by the message's day.
+
+    A message has one row that `is_first`, and one more for each later batch that brought it matches.
+    """
+    table = warehouse.table(f"{ACTIVATIONS}_state", _MATCHES_SCHEMA, "day")
+    columns = ", ".join([*_SUBSCRIPTION, *_MATCH_SUMS])
+    warehouse.create_view(ACTIVATIONS, f"SELECT {columns} FROM {table.name} GROUP BY ALL")
+    return table
 
 
 def sync_activations(
@@ -56,19 +63,17 @@ def sync_activations(
     uses, activations = phone_use_table(warehouse), activations_table(warehouse)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        if activations.has_applied(batch):
+        if uses.is_replay(batch):
             return
         arrivals, is_use = rows.dropna(subset=["phone", "day"]), F.col("msg_offset").isNull()
-        with cached(rows), cached(arrivals.select("phone", "day").distinct()) as touched:
-            days = uses.partitions_of(touched)
-            phones = broadcast_if_small(touched.select("phone"))
-            _append_uses(uses, arrivals.where(is_use), days, batch)
-
-            # A use counts for messages of its own day and of the day before.
-            waiting = activations.read(_shifted(days, -1, 0)).join(phones, "phone", "left_semi")
-            due = waiting.select(*_SUBSCRIPTION).union(arrivals.where(~is_use).select(*_SUBSCRIPTION))
-            known_uses = uses.read(_shifted(days, -1, 0, 1)).join(phones, "phone", "left_semi")
-            upsert(activations, count_first_day_use(due, known_uses), ["msg_offset", "msg_ts"], batch=batch)
+        subscriptions = arrivals.where(~is_use).select(*_SUBSCRIPTION)
+        new_uses = _add_uses(arrivals.where(is_use).withColumn("events", F.lit(1)))
+        # The matches go first: they are counted against the uses stored before this batch.
+        with cached(rows):
+            if not activations.is_replay(batch):
+                matches = _new_matches(activations, uses, subscriptions, new_uses)
+                append_rows(activations, matches, "phone", _add_matches, batch)
+            append_rows(uses, new_uses, "phone", _add_uses, batch)
 
     return for_each_batch(_arrivals(messages, session), apply, checkpoint, trigger)
 
@@ -76,6 +81,7 @@ def sync_activations(
 def _arrivals(messages: DataFrame, session: DataFrame) -> DataFrame:
     """Both streams as one, so that they share a checkpoint; uses have a null `msg_offset`."""
     subscriptions = accepted(decode_party_changes(messages)).select(
+        "msg_partition",
         "msg_offset",
         "id",
         "msg_ts",
@@ -90,13 +96,27 @@ def _arrivals(messages: DataFrame, session: DataFrame) -> DataFrame:
     return subscriptions.unionByName(uses, allowMissingColumns=True)
 
 
-def _append_uses(table: Table, uses: DataFrame, days: list[str], batch: Batch) -> None:
-    """Store a batch's counts under its label, less those that a broken-off attempt stored already."""
-    label = f"{batch.stream_id}/{batch.number}"
-    counts = uses.groupBy("phone", "second", "day").agg(F.count("*").alias("events"))
-    stored = table.read(days).where(F.col("batch") == label)
-    missing = counts.join(stored, ["phone", "second", "day"], "left_anti")
-    table.append(arranged_for(table, missing.withColumn("batch", F.lit(label))))
+def _new_matches(activations: Table, uses: Table, subscriptions: DataFrame, new_uses: DataFrame) -> DataFrame:
+    """New subscriptions with all their uses, and stored subscriptions with the new uses that they have."""
+
+    def stored_near(table: Table, arrivals: DataFrame, *shifts: int) -> DataFrame:
+        days = _shifted(table.partitions_of(arrivals), *shifts) if table.partitions else ()
+        return table.read(days).join(broadcast_if_small(arrivals.select("phone")), "phone", "left_semi")
+
+    # A use counts for messages of its own day and of the day before.
+    first = count_first_day_use(subscriptions, stored_near(uses, subscriptions, 0, 1).unionByName(new_uses))
+    waiting = stored_near(activations, new_uses, -1, 0).where("is_first").select(*_SUBSCRIPTION)
+    further = count_first_day_use(waiting, new_uses).where(F.col("records") > 0)
+    return first.withColumn("is_first", F.lit(True)).union(further.withColumn("is_first", F.lit(False)))
+
+
+def _add_matches(matches: DataFrame) -> DataFrame:
+    is_first = F.bool_or("is_first").alias("is_first")
+    return matches.groupBy(*_SUBSCRIPTION).agg(*map(F.expr, _MATCH_SUMS), is_first)
+
+
+def _add_uses(uses: DataFrame) -> DataFrame:
+    return uses.groupBy("phone", "second", "day").agg(F.sum("events").alias("events"))
 
 
 def _shifted(days: Iterable[str], *shifts: int) -> set[str]:
@@ -128,4 +148,4 @@ def stream_subscription_activation(spark: SparkSession, data_dir: str) -> DataFr
     checkpoint = warehouse.checkpoint(ACTIVATIONS)
     messages = data.subscription_topic().subscribe(checkpoint, "earliest")
     sync_activations(messages, data.stream("session_usage"), warehouse, checkpoint, DRAIN)
-    return warehouse.read(ACTIVATIONS).drop("phone", "day")
+    return warehouse.read(ACTIVATIONS).drop("msg_partition", "phone", "day")

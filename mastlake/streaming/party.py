@@ -13,9 +13,9 @@ from mastlake.plans.party import (
     decode_party_changes,
     load_parties,
     party_table,
+    party_updates,
     read_parties,
     run_party_load,
-    upsert_parties,
 )
 from mastlake.schemas import MESSAGE_SCHEMA, PARTY_COLUMNS, text_schema
 from mastlake.sources.dataset import Dataset
@@ -32,17 +32,20 @@ PARTY_COUNTS = "party_counts"
 
 _CHANGES_SCHEMA = f"msg_offset bigint, msg_ts timestamp_ntz, {text_schema(PARTY_COLUMNS)}"
 _COUNTS_SCHEMA = "wilaya string, segmentation_category string, parties bigint, streamed bigint"
+_COUNTED_BY = ("wilaya", "segmentation_category")
 
 
 def rejects_table(warehouse: Warehouse, name: str = PARTY_REJECTS) -> KeyedTable:
     """Messages that could not be applied, with their original bytes and the reason."""
-    schema, merge = f"{MESSAGE_SCHEMA}, reason string", greatest_row("payload", "reason")
-    return KeyedTable(warehouse, name, schema, ["msg_offset", "msg_ts"], merge)
+    schema, merge = f"msg_partition int, {MESSAGE_SCHEMA}, reason string", greatest_row("payload", "reason")
+    return KeyedTable(warehouse, name, schema, ["msg_partition", "msg_offset", "msg_ts"], merge)
 
 
 def quarantine(rejects: KeyedTable, decoded: DataFrame, batch: Batch) -> None:
-    """Keep each decoded message that has a rejection `reason`, once."""
-    rejects.upsert(decoded.where(F.col("reason").isNotNull()), batch)
+    """Keep each decoded message that has a rejection `reason`, once. A topic without partitions counts as 0."""
+    rejected = decoded.where(F.col("reason").isNotNull()).fillna({"msg_partition": 0})
+    if not rejected.isEmpty():
+        rejects.upsert(rejected, batch)
 
 
 def sync_parties(
@@ -52,17 +55,23 @@ def sync_parties(
     trigger: str = DEFAULT_TRIGGER,
     starting: str = "latest",
     after_batch: Callable[[Batch], None] | None = None,
+    before_upsert: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """The party job: upsert each message's customer by id and quarantine messages without one.
 
     A new stream starts at the end of the topic unless `starting` is "earliest"; a restart resumes
     from `checkpoint`. `after_batch` runs once a batch is stored and before it is recorded as done.
+    `before_upsert` sees each batch's new party rows while the table still has the old ones.
     """
     parties, rejects = party_table(warehouse), rejects_table(warehouse)
 
     def apply(changes: DataFrame, batch: Batch) -> None:
         with cached(changes):
-            upsert_parties(parties, changes, batch)
+            if not parties.is_replay(batch):
+                updates = party_updates(changes, parties.version + 1)
+                if before_upsert:
+                    before_upsert(updates)
+                parties.upsert(updates, batch)
             quarantine(rejects, changes, batch)
         if after_batch:
             after_batch(batch)
@@ -134,15 +143,18 @@ def party_counts_table(warehouse: Warehouse) -> Table:
     return warehouse.table(PARTY_COUNTS, _COUNTS_SCHEMA)
 
 
-def recount_parties(warehouse: Warehouse) -> None:
-    """Store the number of party rows, and of streamed ones, per province and segment.
+def _count_groups(parties: DataFrame, sign: int = 1) -> DataFrame:
+    counts = (sign * F.count("*")).alias("parties"), (sign * F.count("last_offset")).alias("streamed")
+    return parties.groupBy(*_COUNTED_BY).agg(*counts)
 
-    Finding the groups that a batch's customers leave would scan the table as well, so a recount
-    costs no more than adjusting the counts, and it cannot drift after a replay or a reload.
-    """
-    groups = party_table(warehouse).read().groupBy("wilaya", "segmentation_category")
-    counts = groups.agg(F.count("*").alias("parties"), F.count("last_offset").alias("streamed"))
-    party_counts_table(warehouse).replace(counts)
+
+def _adjust_counts(counts: Table, parties: KeyedTable, updates: DataFrame) -> None:
+    """Take the updated customers out of the groups that they are in, and count them where they go."""
+    with cached(updates), parties.rows_of(updates) as old:
+        new = parties.merged(old.unionByName(updates))
+        terms = counts.read().union(_count_groups(old, -1)).union(_count_groups(new))
+        sums = (F.sum(name).alias(name) for name in ("parties", "streamed"))
+        counts.replace(terms.groupBy(*_COUNTED_BY).agg(*sums).where(F.col("parties") > 0))
 
 
 def sync_party_counts(
@@ -152,9 +164,14 @@ def sync_party_counts(
     trigger: str = DEFAULT_TRIGGER,
     starting: str = "latest",
 ) -> StreamingQuery:
-    """Run `sync_parties` and keep the `party_counts` table in step with it."""
-    recount_parties(warehouse)
-    return sync_parties(topic, warehouse, checkpoint, trigger, starting, lambda _: recount_parties(warehouse))
+    """Run `sync_parties` and keep the `party_counts` table in step with it.
+
+    All customers are counted once, at the start, which also mends the counts after a stop or a reload.
+    """
+    counts, parties = party_counts_table(warehouse), party_table(warehouse)
+    counts.replace(_count_groups(parties.read()))
+    adjust = partial(_adjust_counts, counts, parties)
+    return sync_parties(topic, warehouse, checkpoint, trigger, starting, before_upsert=adjust)
 
 
 def stream_party_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mastlake.functions.documents import decode_message, with_json_fields
 from mastlake.functions.text import empty_to_null, fingerprint
-from mastlake.functions.times import day_label, exact_timestamp
-from mastlake.operators.merge import arranged_for, cached, unseen_rows
+from mastlake.functions.times import exact_timestamp
+from mastlake.operators.merge import append_new, cached
 from mastlake.plans.party import accepted, rejection_reason
-from mastlake.sources.keyed import KeyedTable, greatest_row
+from mastlake.sources.keyed import KeyedTable
 from mastlake.sources.tables import Batch, Table
 from mastlake.sources.topics import Topic
 from mastlake.sources.warehouse import Warehouse
@@ -22,33 +22,45 @@ PAYMENT_REJECTS = "payment_rejects"
 
 _MESSAGE_PATHS = {
     "id": "customer.id",
+    "payment_id": "payment.id",
     "payment_ts": "created-at",
     "amount": "payment.amount",
     "status": "payment.status",
 }
-_MONEY = "decimal(38, 2)"
 _LOG_SCHEMA = (
-    f"id string, payment_ts timestamp_ntz, amount {_MONEY}, status string, msg_offset bigint, "
-    "fingerprint binary, payment_day string"
+    "id string, payment_id string, payment_ts timestamp_ntz, amount decimal(38, 2), status string, "
+    "msg_offset bigint, fingerprint binary, payment_day date"
 )
-_STATE_SCHEMA = (
-    f"id string, payments bigint, failed_payments bigint, settled_amount {_MONEY}, "
-    f"last_payment_ts timestamp_ntz, last_amount {_MONEY}, last_status string, last_offset bigint"
-)
-_STATE_MERGE = {
-    **{name: f"sum({name})" for name in ("payments", "failed_payments", "settled_amount")},
-    **greatest_row("last_payment_ts", "last_offset", "last_amount", "last_status"),
-}
 
+_CUSTOMER_STATE = """
+    WITH latest_updates AS (
+        SELECT max(struct(payment_ts, msg_offset, amount, status, id)) AS payment
+        FROM {log}
+        GROUP BY payment_id, if(payment_id IS NULL, fingerprint, NULL)
+    )
+    SELECT payment.id,
+           count(*) AS payments,
+           count_if(payment.status = 'failed') AS failed_payments,
+           sum(if(payment.status = 'settled', payment.amount, 0)) AS settled_amount,
+           max(payment).payment_ts AS last_payment_ts,
+           max(payment).amount AS last_amount,
+           max(payment).status AS last_status,
+           max(payment).msg_offset AS last_offset,
+           count_if(payment.status = 'settled') AS settled_payments
+    FROM latest_updates
+    GROUP BY payment.id
+"""
 
-def payment_log(warehouse: Warehouse) -> Table:
-    """Every distinct payment update, with the offset at which it first came."""
-    return warehouse.table(PAYMENT_LOG, _LOG_SCHEMA, "payment_day")
 
+def payment_log(warehouse: Warehouse) -> Table:
+    """Every distinct payment update, with the offset at which it first came.
 
-def payment_state(warehouse: Warehouse) -> KeyedTable:
-    """Per customer: payment counts, the settled amount and the latest payment by its own time."""
-    return KeyedTable(warehouse, PAYMENT_STATE, _STATE_SCHEMA, ["id"], _STATE_MERGE)
+    The view `payment_state` takes each payment's latest update by its own time and gives, per customer,
+    the payment counts, the settled amount and the latest payment.
+    """
+    table = warehouse.table(PAYMENT_LOG, _LOG_SCHEMA, "payment_day")
+    warehouse.create_view(PAYMENT_STATE, _CUSTOMER_STATE.format(log=table.name))
+    return table
 
 
 def payment_rejects(warehouse: Warehouse) -> KeyedTable:
@@ -60,6 +72,7 @@ def decode_payments(messages: DataFrame) -> DataFrame:
     """Add the typed payment fields to messages, and the `reason` to reject one, if any."""
     typed = with_json_fields(messages, decode_message(F.col("payload")), _MESSAGE_PATHS).withColumns(
         {
+            "payment_id": empty_to_null("payment_id"),
             "payment_ts": exact_timestamp(F.col("payment_ts")),
             "amount": F.col("amount").try_cast("decimal(20, 2)"),
             "status": empty_to_null(F.lower(F.trim("status"))),
@@ -76,20 +89,17 @@ def sync_payments(
     trigger: str = DEFAULT_TRIGGER,
     starting: str = "latest",
 ) -> StreamingQuery:
-    """The payment job: log each update once, fold it into its customer's state, quarantine the rest.
+    """The payment job: log each update once, which `payment_state` shows at once, and quarantine the rest.
 
-    Updates carry no id of their own, so two with the same customer, time, amount and status are
-    taken for one that was sent twice.
+    An update without a payment id is a payment of its own, unless another has the same customer, time,
+    amount and status.
     """
-    log, state, rejects = payment_log(warehouse), payment_state(warehouse), payment_rejects(warehouse)
+    log, rejects = payment_log(warehouse), payment_rejects(warehouse)
 
     def apply(decoded: DataFrame, batch: Batch) -> None:
-        with cached(decoded), cached(_distinct_payments(accepted(decoded))) as payments:
+        with cached(decoded):
             quarantine(rejects, decoded, batch)
-            with cached(unseen_rows(log, payments, ["fingerprint"])) as new:
-                # The state goes first: once logged, a replay would no longer take these for new.
-                state.upsert(_as_state(new), batch)
-                log.append(arranged_for(log, new))
+            append_new(log, _distinct_payments(accepted(decoded)), ["payment_ts", "fingerprint"])
 
     return for_each_batch(decode_payments(topic.subscribe(checkpoint, starting)), apply, checkpoint, trigger)
 
@@ -99,18 +109,5 @@ def _distinct_payments(payments: DataFrame) -> DataFrame:
         payments.groupBy(*_MESSAGE_PATHS)
         .agg(F.min("msg_offset").alias("msg_offset"))
         .withColumn("fingerprint", fingerprint(*(F.col(name).cast("string") for name in _MESSAGE_PATHS)))
-        .withColumn("payment_day", day_label(F.col("payment_ts")))
-    )
-
-
-def _as_state(payments: DataFrame) -> DataFrame:
-    return payments.selectExpr(
-        "id",
-        "1 AS payments",
-        "int(status = 'failed') AS failed_payments",
-        "if(status = 'settled', amount, 0) AS settled_amount",
-        "payment_ts AS last_payment_ts",
-        "amount AS last_amount",
-        "status AS last_status",
-        "msg_offset AS last_offset",
+        .withColumn("payment_day", F.col("payment_ts").cast("date"))
     )

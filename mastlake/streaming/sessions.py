@@ -1,16 +1,17 @@
 """Tables kept from the session stream: distinct records, first 5G use and spells of activity."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mastlake.functions.text import fingerprint
-from mastlake.functions.times import day_label, exact_timestamp, from_seconds, to_seconds
+from mastlake.functions.times import exact_timestamp, from_seconds, to_seconds
 from mastlake.operators.intervals import merge_spans
 from mastlake.operators.joins import broadcast_if_small
-from mastlake.operators.merge import append_new, arranged_for, cached
+from mastlake.operators.merge import append_new, append_rows, cached
 from mastlake.plans.usage import distinct_session_records, typed_records, valid_sessions
 from mastlake.schemas import SESSION_CONTENT_COLUMNS, text_schema
 from mastlake.sources.dataset import Dataset
@@ -37,8 +38,9 @@ _REGISTER_MERGE = {
 }
 _SPELLS_SCHEMA = (
     "servedimsi string, spell_start timestamp_ntz, spell_end timestamp_ntz, records bigint, "
-    "volume bigint, end_day date"
+    "volume bigint, sign int, end_day date"
 )
+_SPELL = ("servedimsi", "spell_start", "spell_end", "records", "volume", "end_day")
 
 
 def distinct_sessions_table(warehouse: Warehouse) -> Table:
@@ -52,8 +54,16 @@ def register_table(warehouse: Warehouse) -> KeyedTable:
 
 
 def spells_table(warehouse: Warehouse) -> Table:
-    """Spells of activity, partitioned by the day on which they end."""
-    return warehouse.table(ACTIVITY_SPELLS, _SPELLS_SCHEMA, "end_day")
+    """The table behind the view `activity_spells`, partitioned by the day on which spells end.
+
+    A spell that has grown is not rewritten: a copy with `sign` -1 withdraws it, and the view nets the two.
+    """
+    table = warehouse.table(f"{ACTIVITY_SPELLS}_state", _SPELLS_SCHEMA, "end_day")
+    columns = ", ".join(_SPELL)
+    warehouse.create_view(
+        ACTIVITY_SPELLS, f"SELECT {columns} FROM {table.name} GROUP BY {columns} HAVING sum(sign) > 0"
+    )
+    return table
 
 
 def sync_distinct_sessions(
@@ -61,18 +71,20 @@ def sync_distinct_sessions(
 ) -> StreamingQuery:
     """Append each session record to `distinct_sessions` in the batch that first brings it.
 
-    Copies share their day of use, so a batch is checked only against the fingerprints of its days.
+    Copies share their time of use, so a batch is checked only against the fingerprints of the times
+    that it spans. Records without a readable time are partitioned by their fingerprint's first digit.
     """
     table = distinct_sessions_table(warehouse)
 
     def apply(rows: DataFrame, _: Batch) -> None:
-        records = distinct_session_records(rows).withColumns(
-            {
-                "fingerprint": fingerprint(*SESSION_CONTENT_COLUMNS),
-                "usage_day": day_label(exact_timestamp(F.col("timeoffirstusage"))),
-            }
+        day = exact_timestamp(F.col("timeoffirstusage")).cast("date").cast("string")
+        undated = F.concat(F.lit("undated-"), F.substring(F.hex("fingerprint"), 1, 1))
+        records = (
+            distinct_session_records(rows)
+            .withColumn("fingerprint", fingerprint(*SESSION_CONTENT_COLUMNS))
+            .withColumn("usage_day", F.coalesce(day, undated))
         )
-        append_new(table, records, ["fingerprint"])
+        append_new(table, records, ["timeoffirstusage", "fingerprint"])
 
     return for_each_batch(session.select(*SESSION_CONTENT_COLUMNS), apply, checkpoint, trigger)
 
@@ -111,13 +123,15 @@ def sync_activity_spells(
     table = spells_table(warehouse)
 
     def apply(spells: DataFrame, batch: Batch) -> None:
-        if table.has_applied(batch):
+        if table.is_replay(batch):
             return
+        store = partial(append_rows, table, sort_by="servedimsi", combine=_net_spells, batch=batch)
         if not table.partitions:
-            table.replace(arranged_for(table, _merge_spells(spells)), batch=batch)
+            store(_merge_spells(spells))
             return
-        with cached(spells):
-            _extend_spells(table, spells, batch)
+        with cached(spells), cached(_spells_in_reach(table, spells)) as old:
+            merged = _merge_spells(old.select(spells.columns).union(spells))
+            store(_net_spells(merged.unionByName(old.withColumn("sign", F.lit(-1)))))
 
     one_record_spells = (
         typed_records(valid_sessions(session))
@@ -128,21 +142,24 @@ def sync_activity_spells(
     return for_each_batch(one_record_spells, apply, checkpoint, trigger)
 
 
-def _extend_spells(table: Table, new: DataFrame, batch: Batch) -> None:
-    """Merge `new` spells into the stored ones, rewriting only the days within their reach.
+def _spells_in_reach(table: Table, new: DataFrame) -> DataFrame:
+    """The stored spells that lie within the gap around a subscriber's `new` ones.
 
     However long ago it began, a spell can only be touched if it ends within the gap before a new
     record or later. That is why the table is partitioned by the day on which spells end.
     """
-    horizon = from_seconds(to_seconds(F.min("spell_start")) - SPELL_GAP_SECONDS).alias("horizon")
-    with cached(new.groupBy("servedimsi").agg(horizon)) as horizons:
-        first_day = horizons.agg(F.min("horizon").cast("date")).first()[0] or date.max
-        days = [day for day in table.partitions if day >= str(first_day)]
-        stored = table.read(days).join(broadcast_if_small(horizons), "servedimsi", "left")
-        in_reach = F.coalesce(F.col("spell_end") > F.col("horizon"), F.lit(False))
-        merged = _merge_spells(stored.where(in_reach).select(*new.columns).union(new))
-        rows = stored.where(~in_reach).drop("horizon").unionByName(merged)
-        table.replace(arranged_for(table, rows), days, batch)
+    gap = F.make_dt_interval(secs=F.lit(SPELL_GAP_SECONDS))
+    reach = new.groupBy("servedimsi").agg(
+        (F.min("spell_start") - gap).alias("after"), (F.max("spell_end") + gap).alias("before")
+    )
+    first_day = reach.agg(F.min("after").cast("date")).first()[0] or date.max
+    stored = table.read([day for day in table.partitions if day >= str(first_day)])
+    near = stored.join(broadcast_if_small(reach), "servedimsi").where("spell_end > after AND spell_start < before")
+    return _net_spells(near)
+
+
+def _net_spells(spells: DataFrame) -> DataFrame:
+    return spells.groupBy(*_SPELL).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
 
 
 def _merge_spells(spells: DataFrame) -> DataFrame:
@@ -158,7 +175,7 @@ def _merge_spells(spells: DataFrame) -> DataFrame:
             "records",
             "volume",
         )
-        .withColumn("end_day", F.col("spell_end").cast("date"))
+        .withColumns({"sign": F.lit(1), "end_day": F.col("spell_end").cast("date")})
     )
 
 

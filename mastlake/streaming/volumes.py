@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mastlake.operators.merge import upsert
+from mastlake.operators.merge import append_rows, upsert
 from mastlake.plans.enrichment import group_usage, weigh_by_cells, weigh_by_offers
 from mastlake.plans.kpi import split_volume_by_technology
 from mastlake.plans.kpi_history import DAY_AND_SIM, dated_usage
@@ -27,16 +27,24 @@ _TRAFFIC_SCHEMA = (
 )
 _WINDOW_KEY = ("window_start", "region")
 
+# How partial sums of one day and SIM add up. Any that is `on_5g` moves the 4G volume of all to 5G.
+_VOLUME_SUMS = (
+    "if(bool_or(on_5g), 0, sum(vol_4g)) AS vol_4g",
+    "sum(vol_5g) + if(bool_or(on_5g), sum(vol_4g), 0) AS vol_5g",
+)
+
 
 def volumes_table(warehouse: Warehouse) -> Table:
-    """The table behind the view `kpi_volumes`.
+    """The table behind the view `kpi_volumes`: each batch appends partial sums, and the view adds them.
 
     A session record with an unknown offer adds no volume but still promotes the day's slot
     traffic, so the table remembers such subscribers and the view hides them.
     """
     table = warehouse.table(f"{KPI_VOLUMES}_state", _VOLUMES_SCHEMA, "date")
     warehouse.create_view(
-        KPI_VOLUMES, f"SELECT date, servedimsi, vol_4g, vol_5g FROM {table.name} WHERE has_offer"
+        KPI_VOLUMES,
+        f"SELECT date, servedimsi, {', '.join(_VOLUME_SUMS)} FROM {table.name} "
+        "GROUP BY date, servedimsi HAVING bool_or(has_offer)",
     )
     return table
 
@@ -57,7 +65,7 @@ def sync_kpi_volumes(
         volumes = split_volume_by_technology(weigh_by_offers(groups, staging.offers)).withColumns(
             {"on_5g": is_session(), "has_offer": F.col("rows") > 0}
         )
-        upsert(table, _add_volumes(volumes), DAY_AND_SIM, _add_volumes, batch)
+        append_rows(table, _add_volumes(volumes), "servedimsi", _add_volumes, batch)
 
     usage = dated_usage(staging).where(F.col("servedimsi").isNotNull())
     usage = usage.select(*DAY_AND_SIM, "feed", "offering_id", "cell_id", "uplink", "downlink")
@@ -65,15 +73,8 @@ def sync_kpi_volumes(
 
 
 def _add_volumes(rows: DataFrame) -> DataFrame:
-    """One row per day and SIM. Any row that is `on_5g` moves the 4G volume of all to 5G."""
-    on_5g = F.bool_or("on_5g")
-    promoted = F.when(on_5g, F.sum("vol_4g")).otherwise(0)
-    return rows.groupBy(*DAY_AND_SIM).agg(
-        (F.sum("vol_4g") - promoted).alias("vol_4g"),
-        (F.sum("vol_5g") + promoted).alias("vol_5g"),
-        on_5g.alias("on_5g"),
-        F.bool_or("has_offer").alias("has_offer"),
-    )
+    flags = (F.bool_or(name).alias(name) for name in ("on_5g", "has_offer"))
+    return rows.groupBy(*DAY_AND_SIM).agg(*map(F.expr, _VOLUME_SUMS), *flags)
 
 
 def stream_kpi_volumes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,22 @@ from decimal import Decimal
 from itertools import combinations, groupby
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from mastlake.audits.customers import duplicate_candidates, reload_changes
 from mastlake.plans.party import (
+    PARTY_PUBLICATION,
     PARTY_TABLE,
     decode_party_changes,
     party_table,
     party_versions,
+    publish_parties,
     read_parties,
     replay_parties,
     run_party_load,
 )
+from mastlake.schemas import MESSAGE_SCHEMA
 from mastlake.sources.party_export import read_party_export
 from mastlake.sources.publishing import PAYMENT_FEED, SUBSCRIPTION_FEED, feed_topic
 from mastlake.sources.topics import FolderTopic
@@ -87,9 +91,10 @@ def test_the_stream_resumes_from_any_stop_without_loss_or_repeat(
         ("1", "Ann", None, "Town", "05", None, "GOLD", 4, 2),
         ("3", "Cy", None, "Town", "90", "0001", "GOLD", 2, 2),
     ]
-    assert_rows(warehouse.read(PARTY_TABLE), streamed + [(*row, None, 0) for row in LOADED[2:]])
+    expected = streamed + [(*row, None, 0) for row in LOADED[2:]]
+    assert_rows(warehouse.read(PARTY_TABLE), [(*row, None, None) for row in expected])
     empty_id = subscription("").encode()
-    rejects = [(3, b"not json", "malformed"), (5, empty_id, "no_id"), (6, None, "no_payload")]
+    rejects = [(0, 3, b"not json", "malformed"), (0, 5, empty_id, "no_id"), (0, 6, None, "no_payload")]
     assert_rows(warehouse.read(PARTY_REJECTS).drop("msg_ts"), rejects)
 
 
@@ -127,6 +132,58 @@ def test_sql_sees_each_batch_of_a_running_stream_and_the_highest_offset_wins(spa
         query.stop()
 
 
+def test_offsets_count_only_within_a_partition_and_a_later_batch_wins(spark, warehouse, topic):
+    def send(*sent):
+        rows = [(offset, datetime(2026, 5, day), text.encode(), partition) for partition, offset, day, text in sent]
+        topic.append(frame(spark, f"{MESSAGE_SCHEMA}, msg_partition int", rows))
+        drain(sync_parties, topic, warehouse)
+        return read_parties(warehouse).select("first_name")
+
+    first = [(0, 899, 9, "Lower offset"), (0, 900, 5, "Winner"), (1, 950, 4, "Earlier")]
+    broken = [(0, 7, 1, "{"), (1, 7, 1, "{")]
+    assert_rows(send(*((*place, subscription("1", name)) for *place, name in first), *broken), [("Winner",)])
+    assert_rows(send((2, 5, 1, subscription("1", "Later batch"))), [("Later batch",)])
+    assert_rows(warehouse.read(PARTY_REJECTS).select("msg_partition", "msg_offset"), [(0, 7), (1, 7)])
+
+
+def test_text_after_the_object_makes_a_message_malformed(spark):
+    endings = [",null]", ',{"customer":{"id":"3"}}]', ',{"end":"0"}]', "]", ",{}"]
+    decoded = decode_party_changes(messages(spark, ['{"customer":{"id":"1"}}' + ending for ending in endings]))
+    assert_rows(decoded.select("id", "reason"), [(None, "malformed")] * len(endings))
+
+
+def test_a_publication_is_plain_files_that_later_ones_leave_alone(spark, warehouse, export, topic):
+    run_party_load(export, warehouse)
+    first = publish_parties(reopened(warehouse))
+    topic.append(messages(spark, [subscription("1", "New")]))
+    drain(sync_parties, topic, warehouse)
+    files = publish_parties(reopened(warehouse)).inputFiles()
+    expected = [("1", "New", None, "Town", "16", "0001", "GOLD"), *LOADED[2:]]
+    assert_rows(first, LOADED)
+    assert_rows(warehouse.read(PARTY_PUBLICATION), expected)
+    assert pq.read_table(files[0].rpartition("/")[0]).shape == (len(expected), 7)
+    assert spark.catalog.getTable(warehouse.name_of(PARTY_PUBLICATION)).tableType == "EXTERNAL"
+
+
+@pytest.mark.parametrize("write", [2, 3])
+def test_counts_are_right_after_a_stop_between_their_write_and_the_tables(spark, warehouse, export, topic, write):
+    run_party_load(export, warehouse)
+    topic.append(messages(spark, [subscription("1"), subscription("new")]))
+    with stopped_at_write(write, recorded=True):
+        drain(sync_party_counts, topic, warehouse)
+    drain(sync_party_counts, topic, warehouse)
+    assert_rows(warehouse.read(PARTY_COUNTS), [("Province B", "?", 3, 0), ("16", "GOLD", 2, 2)])
+
+
+def test_a_payment_with_an_id_counts_by_its_latest_change(spark, warehouse, topic):
+    changes = [
+        ("12", 9, "refunded", "p1"), ("11", 9, "settled", "p1"), ("10", 4, "pending", "p2"), ("10", 5, "settled", "p2")
+    ]
+    topic.append(messages(spark, [payment("1", f"2026-06-01 {hour}:00:00", *rest) for hour, *rest in changes * 2]))
+    drain(sync_payments, topic, warehouse)
+    assert_rows(warehouse.read(PAYMENT_STATE).select("payments", "settled_amount", "last_status"), [(2, 5, "refunded")])
+
+
 def test_a_customer_who_moves_leaves_the_old_group(spark, warehouse, export, topic):
     run_party_load(export, warehouse)
     for offset, postal in enumerate(["16000", "31000"]):
@@ -147,7 +204,7 @@ def test_the_customer_path_ignores_payments_and_does_not_reload(warehouse, expor
     assert_rows(warehouse.read(PARTY_TABLE).select("id", "first_name", "messages"), expected)
 
 
-@pytest.mark.parametrize("write, recorded", [(2, True), (3, True)])
+@pytest.mark.parametrize("write, recorded", [(1, True), (2, False), (2, True)])
 def test_each_payment_counts_once_and_the_latest_is_by_its_own_time(spark, warehouse, topic, write, recorded):
     noon = payment("1", "2026-06-01 12:00:00", 10.5)
     topic.append(messages(spark, [noon, noon, payment("2", "2026-06-01 13:00:00", 7, " FAILED"), "{"]))
@@ -156,8 +213,8 @@ def test_each_payment_counts_once_and_the_latest_is_by_its_own_time(spark, wareh
     topic.append(messages(spark, [noon, payment("1", "2026-05-30 09:00:00", 4), payment("1", "soon", 1)], 4))
     drain(sync_payments, topic, warehouse)
     expected = [
-        ("1", 2, 0, Decimal("14.50"), datetime(2026, 6, 1, 12), Decimal("10.50"), "settled", 0),
-        ("2", 1, 1, Decimal("0.00"), datetime(2026, 6, 1, 13), Decimal("7.00"), "failed", 2),
+        ("1", 2, 0, Decimal("14.50"), datetime(2026, 6, 1, 12), Decimal("10.50"), "settled", 0, 2),
+        ("2", 1, 1, Decimal("0.00"), datetime(2026, 6, 1, 13), Decimal("7.00"), "failed", 2, 0),
     ]
     assert_rows(warehouse.read(PAYMENT_STATE), expected)
     assert_rows(warehouse.read(PAYMENT_LOG).select("msg_offset"), [(0,), (2,), (5,)])

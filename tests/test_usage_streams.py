@@ -4,6 +4,7 @@ import shutil
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from mastlake.definitions import read_definitions, statement
@@ -67,6 +68,26 @@ def test_late_records_and_a_replayed_batch_change_nothing(spark, warehouse, roug
         assert_rows(warehouse.read(table).select(expected.columns), expected.fetchall())
 
 
+@pytest.mark.parametrize(
+    "definition", ["stream_kpi_volumes", "stream_activity_spells", "stream_subscription_activation"]
+)
+def test_ten_late_records_write_about_ten_rows(spark, warehouse, data_root, tmp_path, definition):
+    (job, table), data = JOBS[definition], Dataset(spark, str(tmp_path))
+    for name in (*STREAMED, "offers", "cell_sites"):
+        deliver_part(data_root / "sf0.01", tmp_path, name, 0, 1)
+
+    def run_and_list_files() -> set[str]:
+        job(data, warehouse, warehouse.checkpoint(table), DRAIN)
+        return set(warehouse.read(f"{table}_state").inputFiles())
+
+    before = run_and_list_files()
+    sessions_folder = Path(data.path("session_usage"))
+    records = pq.read_table(sessions_folder)
+    pq.write_table(records.take([len(records) * tenth // 10 for tenth in range(10)]), sessions_folder / "late.parquet")
+    after = run_and_list_files()
+    assert before <= after and sum(pq.read_metadata(file).num_rows for file in after - before) <= 30
+
+
 def test_a_late_record_joins_two_spells_across_midnight(spark, warehouse, tmp_path):
     data = Dataset(spark, str(tmp_path))
     on_time = ["2026-05-10 23:40:00", "2026-05-11 00:30:00", "2026-05-11 01:00:00"]
