@@ -6,6 +6,7 @@ A job returns nothing, a stream to wait for, or rows to show or save. Its docstr
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,11 @@ from mastlake.reports import estimates
 from mastlake.session import build_session
 from mastlake.sources import landing, publishing
 from mastlake.sources.dataset import Dataset
-from mastlake.sources.files import scan_feed_folders
+from mastlake.sources.files import BATCH_BYTES_SETTING, scan_feed_folders
 from mastlake.sources.party_export import read_party_export
 from mastlake.sources.staging import Staging
 from mastlake.sources.storage import StoragePath
+from mastlake.sources.tables import DEFAULT_RETENTION
 from mastlake.sources.topics import STARTING_POSITIONS, KafkaTopic, Topic
 from mastlake.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from mastlake.streaming import activation, payments, sessions, volumes
@@ -43,7 +45,7 @@ _USAGE_STREAMS = (volumes.KPI_VOLUMES, volumes.REGION_TRAFFIC, activation.ACTIVA
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.database)
+    return Warehouse(spark, options.warehouse, options.database, options.retention)
 
 
 def _staging(warehouse: Warehouse, options: Namespace) -> Staging:
@@ -52,9 +54,13 @@ def _staging(warehouse: Warehouse, options: Namespace) -> Staging:
     return landing.stage_landed_files(warehouse, options.area)
 
 
+def _kafka_topic(spark: SparkSession, options: Namespace, feed: str) -> KafkaTopic:
+    return KafkaTopic(spark, options.kafka, publishing.topic_name(feed), dict(options.kafka_option or []))
+
+
 def _topic(warehouse: Warehouse, options: Namespace, feed: str) -> Topic:
     if options.kafka:
-        return KafkaTopic(warehouse.spark, options.kafka, publishing.topic_name(feed))
+        return _kafka_topic(warehouse.spark, options, feed)
     return publishing.feed_topic(warehouse.spark, warehouse.topics, feed)
 
 
@@ -132,8 +138,7 @@ def publish(spark: SparkSession, options: Namespace) -> None:
     topics = publishing.publish_event_files(spark, options.events, warehouse.topics)
     if options.kafka:
         for feed, topic in topics.items():
-            target = KafkaTopic(spark, options.kafka, publishing.topic_name(feed))
-            relay_to_kafka(topic, target, warehouse.checkpoint(f"relay_{feed}"))
+            relay_to_kafka(topic, _kafka_topic(spark, options, feed), warehouse.checkpoint(f"relay_{feed}"))
 
 
 def sync_parties(spark: SparkSession, options: Namespace) -> StreamingQuery:
@@ -145,6 +150,16 @@ def sync_parties(spark: SparkSession, options: Namespace) -> StreamingQuery:
     return sync(topic, warehouse, checkpoint, options.trigger, options.starting)
 
 
+def publish_parties(spark: SparkSession, options: Namespace) -> None:
+    """Publish the party table as plain Parquet for other engines. The stream may keep running."""
+    party.publish_parties(_warehouse(spark, options))
+
+
+def fold_parties(spark: SparkSession, options: Namespace) -> None:
+    """Fold all streamed changes into the party table's own files now. Stop the stream first."""
+    party.party_table(_warehouse(spark, options)).fold()
+
+
 def party_history(spark: SparkSession, options: Namespace) -> None:
     """Rebuild every version of each customer from the published subscription messages."""
     warehouse = _warehouse(spark, options)
@@ -214,8 +229,8 @@ def sql(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def analyse(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run one of the ready-made analyses on a Parquet dataset."""
-    given = {name: getattr(options, name) for name in ("run_date", "cutoff", "seed", "home_network")}
-    parameters = {name: value for name, value in given.items() if value is not None}
+    names = ("run_date", "cutoff", "seed", "home_network", "training_weeks")
+    parameters = {name: getattr(options, name) for name in names if getattr(options, name) is not None}
     analysis = ANALYSES[options.analysis]
     if unknown := parameters.keys() - signature(analysis).parameters.keys():
         raise SystemExit(f"{options.analysis} takes no {', '.join(sorted(unknown))}")
@@ -237,6 +252,11 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
+_SETTINGS = {"type": _setting, "action": "append", "metavar": "NAME=VALUE"}
 _DATE = {"type": parse_date, "metavar": "YYYY-MM-DD"}
 
 _ARGUMENTS = {
@@ -249,9 +269,15 @@ _ARGUMENTS = {
     "query": {"help": "the query; table names need no database"},
     "analysis": {"choices": ANALYSES, "metavar": "analysis", "help": "one of: %(choices)s"},
     "--master": {"help": "Spark master, unless spark-submit names one"},
-    "--conf": {"type": _setting, "action": "append", "metavar": "NAME=VALUE", "help": "a Spark setting"},
+    "--conf": {**_SETTINGS, "help": "a Spark setting"},
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
     "--database": {"default": DEFAULT_DATABASE, "help": "their catalog database (default: %(default)s)"},
+    "--retention": {
+        "type": _hours,
+        "default": DEFAULT_RETENTION,
+        "metavar": "HOURS",
+        "help": "how long superseded files stay readable (default: %(default)s)",
+    },
     "--source": {"help": "land and read this folder of delivered files"},
     "--data": {"help": "read this Parquet dataset instead of landed files"},
     "--area": {"default": landing.DEFAULT_AREA, "help": "staging area (default: %(default)s)"},
@@ -261,19 +287,22 @@ _ARGUMENTS = {
     "--dates": {**_DATE, "nargs": "+", "help": "only these dates"},
     "--files": {"type": int, "help": "number of files to write"},
     "--kafka": {"metavar": "SERVERS", "help": "use the topics of this Kafka cluster"},
+    "--kafka-option": {**_SETTINGS, "help": "an option of Spark's Kafka connector"},
+    "--batch-bytes": {"type": int, "help": "most bytes of files in one batch; the rest waits for the next"},
     "--checkpoint": {"help": "where progress is recorded (default: in the warehouse)"},
     "--trigger": {"default": DEFAULT_TRIGGER, "help": f"batch interval, or '{DRAIN}' to stop when done"},
     "--starting": {"choices": STARTING_POSITIONS, "default": "latest", "help": "where a new stream starts"},
     "--counts": {"action": "store_true", "help": "also keep the counts by province and segment"},
     "--cutoff": {**_DATE, "help": "first day of the week to predict, or of the late deliveries"},
     "--seed": {"type": int, "help": "seed of a sample or a clustering"},
+    "--training-weeks": {"type": int, "help": "learn from only so many of the latest weeks (default: all)"},
     "--home-network": {"help": "the operator's own network code"},
     "--output": {"help": "save all rows as Parquet in this new folder instead of showing some"},
     "--rows": {"type": int, "default": 50, "help": "rows to show (default: %(default)s)"},
 }
-_TARGET = "--warehouse --database"
+_TARGET = "--warehouse --database --retention"
 _STAGED = "--data --area"
-_STREAM = "--kafka --checkpoint --trigger --starting"
+_STREAM = "--kafka --kafka-option --batch-bytes --checkpoint --trigger --starting"
 _RESULT = "--output --rows"
 
 _JOBS: dict[Callable, str] = {
@@ -288,8 +317,10 @@ _JOBS: dict[Callable, str] = {
     ledger: f"{_TARGET} {_STAGED} {_RESULT}",
     load_parties: f"export {_TARGET} --files",
     preview_reload: f"export {_TARGET} {_RESULT}",
-    publish: f"events {_TARGET} --kafka",
+    publish: f"events {_TARGET} --kafka --kafka-option",
     sync_parties: f"{_TARGET} {_STREAM} --counts",
+    publish_parties: _TARGET,
+    fold_parties: _TARGET,
     party_history: _TARGET,
     sync_payments: f"{_TARGET} {_STREAM}",
     customers: f"export events {_TARGET} --trigger",
@@ -297,7 +328,7 @@ _JOBS: dict[Callable, str] = {
     summarise: f"{_TARGET} {_STAGED} {_RESULT}",
     report: f"name {_TARGET} --run-date {_RESULT}",
     sql: f"query {_TARGET} {_RESULT}",
-    analyse: f"analysis dataset --run-date --cutoff --seed --home-network {_RESULT}",
+    analyse: f"analysis dataset --run-date --cutoff --seed --home-network --training-weeks {_RESULT}",
     unused_folders: _TARGET,
 }
 # What these jobs register is for themselves and must not end up in a shared metastore.
@@ -329,6 +360,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("mastlake").setLevel(logging.INFO)
     settings = {"spark.sql.catalogImplementation": "in-memory"} if options.job in _WITH_OWN_CATALOG else {}
+    if batch_bytes := getattr(options, "batch_bytes", None):
+        settings[BATCH_BYTES_SETTING] = batch_bytes
     spark = build_session(f"mastlake {options.command}", options.master, settings | dict(options.conf or []))
     result = options.job(spark, options)
     if isinstance(result, StreamingQuery):

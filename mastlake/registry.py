@@ -9,7 +9,7 @@ from mastlake.audits import customers, deliveries
 from mastlake.audits import volumes as volume_audits
 from mastlake.models import forecast, fraud, outlook, segments
 from mastlake.plans import enrichment, kpi, kpi_history, kpi_steps, lookups, party, usage
-from mastlake.reports import adoption, dashboard, estimates, network, rollout, service, volumes
+from mastlake.reports import adoption, dashboard, estimates, network, revenue, rollout, service, volumes
 from mastlake.sources import landing
 from mastlake.sources.warehouse import Warehouse
 from mastlake.streaming import activation, payments, sessions
@@ -55,6 +55,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
         dashboard.top_wilayas_by_subscribers,
         dashboard.top_wilayas_by_parties,
         dashboard.kpi_by_party_segment,
+        revenue.revenue_by_5g_use,
         volumes.kpi_geo_rollup,
         volumes.tariff_volume_cube,
         volumes.traffic_map_grid,
@@ -129,10 +130,10 @@ TABLES: dict[str, Callable[[Warehouse], object]] = {
     estimates.DAILY_SUMMARIES: estimates.summaries_table,
     party.PARTY_TABLE: party.party_table,
     party.PARTY_HISTORY: party.history_table,
+    party.PARTY_PUBLICATION: party.publication_table,
     party_streams.PARTY_REJECTS: party_streams.rejects_table,
     party_streams.PARTY_COUNTS: party_streams.party_counts_table,
     payments.PAYMENT_LOG: payments.payment_log,
-    payments.PAYMENT_STATE: payments.payment_state,
     payments.PAYMENT_REJECTS: payments.payment_rejects,
     volume_streams.KPI_VOLUMES: volume_streams.volumes_table,
     volume_streams.REGION_TRAFFIC: volume_streams.traffic_table,

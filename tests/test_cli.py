@@ -49,6 +49,8 @@ def test_from_a_delivery_to_a_report(run, rows_of, source, capsys):
     layout = rows_of("compact", "--max-files", 1, "--dates", "2026-06-01")
     assert_rows(layout, [("2026-06-01", 2, 30, 3, 1, True)])
     run("unused-folders")
+    assert capsys.readouterr().out == ""
+    run("unused-folders", "--retention", 0)
     (superseded,) = capsys.readouterr().out.splitlines()
     assert "/kpi_daily_subscriber/v1_" in superseded
     assert_rows(rows_of("report", "regional_5g_volume"), [("North", 3, 1.0)])
@@ -88,11 +90,20 @@ def test_from_an_export_and_events_to_sql(run, rows_of, tmp_path):
         run(job, "--trigger", "drain", "--starting", "earliest")
     query = "SELECT first_name, payments FROM party LEFT JOIN payment_state USING (id)"
     assert_rows(rows_of("sql", query), [("New", None), ("Bo", 1)])
-    run("party-history")
+    for job in ("publish-parties", "fold-parties", "party-history"):
+        run(job)
+    assert_rows(rows_of("sql", "SELECT first_name FROM party_published"), [("New",), ("Bo",)])
     assert_rows(rows_of("sql", "SELECT id, version_no FROM party_history"), [("1", 1)])
     assert_rows(rows_of("preview-reload", export), [("1", "changed", 1, 1)])
 
 
+def test_kafka_options_reach_the_source(run, monkeypatch):
+    topics = []
+    monkeypatch.setattr("mastlake.streaming.party.sync_parties", lambda topic, *_: topics.append(topic))
+    run("sync-parties", "--kafka", "broker.example:9092", "--kafka-option", "maxOffsetsPerTrigger=10")
+    assert topics[0].reader_options("latest")["maxOffsetsPerTrigger"] == "10"
+
+
 @pytest.mark.parametrize(
     "arguments", ["--source in --run-date 2026-02-30", "--source in", "--run-date 2026-06-01"]
 )
