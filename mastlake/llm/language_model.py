@@ -31,6 +31,9 @@ _END_TOKEN = b""
 _GRAMS_PER_SHARD = 1 << 16
 _GRAMS_AT_ONCE = 1 << 14
 _CELLS_PER_PAGE = 1 << 12
+_MOST_TABLE_COPIES = 512
+# No more tokens than this can each make up one part in so many of the corpus.
+_MOST_CONTENDERS = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,8 @@ def score_documents(documents: DataFrame, model: LanguageModel, frequent_words:
     has. Tasks know the counts of the `frequent_words` commonest tokens. The others are looked up by a
     join, in which no key can then be hot.
     """
-    top = model.token_counts.orderBy(F.desc("count"), "token").limit(frequent_words).toArrow().to_pydict()
+    contenders = model.token_counts.where(F.col("count") >= model.train_tokens / _MOST_CONTENDERS)
+    top = contenders.orderBy(F.desc("count"), "token").limit(frequent_words).toArrow().to_pydict()
     frequent = documents.sparkSession.sparkContext.broadcast(dict(zip(top["token"], top["count"])))
     table, mixer = model.table, model.mixer
 
@@ -132,7 +136,7 @@ def _fill_table(grams: DataFrame, slots: int) -> np.ndarray:
         return pa.table({"page": copies["page"][:1], "cells": [cells.astype(np.float32).tobytes()]})
 
     schema = "page long, cells binary"
-    tasks = grams.sparkSession.sparkContext.defaultParallelism
+    tasks = min(grams.sparkSession.sparkContext.defaultParallelism, _MOST_TABLE_COPIES)
     summed = grams.coalesce(tasks).mapInArrow(fill, schema).groupBy("page").applyInArrow(add, schema)
     table = np.zeros((pages, _CELLS_PER_PAGE), np.float32)
     for page, cells in summed.collect():
