@@ -41,7 +41,7 @@ def classify_toxicity(
     )
     network, sample = fit_network(documents, labels, sample_documents, sample_bytes)
     scores = materialize(score_texts(identified(documents, "lang"), network))
-    labelled = scores.join(labels, "doc_id").join(F.broadcast(sample), "text_hash", "left")
+    labelled = scores.join(labels, "doc_id").join(F.broadcast(sample), ["text_hash", "toxic"], "left")
     thresholds = calibrate(labelled.withColumn("score", F.coalesce("score_if_new", "score")))
     threshold = F.coalesce("threshold", F.lit(0.5))
     return join_null_safe(scores, measured_lookup(thresholds), ["lang"], "left").select(
@@ -57,11 +57,11 @@ def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def fit_network(
     documents: DataFrame, labels: DataFrame, sample_documents: int, sample_bytes: int
 ) -> tuple[Network, DataFrame]:
-    """Train on a sample of `labels`, one row per id; also returns the sample's text_hash and score_if_new."""
+    """Train on a sample of `labels`, one row per id; also returns its text_hash, toxic and score_if_new."""
     sample = _draw_sample(documents, labels, sample_documents // 2, sample_bytes // 2)
     texts = [word_hashes(text.as_py()) for text in sample["text"]]
     network, scores = train(texts, sample["toxic"].to_numpy(), labels.agg(F.avg("toxic")).first()[0])
-    scored = pa.table({"text_hash": sample["text_hash"], "score_if_new": pa.array(scores, pa.float64())})
+    scored = sample.drop_columns("text").append_column("score_if_new", pa.array(scores, pa.float64()))
     return network, documents.sparkSession.createDataFrame(scored)
 
 
