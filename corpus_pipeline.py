@@ -39,7 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row, repeated ones too, in sequences that follow the order in which rows are stored."""
-    stored_order = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
+    file = F.input_file_name()
+    stored_order = F.struct(F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id())
     return plan_sequences(docs, default_tokenizer(), stored_order)
 
 
