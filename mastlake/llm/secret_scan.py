@@ -59,9 +59,9 @@ def find_secrets(
 ) -> DataFrame:
     """Per row: doc_id and its `findings` (kind, start, end, log10_guesses, parts), by start and kind.
 
-    A span is the secret alone, in code points with the end excluded. Spans of different kinds may
-    overlap. `weak` and `strong` ones have their cost and the kinds of their parts; `words` is the
-    attacker's dictionary, the likeliest first. A text without secrets has an empty list.
+    Spans count code points, the end excluded, and those of different kinds may overlap. An `assign` span
+    includes the name. `weak` and `strong` ones are the value alone and have its cost and the kinds of its
+    parts; `words` is the attacker's dictionary, the likeliest first. A text without secrets has none.
     """
     guesser = Guesser(words)
     anything = "|".join([*_SHAPES.values(), *_CONTEXTS])
@@ -79,7 +79,7 @@ def find_secrets(
 def scan_text(text: str, guesser: Guesser, strong_from: float = STRONG_FROM) -> list[Finding]:
     """The findings of one text."""
     findings = [
-        Finding(kind, *match.span(1))
+        Finding(kind, *match.span())
         for kind, shape in _SHAPES.items()
         for match in re.finditer(shape, text, re.ASCII)
         if len(match[1]) >= _SHORTEST_ASSIGNED

@@ -28,7 +28,7 @@ def assert_reports_the_shapes(report, texts: dict) -> None:
     assert len(rows) == len(texts) and any(row.n_assign for row in rows)
     for row in rows:
         found = sorted(
-            (match.start(1), rank, kind, match.end(1))
+            (match.start(), rank, kind, match.end())
             for rank, (kind, shape, shortest) in enumerate(SHAPES)
             for match in re.finditer(shape, texts[row.doc_id], re.ASCII)
             if len(match[1]) >= shortest
@@ -116,9 +116,8 @@ def test_the_corpus_matches_plain_patterns_and_clean_documents_get_no_span(spark
 def test_a_very_long_value_at_the_end_of_a_very_long_text_is_priced_whole():
     value = Random(2).randbytes(20_000).hex()
     findings = scan_text("é " * 500_000 + "token=" + value, GUESSER)
-    assert [finding[:3] for finding in findings] == [
-        (kind, 1_000_006, 1_040_006) for kind in ("assign", "hex", "strong")
-    ]
+    starts = {"assign": 1_000_000, "hex": 1_000_006, "strong": 1_000_006}
+    assert [finding[:3] for finding in findings] == [(kind, start, 1_040_006) for kind, start in starts.items()]
 
 
 def test_odd_rows_and_no_rows_have_no_findings(odd_documents, odd, no_documents):
