@@ -2,10 +2,8 @@
 
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastlake.operators.joins import broadcast_if_small, join_null_safe
@@ -101,13 +99,19 @@ def unseen_rows(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     leading, kind = F.col(key[0]), table.schema[key[0]].dataType
     bounds = F.min(leading).cast("string"), F.max(leading).cast("string")
     spans = rows.groupBy(F.col(table.partition_by).cast("string")).agg(*bounds).collect()
-    ranges = (leading.between(F.lit(least).cast(kind), F.lit(greatest).cast(kind)) for _, least, greatest in spans)
-    in_reach = reduce(or_, ranges, F.lit(False))
-    stored = table.read([partition for partition, *_ in spans]).where(in_reach).select(*key)
+    ranges = [leading.between(F.lit(least).cast(kind), F.lit(greatest).cast(kind)) for _, least, greatest in spans]
+    stored = table.read([partition for partition, *_ in spans]).where(_any_of(ranges)).select(*key)
     seen = stored.join(broadcast_if_small(rows.select(*key)), list(key), "left_semi")
     return rows.join(seen, list(key), "left_anti")
 
 
+def _any_of(conditions: list[Column]) -> Column:
+    """As a balanced tree, since a chain of thousands would overflow the planner's stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
+
+
 def append_new(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Append the rows, one per non-null `key`, that are not stored yet. Safe to repeat."""
     table.resume_writing()

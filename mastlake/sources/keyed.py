@@ -92,6 +92,10 @@ class KeyedTable:
         """`rows` combined to one per key."""
         return rows.groupBy(self._key).agg(*map(F.expr, self._merged))
 
+    def resume_writing(self) -> None:
+        """Become the table's writer, and finish a write that an earlier one had only recorded."""
+        self._layers.resume_writing()
+
     def is_replay(self, batch: Batch | None) -> bool:
         """Resume writing, and tell whether this micro-batch has been stored already."""
         return self._layers.is_replay(batch)

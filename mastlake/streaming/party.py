@@ -64,6 +64,7 @@ def sync_parties(
     `before_upsert` sees each batch's new party rows while the table still has the old ones.
     """
     parties, rejects = party_table(warehouse), rejects_table(warehouse)
+    parties.resume_writing()
 
     def apply(changes: DataFrame, batch: Batch) -> None:
         with cached(changes):
