@@ -30,13 +30,13 @@ def join_documents(documents: DataFrame, stored: DataFrame, how: str) -> DataFra
     return documents.join(broadcast_if_small(stored), is_same_document(documents, stored), how)
 
 
-def keep_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of `documents`, with all their columns, whose row in `verdicts` says `kept`.
+def keep_documents(documents: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The rows of `documents`, with all their columns, whose row in `decisions` says `kept`.
 
     If only some of the rows with one id and text are kept, one stays: the first by its other columns.
     """
     losing = materialize(
-        verdicts.groupBy(*IDENTITY)
+        decisions.groupBy(*IDENTITY)
         .agg(F.bool_or("kept").alias("some_kept"), F.bool_and("kept").alias("all_kept"))
         .where(~F.col("all_kept"))
     )
