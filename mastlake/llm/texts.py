@@ -14,6 +14,7 @@ from mastlake.operators.joins import planned_size
 
 CHUNK_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_PER_ROW = 64
 _SMALLEST_TASK_BYTES = 256 << 10
 _SMALLEST_SPLIT_BYTES = 2 << 20
@@ -47,7 +48,7 @@ def map_texts(rows: DataFrame, function: Callable[[list[bytes]], Sequence], adde
             columns = [pa.array(values, kind) for values, kind in zip(results, added_types, strict=True)]
             yield pa.record_batch([*chunk.drop_columns("text").columns, *columns], names=arrow_schema.names)
 
-    return _as_bytes(rows).mapInArrow(apply, schema)
+    return _for_python(rows).mapInArrow(apply, schema)
 
 
 def count_in_texts(rows: DataFrame, items: Callable[[list[bytes]], pa.Array], key: str) -> DataFrame:
@@ -61,7 +62,7 @@ def count_in_texts(rows: DataFrame, items: Callable[[list[bytes]], pa.Array], ke
         counted = (pc.value_counts(items(chunk["text"].to_pylist())) for chunk in _chunks(batches))
         return partial_sums(pa.table(counts.flatten(), names=[name, "count"]) for counts in counted)
 
-    partial = _as_bytes(rows.select("text")).mapInArrow(count, f"{key}, count long")
+    partial = _for_python(rows.select("text")).mapInArrow(count, f"{key}, count long")
     return partial.groupBy(name).agg(F.sum("count").alias("count"))
 
 
@@ -84,7 +85,13 @@ def partial_sums(tables: Iterable[pa.Table], max_rows: int = 1 << 20) -> Iterato
         yield from combined(held).to_batches()
 
 
-def _as_bytes(rows: DataFrame) -> DataFrame:
+def _for_python(rows: DataFrame) -> DataFrame:
+    """`rows` with their texts as bytes, to be sent in small batches unless the session has chosen a size.
+
+    A batch is held several times over, outside the heap and in the worker, so Spark's 64 MB are costly.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, str(8 * CHUNK_BYTES)))
     return spread(rows).withColumn("text", or_empty().cast("binary"))
 
 
