@@ -2,7 +2,9 @@
 
 import json
 import os
-from itertools import islice, pairwise
+import re
+from array import array
+from itertools import count, islice
 from pathlib import Path
 
 import numpy as np
@@ -19,9 +21,11 @@ END_ID = 0
 CACHED_WORDS = 650_000
 
 _ID_BYTES = 4
-_WORDS_PER_CALL = 256
 _LONGEST_CACHED_WORD = 32
+_MARKER = re.compile(r"<[\w|/]+>")
 _IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+# A byte-level vocabulary writes a visible Latin-1 byte as itself and numbers the others from 256.
+_BYTE_ALPHABET = dict(zip((byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()), count(256)))
 
 
 def default_tokenizer() -> Path:
@@ -44,10 +48,11 @@ class TextEncoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each of these UTF-8 texts."""
         if not self._by_word:
-            return self._tokenize(texts)
+            return [_tokenize(self._tokenizer(), text) for text in texts]
         words, text_starts = _cut_into_words(texts)
         coded = words.dictionary_encode()
-        ids = pa.array(self._look_up(coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._look_up(distinct), pa.large_binary()).take(coded.indices)
         nothing = pa.scalar(b"", pa.large_binary())
         return pc.binary_join(pa.LargeListArray.from_arrays(text_starts, ids), nothing).to_pylist()
 
@@ -56,28 +61,38 @@ class TextEncoder:
         if len(shared["words"]) > CACHED_WORDS:
             # Frequent words come early, so the older ones are those worth keeping.
             shared["words"] = dict(islice(shared["words"].items(), CACHED_WORDS * 3 // 4))
-        found = list(map(shared["words"].get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._tokenize([words[place] for place in missing])):
-            found[place] = ids
-            if len(words[place]) <= _LONGEST_CACHED_WORD:
-                shared["words"][words[place]] = ids
-        return found
-
-    def _tokenize(self, texts: list[bytes]) -> list[bytes]:
+        known, tokenizer = shared["words"], self._tokenizer()
+        merge = tokenizer.model.tokenize
+
+        def learn(word: bytes) -> bytes:
+            if _is_plain_word(word):
+                tokens = merge(word.decode("latin-1").translate(_BYTE_ALPHABET))
+                ids = array("I", [token.id for token in tokens]).tobytes()
+            else:
+                ids = _tokenize(tokenizer, word)
+            if len(word) <= _LONGEST_CACHED_WORD:
+                known[word] = ids
+            return ids
+
+        return [ids or learn(word) for word, ids in zip(words, map(known.get, words))]
+
+    def _tokenizer(self) -> Tokenizer:
         shared = self._shared.value
         if "tokenizer" not in shared:
             shared["tokenizer"] = Tokenizer.from_str(shared["definition"])
             shared["tokenizer"].no_truncation()
             shared["tokenizer"].no_padding()
-        encoded = []
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            parts = [text.decode(errors="replace") for text in texts[start : start + _WORDS_PER_CALL]]
-            tokens = shared["tokenizer"].encode(parts, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(tokens.ids, "<u4").tobytes()
-            bounds = np.searchsorted(tokens.word_ids, np.arange(len(parts) + 1)) * _ID_BYTES
-            encoded += [ids[first:beyond] for first, beyond in pairwise(bounds.tolist())]
-        return encoded
+        return shared["tokenizer"]
+
+
+def _tokenize(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return array("I", tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids).tobytes()
+
+
+def _is_plain_word(word: bytes) -> bool:
+    """Whether the tokenizer would not split this further: letters of the long-established scripts, after a space."""
+    letters = word.removeprefix(b" ")
+    return letters.isalpha() or (letters.decode(errors="replace").isalpha() and max(letters) < 0xE0)
 
 
 def _splits_into_words(definition: dict) -> bool:
@@ -89,7 +104,7 @@ def _splits_into_words(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(
-            token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,")
+            token["lstrip"] or token["rstrip"] or token["single_word"] or not _MARKER.fullmatch(token["content"])
             for token in definition["added_tokens"]
         )
     )
@@ -98,13 +113,18 @@ def _splits_into_words(definition: dict) -> bool:
 def _cut_into_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, which lose no byte, and the first word of each text followed by their number.
 
-    A cut lies between visible ASCII and a space or line end, and between a letter and a stop or comma.
+    A cut lies between a visible character and a space or line end, between a letter and a stop or comma,
+    and after a lone line end that a letter follows.
     """
     data = np.frombuffer(b"".join(texts), np.uint8)
     before, after = data[:-1], data[1:]
     text_starts = np.cumsum([0, *map(len, texts)])
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (before > 0x20) & (before < 0x7F) & ((after == ord(" ")) | (after == ord("\n")))
+    ends_visible = (before > 0x20) & (before < 0x7F)
+    ends_visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
+    is_cut[1:-1] = ends_visible & ((after == ord(" ")) | (after == ord("\n")))
+    line_ends = np.flatnonzero(before == ord("\n"))
+    is_cut[line_ends + 1] = is_cut[line_ends] & _IS_ASCII_LETTER[after[line_ends]]
     stops = np.flatnonzero((after == ord(".")) | (after == ord(",")))
     is_cut[stops + 1] = _IS_ASCII_LETTER[before[stops]]
     is_cut[text_starts] = True

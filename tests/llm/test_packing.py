@@ -17,7 +17,7 @@ from mastlake.llm.tokens import TextEncoder, default_tokenizer
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, prose
 
-FRAGMENTS = [*"aZé1.,'!< \n\t \u0085\x1ć語", "'s", "'ll", "the", "  ", "\n\n", "...", "<|endoftext|>"]
+FRAGMENTS = [*"aZé×ж1.,'!< \n\t \u0085\x1ć語", "'s", "'ll", "the", "  ", "\n\n", "...", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
