@@ -186,9 +186,8 @@ def _connect(suspects: DataFrame, radius: int, min_similarity: float, slice_size
                 yield pa.record_batch(list(map(pa.array, zip(*links))), names=["source", "target"])
 
     def links_in(tiled: DataFrame) -> DataFrame:
-        return _members(
-            tiled, F.struct("node", "fingerprint", "line")
-        ).mapInArrow(verify, "source string, target string")
+        tiles = _members(tiled, F.struct("node", "fingerprint", "line"))
+        return tiles.mapInArrow(verify, "source string, target string")
 
     weight = 1 + F.length("line") / _BYTES_PER_ITEM
     bucketed = into_buckets(suspects, radius).withColumns({"node": _form_name(), "weight": weight})
@@ -203,12 +202,12 @@ def _connect(suspects: DataFrame, radius: int, min_similarity: float, slice_size
 
 
 def _pair_outsiders(sliced: DataFrame, components: DataFrame, slice_size: int) -> DataFrame:
-    """Tiles in which each form outside its bucket's largest group meets every slice of the bucket."""
-    labelled = materialize(
-        sliced.join(
-            broadcast_if_small(components), "node", "left"
-        ).withColumn("component", F.coalesce("component", "node"))
-    )
+    """Tiles in which each form outside its bucket's largest group meets every slice of the bucket.
+
+    The outsiders are cut into `parties` of a slice's size, and each party visits each of the `hosts` slices.
+    """
+    joined = sliced.join(broadcast_if_small(components), "node", "left")
+    labelled = materialize(joined.withColumn("component", F.coalesce("component", "node")))
     sizes = labelled.groupBy("bucket", "component").count()
     largest = sizes.groupBy("bucket").agg(F.max_by("component", "count").alias("component"))
     outside = labelled.join(measured_lookup(largest), ["bucket", "component"], "left_anti")
@@ -220,9 +219,8 @@ def _pair_outsiders(sliced: DataFrame, components: DataFrame, slice_size: int) -
     counts = parties.select("bucket", F.col("slices").alias("parties")).distinct()
 
     def tiled(rows: DataFrame, own: str, other: str, others: str) -> DataFrame:
-        numbered = rows.withColumnRenamed("slice", own).withColumn(
-            other, F.explode(F.sequence(F.lit(0), F.col(others) - 1))
-        )
+        each_other = F.explode(F.sequence(F.lit(0), F.col(others) - 1))
+        numbered = rows.withColumnRenamed("slice", own).withColumn(other, each_other)
         return numbered.select(F.xxhash64("bucket", "host", "party").alias("tile"), "node", "fingerprint", "line")
 
     hosts = labelled.join(measured_lookup(counts), "bucket")
