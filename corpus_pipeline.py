@@ -4,6 +4,8 @@ Each stage takes (spark, docs, sf_dir) and works on all that the stage before it
 result as Parquet in the cluster's shared folder, so a lost executor costs at most part of one stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from mastlake.llm.packing import plan_sequences
 from mastlake.llm.queries import read_documents, training_labels
 from mastlake.llm.tokens import default_tokenizer
 from mastlake.llm.toxicity import drop_toxic
+from mastlake.session import build_session
 from mastlake.sources.scratch import materialize
 
 
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("dataset", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.dataset).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
