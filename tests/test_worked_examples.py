@@ -245,3 +245,95 @@ def test_only_unknown_and_repeated_lookup_keys_are_listed(analyse):
         cell_sites=[cell(), cell("ID")],
     )
     assert_rows(found, [("offer", "2", 2, 3, 36, 1), ("cell", "ID", 0, 1, 3, 0)])
+
+
+def test_weeks_around_a_first_use_and_a_launch_leave_out_the_day_itself(analyse):
+    tables = {
+        "session_usage": [session("a"), session("b"), session("b", time=at(17)), session("too late", time=at(12))],
+        "slot_usage": [*(slot("a", time=at(day)) for day in (2, 3, 9, 9, 18)), slot(None, time=at(11))],
+        "cell_sites": [cell(cell_site_id="s"), cell("c2", cell_site_id="s", technologie="5G", start_date=NOON[:10])],
+    }
+    assert_rows(analyse("adoption_uplift", **tables), [(SENT.date(), 2, 90, 3, 1, 1 / 30)])
+    assert_rows(analyse("site_launch_impact", **tables), [("s", SENT.date(), 90, 30 + 3 + 3, 1, 2)])
+
+
+def test_one_5g_cell_covers_its_site_and_the_other_sites_are_candidates(analyse):
+    sites = [cell(cell_site_id="s"), cell("c2", wilaya="W2", cell_site_id="s", technologie="5G")]
+    tables = {
+        "session_usage": [session("a"), session("a")],
+        "slot_usage": [slot("a", cell="c4"), slot("a", cell="c3"), slot("b", cell="c4"), slot(None, cell="c3")],
+        "cell_sites": [*sites, cell("c3", cell_site_id="t"), cell("c4", cell_site_id="u"), cell("no site")],
+    }
+    assert_rows(analyse("wilaya_5g_coverage", **tables), [("W1", 3, 1, 2, 1, 0.5), ("W2", 1, 1, 0, 0, None)])
+    assert_rows(analyse("upgrade_candidate_sites", **tables), [("North", 1, "t", 1, 30), ("North", 2, "u", 1, 30)])
+
+
+def test_the_cube_counts_a_subscriber_once_per_group(analyse):
+    slots = [slot("a"), slot("b"), slot("b"), slot(None)]
+    cube = analyse("tariff_volume_cube", session_usage=[session("a")], slot_usage=slots, offers=[offer(main_tp=None)])
+    totals = {"4G": (2, 90, 3), "5G": (1, 0, 30), None: (2, 90, 33)}
+    others = [("UNKNOWN", "A"), ("UNKNOWN", None), (None, "A"), (None, None)]
+    assert_rows(cube, [(line_type, *rest, *totals[line_type]) for line_type in totals for rest in others])
+
+
+def test_map_squares_round_down_and_bands_go_by_volume(analyse):
+    tables = {
+        "session_usage": [session("a"), session("off the map", cell="c2")],
+        "slot_usage": [slot("b")],
+        "cell_sites": [cell(east="-0.3"), cell("c2", north="91")],
+    }
+    squares = [(1, -1, 36), (8, -3, 292), (64, -20, 2336)]
+    assert_rows(analyse("traffic_map_grid", **tables), [(*square, 2, 1, 30, 3) for square in squares])
+    bands = [(1, 1, 30, 0, 30, 30 / 36), (34, 1, 3, 3, 3, 33 / 36), (67, 1, 3, 3, 3, 1.0)]
+    assert_rows(analyse("volume_concentration", **tables), bands)
+
+
+def test_a_transition_takes_at_most_an_hour(analyse):
+    visits = [("y", "12:00:00"), ("x", "12:00:00"), ("x", "12:00:00"), (None, "12:30:00"), ("x", "13:00:00")]
+    sessions = [session("a", cell=place, time=at(10, time)) for place, time in [*visits, ("z", "14:00:01")]]
+    found = analyse("cell_transitions", session_usage=sessions, slot_usage=[slot("b", cell=place) for place in "xy"])
+    assert_rows(found, [("x", "y", 2, 2), ("y", "x", 1, 1)])
+
+
+def test_the_peak_counts_subscribers_and_not_their_intervals(analyse):
+    spans = [("a", 10, 20), ("a", 10, 30), ("b", 30, 50), ("c", 40, 45), ("a", 46, 55), (None, 10, 59)]
+    slots = [slot(sim, time=at(10, f"12:00:{start}"), ranendtime0=at(10, f"12:00:{end}")) for sim, start, end in spans]
+    assert_rows(analyse("cell_peak_concurrency", slot_usage=slots), [("c1", 2, SENT.replace(second=40), 45)])
+
+
+def test_a_silent_day_of_a_busy_province_is_an_anomaly(analyse):
+    sessions = [session("a", time=at(day)) for day in (4, 5)] * 3 + [session("a", cell="c2", time=at(6))] * 2
+    found = analyse("traffic_anomalies", session_usage=sessions, cell_sites=[cell(), cell("c2", wilaya="W2")])
+    assert_rows(found, [("W1", date(2026, 5, 6), 0, 3.0, 0.25)])
+
+
+def test_a_week_is_compared_only_with_the_one_just_before(analyse):
+    found = analyse(
+        "kpi_weekly_subscriber",
+        session_usage=[session("a", cell="c2", time=at(4)), session("a", cell="gone", time=at(11)), session(None)],
+        slot_usage=[slot("a"), slot("a", time=at(25))],
+        cell_sites=[cell(), cell("c2", wilaya="W2")],
+    )
+    weeks = [(4, 2, 1, 30, 3, "W1", None), (11, 1, 1, 0, 3, None, -30), (25, 1, 0, 30, 0, "W1", None)]
+    assert_rows(found, [(date(2026, 5, day), "a", *rest) for day, *rest in weeks])
+
+
+def test_volume_texts_are_classed_and_their_column_profiled(analyse):
+    sessions = [session("a", up=text) for text in (None, "", "x", "-1", "7", "10.00", "7", "1.75")]
+    kinds = [("null", 1, None), ("empty", 1, ""), ("unreadable", 1, "x"), ("negative", 1, "-1")]
+    uplink = [("session", "uplink", *kind) for kind in [*kinds, ("clean", 3, "10.00"), ("irregular", 1, "1.75")]]
+    audit = analyse("volume_text_audit", session_usage=sessions)
+    assert_rows(audit, [*uplink, ("session", "downlink", "clean", 8, "2.00")])
+    profile = analyse("staging_column_profile", session_usage=sessions).where("column_name = 'datavolumefbcuplink'")
+    assert_rows(profile, [("session_usage", "datavolumefbcuplink", 8, 1, 1, 6, 5, "", "x")])
+
+
+def test_a_province_is_found_by_its_code_or_its_commonest_name(analyse):
+    names = [("Été", "07"), ("Été", "07"), ("Other", "07"), ("Été", "09"), ("Short", "7")]
+    found = analyse(
+        "party_wilaya_repair",
+        cell_sites=[cell(wilaya=name, code_wilaya=code) for name, code in names],
+        party_extract=[{"province": province} for province in (" ÉTÉ ", "09", "Ete", "Other", None)],
+    )
+    unmatched = [(None, province, None, None) for province in ("Ete", "Other", None)]
+    assert_rows(found, [(None, " ÉTÉ ", "07", "Été"), (None, "09", "09", "Été"), *unmatched])
