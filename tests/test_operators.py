@@ -120,7 +120,11 @@ def test_events_are_counted_in_ranges_with_both_ends(spark, random):
     assert_rows(found, expected)
 
 
-def test_components_of_a_long_chain_a_star_and_random_edges(spark, many_partitions, random):
+@pytest.mark.parametrize("bytes_per_task", [1, 1 << 20])
+def test_components_of_a_long_chain_a_star_and_random_edges(
+    spark, many_partitions, random, monkeypatch, bytes_per_task
+):
+    monkeypatch.setattr("mastlake.operators.graphs._EDGE_BYTES_PER_TASK", bytes_per_task)
     edges = [(f"chain{number}", f"chain{number + 1}") for number in range(150)]
     edges += [("hub", f"spoke{number}") for number in range(100)] + [("alone", "alone")]
     edges += [(f"n{random.randrange(150)}", f"n{random.randrange(150)}") for _ in range(80)]
