@@ -1,10 +1,11 @@
 """A small convolutional text classifier in NumPy (after Kim, EMNLP 2014).
 
 A word is known by hashes of itself and of its first letters, which its inflections share. Each hash picks
-a row of an embedding table.
-Filters of several widths slide over the embedded words, the strongest response of each is kept, and a
-logistic layer weighs these. The first number of an embedding starts as the log odds that counting gives
-its word, which lets the network learn from a few dozen examples.
+a row of an embedding table. Filters of several widths slide over the embedded words, the strongest
+response of each is kept, and a logistic layer weighs these.
+
+The first number of an embedding starts as the log odds that counting gives its word, which lets the
+network learn from a few dozen examples.
 """
 
 import unicodedata
