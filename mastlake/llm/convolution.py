@@ -1,8 +1,9 @@
 """A small convolutional text classifier in NumPy (after Kim, EMNLP 2014).
 
 A word is known by hashes of itself and of its first letters, which its inflections share. Each hash picks
-a row of an embedding table. Filters of several widths slide over the embedded words, the strongest
-response of each is kept, and a logistic layer weighs these.
+a row of an embedding table. Filters of several widths slide over the embedded words, max pooling keeps
+the few strongest responses of each, and a logistic layer weighs these. The runners-up (k-max pooling,
+Kalchbrenner et al., ACL 2014) tell a text full of abuse from one with a single doubtful word.
 
 The first number of an embedding starts as the log odds that counting gives its word, which lets the
 network learn from a few dozen examples.
@@ -20,6 +21,7 @@ TABLE_ROWS = 1 << 18
 DIMENSIONS = 4
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
+MAXIMA = 3
 STEM_LENGTHS = (4, 6)
 STEPS = 8000
 
@@ -30,6 +32,8 @@ _REACH = max(FILTER_WIDTHS)
 _WORDS_AT_ONCE = 1 << 15
 # The table's extra last row stays zero. It serves unknown words and pads the end of a text.
 _BLANK = -1
+# Responses this close come from the same words, and differ only by rounding.
+_SAME_RESPONSE = 1e-4
 
 _FEWEST_USES = 2
 _PRIOR_USES = 3.0
@@ -73,9 +77,10 @@ class Network(NamedTuple):
 
     def answer(self, parts: Iterable[np.ndarray]) -> float:
         """The probability for a text's embedded windows, given in any number of parts."""
-        strongest = np.max([(self.filters @ inputs.T).max(axis=1) for inputs in parts], axis=0)
+        finalists = [_strongest(self.filters @ inputs.T)[0] for inputs in parts]
+        strongest = finalists[0] if len(finalists) == 1 else _strongest(np.vstack(finalists).T)[0]
         pooled = np.maximum(strongest + self.filter_biases, 0)
-        return float(logistic(np.float64(pooled @ self.weights + self.bias)))
+        return float(logistic(np.float64(np.vdot(pooled, self.weights) + self.bias)))
 
     def rows_of(self, hashes: np.ndarray) -> np.ndarray:
         rows = (hashes % len(self.owners)).astype(np.int32)
@@ -123,24 +128,38 @@ def train(
 def _descend(
     network: Network, shape: np.ndarray, windows: np.ndarray, inputs: np.ndarray, label: int, pace: float
 ) -> None:
-    """One step against the gradient of a text's log loss. It reaches each filter's strongest window only."""
+    """One step against the gradient of a text's log loss. It reaches each filter's strongest windows only."""
     _, embeddings, filters, filter_biases, weights, bias = network
-    responses = filters @ inputs.T
-    strongest = responses.argmax(axis=1)
-    pooled = np.maximum(responses[np.arange(len(filters)), strongest] + filter_biases, 0)
-    error = float(logistic(pooled @ weights + bias)) - int(label)
+    strongest, places = _strongest(filters @ inputs.T)
+    pooled = np.maximum(strongest + filter_biases, 0)
+    error = float(logistic(np.vdot(pooled, weights) + bias)) - int(label)
     pooled_errors = error * weights * (pooled > 0)
 
-    input_errors = (pooled_errors[:, None] * filters).reshape(-1, DIMENSIONS)
-    np.subtract.at(embeddings, windows[strongest].ravel(), pace * _EMBEDDING_RATE * input_errors)
+    input_errors = (pooled_errors[..., None] * filters).reshape(-1, DIMENSIONS)
+    np.subtract.at(embeddings, windows[places].ravel(), pace * _EMBEDDING_RATE * input_errors)
     embeddings[_BLANK] = 0
     rate = pace * _LEARNING_RATE
-    filters -= rate * (pooled_errors[:, None] * inputs[strongest] * shape + _DECAY * filters)
-    filter_biases -= rate * pooled_errors
+    filters -= rate * ((pooled_errors[..., None] * inputs[places]).sum(axis=0) * shape + _DECAY * filters)
+    filter_biases -= rate * pooled_errors.sum(axis=0)
     weights -= rate * (error * pooled + _DECAY * weights)
     bias -= rate * error
 
 
+def _strongest(responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By rank and filter, the `MAXIMA` largest different `responses` and their places. Overwrites `responses`.
+
+    A repeated word thus counts once. Ranks that a short text cannot fill get minus infinity.
+    """
+    filters = np.arange(len(responses))
+    values, places = [], []
+    for _ in range(MAXIMA):
+        if values:
+            responses[responses > values[-1][:, None] - _SAME_RESPONSE] = -np.inf
+        places.append(responses.argmax(axis=1))
+        values.append(responses[filters, places[-1]])
+    return np.array(values), np.array(places)
+
+
 def _windows(rows: np.ndarray, padding: int) -> np.ndarray:
     """For each word, its table rows and those of the next words. A text without words has one blank window."""
     padded = np.full((max(len(rows), 1) + _REACH - 1) * _HASHES_PER_WORD, padding, rows.dtype)
@@ -199,6 +218,5 @@ def _initial_network(
     shape = np.arange(_REACH).repeat(_HASHES_PER_WORD * DIMENSIONS) < widths
     filters = random.normal(0, 0.1, shape.shape)
     filters[:, ::DIMENSIONS] = random.uniform(0, 1, filters[:, ::DIMENSIONS].shape) / widths
-    zeros = np.zeros(len(filters))
-    parameters = embeddings, filters * shape, zeros, zeros, _logit(share)
+    parameters = embeddings, filters * shape, np.zeros(len(filters)), np.zeros((MAXIMA, len(filters))), _logit(share)
     return Network(owners, *(np.array(values, np.float32) for values in parameters)), shape

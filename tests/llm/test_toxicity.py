@@ -47,6 +47,18 @@ def test_wide_filters_tell_a_phrase_from_its_words():
     assert score(hidden(random, "zorb you")) < 0.5 < score(hidden(random, "you zorb"))
 
 
+def test_several_doubtful_words_weigh_more_than_one_of_them_repeated():
+    random, doubtful = Random(4), ["zorblax", "quenty", "vrimp", "jaxxow", "wuggy"]
+
+    def scattered(words: list[str]) -> str:
+        return " ".join(f"{hidden(random, word)} {prose(random, 3)}" for word in words)
+
+    clean, toxic = ([scattered(random.sample(doubtful, count)) for _ in range(200)] for count in (1, 3))
+    score = trained(clean + [hidden(random, "") for _ in range(400)], toxic)
+    assert score(scattered(doubtful[:1] * 3)) < 0.5 < score(scattered(doubtful[:3]))
+    assert score((" plain " * 40_000).join(doubtful[:3])) > 0.5
+
+
 def test_held_out_documents_of_the_corpus_are_told_apart(spark, data_root):
     folder = str(data_root / "sf0.1")
     scores = toxicity_scores(spark, folder)
@@ -55,7 +67,7 @@ def test_held_out_documents_of_the_corpus_are_told_apart(spark, data_root):
     held_out = scores.where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
     rates = F.avg("predicted"), F.avg(F.col("rejected").cast("int"))
     clean, toxic = held_out.groupBy("toxic").agg(*rates).sort("toxic").collect()
-    assert max(clean[1:]) < 0.02 and min(toxic[1:]) > 0.85
+    assert max(clean[1:]) < 0.01 and min(toxic[1:]) > 0.9
 
 
 def test_each_language_gets_the_threshold_that_its_labels_pay_for(spark):
