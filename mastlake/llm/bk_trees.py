@@ -39,8 +39,11 @@ class Forest:
         parents = parents + np.repeat(self._roots, sizes)
         children = np.flatnonzero(parents != np.arange(len(values)))
         edges = parents[children] * _DISTANCES + bit_distance(values[children], values[parents[children]])
-        by_edge = np.argsort(edges)
-        self._edges, self._children = edges[by_edge], children[by_edge]
+        self._children = children[np.argsort(edges)]
+        # For each node and distance, how many edges come before it; any run of distances is then a slice.
+        self._edges_before = np.zeros(len(values) * _DISTANCES + 1, np.int32)
+        self._edges_before[edges + 1] = 1
+        self._edges_before.cumsum(out=self._edges_before)
 
     def search(
         self, queries: np.ndarray, trees: np.ndarray, radius: int
@@ -58,8 +61,8 @@ class Forest:
             distance = bit_distance(queries[asking], self._values[nodes]).astype(np.int64)
             if (near := distance <= radius).any():
                 yield asking[near], nodes[near]
-            first = np.searchsorted(self._edges, nodes * _DISTANCES + np.maximum(distance - radius, 0))
+            first = self._edges_before[nodes * _DISTANCES + np.maximum(distance - radius, 0)]
             beyond = nodes * _DISTANCES + np.minimum(distance + radius + 1, _DISTANCES)
-            followed = np.searchsorted(self._edges, beyond) - first
+            followed = self._edges_before[beyond] - first
             if followed.any():
                 pending.append((np.repeat(asking, followed), self._children[ranges(first, followed)]))

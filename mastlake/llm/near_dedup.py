@@ -17,11 +17,11 @@ from xxhash import xxh64_intdigest
 
 from mastlake.llm.arrays import unnest
 from mastlake.llm.bk_trees import Forest, grow_trees
-from mastlake.llm.pigeonhole import crowded_buckets, into_buckets, into_slices
+from mastlake.llm.pigeonhole import crowded_buckets, into_buckets, into_slices, largest_groups, outsiders
 from mastlake.llm.selection import IDENTITY, identified, keep_documents
 from mastlake.llm.texts import map_texts
 from mastlake.operators.graphs import connected_components, smallest_connected
-from mastlake.operators.joins import broadcast_if_small, measured_lookup
+from mastlake.operators.joins import broadcast_if_small, measured_lookup, planned_size
 from mastlake.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -32,6 +32,10 @@ BROADCAST_TREE_BYTES = 1 << 20
 
 _SEED = 42
 _TREES_AT_ONCE = 128
+_TREE_BYTES_PER_TASK = 32 << 20
+# How many trees of a crowded bucket every member asks, and by what factor each further pass reaches on.
+_FIRST_TREES = 2
+_REACH_GROWTH = 32
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -60,7 +64,7 @@ def near_copies(
 
     printed = materialize(map_texts(identified(documents), fingerprints, "fingerprint long"))
     distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    linked = connected_components(link_fingerprints(distinct.select("fingerprint"), radius, tree_size))
+    linked = group_fingerprints(distinct.select("fingerprint"), radius, tree_size)
     grouped = distinct.join(
         broadcast_if_small(linked), F.col("fingerprint").cast("string") == F.col("node"), "left"
     ).withColumn("component", F.coalesce(F.col("component").cast("long"), "fingerprint"))
@@ -87,12 +91,40 @@ def as_hex(fingerprint: Column | str) -> Column:
     return F.lower(F.lpad(F.hex(fingerprint), 16, "0"))
 
 
-def link_fingerprints(fingerprints: DataFrame, radius: int, tree_size: int = TREE_SIZE) -> DataFrame:
-    """Edges (source, target) that connect the same distinct fingerprints as all links within `radius`.
+def group_fingerprints(fingerprints: DataFrame, radius: int, tree_size: int = TREE_SIZE) -> DataFrame:
+    """The (node, component), as text, of those distinct fingerprints that have another within `radius`.
 
-    A crowded bucket has several trees. Each slice asks its own tree and those before it, so every
-    two fingerprints of the bucket meet, and no task needs more than one slice and one tree at once.
+    The near copies of one text crowd a bucket with many trees, and to let each copy ask them all would be
+    quadratic. A fingerprint first asks its own tree and the bucket's first ones, which connects most
+    copies. Only those outside the bucket's largest group go on to further trees, until they have joined
+    it or asked them all. No link is lost: one that matters has an end that stayed outside throughout.
     """
+    trees = _shard_trees(fingerprints, radius, tree_size)
+    tasks = max(trees.sparkSession.sparkContext.defaultParallelism, planned_size(trees) // _TREE_BYTES_PER_TASK)
+
+    def links(queries: DataFrame) -> DataFrame:
+        visits = queries.join(broadcast_if_small(trees.drop("slices"), BROADCAST_TREE_BYTES), ["bucket", "slice"])
+        # A visit is much work in few bytes, and a bucket's first trees get most of them.
+        dealt = visits.repartition(tasks, "bucket", "slice", F.xxhash64("queries"))
+        return dealt.mapInArrow(partial(_search, radius), "source string, target string")
+
+    first = F.array_union(F.sequence(F.lit(0), F.least("slice", F.lit(_FIRST_TREES - 1))), F.array("slice"))
+    components = connected_components(links(_asking(trees, first)))
+    crowded = trees.where(F.col("slices") > _FIRST_TREES + 1)
+    if crowded.isEmpty():
+        return components
+
+    members = crowded.select("bucket", "slices", F.explode(F.col("nodes").cast("array<string>")).alias("node"))
+    anchors, asked = largest_groups(members, components), _FIRST_TREES
+    while not (members := outsiders(members.where(F.col("slices") > asked), anchors, components)).isEmpty():
+        further = F.sequence(F.lit(asked), F.least("slices", F.lit(asked * _REACH_GROWTH)) - 1)
+        components = connected_components(links(_asking(_parties(members, tree_size), further)).union(components))
+        asked *= _REACH_GROWTH
+    return components
+
+
+def _shard_trees(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
+    """The stored (bucket, slice, slices, nodes, parents) of each slice that can hold the end of a link."""
     bucketed = into_buckets(fingerprints, radius)
     shards = (
         into_slices(bucketed, crowded_buckets(bucketed, tree_size), "fingerprint")
@@ -100,16 +132,24 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, tree_size: int = TRE
         .groupBy("bucket", "slice", "slices")
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("nodes"))
         .where((F.size("nodes") > 1) | (F.col("slices") > 1))
-        .drop("slices")
     )
-    trees = materialize(
-        shards.mapInArrow(_grow, "bucket long, slice int, nodes array<long>, parents array<int>")
-    )
-    queries = trees.select(
-        "bucket", F.explode(F.sequence(F.lit(0), "slice")).alias("slice"), F.col("nodes").alias("queries")
+    schema = "bucket long, slice int, slices int, nodes array<long>, parents array<int>"
+    return materialize(shards.mapInArrow(_grow, schema))
+
+
+def _parties(members: DataFrame, size: int) -> DataFrame:
+    """The members of each bucket in lists of about `size` `nodes`, which visit a tree together."""
+    counted = members.select("bucket", F.col("slices").alias("trees"), F.col("node").cast("long"))
+    return (
+        into_slices(counted, crowded_buckets(counted, size), "node")
+        .groupBy("bucket", "slice", F.col("trees").alias("slices"))
+        .agg(F.collect_list("node").alias("nodes"))
     )
-    visits = queries.join(broadcast_if_small(trees, BROADCAST_TREE_BYTES), ["bucket", "slice"])
-    return visits.mapInArrow(partial(_search, radius), "source string, target string")
+
+
+def _asking(parties: DataFrame, slices: Column) -> DataFrame:
+    """Send each list of `nodes` as `queries` to the trees of these `slices` of its bucket."""
+    return parties.select("bucket", F.explode(slices).alias("slice"), F.col("nodes").alias("queries"))
 
 
 def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

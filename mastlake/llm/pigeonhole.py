@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastlake.operators.joins import broadcast_if_small
+from mastlake.operators.joins import broadcast_if_small, measured_lookup
 from mastlake.sources.scratch import materialize
 
 BITS = 64
@@ -54,3 +54,22 @@ def into_slices(bucketed: DataFrame, crowded: DataFrame, item: str) -> DataFrame
         .withColumn("slices", F.coalesce("slices", F.lit(1)))
         .withColumn("slice", F.pmod(F.xxhash64("bucket", item), F.col("slices")).cast("int"))
     )
+
+
+def largest_groups(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The stored anchors (bucket, node): one node of the group that has most of each bucket's `members`."""
+    sizes = _with_component(members, components).groupBy("bucket", "component").count()
+    largest = F.max_by("component", F.struct("count", "component")).alias("node")
+    return materialize(sizes.groupBy("bucket").agg(largest))
+
+
+def outsiders(members: DataFrame, anchors: DataFrame, components: DataFrame) -> DataFrame:
+    """The stored rows of `members` whose `node` is not connected to the anchor of their bucket."""
+    anchored = measured_lookup(_with_component(anchors, components).drop("node"))
+    outside = _with_component(members, components).join(anchored, ["bucket", "component"], "left_anti")
+    return materialize(outside.drop("component"))
+
+
+def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    joined = nodes.join(broadcast_if_small(components), "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))

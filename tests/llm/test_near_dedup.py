@@ -6,9 +6,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
-from mastlake.llm import bk_trees
+from mastlake.llm import bk_trees, near_dedup
 from mastlake.llm.bk_trees import Forest, grow_trees
-from mastlake.llm.near_dedup import drop_near_copies, link_fingerprints, near_copies, simhash
+from mastlake.llm.near_dedup import drop_near_copies, group_fingerprints, near_copies, simhash
 from mastlake.llm.pigeonhole import crowded_buckets, into_buckets, into_slices, key_masks
 from mastlake.llm.queries import near_duplicates
 from tests.builders import frame
@@ -34,6 +34,11 @@ def clustered(random: Random, clusters: int, size: int) -> list[int]:
     return list({(centre ^ flip) - 2**63 for centre, flip in zip(centres, flips)})
 
 
+def assert_groups_of_brute_force(components, values: list[int]) -> None:
+    found = {value: value for value in values} | {int(node): int(group) for node, group in components.collect()}
+    assert groups_of(values, lambda one, other: found[one] == found[other]) == groups_of(values, are_near)
+
+
 @given(st.text("aAbÉ \x1f \n\x0c", max_size=40))
 def test_a_fingerprint_is_the_majority_of_its_shingles(text):
     assert simhash(text.encode()) % 2**64 == plain_simhash(text)
@@ -71,8 +76,29 @@ def test_a_crowded_bucket_is_sliced_and_loses_no_link(spark, without_broadcasts)
     sliced = into_slices(bucketed, crowded_buckets(bucketed, slice_size=16), "fingerprint")
     slices = sliced.groupBy("bucket", "slice", "slices").count()
     assert not slices.where("slices > 5").isEmpty() and slices.where("count > 32").isEmpty()
-    links = {frozenset(map(int, link)) for link in link_fingerprints(fingerprints, 4, tree_size=16).collect()}
-    assert groups_of(values, lambda *pair: frozenset(pair) in links) == groups_of(values, are_near)
+    assert_groups_of_brute_force(group_fingerprints(fingerprints, 4, tree_size=16), values)
+
+
+def test_a_large_group_of_near_copies_asks_few_of_its_trees(spark, monkeypatch):
+    random, asked, asking = Random(4), [], near_dedup._asking
+
+    def counting(parties, slices):
+        queries = asking(parties, slices)
+        asked.append(queries.selectExpr("sum(size(queries))").first()[0])
+        return queries
+
+    def flipped(bits: range, count: int) -> int:
+        return sum(1 << bit for bit in random.sample(bits, count))
+
+    monkeypatch.setattr(near_dedup, "_asking", counting)
+    monkeypatch.setattr(near_dedup, "_REACH_GROWTH", 6)
+    core = [flipped(range(16), 4) for _ in range(2000)]
+    # Each of these is linked to the one copy that it comes from, in whichever tree that lies.
+    fringe = [copy | flipped(range(16, 63), 4) for copy in core[:20]]
+    values = list({*core, *fringe})
+    groups = group_fingerprints(frame(spark, "fingerprint long", zip(values)), 4, tree_size=8)
+    assert_groups_of_brute_force(groups, values)
+    assert len(asked) > 2 and sum(asked) < 4 * len(key_masks(4, len(values))) * len(values)
 
 
 def test_the_corpus_matches_brute_force(spark, corpus_dir, corpus):
