@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest
 
 from mastlake.llm.arrays import bit_distance, byte_windows, scramble, unnest
 from mastlake.llm.edit_distance import are_similar
-from mastlake.llm.pigeonhole import crowded_buckets, into_buckets, into_slices
+from mastlake.llm.pigeonhole import crowded_buckets, into_buckets, into_slices, largest_groups, outsiders
 from mastlake.llm.selection import IDENTITY, identified, join_documents
 from mastlake.llm.texts import map_texts, or_empty
 from mastlake.operators.graphs import connected_components
@@ -112,10 +112,13 @@ def _line_prints(texts: list[bytes]) -> list[pa.ListArray]:
     return [pa.ListArray.from_arrays(offsets, column) for column in columns]
 
 
-def _pair_slices(sliced: DataFrame, first: Column) -> DataFrame:
-    """Give each row a `tile` for every slice that its own is to meet; the `first` slices meet all others."""
+def _pair_slices(sliced: DataFrame) -> DataFrame:
+    """Give each row a `tile` for every slice that its own is to meet; a bucket's first slices meet all others.
+
+    Pairing all slices of a crowded bucket would be quadratic in the variants of one line.
+    """
     own, slices = F.col("slice"), F.col("slices")
-    others = F.sequence(F.lit(0), F.when(own < first, slices).otherwise(first) - 1)
+    others = F.sequence(F.lit(0), F.when(own < _FIRST_SLICES, slices).otherwise(_FIRST_SLICES) - 1)
     return (
         sliced.withColumn("other", F.explode(others))
         .where((own != F.col("other")) | (slices == 1))
@@ -123,6 +126,31 @@ def _pair_slices(sliced: DataFrame, first: Column) -> DataFrame:
     )
 
 
+def _has_unmet_slices() -> Column:
+    return F.col("slices") > _FIRST_SLICES + 1
+
+
+def _visit_all_slices(visitors: DataFrame, sliced: DataFrame, item: str, slice_size: int) -> DataFrame:
+    """Tiles in which `visitors`, some stored rows of `sliced`, meet every slice of their bucket.
+
+    They are cut into `parties` of a slice's size, and each party visits each of the `hosts` slices.
+    """
+    parties = into_slices(
+        visitors.drop("slice").withColumnRenamed("slices", "hosts"),
+        crowded_buckets(visitors, slice_size, F.col("weight")),
+        item,
+    )
+    counts = parties.select("bucket", F.col("slices").alias("parties")).distinct()
+
+    def tiled(rows: DataFrame, own: str, other: str, others: str) -> DataFrame:
+        each_other = F.explode(F.sequence(F.lit(0), F.col(others) - 1))
+        numbered = rows.withColumnRenamed("slice", own).withColumn(other, each_other)
+        return numbered.select(F.xxhash64("bucket", "host", "party").alias("tile"), *sliced.drop("slice").columns)
+
+    hosts = sliced.join(measured_lookup(counts), "bucket")
+    return tiled(hosts, "host", "party", "parties").union(tiled(parties, "party", "host", "hosts"))
+
+
 def _members(tiled: DataFrame, member: Column | str) -> DataFrame:
     """The `members` of each tile that has several. A tile holds at most two slices."""
     lists = tiled.repartition("tile").groupBy("tile").agg(F.collect_list(member).alias("members"))
@@ -130,13 +158,23 @@ def _members(tiled: DataFrame, member: Column | str) -> DataFrame:
 
 
 def _having_neighbours(forms: DataFrame, radius: int, slice_size: int) -> DataFrame:
+    """The forms with another within `radius`. Only one that finds none in the first slices looks further."""
+
+    def near_in(tiled: DataFrame) -> DataFrame:
+        return _members(tiled, "fingerprint").mapInArrow(partial(_near_fingerprints, radius), "fingerprint long")
+
     distinct = materialize(forms.groupBy("fingerprint").count())
-    bucketed = into_buckets(distinct, radius)
-    sliced = into_slices(bucketed, crowded_buckets(bucketed, slice_size), "fingerprint")
-    tiles = _members(_pair_slices(sliced, F.col("slices")), "fingerprint")
-    near = tiles.mapInArrow(partial(_near_fingerprints, radius), "fingerprint long")
+    bucketed = into_buckets(distinct.select("fingerprint", F.lit(1).alias("weight")), radius)
+    crowded = crowded_buckets(bucketed, slice_size)
+    sliced = into_slices(bucketed, crowded, "fingerprint")
     shared = distinct.where(F.col("count") > 1).select("fingerprint")
-    return forms.join(measured_lookup(near.union(shared).distinct()), "fingerprint", "left_semi")
+    near = materialize(near_in(_pair_slices(sliced)).union(shared).distinct())
+    if not crowded.where(_has_unmet_slices()).isEmpty():
+        unmet = sliced.where(_has_unmet_slices())
+        lonely = materialize(unmet.join(broadcast_if_small(near), "fingerprint", "left_anti"))
+        further = near_in(_visit_all_slices(lonely, unmet, "fingerprint", slice_size))
+        near = near.union(materialize(further.distinct()))
+    return forms.join(broadcast_if_small(near), "fingerprint", "left_semi")
 
 
 def _near_fingerprints(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +186,7 @@ def _near_fingerprints(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         for step in range(1, sizes.max(initial=0)):
             end = ends[np.count_nonzero(sizes > step) - 1]
             hits = np.flatnonzero(bit_distance(values[: end - step], values[step:end]) <= radius)
-            hits = hits[tile[hits] == tile[hits + step]]
+            hits = hits[(tile[hits] == tile[hits + step]) & (values[hits] != values[hits + step])]
             is_near[hits] = is_near[hits + step] = True
         yield pa.record_batch([np.unique(values[is_near])], names=["fingerprint"])
 
@@ -175,8 +213,8 @@ def _with_texts(forms: DataFrame, documents: DataFrame) -> DataFrame:
 def _connect(suspects: DataFrame, radius: int, min_similarity: float, slice_size: int) -> DataFrame:
     """The (node, component) of all linked forms.
 
-    Pairing all slices of a crowded bucket would be quadratic in the variants of one line. So each slice
-    first meets only a few, which connects most variants. Those then need not meet each other any more.
+    Meeting a bucket's first slices connects most variants of a line, which then need not meet each other
+    any more. Only the forms outside the bucket's largest group go on to meet every slice.
     """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,38 +231,12 @@ def _connect(suspects: DataFrame, radius: int, min_similarity: float, slice_size
     bucketed = into_buckets(suspects, radius).withColumns({"node": _form_name(), "weight": weight})
     crowded = crowded_buckets(bucketed, slice_size, F.col("weight"))
     sliced = into_slices(bucketed, crowded, "node")
-    components = connected_components(links_in(_pair_slices(sliced, F.lit(_FIRST_SLICES))))
-    has_unmet_slices = F.col("slices") > _FIRST_SLICES + 1
-    if crowded.where(has_unmet_slices).isEmpty():
+    components = connected_components(links_in(_pair_slices(sliced)))
+    if crowded.where(_has_unmet_slices()).isEmpty():
         return components
-    further = links_in(_pair_outsiders(sliced.where(has_unmet_slices), components, slice_size))
-    return connected_components(further.union(components))
-
-
-def _pair_outsiders(sliced: DataFrame, components: DataFrame, slice_size: int) -> DataFrame:
-    """Tiles in which each form outside its bucket's largest group meets every slice of the bucket.
-
-    The outsiders are cut into `parties` of a slice's size, and each party visits each of the `hosts` slices.
-    """
-    joined = sliced.join(broadcast_if_small(components), "node", "left")
-    labelled = materialize(joined.withColumn("component", F.coalesce("component", "node")))
-    sizes = labelled.groupBy("bucket", "component").count()
-    largest = sizes.groupBy("bucket").agg(F.max_by("component", "count").alias("component"))
-    outside = labelled.join(measured_lookup(largest), ["bucket", "component"], "left_anti")
-    parties = into_slices(
-        outside.drop("slice").withColumnRenamed("slices", "hosts"),
-        crowded_buckets(outside, slice_size, F.col("weight")),
-        "node",
-    )
-    counts = parties.select("bucket", F.col("slices").alias("parties")).distinct()
-
-    def tiled(rows: DataFrame, own: str, other: str, others: str) -> DataFrame:
-        each_other = F.explode(F.sequence(F.lit(0), F.col(others) - 1))
-        numbered = rows.withColumnRenamed("slice", own).withColumn(other, each_other)
-        return numbered.select(F.xxhash64("bucket", "host", "party").alias("tile"), "node", "fingerprint", "line")
-
-    hosts = labelled.join(measured_lookup(counts), "bucket")
-    return tiled(hosts, "host", "party", "parties").union(tiled(parties, "party", "host", "hosts"))
+    unmet = sliced.where(_has_unmet_slices())
+    outside = outsiders(unmet, largest_groups(unmet, components), components)
+    return connected_components(links_in(_visit_all_slices(outside, unmet, "node", slice_size)).union(components))
 
 
 def _spanning_links(forms: list[dict], radius: int, min_similarity: float) -> Iterator[tuple[str, str]]:

@@ -10,6 +10,7 @@ from mastlake.llm.arrays import scramble
 from mastlake.llm.edit_distance import are_similar, edit_distance
 from mastlake.llm.line_dedup import dedup_lines, line_simhashes, normal_lines
 from mastlake.llm.queries import deduplicated_lines
+from tests.builders import frame
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, groups_of, prose
 
@@ -101,6 +102,18 @@ def test_variants_of_one_line_are_joined_without_pairing_all_their_slices(spark,
     assert sum(tile_rows[1:]) < 40 * len(texts)
 
 
+def test_only_fingerprints_without_a_neighbour_yet_meet_all_of_a_crowded_bucket(spark, monkeypatch):
+    random, tile_rows, members = Random(6), [], line_dedup._members
+    monkeypatch.setattr(line_dedup, "_members", lambda rows, of: tile_rows.append(rows.count()) or members(rows, of))
+    variants = list(range(4096))
+    # These leave every fourth bit clear, as an eighth of the variants do, and so share a bucket with them.
+    strangers = [random.getrandbits(63) & 0xEEEEEEEEEEEEEEE0 for _ in range(12)]
+    twins = [stranger ^ 0b1110 for stranger in strangers[:6]]
+    forms = frame(spark, "fingerprint long", zip(variants + strangers + twins))
+    assert_rows(line_dedup._having_neighbours(forms, 3, slice_size=8), zip(variants + strangers[:6] + twins))
+    assert sum(tile_rows) < 40 * len(variants)
+
+
 def test_no_line_of_the_corpus_is_left_twice_and_few_others_go(spark, corpus_dir, corpus):
     def forms(texts) -> list[bytes]:
         return [form for text in texts for form in normal_lines(text.encode()) if form.strip(b"0 ")]
