@@ -7,9 +7,11 @@ cheapest cut. Costs are base-10 logarithms. The model follows Wheeler, USENIX Se
 
 import re
 import string
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
 from math import comb, inf, log10
 from typing import NamedTuple
 
@@ -38,6 +40,7 @@ _KEY_PLACES = {
     if key != " "
 }
 _KEY_STEPS = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
+_SHORTEST_WALK = 3
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Characters that stand in for a letter. `1` is used for both `i` and `l`, so these two fall together.
@@ -63,6 +66,16 @@ class Part(NamedTuple):
     cost: float
 
 
+class _Run(NamedTuple):
+    """A pattern that stays one when it is shortened; `cost` prices any stretch of it by start and end."""
+
+    kind: str
+    start: int
+    end: int
+    shortest: int
+    cost: Callable[[int, int], float]
+
+
 class Guesser:
     """The cost model for one list of words, the likeliest first."""
 
@@ -97,8 +110,24 @@ class Guesser:
         return max(best[-1], 0.0), parts[::-1]
 
     def patterns(self, password: str) -> list[Part]:
-        """Every word, date, repeat and keyboard walk in `password`."""
-        return [*self._words_in(password), *_dates(password), *self._repeats(password), *_walks(password)]
+        """Every word and date in `password`, and its repeats and keyboard walks.
+
+        A repeat or walk is offered whole, and without the ends that it shares with a neighbouring pattern.
+        """
+        fixed = [*self._words_in(password), *_dates(password)]
+        runs = [*self._repeats(password), *_walks(password)]
+        edges = sorted({edge for run in runs for edge in (run.start, run.end)})
+        crossing = defaultdict(list)
+        for pattern in (*fixed, *runs):
+            for edge in edges[bisect_right(edges, pattern.start) : bisect_left(edges, pattern.end)]:
+                crossing[edge].append(pattern)
+        return fixed + [
+            Part(run.kind, start, end, run.cost(start, end))
+            for run in runs
+            for start in {run.start, *(earlier.end for earlier in crossing[run.start])}
+            for end in {run.end, *(later.start for later in crossing[run.end])}
+            if end - start >= run.shortest
+        ]
 
     def _words_in(self, password: str) -> Iterator[Part]:
         lowered = password.translate(_LOWER_CASE)
@@ -112,11 +141,16 @@ class Guesser:
                     yield Part("word", start, end, log10(rank * disguises * _casings(password[start:end])))
                 end += 1
 
-    def _repeats(self, password: str) -> Iterator[Part]:
+    def _repeats(self, password: str) -> Iterator[_Run]:
+        """Runs of one unit. One costs its unit and the number of times that it stands there."""
+
+        def cost(period: int, start: int, end: int) -> float:
+            return self.cheapest(password[start : start + period])[0] + log10((end - start) / period)
+
         for pattern in _REPEATS:
             for match in pattern.finditer(password):
-                unit = match[1][: (match[1] * 2).index(match[1], 1)]
-                yield Part("repeat", *match.span(), self.cheapest(unit)[0] + log10(len(match[0]) / len(unit)))
+                period = (match[1] * 2).index(match[1], 1)
+                yield _Run("repeat", *match.span(), 2 * period, partial(cost, period))
 
 
 def _casings(word: str) -> int:
@@ -137,15 +171,20 @@ def _dates(password: str) -> Iterator[Part]:
             yield Part("date", *match.span(1), log10(365 * _YEARS * (4 if match[2] else 1)))
 
 
-def _walks(password: str) -> Iterator[Part]:
+def _walks(password: str) -> Iterator[_Run]:
     """Runs of three or more neighbouring keys. One costs its first key, its length and each direction."""
-    start, turns, heading = 0, 0, None
-    for place, (here, there) in enumerate(pairwise(map(_KEY_PLACES.get, password)), 1):
-        step = here and there and (there[0] - here[0], there[1] - here[1])
-        if step not in _KEY_STEPS:
-            start, turns, heading = place, 0, None
-            continue
-        turns, heading = turns + (step != heading), step
-        if (length := place + 1 - start) >= 3:
-            cost = log10(len(_KEY_PLACES) * (length - 1)) + turns * log10(len(_KEY_STEPS))
-            yield Part("walk", start, place + 1, cost)
+    steps = [
+        here and there and (there[0] - here[0], there[1] - here[1])
+        for here, there in pairwise(map(_KEY_PLACES.get, password))
+    ]
+
+    def cost(start: int, end: int) -> float:
+        directions = sum(1 for _ in groupby(steps[start : end - 1]))
+        return log10(len(_KEY_PLACES) * (end - start - 1)) + directions * log10(len(_KEY_STEPS))
+
+    start = 0
+    for is_walk, run in groupby(steps, lambda step: step in _KEY_STEPS):
+        end = start + len(list(run)) + 1
+        if is_walk and end - start >= _SHORTEST_WALK:
+            yield _Run("walk", start, end, _SHORTEST_WALK, cost)
+        start = end - 1

@@ -56,6 +56,14 @@ def test_a_password_is_cut_into_what_it_was_made_of(password, kinds):
     assert [part.kind for part in GUESSER.cheapest(password)[1]] == kinds
 
 
+@pytest.mark.parametrize(
+    "pieces", [["password", "sdfghjkl"], ["admin", "nnnnnnnn"], ["aaaaaaaa", "admin"], ["1111111", "1987"]]
+)
+def test_a_walk_or_repeat_gives_way_to_the_word_or_date_that_runs_into_it(pieces):
+    password = "".join(pieces)
+    assert [password[part.start : part.end] for part in GUESSER.cheapest(password)[1]] == pieces
+
+
 @settings(deadline=None)
 @given(
     st.lists(st.sampled_from(["pass", "Word", "qwer", "1999", "01", "aa", "a", "X", "$", "é"]), min_size=1, max_size=7)
