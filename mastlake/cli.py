@@ -16,9 +16,9 @@ from mastlake.audits.customers import reload_changes
 from mastlake.audits.deliveries import audit_lines
 from mastlake.audits.volumes import run_volume_ledger
 from mastlake.dates import parse_date
-from mastlake.plans import kpi, kpi_history, party
+from mastlake.plans import erasure, kpi, kpi_history, party
 from mastlake.plans.lookups import latest_cell_versions
-from mastlake.plans.usage import typed_records, valid_usage
+from mastlake.plans.usage import subscriber_phones, typed_records, valid_usage
 from mastlake.registry import ANALYSES, REPORTS, register_stored_tables
 from mastlake.reports import estimates
 from mastlake.session import build_session
@@ -160,6 +160,13 @@ def fold_parties(spark: SparkSession, options: Namespace) -> None:
     party.party_table(_warehouse(spark, options)).fold()
 
 
+def erase(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Erase customers and their SIMs from both tables, and log the old folders to remove. Stop the stream first."""
+    warehouse = _warehouse(spark, options)
+    phones = subscriber_phones(typed_records(valid_usage(_staging(warehouse, options))))
+    return erasure.erase_customers(spark.read.parquet(options.ids), warehouse, phones).report
+
+
 def party_history(spark: SparkSession, options: Namespace) -> None:
     """Rebuild every version of each customer from the published subscription messages."""
     warehouse = _warehouse(spark, options)
@@ -264,6 +271,7 @@ _ARGUMENTS = {
     "export": {"help": "customer export, a file or a folder"},
     "events": {"help": "folder of event files, with one subfolder per feed"},
     "dataset": {"help": "folder of the raw tables as Parquet"},
+    "ids": {"help": "Parquet table with the customer ids in its column id"},
     "table": {"choices": _USAGE_STREAMS},
     "name": {"choices": REPORTS},
     "query": {"help": "the query; table names need no database"},
@@ -321,6 +329,7 @@ _JOBS: dict[Callable, str] = {
     sync_parties: f"{_TARGET} {_STREAM} --counts",
     publish_parties: _TARGET,
     fold_parties: _TARGET,
+    erase: f"ids {_TARGET} {_STAGED} {_RESULT}",
     party_history: _TARGET,
     sync_payments: f"{_TARGET} {_STREAM}",
     customers: f"export events {_TARGET} --trigger",

@@ -17,8 +17,9 @@ from mastlake.functions.numbers import (
     or_zero,
     sum_slots,
 )
-from mastlake.functions.text import device_id, empty_to_null
+from mastlake.functions.text import device_id, empty_to_null, phone_key
 from mastlake.functions.times import exact_timestamp
+from mastlake.operators.ranking import most_frequent
 from mastlake.schemas import BUSY_SLOTS, FIELDS_PER_SLOT, SESSION_CONTENT_COLUMNS, SLOT_COUNT, USAGE_TIME
 from mastlake.sources.dataset import Dataset
 from mastlake.sources.staging import Staging
@@ -116,6 +117,12 @@ def usage_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_records(valid_usage(Dataset(spark, data_dir).staging()))
 
 
+def subscriber_phones(records: DataFrame) -> DataFrame:
+    """Each servedimsi's `phone`: the key of the number on most of its records, ties to the smallest."""
+    phones = records.dropna(subset="servedimsi").withColumn("phone", phone_key("servedmsisdn"))
+    return most_frequent(phones, ["servedimsi"], "phone")
+
+
 def explode_slots(slot: DataFrame) -> DataFrame:
     """One row for each slot of a valid record that has a volume or a time."""
     fields = [", ".join(f"{field}{number}" for field in FIELDS_PER_SLOT) for number in range(SLOT_COUNT)]

@@ -5,10 +5,8 @@ A dataset of the KPI covers the stored date `day`, and reads only its files, or
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mastlake.functions.text import phone_key
-from mastlake.operators.ranking import most_frequent
 from mastlake.plans.kpi import warehouse_with_kpi
-from mastlake.plans.usage import usage_records
+from mastlake.plans.usage import subscriber_phones, usage_records
 from mastlake.sources.dataset import Dataset
 from mastlake.sources.warehouse import Warehouse
 from mastlake.streaming.party import load_and_sync
@@ -113,9 +111,7 @@ def top_wilayas_by_parties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_subscriber_phones(warehouse: Warehouse, records: DataFrame) -> None:
     """Store each SIM's usual phone number, the only link between the KPI and party tables."""
-    phones = records.dropna(subset="servedimsi").withColumn("phone", phone_key("servedmsisdn"))
-    table = warehouse.table("subscriber_phones", "servedimsi string, phone string")
-    table.replace(most_frequent(phones, ["servedimsi"], "phone"))
+    warehouse.table("subscriber_phones", "servedimsi string, phone string").replace(subscriber_phones(records))
 
 
 def volume_by_segment(warehouse: Warehouse, day: str | None = None) -> DataFrame:

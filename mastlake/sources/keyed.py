@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mastlake.operators.joins import broadcast_if_small
 from mastlake.operators.merge import cached
+from mastlake.sources.storage import StoragePath
 from mastlake.sources.tables import Batch
 from mastlake.sources.warehouse import Warehouse
 
@@ -122,6 +123,17 @@ class KeyedTable:
         if self._pending():
             self.load(self.read())
 
+    def delete(self, keys: DataFrame) -> None:
+        """Rewrite the table without the rows of the stored `keys`. If it has none, nothing is written."""
+        self.resume_writing()
+        unwanted = broadcast_if_small(keys.select(self._key))
+        if not self._layers.read().join(unwanted, self._key, "left_semi").isEmpty():
+            self.load(self.read().join(unwanted, self._key, "left_anti"))
+
+    def purge(self) -> list[StoragePath]:
+        """`Table.purge` for the files of this table."""
+        return self._layers.purge()
+
     def is_empty(self) -> bool:
         return not self._layers.partitions
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import cached_property
 from typing import Any
 
@@ -102,5 +102,11 @@ class OwnedFolder(StoragePath):
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
+    def remove_folders_except(self, kept: Collection[str]) -> None:
+        """Remove the folders that were written into this one, but for those named."""
+        for name in self.names(folders_only=True):
+            if name not in kept:
+                self._fs.delete((self / name)._path, True)
+
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)

@@ -116,6 +116,27 @@ class Table:
         finished = (name.group() for name in written if int(name["version"]) <= self.version)
         return [self.root / name for name in finished if name not in in_use]
 
+    def purge(self) -> list[StoragePath]:
+        """Remove at once, whatever the retention, the superseded files that were written through this object.
+
+        Returns the folders that still hold superseded rows because another run wrote them.
+        """
+        self.resume_writing()
+        in_use = set(self._pointer.locations.values())
+        for folder in list(self._own_folders):
+            if kept := {place.partition("/")[2] for place in in_use if place.partition("/")[0] == folder.name}:
+                folder.remove_folders_except(kept)
+            else:
+                folder.remove()
+                del self._own_folders[folder]
+        left = []
+        for name in self.root.names():
+            if _WRITE_FOLDER.fullmatch(name):
+                left += sorted(set(self._locations_in(name).values() or [name]) - in_use)
+            elif not {".", f"./{name}"} & in_use:
+                left.append(name)
+        return [self.root / place for place in left if (self.root / place).size()]
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong to."""
         values = rows.select(F.col(self.partition_by).cast("string")).distinct()

@@ -71,6 +71,16 @@ def test_landed_files_feed_the_history_and_a_stream_alike(run, rows_of, source):
     assert_rows(rows_of("sql", both), [("a", 0, 3), ("b", 0, 33)])
 
 
+def test_an_erasure_names_the_folders_that_earlier_jobs_left(spark, run, rows_of, tmp_path, caplog):
+    run("land", write_delivery(tmp_path / "source", "usage.txt", [session("a", servedmsisdn="000000001")], [slot("b")]))
+    run("backfill")
+    run("load-parties", write_lines(tmp_path / "export.csv", EXPORT_HEADER, "7|Ann|Lee|Town|W1|000000001|GOLD"))
+    spark.range(7, 8).write.parquet(str(tmp_path / "ids"))
+    report = rows_of("erase", tmp_path / "ids")
+    assert_rows(report.select("table_name", "rows_before", "rows_after"), [("kpi", 2, 1), ("party", 1, 0)])
+    assert caplog.text.count("may still hold erased rows") == 2
+
+
 def test_a_snapshot_of_staging_can_be_analysed(run, rows_of, source, tmp_path, capsys):
     run("land", source)
     run("snapshot", tmp_path / "dataset")
