@@ -1,13 +1,14 @@
 """Removing repeated and nearly repeated lines, such as menus, banners and footers.
 
-Lines are normalised, and each distinct form gets a SimHash of its byte 4-grams. Two forms are linked if
-their fingerprints lie within a radius and their edit similarity is high enough. The search runs twice
-over pigeonhole buckets: on bare fingerprints to find the few forms that have a neighbour at all, then
-on these with their texts. So the corpus is never shuffled line by line, and no pairs are listed.
+Lines are normalised, and two distinct forms are linked if their edit similarity is high enough. Two
+searches propose the candidates. Pigeonhole buckets find all forms whose SimHashes of byte 4-grams lie
+within a radius, which are the closest variants only. MinHash bands find the others, with a probability
+that grows with the grams they share. Each search first runs on bare hashes to find the few forms that
+have a neighbour at all, and only their texts are shuffled. No pairs are listed.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -18,6 +19,7 @@ from xxhash import xxh3_64_intdigest
 
 from mastlake.llm.arrays import bit_distance, byte_windows, scramble, unnest
 from mastlake.llm.edit_distance import are_similar
+from mastlake.llm.line_bands import line_bands, shared_bands
 from mastlake.llm.pigeonhole import crowded_buckets, into_buckets, into_slices, largest_groups, outsiders
 from mastlake.llm.selection import IDENTITY, identified, join_documents
 from mastlake.llm.texts import map_texts, or_empty
@@ -26,6 +28,7 @@ from mastlake.operators.joins import broadcast_if_small, measured_lookup
 from mastlake.sources.scratch import materialize
 
 RADIUS = 3
+BANDS = 24
 MIN_SIMILARITY = 0.8
 SLICE_SIZE = 1024
 
@@ -37,34 +40,38 @@ _BYTES_PER_ITEM = 4096
 _ALL_DIGITS_ZERO = bytes.maketrans(b"123456789", b"000000000")
 _PUNCTUATION = string.punctuation.encode()
 
+# From the `clue` of each form in a tile, for each in turn the earlier forms to compare it with.
+_Candidates = Callable[[list], Iterator[np.ndarray]]
+
 
 def dedup_lines(
     documents: DataFrame,
     radius: int = RADIUS,
     min_similarity: float = MIN_SIMILARITY,
     slice_size: int = SLICE_SIZE,
+    bands: int = BANDS,
 ) -> DataFrame:
     """Per row: doc_id, the `text` without removed lines, n_lines, n_removed and removed_lines (from 0).
 
     Of each connected group of lines the first occurrence stays, by id and then line number. Lines end
     at `\\n`. Lines of only white space, digits and punctuation always stay. Rows that repeat an id
-    and a text are one document and get the same result.
+    and a text are one document and get the same result. More `bands` miss fewer links and take longer.
     """
     documents = documents.select("doc_id", "text")
-    lines = materialize(
-        map_texts(
-            identified(documents), _line_prints, "line_no array<int>, fingerprint array<long>, digest array<long>"
-        ).select(*IDENTITY, F.inline(F.arrays_zip("line_no", *_FORM)))
+    prints = map_texts(
+        identified(documents),
+        partial(_line_prints, bands, min_similarity),
+        "line_no array<int>, fingerprint array<long>, digest array<long>, bands array<array<long>>",
     )
-    place = F.struct(F.col("doc_id").isNull().alias("has_no_id"), *IDENTITY, "line_no")
+    lines = materialize(prints.select(*IDENTITY, F.inline(F.arrays_zip("line_no", *_FORM, "bands"))))
     forms = materialize(
-        lines.groupBy(_FORM).agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
+        lines.groupBy(_FORM).agg(F.min(_place()).alias("first"), F.count("*").alias("occurrences"))
     )
-    suspects = _with_texts(_having_neighbours(forms, radius, slice_size), documents)
-    components = _connect(suspects, radius, min_similarity, slice_size)
+    close = _connect_by_radius(forms, documents, radius, min_similarity, slice_size)
+    components = _connect_by_bands(lines, forms, documents, close, min_similarity, slice_size)
     removals = materialize(
         lines.join(measured_lookup(_first_of_group(forms, components)), _FORM)
-        .where(place != F.col("first"))
+        .where(_place() != F.col("first"))
         .groupBy(*IDENTITY)
         .agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
     )
@@ -99,7 +106,7 @@ def _count_bits(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(per_piece, np.searchsorted(pieces, starts), dtype=np.int64)
 
 
-def _line_prints(texts: list[bytes]) -> list[pa.ListArray]:
+def _line_prints(bands: int, min_similarity: float, texts: list[bytes]) -> list[pa.ListArray]:
     numbers, lines, offsets = [], [], [0]
     for text in texts:
         for number, line in enumerate(normal_lines(text)):
@@ -108,7 +115,7 @@ def _line_prints(texts: list[bytes]) -> list[pa.ListArray]:
                 lines.append(line)
         offsets.append(len(lines))
     digests = np.fromiter(map(xxh3_64_intdigest, lines), np.uint64).view(np.int64)
-    columns = np.array(numbers, np.int32), line_simhashes(lines), digests
+    columns = np.array(numbers, np.int32), line_simhashes(lines), digests, line_bands(lines, bands, min_similarity)
     return [pa.ListArray.from_arrays(offsets, column) for column in columns]
 
 
@@ -191,6 +198,10 @@ def _near_fingerprints(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield pa.record_batch([np.unique(values[is_near])], names=["fingerprint"])
 
 
+def _place() -> Column:
+    return F.struct(F.col("doc_id").isNull().alias("has_no_id"), *IDENTITY, "line_no")
+
+
 def _form_name() -> Column:
     return F.concat_ws(":", *map(F.hex, _FORM))
 
@@ -210,8 +221,76 @@ def _with_texts(forms: DataFrame, documents: DataFrame) -> DataFrame:
     return materialize(split.select(F.inline(filled)).select(*_FORM, F.col("line").cast("binary")))
 
 
-def _connect(suspects: DataFrame, radius: int, min_similarity: float, slice_size: int) -> DataFrame:
-    """The (node, component) of all linked forms.
+def _connect_by_radius(
+    forms: DataFrame, documents: DataFrame, radius: int, min_similarity: float, slice_size: int
+) -> DataFrame:
+    """The (node, component) of the similar forms whose fingerprints lie within `radius`."""
+
+    def within_radius(clues: list[int]) -> Iterator[np.ndarray]:
+        fingerprints = np.array(clues)
+        for new, fingerprint in enumerate(fingerprints):
+            yield np.flatnonzero(bit_distance(fingerprints[:new], fingerprint) <= radius)
+
+    suspects = _with_texts(_having_neighbours(forms, radius, slice_size), documents)
+    bucketed = into_buckets(suspects, radius).withColumns({"clue": F.col("fingerprint"), "group": _form_name()})
+    return _connect(bucketed, within_radius, min_similarity, slice_size)
+
+
+def _connect_by_bands(
+    lines: DataFrame, forms: DataFrame, documents: DataFrame, known: DataFrame, min_similarity: float, slice_size: int
+) -> DataFrame:
+    """The components `known`, grown by the similar forms that share a band. Two meet in their first such band only."""
+
+    def not_met_before(clues: list[list[int]]) -> Iterator[np.ndarray]:
+        earlier = list(map(set, clues))
+        for new, buckets in enumerate(earlier):
+            yield np.flatnonzero(list(map(buckets.isdisjoint, earlier[:new])))
+
+    undecided = _undecided_buckets(lines, forms, known)
+    suspects = _with_texts(forms.join(broadcast_if_small(undecided.select(_FORM)), _FORM, "left_semi"), documents)
+    bucketed = (
+        suspects.join(broadcast_if_small(undecided), _FORM)
+        .withColumn("bucket", F.explode("buckets"))
+        .withColumn("clue", F.filter("buckets", lambda other: other < F.col("bucket")))
+        .drop("buckets")
+    )
+    return _connect(bucketed, not_met_before, min_similarity, slice_size, known)
+
+
+def _undecided_buckets(lines: DataFrame, forms: DataFrame, known: DataFrame) -> DataFrame:
+    """The stored forms that share bands with another `group` of `known`, with those bands as `buckets`.
+
+    Of several bands with the very same forms, one stands for all.
+    """
+    repeated = measured_lookup(forms.where(F.col("occurrences") > 1).select(*_FORM, "first"))
+    firsts = lines.join(repeated, _FORM, "left").where(F.col("first").isNull() | (_place() == F.col("first")))
+    members = materialize(
+        firsts.select(*_FORM, F.explode("bands").alias("bucket"))
+        .join(measured_lookup(shared_bands(firsts, forms.count())), "bucket", "left_semi")
+        .groupBy(_FORM)
+        .agg(F.collect_set("bucket").alias("buckets"))
+        .join(broadcast_if_small(known), _form_name() == F.col("node"), "left")
+        .select(*_FORM, F.coalesce("component", _form_name()).alias("group"), "buckets")
+    ).select(*_FORM, "group", F.explode("buckets").alias("bucket"))
+    group = F.xxhash64("group")
+    undecided = (
+        members.groupBy("bucket")
+        .agg(F.bit_xor("digest").alias("content"), (F.min(group) != F.max(group)).alias("is_mixed"))
+        .where("is_mixed")
+        .groupBy("content")
+        .agg(F.min("bucket").alias("bucket"))
+    )
+    return materialize(
+        members.join(measured_lookup(undecided), "bucket", "left_semi")
+        .groupBy(*_FORM, "group")
+        .agg(F.collect_list("bucket").alias("buckets"))
+    )
+
+
+def _connect(
+    bucketed: DataFrame, candidates: _Candidates, min_similarity: float, slice_size: int, known: DataFrame | None = None
+) -> DataFrame:
+    """The (node, component) of all forms that are linked within a bucket or by the components `known`.
 
     Meeting a bucket's first slices connects most variants of a line, which then need not meet each other
     any more. Only the forms outside the bucket's largest group go on to meet every slice.
@@ -220,18 +299,19 @@ def _connect(suspects: DataFrame, radius: int, min_similarity: float, slice_size
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tiles = (tile.as_py() for tile in batch["members"])
-            if links := [link for tile in tiles for link in _spanning_links(tile, radius, min_similarity)]:
+            if links := [link for tile in tiles for link in _spanning_links(tile, candidates, min_similarity)]:
                 yield pa.record_batch(list(map(pa.array, zip(*links))), names=["source", "target"])
 
     def links_in(tiled: DataFrame) -> DataFrame:
-        tiles = _members(tiled, F.struct("node", "fingerprint", "line"))
+        tiles = _members(tiled, F.struct("node", "group", "clue", "line"))
         return tiles.mapInArrow(verify, "source string, target string")
 
     weight = 1 + F.length("line") / _BYTES_PER_ITEM
-    bucketed = into_buckets(suspects, radius).withColumns({"node": _form_name(), "weight": weight})
+    bucketed = bucketed.withColumns({"node": _form_name(), "weight": weight})
     crowded = crowded_buckets(bucketed, slice_size, F.col("weight"))
     sliced = into_slices(bucketed, crowded, "node")
-    components = connected_components(links_in(_pair_slices(sliced)))
+    links = links_in(_pair_slices(sliced))
+    components = connected_components(links if known is None else links.union(known))
     if crowded.where(_has_unmet_slices()).isEmpty():
         return components
     unmet = sliced.where(_has_unmet_slices())
@@ -239,19 +319,19 @@ def _connect(suspects: DataFrame, radius: int, min_similarity: float, slice_size
     return connected_components(links_in(_visit_all_slices(outside, unmet, "node", slice_size)).union(components))
 
 
-def _spanning_links(forms: list[dict], radius: int, min_similarity: float) -> Iterator[tuple[str, str]]:
+def _spanning_links(forms: list[dict], candidates: _Candidates, min_similarity: float) -> Iterator[tuple[str, str]]:
     """The links of a tile that connect something new; forms already connected are not compared."""
-    fingerprints = np.array([form["fingerprint"] for form in forms])
     texts = [normal_lines(form["line"])[0].decode() for form in forms]
-    group = np.arange(len(forms))
-    for new in range(1, len(forms)):
-        candidates = np.flatnonzero(bit_distance(fingerprints[:new], fingerprints[new]) <= radius)
-        while len(candidates):
-            old, candidates = candidates[0], candidates[1:]
+    numbers: dict[str, int] = {}
+    group = np.array([numbers.setdefault(form["group"], len(numbers)) for form in forms])
+    for new, others in enumerate(candidates([form["clue"] for form in forms])):
+        others = others[group[others] != group[new]]
+        while len(others):
+            old, others = others[0], others[1:]
             if are_similar(texts[old], texts[new], min_similarity):
                 yield forms[old]["node"], forms[new]["node"]
-                group[group == group[old]] = new
-                candidates = candidates[group[candidates] != new]
+                group[group == group[old]] = group[new]
+                others = others[group[others] != group[new]]
 
 
 def _first_of_group(forms: DataFrame, components: DataFrame) -> DataFrame:

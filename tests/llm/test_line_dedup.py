@@ -87,12 +87,44 @@ def test_sliced_buckets_give_the_groups_of_brute_force(spark, without_broadcasts
         return "".join(letters)
 
     texts = ["\n".join(corrupted() for _ in range(5)) for _ in range(50)]
-    expected = plain_dedup(texts, radius=7, percent=98)
+    # A radius of 64 lets every pair through to the edit distance.
+    expected = plain_dedup(texts, radius=64, percent=98)
+    assert expected != plain_dedup(texts, radius=7, percent=98)
     assert plain_dedup(texts, radius=7, percent=100) != expected != plain_dedup(texts, radius=7, percent=0)
     found = dedup_lines(documents(spark, texts), radius=7, min_similarity=0.98, slice_size=6)
     assert_rows(found.select("doc_id", "text"), expected)
 
 
+def test_the_defaults_find_the_similar_lines_of_brute_force_at_every_length(spark):
+    # Made-up lines, each followed by a copy that is deliberately corrupted in one of three ways.
+    random = Random(7)
+
+    def mistyped(line: str) -> str:
+        place = random.randrange(len(line))
+        return f"{line[:place]}x{line[place + 1 :]}"
+
+    def reworded(line: str) -> str:
+        words = line.split()
+        for place in random.sample(range(len(words)), len(words) // 10 or 1):
+            words[place] = prose(random, 1)
+        return " ".join(words)
+
+    def shortened(line: str) -> str:
+        return line[len(line) // 6 :]
+
+    kinds = [(words, edit) for words in (2, 5, 15, 30, 80) for edit in (mistyped, reworded, shortened)]
+    pairs = [(words, line := prose(random, words), edit(line).strip()) for words, edit in kinds * 20]
+    result = dedup_lines(documents(spark, [f"{line}\n{copy}" for _, line, copy in pairs]))
+    removed = dict(result.select("doc_id", "removed_lines").collect())
+    found = {words: [] for words, _ in kinds}
+    for doc_id, (words, line, copy) in enumerate(pairs):
+        if 5 * edit_distance(line, copy) <= max(len(line), len(copy)):
+            found[words].append(removed[doc_id] == [1])
+        else:
+            assert removed[doc_id] == []
+    assert min(map(np.mean, found.values())) >= 0.9
+
+
 def test_variants_of_one_line_are_joined_without_pairing_all_their_slices(spark, monkeypatch):
     random, tile_rows, members = Random(5), [], line_dedup._members
     monkeypatch.setattr(line_dedup, "_members", lambda rows, of: tile_rows.append(rows.count()) or members(rows, of))
@@ -119,7 +151,9 @@ def test_no_line_of_the_corpus_is_left_twice_and_few_others_go(spark, corpus_dir
         return [form for text in texts for form in normal_lines(text.encode()) if form.strip(b"0 ")]
 
     left = forms(row.text for row in deduplicated_lines(spark, corpus_dir).collect())
-    assert 0.98 * len(set(forms(row[1] for row in corpus))) < len(set(left)) == len(left)
+    # Comparing every pair by edit distance puts the corpus's 7,600 forms into 7,257 groups.
+    assert len(set(forms(row[1] for row in corpus))) == 7600
+    assert len(set(left)) == len(left) == 7257
 
 
 def test_odd_rows_each_get_a_result(odd_documents, odd):
