@@ -84,7 +84,8 @@ def duplicate_candidates(parties: DataFrame, ids_per_block: int = 500) -> DataFr
     matches = same.unionByName(one_edit_pairs(blocks, ["first_name", "city"], "last_name"))
     for side in ("left", "right"):
         of_side = blocks.toDF("first_name", "city", side, f"{side}_block", f"{side}_ids")
-        matches = matches.join(of_side, ["first_name", "city", side])
+        # The blocks hold every customer, however small their files are, so they are never broadcast.
+        matches = matches.join(of_side.hint("merge"), ["first_name", "city", side])
     return (
         matches.where("left != right OR left_block <= right_block")
         .selectExpr("left_ids", "right_ids", "int(left != right) AS edits")

@@ -20,8 +20,10 @@ def one_edit_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame
     longer = _blanked(texts, keys, text, own_length).withColumnRenamed(text, "left")
     other = _blanked(texts, keys, text, F.explode(F.array(own_length, own_length + 1)))
     each_pair_once = (F.length("left") > F.length("right")) | (F.col("left") < F.col("right"))
+    # Spark sizes exploded rows like the stored texts they come from, and would broadcast them all.
     return (
-        longer.join(other.withColumnRenamed(text, "right"), [*keys, "remainder"])
+        longer.hint("merge")
+        .join(other.withColumnRenamed(text, "right"), [*keys, "remainder"])
         .where(each_pair_once & (F.levenshtein("left", "right", 1) == 1))
         .select(*keys, "left", "right")
         .distinct()

@@ -254,3 +254,10 @@ def test_every_pair_of_a_common_name_is_a_duplicate_candidate(spark):
     ids = [person[0] for person in common]
     expected = [(*pair, 0) for pair in combinations(ids, 2)] + [(one, "near", 1) for one in ids]
     assert_rows(duplicate_candidates(people, ids_per_block=3), expected)
+
+
+def test_neither_customers_nor_their_name_variants_are_broadcast(spark):
+    rows = [("1", "Ann", "Stone", "Town"), ("2", "Ann", "Stona", "Town"), ("3", "Ann", "Other", "Town")]
+    pairs = duplicate_candidates(frame(spark, "id string, first_name string, last_name string, city string", rows))
+    assert pairs.collect() == [("1", "2", 1)]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
