@@ -1,14 +1,19 @@
+from collections import Counter
 from random import Random
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mastlake.llm import line_dedup
 from mastlake.llm.arrays import scramble
-from mastlake.llm.edit_distance import are_similar, edit_distance
+from mastlake.llm.edit_distance import ComparedTexts, are_similar, edit_distance
+from mastlake.llm.line_bands import line_bands, line_digests, shared_bands
 from mastlake.llm.line_dedup import dedup_lines, line_simhashes, normal_lines
+from mastlake.llm.line_links import merged_groups, not_met_before
 from mastlake.llm.queries import deduplicated_lines
 from tests.builders import frame
 from tests.compare import assert_rows
@@ -61,6 +66,65 @@ def test_edit_similarity_equals_the_plain_table(left, right, percent):
         assert are_similar(left, right, percent / 100) == expected
 
 
+@pytest.mark.parametrize("percent", [0, 50, 80, 100])
+@pytest.mark.parametrize("long", [0, 2000])
+def test_pairs_tested_together_get_the_verdicts_of_their_distances(percent, long):
+    # Made-up texts, deliberately corrupted by about as many edits as are allowed.
+    random, texts = Random(percent), []
+    for length in (0, 1, 5, 30, 64, 130, 400, 700):
+        original = random.choices("ab é\U0001d518", k=length)
+        for _ in range(6):
+            letters = list(original)
+            for _ in range(random.randint(0, length * (100 - percent) // 120 + 1)):
+                place = random.randint(0, len(letters))
+                letters[place : place + random.randint(0, 1)] = random.choice(["", "a", "x"])
+            texts.append("".join(letters[random.choice([0, 0, length // 12]) :]))
+    ones, others = np.tril_indices(len(texts))
+    pairs = [(texts[one], texts[other]) for one, other in zip(ones, others)]
+    expected = [100 * edit_distance(*pair) <= (100 - percent) * max(map(len, pair)) for pair in pairs]
+    with patch("mastlake.llm.edit_distance._LONG", long):
+        assert ComparedTexts(texts, percent / 100).are_similar(ones, others).tolist() == expected
+
+
+def test_lines_that_are_only_half_alike_are_not_compared_one_by_one():
+    random = Random(8)
+    opening = prose(random, 20)
+    lines = [f"{opening} {prose(random, 20)}" for _ in range(100)]
+    lines.append(f"{lines[0]} too")
+    tile = [{"node": str(n), "group": str(n), "clue": [n], "line": line.encode()} for n, line in enumerate(lines)]
+    with patch("mastlake.llm.edit_distance.edit_distance", wraps=edit_distance) as single:
+        links = line_dedup._spanning_links(pa.array([tile]), not_met_before, 0.8)
+    assert links.to_pylist() == [{"source": "0", "target": "100"}]
+    assert single.call_count < len(lines)
+
+
+def test_every_unlinked_candidate_is_tried_once_however_few_fit_a_pass():
+    tried = []
+
+    def never(old: np.ndarray, new: np.ndarray) -> np.ndarray:
+        tried.extend(zip(old.tolist(), new.tolist()))
+        return np.zeros(len(old), bool)
+
+    groups, bounds = np.arange(30) // 2, [0, 20, 30]
+    candidates = not_met_before(pa.array([[member % 5] for member in range(30)]), bounds)
+    with patch("mastlake.llm.line_links._PAIRS_AT_ONCE", 7):
+        assert merged_groups(groups, bounds, candidates, never).tolist() == list(range(15))
+    in_one_tile = [(old, new) for old in range(30) for new in range(old, 30) if old // 20 == new // 20]
+    assert sorted(tried) == [(old, new) for old, new in in_one_tile if old // 2 != new // 2 and old % 5 != new % 5]
+
+
+def test_shared_bands_are_found_across_tasks_and_among_many_variants(spark):
+    random = Random(9)
+    common, rare, copied = (prose(random, 40) for _ in range(3))
+    texts = [rare, copied, *(f"{common} {prose(random, 2)}" for _ in range(400)), copied, f"{rare} too"]
+    lines = [text.encode() for text in set(texts)]
+    keys = line_bands(lines, 24, 0.8).to_pylist()
+    holders = Counter(key for own in keys for key in own)
+    counts = zip(line_digests(lines).tolist(), (sum(holders[key] > 1 for key in own) for own in keys))
+    found = shared_bands(documents(spark, texts), normal_lines, len(lines), 24, 0.8)
+    assert_rows(found.selectExpr("digest", "size(buckets)"), [row for row in counts if row[1]])
+
+
 def test_line_fingerprints_do_not_depend_on_their_neighbours():
     random = Random(0)
     lines = [b"a", b"abab" * 200, *(prose(random, words).encode() for words in (1, 5, 60, 900, 2))]
