@@ -70,11 +70,12 @@ def append_rows(
     sort_by: str,
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     batch: Batch | None = None,
+    derived: dict[str, Column] | None = None,
 ) -> None:
     """Add `rows` to `table` in files sorted by one column, so that a write is only as large as its batch.
 
     Now and then a partition is compacted, which also has `combine` add up its rows. A replayed `batch`
-    is skipped.
+    is skipped. Columns `derived` from the others are computed last, so they are neither shuffled nor sorted.
     """
 
     def in_order(unordered: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def append_rows(
 
     if table.is_replay(batch):
         return
-    grown = table.append(in_order(rows), batch)
+    grown = table.append(in_order(rows).withColumns(derived or {}), batch)
     if due := [name for name in grown if table.file_count(name) > SPARE_FILES + table.size(name) / _BYTES_PER_FILE]:
         table.replace(in_order(combine(table.read(due))), due)
 
@@ -112,11 +113,15 @@ def _any_of(conditions: list[Column]) -> Column:
     return _any_of(conditions[::2]) | _any_of(conditions[1::2])
 
 
-def append_new(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Append the rows, one per non-null `key`, that are not stored yet. Safe to repeat."""
+def append_new(table: Table, rows: DataFrame, key: Sequence[str], derived: dict[str, Column] | None = None) -> None:
+    """Append the rows, one per non-null `key`, that are not stored yet. Safe to repeat.
+
+    Columns `derived` from the others may be part of the key. With nothing stored to compare them with,
+    they are computed only as the rows are written.
+    """
     table.resume_writing()
     if not table.partitions:
-        append_rows(table, rows, key[0])
+        append_rows(table, rows, key[0], derived=derived)
         return
-    with cached(rows):
-        append_rows(table, unseen_rows(table, rows, key), key[0])
+    with cached(rows.withColumns(derived or {})) as keyed:
+        append_rows(table, unseen_rows(table, keyed, key), key[0])

@@ -77,14 +77,11 @@ def sync_distinct_sessions(
     table = distinct_sessions_table(warehouse)
 
     def apply(rows: DataFrame, _: Batch) -> None:
+        digest = fingerprint(*SESSION_CONTENT_COLUMNS)
         day = exact_timestamp(F.col("timeoffirstusage")).cast("date").cast("string")
-        undated = F.concat(F.lit("undated-"), F.substring(F.hex("fingerprint"), 1, 1))
-        records = (
-            distinct_session_records(rows)
-            .withColumn("fingerprint", fingerprint(*SESSION_CONTENT_COLUMNS))
-            .withColumn("usage_day", F.coalesce(day, undated))
-        )
-        append_new(table, records, ["timeoffirstusage", "fingerprint"])
+        undated = F.concat(F.lit("undated-"), F.substring(F.hex(digest), 1, 1))
+        records = distinct_session_records(rows).withColumn("usage_day", F.coalesce(day, undated))
+        append_new(table, records, ["timeoffirstusage", "fingerprint"], derived={"fingerprint": digest})
 
     return for_each_batch(session.select(*SESSION_CONTENT_COLUMNS), apply, checkpoint, trigger)
 

@@ -3,6 +3,7 @@
 import io
 import re
 from contextlib import redirect_stdout
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +20,9 @@ from mastlake.registry import ANALYSES
 from mastlake.schemas import OFFERS, SESSION, SLOT, USAGE_TIME
 from mastlake.sources.dataset import Dataset
 from mastlake.sources.staging import bind_staging_table
+from mastlake.sources.tables import Table
 from mastlake.streaming.activation import count_first_day_use
+from mastlake.streaming.sessions import stream_usage_dedup
 from tests.builders import NOON, frame, offer
 
 
@@ -33,12 +36,30 @@ def explicit_broadcasts_only(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "10000"})
 
 
-def plan_of(rows) -> str:
+def plan_of(rows, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
+        rows.explain(mode)
     return text.getvalue()
 
 
+@pytest.fixture
+def appended_plans():
+    """The formatted plan of each append to a table, in order."""
+    plans, append = [], Table.append
+
+    def explain_and_append(table, rows, batch=None):
+        plans.append(plan_of(rows, "formatted"))
+        return append(table, rows, batch)
+
+    with patch.object(Table, "append", explain_and_append):
+        yield plans
+
+
+def columns_shuffled(formatted_plan: str) -> list[list[str]]:
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", formatted_plan)
+    return [re.findall(r"(\w+)#", columns) for columns in inputs]
+
+
 def columns_read(plan: str) -> list[int]:
     return sorted(schema.count(":") for schema in re.findall(r"ReadSchema: struct<(.*)>", plan))
 
@@ -97,6 +118,12 @@ def test_a_batch_is_checked_only_against_the_keys_that_it_spans(spark, warehouse
     assert "GreaterThanOrEqual(key,k), LessThanOrEqual(key,m)" in plan
 
 
+def test_a_backlog_of_records_is_shuffled_without_fingerprints(spark, rough_dir, appended_plans):
+    stream_usage_dedup(spark, rough_dir)
+    (shuffles,) = map(columns_shuffled, appended_plans)
+    assert shuffles and not any("fingerprint" in columns for columns in shuffles)
+
+
 @pytest.mark.parametrize(
     "name",
     ["cell_peak_concurrency", "cell_transitions", "session_sequence_gaps", "tariff_volume_cube"],

@@ -9,7 +9,7 @@ import pytest
 
 from mastlake.definitions import read_definitions, statement
 from mastlake.plans.lookups import current_cells
-from mastlake.schemas import SESSION
+from mastlake.schemas import SESSION, SESSION_CONTENT_COLUMNS
 from mastlake.sources.dataset import Dataset
 from mastlake.streaming import activation, sessions, volumes
 from mastlake.streaming.runner import DRAIN
@@ -98,3 +98,18 @@ def test_a_late_record_joins_two_spells_across_midnight(spark, warehouse, tmp_pa
     joined = ("a", datetime(2026, 5, 10, 23, 40), datetime(2026, 5, 11, 0, 30), 3, 9)
     apart = ("a", datetime(2026, 5, 11, 1), datetime(2026, 5, 11, 1), 1, 3)
     assert_rows(warehouse.read(sessions.ACTIVITY_SPELLS).drop("end_day"), [joined, apart])
+
+
+def test_odd_records_of_the_first_batch_are_recognised_when_sent_again(spark, warehouse, tmp_path):
+    data = Dataset(spark, str(tmp_path))
+    first = [session(sim) for sim in ("a", "", None)] + [session("a", time=time) for time in ("", "0000-00-00")]
+    later = [session("a", lac=""), session(None, time="")]
+    no_records = [session("a", time=None), session("a", time="timeOfFirstUsage")]
+    for delivery in (no_records, first * 2 + no_records, first + later * 2):
+        rows = [row | {"file_id": str(number)} for number, row in enumerate(delivery)]
+        frame(spark, SESSION.schema, rows).write.parquet(data.path("session_usage"), mode="append")
+        of_sessions(sessions.sync_distinct_sessions)(data, warehouse, warehouse.checkpoint("distinct"), DRAIN)
+    stored = warehouse.read(sessions.DISTINCT_SESSIONS)
+    expected = [map(row.get, SESSION_CONTENT_COLUMNS) for row in first + later]
+    assert_rows(stored.select(*SESSION_CONTENT_COLUMNS), expected)
+    assert stored.where("usage_day = 'undated-' || left(hex(fingerprint), 1)").count() == 3
