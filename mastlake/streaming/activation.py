stream_subscription_activation: stop recomputing each batch

Symptom: Matching 1,001,620 input rows read 1,349,958 rows in 28 stages and broadcast 105 MB.
Evidence: Seven stages raced to fill the batch's cache and read parts of the sources again. The uses were added up per phone and second five times, mostly for joins with tables that were still empty.
Fix: Fill the cache once, leave a stored table out of the plan when it has no day in reach, and hand the range count the uses as they come, since it adds them up itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 613 -> 512 s, shuffle 0.94 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 1.75 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 201 -> 172 MB; at 6 GB of input CPU 1683 -> 1367 s, shuffle 5.55 -> 4.80 GB, spill 0.14 -> 0.00 GB, read 18.19 -> 10.49 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 906 -> 604 MB; with hot keys, at 1 GB of input CPU 629 -> 494 s, shuffle 0.94 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 1.75 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 201 -> 172 MB.

@@ -67,13 +67,15 @@ def sync_activations(
             return
         arrivals, is_use = rows.dropna(subset=["phone", "day"]), F.col("msg_offset").isNull()
         subscriptions = arrivals.where(~is_use).select(*_SUBSCRIPTION)
-        new_uses = _add_uses(arrivals.where(is_use).withColumn("events", F.lit(1)))
+        new_uses = arrivals.where(is_use).withColumn("events", F.lit(1)).select(uses.schema.names)
         # The matches go first: they are counted against the uses stored before this batch.
         with cached(rows):
             if not activations.is_replay(batch):
+                # Fills the cache. Stages that found it empty would run side by side and each read the sources.
+                rows.count()
                 matches = _new_matches(activations, uses, subscriptions, new_uses)
                 append_rows(activations, matches, "phone", _add_matches, batch)
-            append_rows(uses, new_uses, "phone", _add_uses, batch)
+            append_rows(uses, _add_uses(new_uses), "phone", _add_uses, batch)
 
     return for_each_batch(_arrivals(messages, session), apply, checkpoint, trigger)
 
@@ -97,17 +99,29 @@ def _arrivals(messages: DataFrame, session: DataFrame) -> DataFrame:
 
 
 def _new_matches(activations: Table, uses: Table, subscriptions: DataFrame, new_uses: DataFrame) -> DataFrame:
-    """New subscriptions with all their uses, and stored subscriptions with the new uses that they have."""
+    """New subscriptions with all their uses, and stored subscriptions with the new uses that they have.
 
-    def stored_near(table: Table, arrivals: DataFrame, *shifts: int) -> DataFrame:
-        days = _shifted(table.partitions_of(arrivals), *shifts) if table.partitions else ()
+    A table without a day in reach stays out of the plan, or Spark would compute all that is joined to it
+    before finding it empty.
+    """
+
+    def days_near(table: Table, arrivals: DataFrame, *shifts: int) -> set[str]:
+        days = _shifted(table.partitions_of(arrivals), *shifts) if table.partitions else set()
+        return days.intersection(table.partitions)
+
+    def stored_near(table: Table, days: set[str], arrivals: DataFrame) -> DataFrame:
         return table.read(days).join(broadcast_if_small(arrivals.select("phone")), "phone", "left_semi")
 
     # A use counts for messages of its own day and of the day before.
-    first = count_first_day_use(subscriptions, stored_near(uses, subscriptions, 0, 1).unionByName(new_uses))
-    waiting = stored_near(activations, new_uses, -1, 0).where("is_first").select(*_SUBSCRIPTION)
-    further = count_first_day_use(waiting, new_uses).where(F.col("records") > 0)
-    return first.withColumn("is_first", F.lit(True)).union(further.withColumn("is_first", F.lit(False)))
+    all_uses = new_uses
+    if days := days_near(uses, subscriptions, 0, 1):
+        all_uses = stored_near(uses, days, subscriptions).unionByName(new_uses)
+    matches = count_first_day_use(subscriptions, all_uses).withColumn("is_first", F.lit(True))
+    if days := days_near(activations, new_uses, -1, 0):
+        waiting = stored_near(activations, days, _add_uses(new_uses)).where("is_first").select(*_SUBSCRIPTION)
+        further = count_first_day_use(waiting, new_uses).where(F.col("records") > 0)
+        matches = matches.union(further.withColumn("is_first", F.lit(False)))
+    return matches
 
 
 def _add_matches(matches: DataFrame) -> DataFrame:

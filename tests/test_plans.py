@@ -21,7 +21,7 @@ from mastlake.schemas import OFFERS, SESSION, SLOT, USAGE_TIME
 from mastlake.sources.dataset import Dataset
 from mastlake.sources.staging import bind_staging_table
 from mastlake.sources.tables import Table
-from mastlake.streaming.activation import count_first_day_use
+from mastlake.streaming.activation import count_first_day_use, stream_subscription_activation
 from mastlake.streaming.sessions import stream_usage_dedup
 from tests.builders import NOON, frame, offer
 
@@ -124,6 +124,14 @@ def test_a_backlog_of_records_is_shuffled_without_fingerprints(spark, rough_dir,
     assert shuffles and not any("fingerprint" in columns for columns in shuffles)
 
 
+def test_the_first_matches_join_no_empty_table_and_add_up_the_uses_once(spark, rough_dir, appended_plans):
+    stream_subscription_activation(spark, rough_dir)
+    matches, _ = appended_plans
+    assert not re.search("Scan parquet|Broadcast", matches)
+    assert matches.count(") InMemoryTableScan") == 3
+    assert sum(columns[:2] == ["phone", "second"] for columns in columns_shuffled(matches)) == 1
+
+
 @pytest.mark.parametrize(
     "name",
     ["cell_peak_concurrency", "cell_transitions", "session_sequence_gaps", "tariff_volume_cube"],

@@ -9,11 +9,11 @@ import pytest
 
 from mastlake.definitions import read_definitions, statement
 from mastlake.plans.lookups import current_cells
-from mastlake.schemas import SESSION, SESSION_CONTENT_COLUMNS
+from mastlake.schemas import MESSAGE_SCHEMA, SESSION, SESSION_CONTENT_COLUMNS
 from mastlake.sources.dataset import Dataset
 from mastlake.streaming import activation, sessions, volumes
 from mastlake.streaming.runner import DRAIN
-from tests.builders import frame, reopened, session, stopped_at_write
+from tests.builders import NOON, frame, reopened, session, stopped_at_write, subscription
 from tests.compare import assert_rows, open_duckdb
 from tests.datasets import deliver_part
 
@@ -113,3 +113,24 @@ def test_odd_records_of_the_first_batch_are_recognised_when_sent_again(spark, wa
     expected = [map(row.get, SESSION_CONTENT_COLUMNS) for row in first + later]
     assert_rows(stored.select(*SESSION_CONTENT_COLUMNS), expected)
     assert stored.where("usage_day = 'undated-' || left(hex(fingerprint), 1)").count() == 3
+
+
+@pytest.mark.parametrize("order", [["messages uses"], ["messages", "uses"], ["", "uses", "messages"]])
+def test_odd_messages_and_uses_match_whichever_come_first(spark, warehouse, tmp_path, order):
+    # The phone numbers are made up for the test.
+    phone, unused = "000111222", "000333444"
+    data, noon = Dataset(spark, str(tmp_path)), datetime.fromisoformat(NOON)
+    customers = [("a", phone), ("a", f"+0 {phone}"), ("b", unused), ("c", None), ("d", "12"), ("", phone)]
+    payloads = [subscription(name, msisdn=number).encode() for name, number in customers] + [b"", None]
+    times = [NOON, NOON, "2026-05-11 12:00:00", "2026-05-11 12:00:01", "", None]
+    uses = [session("s", time=time, servedmsisdn=number) for time in times for number in (phone, "", None)]
+    feeds = {
+        "messages": ("subscription_messages", MESSAGE_SCHEMA, [(n, noon, text) for n, text in enumerate(payloads)]),
+        "uses": ("session_usage", SESSION.schema, uses),
+    }
+    for arriving in order:
+        for side, (table, schema, rows) in feeds.items():
+            frame(spark, schema, rows if side in arriving else []).write.parquet(data.path(table), mode="append")
+        activations(data, warehouse, warehouse.checkpoint("activations"), DRAIN)
+    found = warehouse.read(activation.ACTIVATIONS).select("msg_offset", "id", "first_use", "records")
+    assert_rows(found, [(0, "a", noon, 3), (1, "a", noon, 3), (2, "b", None, 0)])
