charging_sessions: shuffle only the values a connection needs

Symptom: Stitching 0.05 GB of session records into connections wrote and read 257 MB of shuffle.
Evidence: 177 MB of it was all 26 text columns on their way to meet their copies, although the totals use only eight.
Fix: Times and volumes are parsed first, and copies are dropped on those eight values and a SHA-256 of the whole record. Rows are still combined before every shuffle.
Effect: at 1 GB of input CPU 491 -> 407 s, shuffle 2.71 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 1707 -> 1630 s, shuffle 16.55 -> 10.46 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 3.15 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 805 -> 302 MB; with hot keys, at 1 GB of input CPU 464 -> 403 s, shuffle 2.74 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -4,6 +4,7 @@ The session feed has one volume per record and counts as 5G. The slot feed comes
 technologies and spreads a record's traffic over up to 50 timed slots.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -17,7 +18,7 @@ from mastlake.functions.numbers import (
     or_zero,
     sum_slots,
 )
-from mastlake.functions.text import device_id, empty_to_null, phone_key
+from mastlake.functions.text import device_id, empty_to_null, fingerprint, phone_key
 from mastlake.functions.times import exact_timestamp
 from mastlake.operators.ranking import most_frequent
 from mastlake.schemas import BUSY_SLOTS, FIELDS_PER_SLOT, SESSION_CONTENT_COLUMNS, SLOT_COUNT, USAGE_TIME
@@ -160,9 +161,19 @@ def slot_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_slots(Dataset(spark, data_dir).table("slot_usage"))
 
 
-def distinct_session_records(session: DataFrame) -> DataFrame:
-    """Each valid session record once, however often and in whichever files it was delivered."""
-    return session.where(is_record("session")).select(*SESSION_CONTENT_COLUMNS).distinct()
+def distinct_session_records(session: DataFrame, used: Sequence[str] = ()) -> DataFrame:
+    """Each valid session record once, however often and in whichever files it was delivered.
+
+    A caller that needs only some columns, of the content or derived from it, can name them as `used`.
+    Only these are then shuffled, and a fingerprint stands for the whole record.
+    """
+    records = session.where(is_record("session"))
+    if not used:
+        return records.select(*SESSION_CONTENT_COLUMNS).distinct()
+    # To a fingerprint all bytes that are not UTF-8 look alike, so a record with any adds them in hex.
+    text = F.concat_ws(" ", *SESSION_CONTENT_COLUMNS)
+    digest = fingerprint(*SESSION_CONTENT_COLUMNS, F.when(~F.is_valid_utf8(text), F.hex(text)))
+    return records.withColumn("_digest", digest).dropDuplicates([*used, "_digest"]).drop("_digest")
 
 
 def stitch_connections(session: DataFrame) -> DataFrame:
@@ -173,9 +184,10 @@ def stitch_connections(session: DataFrame) -> DataFrame:
         .when(F.bool_or(cause == CLOSED_NORMALLY), "closed")
         .otherwise("open")
     )
-    records = measure_sessions(distinct_session_records(session))
+    measured = measure_sessions(session).withColumn("change_ts", exact_timestamp(F.col("changetime")))
+    used = ("servedimsi", "chargingid", "cell_id", "usage_ts", "change_ts", "uplink", "downlink", "causeforrecclosing")
     return (
-        typed_records(records, "changetime", "causeforrecclosing")
+        typed_records(distinct_session_records(measured, used), "change_ts", "causeforrecclosing")
         .dropna(subset=["servedimsi", "chargingid"])
         .groupBy("servedimsi", "chargingid")
         .agg(
@@ -184,7 +196,7 @@ def stitch_connections(session: DataFrame) -> DataFrame:
             F.sum("downlink").alias("downlink"),
             F.count_distinct("cell_id").alias("cells"),
             F.min("usage_ts").alias("started"),
-            F.max(exact_timestamp(F.col("changetime"))).alias("ended"),
+            F.max("change_ts").alias("ended"),
             outcome.alias("outcome"),
         )
     )

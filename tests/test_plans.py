@@ -87,6 +87,13 @@ def test_an_analysis_without_volumes_reads_no_slot_volume(spark, rough_dir):
     assert columns_read(plan_of(ANALYSES["adoption_by_day"](spark, rough_dir))) == [2, 4]
 
 
+def test_connections_are_stitched_from_narrow_rows_in_one_scan(spark, rough_dir):
+    connections = ANALYSES["charging_sessions"](spark, rough_dir)
+    assert columns_read(plan_of(connections)) == [26]
+    assert max(map(len, columns_shuffled(plan_of(connections, "formatted")))) <= 10
+    assert all("HashAggregate" in child for child in re.findall(r"Exchange .*\n(.*)", plan_of(connections)))
+
+
 def test_a_staged_line_is_split_once(warehouse, tmp_path):
     staged = bind_staging_table(warehouse, SESSION, tmp_path / "session")
     records = valid_sessions(staged).where(F.col("cell_id") == "c1")

@@ -4,10 +4,12 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from mastlake.plans.usage import stitch_connections
 from mastlake.registry import ANALYSES
 from mastlake.sources.dataset import SCHEMAS
-from tests.builders import NOON, arrow_table, cell, offer, payment, session, slot, subscription
+from tests.builders import NOON, arrow_table, cell, frame, offer, payment, session, slot, subscription
 from tests.compare import assert_rows
 
 SENT = datetime.fromisoformat(NOON)
@@ -70,6 +72,21 @@ def test_a_connection_is_stitched_from_its_distinct_records(analyse):
     assert_rows(analyse("charging_sessions", session_usage=sessions), expected)
 
 
+def test_records_that_differ_only_outside_the_totals_all_count(analyse):
+    record = session("a", chargingid="1")
+    changes = [{}, {"lac": ""}, {"ci": ""}, {"lac": "null"}, {"lac": "1 2", "ci": "3"}, {"lac": "1", "ci": "2 3"}]
+    changes += [{"datavolumefbcuplink": "1"}, {"changetime": "soon"}, {"changetime": "later"}]
+    sessions = [record | change | {"file_id": file} for change in changes for file in ("1", "2")]
+    assert_rows(analyse("charging_sessions", session_usage=sessions), [("a", "1", 9, 9, 18, 1, SENT, None, "open")])
+
+
+def test_records_that_differ_only_in_broken_bytes_both_count(spark):
+    # The bytes, which are not UTF-8, are made up for the test.
+    sessions = frame(spark, SCHEMAS["session_usage"], [session("a", chargingid="1", lac=x) for x in ("FE", "FF", "FF")])
+    broken = sessions.withColumn("lac", F.unhex("lac").cast("string"))
+    assert_rows(stitch_connections(broken).select("records"), [(2,)])
+
+
 def test_a_subscriber_counts_for_the_smallest_customer_of_its_usual_number(analyse):
     phones = [("a", "999700000002"), ("a", "999700000001"), ("b", "999700000002"), ("c", "123"), (None, "999700000001")]
     parties = [
